@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r", "\t": r"\t"})
+# A brace is escaped because Spark would otherwise substitute a setting for ${name}, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r", "\t": r"\t", "{": r"\{"})
 
 
 def identifier(name: str) -> str:

@@ -152,9 +152,9 @@ class Lake:
             clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
         self.spark.sql(" ".join([*clauses, f"LOCATION {literal(folder)}"]))
 
-    def create_view(self, name: str, query: str) -> None:
+    def create_view(self, name: str, query: str, comment: str = "") -> None:
         self.create_database()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {literal(comment)} AS {query}")
 
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there. Its files stay."""

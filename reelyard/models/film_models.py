@@ -7,6 +7,8 @@ is saved in the lake, and ``load_model`` brings it back to be applied to other f
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 from reelyard.functions.titles import in_genre
 from reelyard.lake import Lake
 from reelyard.models.rating_model import within_scale
-from reelyard.operators.films import complete, films, on_scale
+from reelyard.operators.films import MAX_STARS, MIN_STARS, complete, films, on_scale
 from reelyard.operators.genre_ratings import film_totals, mean_rating
 from reelyard.session import materialize
 from reelyard.sinks.tables import Loads
 
+log = logging.getLogger(__name__)
+
 AVERAGE_MODEL = "film_average_model"
 GENRE_MODEL = "film_genre_model"
 
@@ -61,7 +65,9 @@ def predict_averages(lake: Lake, movies: DataFrame, ratings: DataFrame, min_rati
         LinearRegression(solver="normal", regParam=0.002, standardization=False),
     ]
     model, facts = _fit_and_save(lake, AVERAGE_MODEL, Pipeline(stages=stages), facts)
-    return apply_average_model(model, facts).select("movie_id", "subset", F.col("label").alias("actual"), "predicted")
+    mid_scale = F.lit((MIN_STARS + MAX_STARS) / 2)
+    predicted = apply_average_model(model, facts) if model else facts.withColumn("predicted", mid_scale)
+    return predicted.select("movie_id", "subset", F.col("label").alias("actual"), "predicted")
 
 
 def film_words(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -88,26 +94,23 @@ def predict_genre(lake: Lake, movies: DataFrame, tags: DataFrame, genre: str) ->
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15, binary=True),
         LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=20, tol=1e-4),
     ]
-    words = film_words(movies, tags).join(labels, "movie_id").withMetadata("label", _TWO_CLASSES)
+    words = film_words(movies, tags).join(labels, "movie_id")
     model, words = _fit_and_save(lake, GENRE_MODEL, Pipeline(stages=stages), words)
-    answer = F.col("label").cast("boolean").alias("in_genre")
-    return apply_genre_model(model, words).select("movie_id", "subset", answer, "probability")
-
-
-# Tells the classifier that there are two classes, even if the training films show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    predicted = apply_genre_model(model, words) if model else words.withColumn("probability", F.lit(0.5))
+    return predicted.select("movie_id", "subset", F.col("label").cast("boolean").alias("in_genre"), "probability")
 
 
 def _subset() -> Column:
     return F.when(F.col("label").isNull(), "unlabelled").when(F.col("movie_id") % 5 == 0, "test").otherwise("train")
 
 
-def _fit_and_save(lake: Lake, name: str, pipeline: Pipeline, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the train films among ``rows``. Returns the model and the rows with their ``subset``."""
+def _fit_and_save(lake: Lake, name: str, pipeline: Pipeline, rows: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
+    """Fit on the train films, if there are any. Returns the model and the rows with their ``subset``."""
     rows = materialize(rows.withColumn("subset", _subset()))
     training = rows.where(F.col("subset") == "train")
     if training.isEmpty():
-        raise ValueError(f"no film has the answer that {name} is to learn")
+        log.warning("no film to train %s on; every film gets the neutral prediction", name)
+        return None, rows
     model = pipeline.fit(training)
     versions = Loads(lake, name)
     versions.commit(versions.latest() + 1, lambda folder: model.save(str(folder / "pipeline")))

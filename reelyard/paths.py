@@ -111,18 +111,24 @@ class LakePath:
             parts[0].move_to(self)
             return
         filled = [part for part in parts if part.size()]
-        if len(filled) > 1 and self._fs.hasPathCapability(self._hadoop, "fs.capability.paths.concat"):
+        if filled and filled[0]._can_relink():
             self._relink(filled)
         else:
             self._copy(filled)
 
+    def _can_relink(self) -> bool:
+        capable = self._fs.hasPathCapability(self._hadoop, "fs.capability.paths.concat")
+        return capable and not self._fs.getFileStatus(self._hadoop).isEncrypted()
+
     def _relink(self, parts: Sequence[LakePath]) -> None:
-        first, *rest = parts
-        sources = self._jvm.java.lang.reflect.Array.newInstance(self._hadoop.getClass(), len(rest))
-        for index, part in enumerate(rest):
+        """File systems differ on whether the target's own bytes stay, so it starts empty, beside the parts."""
+        joined = parts[0].parent / "joined"
+        joined.write_text("")
+        sources = self._jvm.java.lang.reflect.Array.newInstance(self._hadoop.getClass(), len(parts))
+        for index, part in enumerate(parts):
             sources[index] = part._hadoop
-        self._fs.concat(first._hadoop, sources)
-        first.move_to(self)
+        self._fs.concat(joined._hadoop, sources)
+        joined.move_to(self)
 
     def _copy(self, parts: Sequence[LakePath]) -> None:
         copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes

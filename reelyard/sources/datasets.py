@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.paths import escape_glob
+from reelyard.paths import GLOB_CHARACTERS, escape_glob
 
 MOVIE = "movie_id bigint, title string, genres string"
 RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
@@ -35,8 +35,10 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """One data set as a stream: its present files, then those that are added to it."""
+    if GLOB_CHARACTERS.search(data_dir):
+        raise ValueError(f"cannot stream from a folder with a wildcard character in its path: {data_dir!r}")
     # Only as a pattern does a stream accept a path that may be a single file.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    pattern = f"{data_dir}/{{{name}.parquet}}"
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
 
 

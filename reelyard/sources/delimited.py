@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from reelyard.sources.lines import (
     read_lines,
 )
 
+_DECLARED = "Reads the text in"
+
 
 @dataclass(frozen=True)
 class TextLayout:
@@ -79,7 +82,11 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
     A table that exists is kept, and refreshed so that it shows files that arrived since. The
     name belongs to a typed view over external tables of raw lines, so it needs no Hive SerDe.
     """
+    declaration = f"{_DECLARED} {folder} as {json.dumps(asdict(layout))}"
     if lake.has_table(check_name(name)):
+        found = lake.spark.catalog.getTable(lake.qualified(name)).description or ""
+        if found.startswith(_DECLARED) and found != declaration:
+            raise ValueError(f"table {lake.qualified(name)} exists but is declared differently: {found}")
         lake.refresh(name)
         return lake.table(name)
 
@@ -92,7 +99,8 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
     else:
         lines = all_lines_sql(lake.qualified(text))
     split = f"SELECT {layout.fields_sql()} FROM ({lines})"
-    lake.create_view(name, f"SELECT {', '.join(layout.columns_sql())} FROM ({split}) WHERE fields IS NOT NULL")
+    typed = f"SELECT {', '.join(layout.columns_sql())} FROM ({split}) WHERE fields IS NOT NULL"
+    lake.create_view(name, typed, comment=declaration)
     return lake.table(name)
 
 

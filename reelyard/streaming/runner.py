@@ -70,7 +70,8 @@ def watch_folder(
     files = file_stream(lake.spark, files_per_load).format("binaryFile").schema(_FILE_LISTING).load(str(folder))
 
     def list_and_apply(batch: DataFrame, load_no: int) -> None:
-        if paths := sorted(row.path for row in batch.collect()):
+        # Spark lists a batch's files repeatedly when one of their names holds a wildcard character.
+        if paths := sorted({row.path for row in batch.collect()}):
             apply(paths, load_no)
 
     run_stateless_stream(lake, name, files.select("path"), list_and_apply, every)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.films import MAX_STARS, MIN_STARS, complete, on_scale
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.propagation import FILM, USER, RatingGraph
+from reelyard.session import materialize
 
 
 @dataclass(frozen=True)
@@ -30,47 +31,48 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
 
 
 class OffsetFit:
-    """Fits offsets to a graph whose edges carry ``rating_sum`` and ``rating_count``.
+    """Fits offsets to ``pairs`` of a user and a film that carry ``rating_sum`` and ``rating_count``.
 
     Any number of dampings are fitted in the same passes. The offsets under the i-th are the
     columns ``film_i`` and ``user_i``.
     """
 
-    def __init__(self, graph: RatingGraph, dampings: Sequence[Damping]):
-        self._graph = graph
+    def __init__(self, pairs: DataFrame, dampings: Sequence[Damping]):
+        self._graph = RatingGraph(pairs)
         self._dampings = dampings
-        overall = graph.edges.agg(*summed_totals()).select(mean_rating()).first()[0]
+        self.film_totals = materialize(pairs.groupBy(FILM).agg(*summed_totals()))
+        overall = self.film_totals.agg(*summed_totals()).select(mean_rating()).first()[0]
         self.mean = (MIN_STARS + MAX_STARS) / 2 if overall is None else overall
+        self._film_offsets = self._offsets("film", given="user")
+        self._user_offsets = self._offsets("user", given="film")
 
     def films(self, sweeps: int) -> DataFrame:
-        """The films' offsets and rating totals after so many sweeps, all users having started at zero."""
-        neutral_users = self._graph.edges.withColumns({f"user_{i}": F.lit(0.0) for i in range(len(self._dampings))})
-        first = neutral_users.groupBy(FILM).agg(*self._offsets("film", given="user"), *summed_totals())
-
-        def sweep(films: DataFrame) -> DataFrame:
-            return self._graph.to_films(self.users(films)).agg(*self._offsets("film", given="user"), *summed_totals())
-
-        return self._graph.iterate(first, sweep, sweeps - 1)
+        """The films' offsets after so many sweeps, all users having started at zero."""
+        count = F.col("rating_count")
+        surplus = F.col("rating_sum") - count * self.mean
+        offsets = [(surplus / (count + damping.film)).alias(f"film_{i}") for i, damping in enumerate(self._dampings)]
+        first = self.film_totals.select(FILM, *offsets)
+        return self._graph.iterate(first, self._sweep, sweeps - 1) if sweeps > 1 else first
 
     def users(self, films: DataFrame) -> DataFrame:
         """The users' offsets that go with the given film offsets."""
-        return self._graph.to_users(films.drop("rating_sum", "rating_count")).agg(*self._offsets("user", given="film"))
+        return self._graph.to_users(films).agg(*self._user_offsets)
+
+    def _sweep(self, films: DataFrame) -> DataFrame:
+        return self._graph.to_films(self.users(films)).agg(*self._film_offsets)
 
     def _offsets(self, side: str, given: str) -> list[Column]:
         count = F.col("rating_count")
-        return [
-            (
-                F.sum(F.col("rating_sum") - count * (self.mean + F.col(f"{given}_{i}")))
-                / (F.sum(count) + getattr(damping, side))
-            ).alias(f"{side}_{i}")
-            for i, damping in enumerate(self._dampings)
-        ]
+        offsets = []
+        for i, damping in enumerate(self._dampings):
+            surplus = F.sum(F.col("rating_sum") - count * (self.mean + F.col(f"{given}_{i}")))
+            offsets.append((surplus / (F.sum(count) + getattr(damping, side))).alias(f"{side}_{i}"))
+        return offsets
 
 
 def adjusted_ratings(ratings: DataFrame, damping: Damping = Damping(5, 5), sweeps: int = 10) -> DataFrame:
     """Each film's plain average beside one corrected for strict and generous raters and for having few ratings."""
-    with RatingGraph(usable_ratings(ratings).groupBy(USER, FILM).agg(*totals())) as graph:
-        fit = OffsetFit(graph, [damping])
-        films = fit.films(sweeps)
+    fit = OffsetFit(materialize(usable_ratings(ratings).groupBy(USER, FILM).agg(*totals())), [damping])
+    films = fit.film_totals.join(fit.films(sweeps), FILM)
     adjusted = (fit.mean + F.col("film_0")).alias("adjusted_rating")
     return films.select(FILM, "rating_count", mean_rating().alias("avrating"), adjusted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from reelyard.lake import Lake
 from reelyard.models.offsets import Damping, OffsetFit, usable_ratings
 from reelyard.operators.feeds import RATING_COLUMNS, distinct_messages
 from reelyard.operators.films import MAX_STARS, MIN_STARS
-from reelyard.operators.propagation import FILM, USER, RatingGraph
+from reelyard.operators.propagation import FILM, USER
 from reelyard.operators.skew import join_skewed
 from reelyard.paths import LakePath
 from reelyard.session import materialize, small_table
@@ -25,8 +25,8 @@ MODEL_NAME = "rating_model"
 DEFAULT_DAMPING = Damping(film=3, user=3)
 DAMPING_GRID = tuple(Damping(film, user) for film, user in product((1, 3, 10), repeat=2))
 
-# The error levels off after the second sweep.
-_SWEEPS = 2
+# Further sweeps lower the error by less than half a percent, and each costs two passes over the ratings.
+_SWEEPS = 1
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,9 @@ def hold_out_latest(examples: DataFrame, min_examples: int = 5) -> tuple[DataFra
 def fit_models(training: DataFrame, held_out: DataFrame, dampings: Sequence[Damping]) -> list[RatingModel]:
     """A model for each damping, with its error on ``held_out``. All are fitted and scored in the same passes."""
     edges = training.select(USER, FILM, F.col("actual").alias("rating_sum"), F.lit(1).alias("rating_count"))
-    with RatingGraph(edges) as graph:
-        fit = OffsetFit(graph, dampings)
-        films = fit.films(_SWEEPS)
-        users = materialize(fit.users(films))
+    fit = OffsetFit(edges, dampings)
+    films = fit.films(_SWEEPS)
+    users = materialize(fit.users(films))
     trials = range(len(dampings))
     scored = _with_offsets(held_out, films, users)
     errors = scored.agg(*(_rmse(_prediction(fit.mean, f"film_{i}", f"user_{i}")) for i in trials)).first()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from types import TracebackType
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, GroupedData
 
-from reelyard.operators.skew import HotKeys
-from reelyard.session import materialize, settings, shuffle_partitions
+from reelyard.operators.skew import HotKeys, join_skewed
+from reelyard.session import in_parallel, materialize, settings, shuffle_partitions
 
 USER = "user_id"
 FILM = "movie_id"
@@ -17,29 +17,11 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 class RatingGraph:
-    """Edges between users and films, laid out so that an iteration never shuffles them.
-
-    The edges are written down once and cached twice: sorted and partitioned by user, and by
-    film. A step then moves only one value per user or film, and partial sums. The edges of a hot
-    user or film are spread over many partitions. Use the graph in a ``with`` block.
-    """
+    """Edges between users and films. They are read several times, so they should come from a written table."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = materialize(edges)
-        self._partitions = shuffle_partitions(edges.sparkSession)
-        self._hot = {side: HotKeys.find(self.edges, side) for side in (USER, FILM)}
-        self._laid_out = {side: self._lay_out(hot) for side, hot in self._hot.items()}
-
-    def _lay_out(self, hot: HotKeys) -> DataFrame:
-        spread = hot.spread(self.edges).repartition(self._partitions, *hot.join_columns)
-        return spread.sortWithinPartitions(*hot.join_columns).cache()
-
-    def __enter__(self) -> RatingGraph:
-        return self
-
-    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        for edges in self._laid_out.values():
-            edges.unpersist()
+        self.edges = edges
+        self._layouts: dict[str, tuple[HotKeys, DataFrame]] = {}
 
     def to_films(self, user_values: DataFrame) -> GroupedData:
         """The edges, each with the values of its user, grouped by film."""
@@ -50,16 +32,43 @@ class RatingGraph:
         return self._attach(film_values, FILM).groupBy(USER)
 
     def _attach(self, values: DataFrame, side: str) -> DataFrame:
-        hot = self._hot[side]
-        return self._laid_out[side].join(hot.replicate(values).hint("merge"), hot.join_columns)
+        if not self._layouts:
+            return join_skewed(self.edges, values, side)
+        hot, edges = self._layouts[side]
+        return edges.join(hot.replicate(values).hint("merge"), hot.join_columns)
 
     def iterate(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
         """Apply ``step`` so many times. The state is written down every few steps, and at the end."""
-        # The layout is fixed, so planning again after every shuffle would only cost time.
-        fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(self._partitions)}
-        with settings(state.sparkSession, fixed):
+        with self._laid_out():
             for done in range(1, times + 1):
                 state = step(state)
                 if done % _STEPS_PER_CHECKPOINT == 0 or done == times:
                     state = materialize(state)
         return state
+
+    @contextmanager
+    def _laid_out(self) -> Iterator[None]:
+        """Cache the edges twice, partitioned and sorted by user and by film, with hot ones spread out.
+
+        A step then shuffles only partial sums, never the edges.
+        """
+        spark = self.edges.sparkSession
+        partitions = shuffle_partitions(spark)
+        # Every step has the same plan. Planning it again would only disturb the layout, and under one
+        # class name its generated code is compiled and warmed up once.
+        repeating = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        hot_keys = in_parallel(spark, lambda side: HotKeys.find(self.edges, side), [USER, FILM])
+        with settings(spark, repeating):
+            for hot in hot_keys:
+                spread = hot.spread(self.edges).repartition(partitions, *hot.join_columns)
+                self._layouts[hot.column] = hot, spread.sortWithinPartitions(*hot.join_columns).cache()
+            try:
+                yield
+            finally:
+                for _, edges in self._layouts.values():
+                    edges.unpersist()
+                self._layouts = {}

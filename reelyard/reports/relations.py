@@ -11,6 +11,7 @@ from reelyard.operators.films import complete, genre_film_ids, likes
 from reelyard.operators.neighbours import nearest_by_fans
 from reelyard.operators.propagation import RatingGraph
 from reelyard.operators.skew import join_skewed
+from reelyard.session import materialize
 
 
 def similar_movies(movies: DataFrame, ratings: DataFrame, genre: str, count: int = 5) -> DataFrame:
@@ -36,13 +37,14 @@ def affinity_walk(
     def film_state(mass: Column) -> list[Column]:
         return [in_genre.alias("in_genre"), mass.alias("mass"), (mass / degree).alias("value")]
 
-    with RatingGraph(edges) as graph:
+    after_step = film_state(restart * start + (1 - restart) * F.sum("value"))
 
-        def step(films: DataFrame) -> DataFrame:
-            users = graph.to_users(films.select("movie_id", "value")).agg(F.avg("value").alias("value"))
-            return graph.to_films(users).agg(*film_state(restart * start + (1 - restart) * F.sum("value")))
+    def step(films: DataFrame) -> DataFrame:
+        users = graph.to_users(films.select("movie_id", "value")).agg(F.avg("value").alias("value"))
+        return graph.to_films(users).agg(*after_step)
 
-        films = graph.iterate(graph.edges.groupBy("movie_id").agg(*film_state(start)), step, steps)
+    graph = RatingGraph(materialize(edges))
+    films = graph.iterate(graph.edges.groupBy("movie_id").agg(*film_state(start)), step, steps)
     # The walk is linear, so every seed starts with mass 1 and the result is scaled afterwards.
     seed_count = films.where("in_genre").count()
     scores = films.select("movie_id", "in_genre", F.try_divide("mass", F.lit(seed_count)).alias("score"))

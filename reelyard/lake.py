@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,14 @@ def check_file_name(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's files hashed by some columns, so that joins and groupings on them need no shuffle."""
+
+    count: int
+    columns: Sequence[str]
+
+
 class Lake:
     """A root folder on a Hadoop-compatible file system, and a database in the session's catalog.
 
@@ -141,6 +150,7 @@ class Lake:
         folder: LakePath,
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> None:
         """Register an external table over ``folder``, unless the name is taken."""
         self.create_database()
@@ -150,6 +160,8 @@ class Lake:
             clauses.append(f"OPTIONS ({pairs})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
+        if buckets:
+            clauses.append(f"CLUSTERED BY ({', '.join(map(identifier, buckets.columns))}) INTO {buckets.count} BUCKETS")
         self.spark.sql(" ".join([*clauses, f"LOCATION {literal(folder)}"]))
 
     def create_view(self, name: str, query: str, comment: str = "") -> None:

@@ -27,7 +27,8 @@ class Damping:
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The rows that a model may learn from: both ids known and the rating on the scale."""
-    return complete(ratings, USER, FILM).where(on_scale())
+    ids = {column: F.col(column).cast("long") for column in (USER, FILM)}
+    return complete(ratings, USER, FILM).where(on_scale()).withColumns(ids)
 
 
 class OffsetFit:

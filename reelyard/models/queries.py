@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.lake import Lake
 from reelyard.models.film_models import predict_averages, predict_genre
 from reelyard.models.offsets import adjusted_ratings
-from reelyard.models.rating_model import Retraining, train, tune
+from reelyard.models.rating_model import train, tune
 from reelyard.models.recommendations import mark_later_likes, recommend
+from reelyard.models.retraining import Retraining
 from reelyard.models.segments import segment_users
 from reelyard.operators.feeds import deliveries
 from reelyard.operators.genre_ratings import SCI_FI
@@ -35,7 +36,8 @@ def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of two deliveries of the rating feed, whether retraining beat the model in use."""
     ratings, feed = load_all(spark, data_dir, "ratings", "rating_updates")
-    retraining = Retraining(Lake.scratch(spark), ratings)
+    retraining = Retraining(Lake.scratch(spark))
+    retraining.seed(ratings)
     for delivery in deliveries(feed, [LATER_MESSAGES]):
         retraining.apply(delivery)
     return retraining.decisions()

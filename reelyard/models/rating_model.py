@@ -1,4 +1,4 @@
-"""The model that predicts a user's rating of a film: training, tuning, storage and retraining."""
+"""The model that predicts a user's rating of a film: training, tuning and storage."""
 
 from __future__ import annotations
 
@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from reelyard.lake import Lake
 from reelyard.models.offsets import Damping, OffsetFit, usable_ratings
-from reelyard.operators.feeds import RATING_COLUMNS, distinct_messages
 from reelyard.operators.films import MAX_STARS, MIN_STARS
 from reelyard.operators.propagation import FILM, USER
 from reelyard.operators.skew import join_skewed
 from reelyard.paths import LakePath
 from reelyard.session import materialize, small_table
-from reelyard.sinks.tables import LOAD_NO, AppendTable, Loads
-from reelyard.sources.datasets import SCHEMAS
+from reelyard.sinks.tables import Loads
 
 MODEL_NAME = "rating_model"
 DEFAULT_DAMPING = Damping(film=3, user=3)
@@ -84,18 +82,25 @@ class ModelShelf:
         return self.in_use()
 
 
-def examples_from(ratings: DataFrame) -> DataFrame:
-    """One example per user and film: ``actual`` is their mean rating, and ``rated_at`` the latest time."""
-    pairs = usable_ratings(ratings).groupBy(F.col(USER).cast("long"), F.col(FILM).cast("long"))
-    return pairs.agg(F.avg("rating"), F.max("rated_at")).toDF(USER, FILM, "actual", "rated_at")
+def hold_out_latest(ratings: DataFrame, min_examples: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Training examples and held-out ones: the latest of each user who has at least ``min_examples``.
+
+    An example is a user and a film, with the mean of their ratings as ``actual``.
+    """
+    examples = (
+        usable_ratings(ratings)
+        .groupBy(USER, FILM)
+        .agg(F.avg("rating").alias("actual"), F.max("rated_at").alias("rated_at"))
+    )
+    last = F.max(F.struct("rated_at", FILM, "actual")).alias("last")
+    users = examples.groupBy(USER).agg(F.count("*").alias("examples"), last).where(F.col("examples") >= min_examples)
+    latest = users.select(USER, f"last.{FILM}", F.lit(True).alias("held_out"))
+    marked = materialize(examples.join(latest, [USER, FILM], "left"))
+    return split_examples(marked, F.col("held_out").isNotNull())
 
 
-def hold_out_latest(examples: DataFrame, min_examples: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split into training examples and, for each user with at least ``min_examples``, their latest one."""
-    examples = materialize(examples)
-    users = examples.groupBy(USER).agg(F.count("*").alias("n"), F.max(F.struct("rated_at", FILM, "actual")).alias("last"))
-    held_out = materialize(users.where(F.col("n") >= min_examples).select(USER, f"last.{FILM}", "last.actual"))
-    return examples.join(held_out, [USER, FILM], "left_anti"), held_out
+def split_examples(examples: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    return examples.where(~held_out).select(USER, FILM, "actual"), examples.where(held_out).select(USER, FILM, "actual")
 
 
 def fit_models(training: DataFrame, held_out: DataFrame, dampings: Sequence[Damping]) -> list[RatingModel]:
@@ -121,14 +126,14 @@ def fit_models(training: DataFrame, held_out: DataFrame, dampings: Sequence[Damp
 
 def train(lake: Lake, ratings: DataFrame, damping: Damping = DEFAULT_DAMPING) -> DataFrame:
     """Train and save a model, and return its predictions for each active user's held-out latest film."""
-    training, held_out = hold_out_latest(examples_from(ratings))
+    training, held_out = hold_out_latest(ratings)
     [model] = fit_models(training, held_out, [damping])
     return ModelShelf(lake).promote(model).predict(held_out)
 
 
 def tune(lake: Lake, ratings: DataFrame, dampings: Sequence[Damping] = DAMPING_GRID) -> DataFrame:
     """Try each damping, save the model with the lowest validation error, and return a row per trial."""
-    models = fit_models(*hold_out_latest(examples_from(ratings)), dampings)
+    models = fit_models(*hold_out_latest(ratings), dampings)
     best = min(models, key=lambda model: model.held_out_rmse or 0.0)
     ModelShelf(lake).promote(best)
     trials = [
@@ -139,54 +144,6 @@ def tune(lake: Lake, ratings: DataFrame, dampings: Sequence[Damping] = DAMPING_G
     return small_table(lake.spark, trials, columns)
 
 
-class Retraining:
-    """Keeps the rating model current as the rating feed is delivered.
-
-    Each delivery's unseen messages are added to the training data, and a challenger is trained.
-    It replaces the model in use if it is better on a share of the delivery's new user-film pairs,
-    which neither of the two has learned from. Every decision is kept in a table.
-    """
-
-    _DECISIONS = (
-        "new_messages bigint, validation_pairs bigint, incumbent_rmse double, challenger_rmse double, "
-        "promoted boolean, model_version int"
-    )
-
-    def __init__(self, lake: Lake, ratings: DataFrame, validation_percent: int = 20):
-        self.shelf = ModelShelf(lake)
-        self._spark = lake.spark
-        self._ratings = ratings.select(*RATING_COLUMNS)
-        self._validation_percent = validation_percent
-        self._messages = AppendTable(lake, f"{MODEL_NAME}_messages", SCHEMAS["rating_updates"])
-        self._decisions = AppendTable(lake, f"{MODEL_NAME}_decisions", self._DECISIONS)
-
-    def decisions(self) -> DataFrame:
-        return self._decisions.read().select(F.col(LOAD_NO).alias("delivery_no"), *self._decisions.schema.names)
-
-    def apply(self, delivery: DataFrame) -> None:
-        """Take in a delivery and decide. Messages left undecided by a stopped run are decided with it."""
-        if not self.shelf.version:
-            self.shelf.promote(*fit_models(*hold_out_latest(examples_from(self._ratings)), [DEFAULT_DAMPING]))
-        number, decided = self._messages.loads.latest() + 1, self._decisions.loads.latest()
-        self._messages.append(distinct_messages(delivery).join(self._messages.read(), "update_id", "left_anti"), number)
-
-        messages, is_new = self._messages.read(), F.col(LOAD_NO) > decided
-        new = messages.where(is_new).select(*RATING_COLUMNS)
-        known = self._ratings.union(messages.where(~is_new).select(*RATING_COLUMNS))
-        drawn = F.pmod(F.xxhash64(USER, FILM), F.lit(100)) < self._validation_percent
-        validation = materialize(examples_from(new.where(drawn)).join(known.where(drawn), [USER, FILM], "left_anti"))
-        training = examples_from(known.union(new)).join(validation, [USER, FILM], "left_anti")
-
-        incumbent = self.shelf.in_use()
-        [challenger] = fit_models(training, validation, [incumbent.damping])
-        to_beat, achieved = incumbent.rmse(validation), challenger.held_out_rmse
-        promoted = to_beat is not None and achieved < to_beat
-        if promoted:
-            self.shelf.promote(challenger)
-        decision = (new.count(), validation.count(), to_beat, achieved, promoted, self.shelf.version)
-        self._decisions.append(small_table(self._spark, [decision], self._DECISIONS), number)
-
-
 def _with_offsets(pairs: DataFrame, films: DataFrame, users: DataFrame) -> DataFrame:
     return join_skewed(join_skewed(pairs, films, FILM, "left"), users, USER, "left")
 

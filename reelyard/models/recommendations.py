@@ -14,35 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.films import complete, films, genre_film_ids, likes, per_genre
+from reelyard.operators.films import LIKE_STARS, complete, films, genre_film_ids, likes, per_genre
 from reelyard.operators.ranking import global_rank, top_per_group
 from reelyard.operators.skew import join_skewed
 from reelyard.session import materialize, shuffle_partitions
 
-# A user's places are listed in runs of this length, so a user who has seen everything is spread over tasks.
+# A user's ranks are listed in runs of this length, so a user who has seen everything is spread over tasks.
 _RUN_LENGTH = 1_000
 
 
-def recommend(movies: DataFrame, ratings: DataFrame, genre: str, count: int = 10, taste_weight: float = 1.0) -> DataFrame:
+def recommend(
+    movies: DataFrame, ratings: DataFrame, genre: str, count: int = 10, taste_weight: float = 1.0
+) -> DataFrame:
     """``(user_id, place, movie_id, score)``: for each user who likes a film of the genre, their best unseen ones."""
-    film_ids = genre_film_ids(movies, genre)
     liked = materialize(likes(ratings))
-    seen = join_skewed(complete(ratings, "user_id").select("user_id", "movie_id"), film_ids, "movie_id").distinct()
+    ranked = materialize(_rank_films(movies, liked, genre))
+    runs = _unseen_ranks(ratings, ranked, 1 + taste_weight, count).join(_tastes(liked, movies), "user_id", "left")
+    runs = materialize(runs.repartition(shuffle_partitions(ratings.sparkSession), "user_id", "run"))
 
-    fans_per_film = liked.groupBy("movie_id").agg(F.count("*").alias("fans"))
-    pool = films(movies).select("movie_id", "genres").join(film_ids, "movie_id").join(fans_per_film, "movie_id", "left")
-    ranked = global_rank(pool, [F.desc_nulls_last("fans"), "movie_id"], "rank").drop("fans")
-
-    fans = join_skewed(liked, film_ids, "movie_id").select("user_id").distinct()
-    depth = F.ceil((1 + taste_weight) * (F.count("*") + count)).alias("depth")
-    users = fans.join(seen.groupBy("user_id").agg(depth), "user_id").join(_tastes(liked, movies), "user_id", "left")
-    candidates = join_skewed(_places(users), ranked, "rank")
+    # Nearly all candidates come from the first run, whose films are few enough to broadcast.
+    slots = runs.select("user_id", "run", "taste", "taste_norm", F.explode("ranks").alias("rank"))
+    near_top = slots.where("run = 0").join(F.broadcast(ranked.where(F.col("rank") < _RUN_LENGTH)), "rank")
+    candidates = near_top.unionByName(join_skewed(slots.where("run > 0"), ranked, "rank"))
 
     overlap = F.aggregate("genres", F.lit(0.0), lambda total, label: total + F.zeroifnull(F.col("taste")[label]))
     match = F.least(F.zeroifnull(F.try_divide(overlap, F.col("taste_norm") * F.sqrt(F.size("genres")))), F.lit(1.0))
     scored = candidates.select("user_id", "movie_id", ((1 + taste_weight * match) / F.col("rank")).alias("score"))
-    unseen = scored.join(seen, ["user_id", "movie_id"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], count)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
     return best.select("user_id", "place", "movie_id", "score")
 
 
@@ -53,6 +51,30 @@ def mark_later_likes(recommendations: DataFrame, later_ratings: DataFrame) -> Da
     return marked.select(*recommendations.columns, "later_liked")
 
 
+def _rank_films(movies: DataFrame, liked: DataFrame, genre: str) -> DataFrame:
+    """``(rank, movie_id, genres)`` for the films of the genre, most fans first."""
+    pool = films(movies).select("movie_id", "genres").join(genre_film_ids(movies, genre), "movie_id", "left_semi")
+    counted = pool.join(liked.groupBy("movie_id").count(), "movie_id", "left")
+    return global_rank(counted, [F.desc_nulls_last("count"), "movie_id"], "rank").drop("count")
+
+
+def _unseen_ranks(ratings: DataFrame, ranked: DataFrame, reach: float, count: int) -> DataFrame:
+    """``(user_id, run, ranks)``: for each fan, the unseen ranks that can make their top ``count``."""
+    rated = complete(ratings, "user_id").select("user_id", "movie_id", "rating")
+    seen = (
+        join_skewed(rated, ranked.select("movie_id", "rank"), "movie_id")
+        .groupBy("user_id", F.floor(F.col("rank") / _RUN_LENGTH).alias("run"))
+        .agg(F.collect_set("rank").alias("seen"), F.max("rating").alias("best"))
+    )
+    depth = F.ceil(reach * (F.sum(F.size("seen")) + count)).alias("depth")
+    fans = seen.groupBy("user_id").agg(depth, F.max("best").alias("best")).where(F.col("best") >= LIKE_STARS)
+    runs = fans.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / _RUN_LENGTH))))
+    start = F.col("run") * _RUN_LENGTH
+    in_run = F.sequence(F.greatest(start, F.lit(1)), F.least(start + _RUN_LENGTH - 1, "depth"))
+    unseen = F.array_except(in_run, F.coalesce("seen", F.array()))
+    return runs.join(seen, ["user_id", "run"], "left").select("user_id", "run", unseen.alias("ranks"))
+
+
 def _tastes(liked: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's likes per genre label as the map ``taste``, with its Euclidean length."""
     counts = per_genre(liked, movies).groupBy("user_id", "genre").count()
@@ -60,11 +82,3 @@ def _tastes(liked: DataFrame, movies: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("taste"),
         F.sqrt(F.sum(F.col("count") ** 2)).alias("taste_norm"),
     )
-
-
-def _places(users: DataFrame) -> DataFrame:
-    """Each user once for every ``rank`` from 1 to their ``depth``."""
-    runs = users.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RUN_LENGTH))))
-    spread = runs.repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
-    end = F.least("depth", F.col("start") + _RUN_LENGTH - 1)
-    return spread.withColumn("rank", F.explode(F.sequence("start", end))).drop("start", "depth")

@@ -47,7 +47,8 @@ def nearest_by_fans(
     blocks = math.ceil(math.sqrt(max(work / work_per_tile, partitions)))
 
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block")
-    lists = entries.groupBy("user_id", block).agg(F.sort_array(F.collect_list(F.struct("movie_id", "fans", "deferred"))))
+    entry = F.struct("movie_id", "fans", "deferred")
+    lists = entries.groupBy("user_id", block).agg(F.sort_array(F.collect_list(entry)))
     tiles = (
         lists.toDF("user_id", "left_block", "left")
         .join(lists.toDF("user_id", "right_block", "right"), "user_id")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelyard.lake import Lake
-from reelyard.operators.feeds import distinct_messages
 from reelyard.operators.genre_ratings import SCI_FI, genre_columns, movies_by_genre, summed_totals, title_totals
 from reelyard.paths import LakePath
 from reelyard.plans.build import GENRE_TABLE
 from reelyard.plans.export import published_name
+from reelyard.plans.message_log import MessageLog
 from reelyard.sinks.exports import check_output_table, publish_file
 from reelyard.sinks.formats import JSON_LINES, FileFormat
-from reelyard.sinks.tables import LOAD_NO, AppendTable, SnapshotTable
+from reelyard.sinks.tables import SnapshotTable
+
+# The seed is a table's first version, and each delivery makes the next.
+_SEED_VERSION = 1
 
 
 class RunningGenreTable:
@@ -50,25 +52,22 @@ class RunningGenreTable:
 class GenreRefresh:
     """Merges deliveries of the rating feed into a genre table. Each distinct message counts once.
 
-    A delivery's unseen messages are first committed to the table ``TABLE_messages``, and then
-    added to the genre table under the same number. That table is both the memory that recognises
-    copies and the log from which an interrupted refresh is finished.
+    A delivery's unseen messages are first committed to the log ``TABLE_messages``. The table then
+    catches up with that log, which also finishes any refresh that was interrupted.
     """
 
     def __init__(self, lake: Lake, movies: DataFrame, genre: str = SCI_FI, table: str = GENRE_TABLE):
         self.table = RunningGenreTable(lake, movies, genre, table)
-        self._messages = AppendTable(lake, f"{table}_messages", "update_id bigint, movie_id bigint, rating double")
+        self._messages = MessageLog(lake, f"{table}_messages", "update_id bigint, movie_id bigint, rating double")
 
     def seed(self, ratings: DataFrame) -> None:
         """Store the table from the ratings that precede the feed, unless it is stored already."""
-        self.table.add(ratings, version=1)
+        self.table.add(ratings, _SEED_VERSION)
 
     def apply(self, delivery: DataFrame, file_format: FileFormat = JSON_LINES) -> LakePath:
         """Add a delivery to the table and publish the table's file again."""
         if not self.table.version:
             raise LookupError("the genre table must be seeded before deliveries are applied")
-        unseen = distinct_messages(delivery).join(self._messages.read(), "update_id", "left_anti")
-        newest = max(self._messages.loads.latest(), self.table.version) + 1
-        self._messages.append(unseen, newest)
-        self.table.add(self._messages.read().where(F.col(LOAD_NO) > self.table.version), newest)
+        delivery_no = self._messages.record(delivery)
+        self.table.add(self._messages.since(self.table.version - _SEED_VERSION), delivery_no + _SEED_VERSION)
         return self.table.publish(file_format)

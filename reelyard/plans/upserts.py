@@ -55,7 +55,8 @@ class CurrentRatings:
     KEY = ("user_id", "movie_id")
 
     def __init__(self, lake: Lake, table: str = "current_ratings"):
-        self._stored = KeyedTable(lake, check_output_table(table), f"{RATING}, update_id bigint", self.KEY)
+        columns = f"{RATING}, update_id bigint"
+        self._stored = KeyedTable(lake, check_output_table(table), columns, self.KEY, bucketed=True)
 
     def read(self) -> DataFrame:
         return self._stored.read()

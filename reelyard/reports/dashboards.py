@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.text import trim
 from reelyard.functions.times import month_number
 from reelyard.functions.titles import in_genre
-from reelyard.operators.films import complete, films, genre_film_ids, per_genre
+from reelyard.operators.films import complete, film_genres, films, genre_film_ids, per_genre
 from reelyard.operators.genre_ratings import film_totals, mean_rating, summed_totals, totals
 from reelyard.operators.ranking import top_per_group
 from reelyard.operators.skew import join_skewed
@@ -48,7 +48,8 @@ def top_movies(movies: DataFrame, ratings: DataFrame, count: int = 10, min_ratin
 def rating_histogram(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """How each genre's ratings spread over the star values, with shares and cumulative shares."""
     per_film = complete(ratings, "rating").groupBy("movie_id", "rating").count()
-    bars = per_genre(per_film, movies).groupBy("genre", "rating").agg(F.sum("count").alias("rating_count"))
+    labelled = per_film.join(film_genres(movies), "movie_id")
+    bars = labelled.groupBy("genre", "rating").agg(F.sum("count").alias("rating_count"))
     genre = Window.partitionBy("genre")
     total = F.sum("rating_count").over(genre)
     return bars.withColumns(
@@ -62,8 +63,8 @@ def rating_histogram(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def monthly_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's monthly volume and average, its trailing twelve months, and its volume against a year before."""
     month_start = F.trunc(F.col("rated_at").cast("date"), "month").alias("month_start")
-    dated = complete(ratings, "rating", "rated_at").select("movie_id", "rating", month_start)
-    months = per_genre(dated, movies).groupBy("genre", "month_start").agg(*totals())
+    per_film = complete(ratings, "rating", "rated_at").groupBy("movie_id", month_start).agg(*totals())
+    months = per_film.join(film_genres(movies), "movie_id").groupBy("genre", "month_start").agg(*summed_totals())
     calendar = Window.partitionBy("genre").orderBy("month")
     trailing, year_before = calendar.rangeBetween(-11, 0), calendar.rangeBetween(-12, -12)
     return months.withColumn("month", month_number(F.col("month_start"))).select(
@@ -121,8 +122,8 @@ def cohort_retention(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     active = complete(ratings, "user_id", "rating", "rated_at").select(
         "user_id", "movie_id", F.year("rated_at").alias("year")
     )
-    users = per_genre(active, movies).groupBy("genre", "user_id").agg(F.collect_set("year").alias("years"))
-    visits = users.select("genre", F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    years = per_genre(active, movies).select("genre", "user_id", "year").distinct()
+    visits = years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("genre", "user_id")))
     years_since = (F.col("year") - F.col("cohort_year")).alias("years_since")
     counts = visits.groupBy("genre", "cohort_year", years_since).agg(F.count("*").alias("active_users"))
     cohort_size = F.max("active_users").over(Window.partitionBy("genre", "cohort_year"))
@@ -131,7 +132,8 @@ def cohort_retention(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def top_tags(movies: DataFrame, tags: DataFrame, count: int = 20) -> DataFrame:
     """The tags that the most users put on each genre's films, ignoring case and outer white space."""
-    cleaned = complete(tags, "user_id").select("user_id", "movie_id", F.lower(trim(F.col("tag_text"))).alias("tag_text"))
+    tag_text = F.lower(trim(F.col("tag_text"))).alias("tag_text")
+    cleaned = complete(tags, "user_id").select("user_id", "movie_id", tag_text)
     usage = (
         per_genre(cleaned.where(F.col("tag_text") != ""), movies)
         .groupBy("genre", "tag_text")
@@ -143,10 +145,9 @@ def top_tags(movies: DataFrame, tags: DataFrame, count: int = 20) -> DataFrame:
 
 def running_average(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
     """How the average rating of each film of a genre developed, for every day on which it was rated."""
-    dated = complete(ratings, "rating", "rated_at").select(
-        "movie_id", "rating", F.col("rated_at").cast("date").alias("rated_on")
-    )
-    days = join_skewed(dated, genre_film_ids(movies, genre), "movie_id").groupBy("movie_id", "rated_on").agg(*totals())
+    rated_on = F.col("rated_at").cast("date").alias("rated_on")
+    all_days = complete(ratings, "rating", "rated_at").groupBy("movie_id", rated_on).agg(*totals())
+    days = all_days.join(genre_film_ids(movies, genre), "movie_id", "left_semi")
     so_far = Window.partitionBy("movie_id").orderBy("rated_on").rowsBetween(Window.unboundedPreceding, 0)
     total_count = F.sum("rating_count").over(so_far)
     return days.select(

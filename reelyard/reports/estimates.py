@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.films import complete, per_genre
+from reelyard.operators.films import complete, film_genres, per_genre
 from reelyard.operators.frequent import frequent_values
 from reelyard.operators.genre_ratings import film_totals, mean_rating
 
@@ -38,7 +38,7 @@ def rating_percentiles(movies: DataFrame, ratings: DataFrame, pcts: Sequence[int
     averages = film_totals(complete(ratings, "rating")).select("movie_id", mean_rating().alias("avrating"))
     percentiles = F.percentile_approx("avrating", [pct / 100 for pct in pcts], _PERCENTILE_ACCURACY)
     genres = (
-        per_genre(averages, movies)
+        averages.join(film_genres(movies), "movie_id")
         .groupBy("genre")
         .agg(F.count("*").alias("film_count"), F.map_from_arrays(F.lit(list(pcts)), percentiles).alias("by_pct"))
     )

@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.functions.quoting import column_list, identifier, literal
-from reelyard.lake import Lake
+from reelyard.lake import Buckets, Lake
 from reelyard.paths import LakePath, OwnFolder
+from reelyard.session import shuffle_partitions
 
 LOAD_NO = "load_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -57,6 +59,11 @@ class Loads:
             self._written.pop(old).remove()
 
 
+def _refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
+    if not loads.folder.exists() and lake.has_table(name):
+        raise ValueError(f"the name {lake.qualified(name)} belongs to another table")
+
+
 def _write_parquet(rows: DataFrame, folder: LakePath, partition_by: Sequence[str]) -> None:
     """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
     if partition_by:
@@ -91,8 +98,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the table's next snapshot, or as ``version``, and return the table."""
         previous = self.version
-        if not previous and self.lake.has_table(self.name):
-            raise ValueError(f"the name {self.lake.qualified(self.name)} belongs to another table")
+        _refuse_taken_name(self.lake, self.name, self._loads)
         version = version or previous + 1
         self._loads.commit(version, lambda folder: _write_parquet(rows, folder, self.partition_by))
         self._register(version, rows.schema)
@@ -113,38 +119,61 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """A table that grows by numbered loads, each exactly once. ``load_no`` is its first partition column."""
+    """A table that grows by numbered loads, each exactly once. ``load_no`` is its first partition column.
+
+    It can be partitioned further, or bucketed by columns in which no value is hot.
+    """
 
-    def __init__(self, lake: Lake, name: str, columns: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, lake: Lake, name: str, columns: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ):
         self.lake = lake
         self.name = name
         self.schema = StructType.fromDDL(columns)
         self.partition_by = partition_by
         self.loads = Loads(lake, name)
+        _refuse_taken_name(lake, name, self.loads)
         self.loads.folder.make_folder()
-        partitions = (LOAD_NO, *partition_by)
-        lake.create_table(name, f"{columns}, {LOAD_NO} int", "parquet", self.loads.folder, partition_by=partitions)
+        self._buckets = Buckets(self._bucket_count(), bucket_by) if bucket_by else None
+        layout = {"partition_by": (LOAD_NO, *partition_by), "buckets": self._buckets}
+        lake.create_table(name, f"{columns}, {LOAD_NO} int", "parquet", self.loads.folder, **layout)
         if self.loads.latest():
             lake.spark.catalog.recoverPartitions(lake.qualified(name))
 
+    def _bucket_count(self) -> int:
+        """The shuffle partitions of the session that created the table. It can never change afterwards."""
+        record = self.loads.folder / "_BUCKETS"
+        if not record.exists():
+            with self.lake.staging() as staging:
+                (staging / "count").write_text(str(shuffle_partitions(self.lake.spark)))
+                (staging / "count").move_to(record)
+        return int(record.read_text())
+
     def read(self) -> DataFrame:
         return self.lake.table(self.name)
 
-    def has_load(self, load_no: int) -> bool:
-        return self.loads.path(load_no).exists()
-
     def append(self, rows: DataFrame, load_no: int, marker: str | None = None) -> None:
         """Add ``rows`` as load ``load_no`` unless it is there already, with an optional empty marker file."""
 
         def write(folder: LakePath) -> None:
-            _write_parquet(rows.to(self.schema), folder, self.partition_by)
+            if self._buckets:
+                self._write_buckets(rows.to(self.schema), folder)
+            else:
+                _write_parquet(rows.to(self.schema), folder, self.partition_by)
             if marker:
                 (folder / marker).write_text("")
 
-        if not self.has_load(load_no):
+        if not self.loads.path(load_no).exists():
             self.loads.commit(load_no, write)
         self._add_partitions(load_no)
 
+    def _write_buckets(self, rows: DataFrame, folder: LakePath) -> None:
+        """Spark writes buckets only into a table, so the folder is one for as long as the write takes."""
+        count, columns, interim = self._buckets.count, self._buckets.columns, f"_writing_{folder.name}"
+        writer = rows.repartition(count, *columns).write.partitionBy(*self.partition_by).bucketBy(count, *columns)
+        writer.saveAsTable(self.lake.qualified(interim), "parquet", path=str(folder))
+        self.lake.drop(interim)
+
     def _add_partitions(self, load_no: int) -> None:
         pattern = "/".join([f"{LOAD_NO}={load_no}", *(f"{column}=*" for column in self.partition_by)])
         clauses = []
@@ -165,16 +194,22 @@ class KeyedTable:
     An upsert writes only the rows it is given. The table's name is a view that lays the changes
     over the last full copy, the base. Once the changes are many or large, the next upsert folds
     them into a new base, so that neither writes nor reads grow with the table's history.
+
+    A ``bucketed`` table is never shuffled, neither by a merge nor by a read. Its keys must not be
+    null, and none may have very many rows.
     """
 
     MAX_PENDING_LOADS = 16
     MAX_PENDING_SHARE = 0.5
 
-    def __init__(self, lake: Lake, name: str, columns: str, key: Sequence[str]):
+    def __init__(self, lake: Lake, name: str, columns: str, key: Sequence[str], bucketed: bool = False):
         self.lake = lake
         self.name = name
         self.key = list(key)
-        self._log = AppendTable(lake, f"_{name.lstrip('_')}_log", columns)
+        self._equals = "=" if bucketed else "<=>"
+        log_name = f"_{name.lstrip('_')}_log"
+        _refuse_taken_name(lake, name, Loads(lake, log_name))
+        self._log = AppendTable(lake, log_name, columns, bucket_by=key if bucketed else ())
         loads = self._log.loads
         self._base = next((n for n in reversed(loads.numbers()) if (loads.path(n) / _BASE_MARKER).exists()), 0)
         self._register()
@@ -191,11 +226,16 @@ class KeyedTable:
         """``rows`` together with the stored rows of the same keys: the input of a merge."""
         if not self._base:
             return rows
-        return rows.union(_match(self.read(), rows, self.key, "left_semi").select(*rows.columns))
+        return rows.union(self._match(rows, "left_semi").select(*rows.columns))
 
     def after(self, rows: DataFrame) -> DataFrame:
         """What the table would hold after an upsert of ``rows``."""
-        return _match(self.read(), rows, self.key, "left_anti").unionByName(rows.to(self._log.schema))
+        return self._match(rows, "left_anti").unionByName(rows.to(self._log.schema))
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = rows.select(*self.key).toDF(*(f"_key_{index}" for index in range(len(self.key))))
+        same = [F.expr(f"{identifier(column)} {self._equals} _key_{index}") for index, column in enumerate(self.key)]
+        return self.read().join(keys, same, how)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in ``rows``. A ``version`` that is stored already is skipped."""
@@ -232,7 +272,7 @@ class KeyedTable:
             query = f"""
                 SELECT {columns}
                 FROM ({query}) base LEFT ANTI JOIN ({changes}) changes
-                  ON {" AND ".join(f"base.{column} <=> changes.{column}" for column in key)}
+                  ON {" AND ".join(f"base.{column} {self._equals} changes.{column}" for column in key)}
                 UNION ALL
                 SELECT {columns}
                 FROM (SELECT *, rank() OVER (PARTITION BY {", ".join(key)} ORDER BY {LOAD_NO} DESC) AS _age
@@ -240,9 +280,3 @@ class KeyedTable:
                 WHERE _age = 1
             """
         self.lake.create_view(self.name, query)
-
-
-def _match(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on ``key`` in which null equals null."""
-    wanted = keys.select(*(keys[column].alias(f"_{column}") for column in key))
-    return rows.join(wanted, [rows[column].eqNullSafe(wanted[f"_{column}"]) for column in key], how)

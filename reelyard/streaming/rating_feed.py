@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.lake import Lake
 from reelyard.operators.feeds import RATING_COLUMNS, distinct_messages
-from reelyard.operators.films import complete, per_genre
+from reelyard.operators.films import complete, film_genres
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.sessions import SESSION_COLUMNS, merge_sessions, session_fragments
 from reelyard.sinks.exports import check_output_table
@@ -44,7 +44,8 @@ def latest_ratings(lake: Lake, feed: DataFrame, table: str = "latest_ratings", e
     changed and never reads the table.
     """
     key = ["user_id", "movie_id"]
-    stored = KeyedTable(lake, check_output_table(table), f"{RATING}, update_id bigint, message_count bigint", key)
+    columns = f"{RATING}, update_id bigint, message_count bigint"
+    stored = KeyedTable(lake, check_output_table(table), columns, key, bucketed=True)
     winners = (
         distinct_messages(complete(feed, *key))
         .groupBy(*key)
@@ -65,7 +66,7 @@ def daily_genre_activity(
 
     def add(messages: DataFrame, load_no: int) -> None:
         per_film = messages.groupBy("movie_id", F.col("rated_at").cast("date").alias("rated_on")).agg(*totals())
-        added = per_genre(per_film, movies).groupBy(*key).agg(*summed_totals())
+        added = per_film.join(film_genres(movies), "movie_id").groupBy(*key).agg(*summed_totals())
         days = stored.with_stored(added).groupBy(*key).agg(*summed_totals())
         stored.upsert(days.withColumn("avrating", mean_rating()), load_no)
 
@@ -82,7 +83,8 @@ def rating_sessions(
     A batch rewrites the sittings of the users it mentions, so a late message that bridges two of
     them leaves one.
     """
-    stored = KeyedTable(lake, check_output_table(table), f"{SESSION_COLUMNS}, avrating double", ["user_id"])
+    columns = f"{SESSION_COLUMNS}, avrating double"
+    stored = KeyedTable(lake, check_output_table(table), columns, ["user_id"], bucketed=True)
 
     def add(messages: DataFrame, load_no: int) -> None:
         sessions = merge_sessions(stored.with_stored(session_fragments(messages, gap_minutes)), gap_minutes)

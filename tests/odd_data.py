@@ -21,8 +21,8 @@ _TYPES = {
 
 TITLES = [
     *(f"Film {number} ({1990 + number % 7})" for number in range(25)),
-    *("", " ", '"', '""', "Up", "Go", "(1999)", "12345", "No year at all", "Span (1999-2001)", "Year (0000)", "Neg (-1.5)"),
-    *("Pad (2001) ", "Pad (2001)\t", "Pad (2001)\xa0", "Pad (2001)\N{IDEOGRAPHIC SPACE}", " Pad (2001)", "Pad (2001)\x1f"),
+    *("", " ", '"', '""', "Up", "Go", "(1999)", "12345", "No year at all", "Span (1999-2001)", "Year (0000)"),
+    *("Neg (-1.5)", " Pad (2001)", *(f"Pad (2001){space}" for space in " \t\x1f\xa0\N{IDEOGRAPHIC SPACE}")),
     *("Signal, The (2004)", 'The "Blue" Moon (2010)', "The Blue Moon (2010)", 'Quoted "(2003)"', "Love, Sci-Fi (1988)"),
     *("Back\\slash (2005)", "Ends in \\", "\\N", "Tab\tinside (2006)", "Control\x01\x00 (2007)", "#hash (2008)"),
     *("\N{POPCORN} (2009)", "\N{FULLWIDTH LATIN CAPITAL LETTER A} (2009)", "\N{POPCORN}" * 5, "Long " * 900 + "(2011)"),
@@ -30,8 +30,9 @@ TITLES = [
 _TYPED_TITLES = [*TITLES, None, "Two\nlines (2012)", "Return\r\nand\rmore (2013)", "Feed (2014)\n"]
 _GENRES = [
     *["Sci-Fi", "Comedy|Sci-Fi", "Action|Horror|Sci-Fi"] * 4,
-    *("Comedy", "Horror", "Action|Comedy", "Crime|Mystery", "", "|", "sci-fi", "SciFi", "Dark Comedy", "Comedy| Sci-Fi"),
-    *("Comedy||Comedy", "a/b=c%2F|\N{POPCORN}", "x" * 300 + "|Comedy", "__HIVE_DEFAULT_PARTITION__", "007|7"),
+    *("Comedy", "Horror", "Action|Comedy", "Crime|Mystery", "", "|", "sci-fi", "SciFi"),
+    *("Dark Comedy", "Comedy| Sci-Fi", "Comedy||Comedy"),
+    *("a/b=c%2F|\N{POPCORN}", "x" * 300 + "|Comedy", "__HIVE_DEFAULT_PARTITION__", "007|7"),
 ]
 _STARS = [*[4.0, 4.5, 5.0] * 4, 0.5, 1.0, 2.5, 3.0, 3.75, 0.0, -1.5, 5.5, 2.0**-14, 2.0**24, None]
 _MOMENTS = [
@@ -43,19 +44,21 @@ _MOMENTS = [
     datetime(1969, 12, 31, 23, 0, 0, 500_000),
 ]
 _PAUSES = [timedelta(minutes=30 * steps, microseconds=extra) for steps in range(5) for extra in (0, 0, 1)]
-_TAGS = ["funny", "FUNNY", " Funny\t", "funny\xa0", "", " \t", None, "Tr\xc8s", "\N{POPCORN}", *(f"t{n}" for n in range(25))]
+_TAGS = ["funny", "FUNNY", " Funny\t", "funny\xa0", "", " \t", None, "Tr\xc8s", "\N{POPCORN}", *"abcdefghijklmnopqrs"]
 
-_BAD_NUMBERS = ["", "x", " 4", "4 ", ".5", "1e0", "NaN", "\\N", '"\\N"', "4,5", "\N{ARABIC-INDIC DIGIT FOUR}", "9" * 400]
+_BAD_NUMBERS = ["", "x", " 4", "4 ", ".5", "1e0", "NaN", "\\N", '"\\N"', "4,5", "\N{THAI DIGIT FOUR}", "9" * 400]
 _STAR_TEXTS = [*["4.5", "3.0", "0.5", "5"] * 6, "4.", "+3.50", "-1.5", "-0.5", "5.01", '"4.5"', "2147483647", "004.000"]
 _EPOCHS = [*["1615687200"] * 9, "0", "-1", "4102444799", "4102444800", "1615687200000", "1609459199.9", "9" * 19]
 _CLOCKS = [
     *["2021-03-14 02:00:00"] * 9,
     *("2020-12-31 23:59:59.999999999", "1969-12-31 23:59:59.5", "2021-02-29 00:00:00", "2021-01-01 24:00:00"),
-    *("2021-01-01 10:00:60", "2021-01-01T10:00:00", "2021-01-01", "2021", "2021-01-01 10:00:00.", "0000-01-01 00:00:00"),
+    *("2021-01-01 10:00:60", "2021-01-01T10:00:00", "2021-01-01", "2021", "2021-01-01 10:00:00."),
+    "0000-01-01 00:00:00",
 ]
 _JUNK_LINES = ["", "", " ", "\t \t", "\x01", ",", ",,,", "1;2;3", '7,"unclosed,Sci-Fi', "8", "a,b,c,d", "#1,2,3,4"]
 _REQUESTS = [
-    *(("scifi", "Sci-Fi"), ("again", "Sci-Fi"), ("select", "Crime|Horror"), ("nothing", "Puppetry"), ("lower", "sci-fi")),
+    *(("scifi", "Sci-Fi"), ("again", "Sci-Fi"), ("select", "Crime|Horror")),
+    *(("nothing", "Puppetry"), ("lower", "sci-fi")),
     *(("export", "export"), ("movies", "Comedy"), ("Upper", "Comedy"), ("a b", "Comedy"), ("z_last", "Comedy")),
     *(("up", "../Comedy"), ("open", "Action("), ("unset", None), ("blank", ""), ("raw", "ratings"), ("nl", "War\n")),
 ]

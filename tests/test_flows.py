@@ -110,7 +110,8 @@ def test_exporting_an_empty_table_leaves_no_old_row(sample_lake):
 def test_an_extract_is_ordered_and_keeps_full_precision_that_its_table_cuts(sample_lake, root):
     table = extract(sample_lake, "Sci-Fi", "scifi")
     written = (root / "Sci-Fi/scifi-films.tsv").read_text().split("\n")
-    assert written[:6] == [f"{title}\t{year}\t{'' if mean is None else mean}" for title, year, mean in samples.SCIFI[:6]]
+    expected = [f"{title}\t{year}\t{'' if mean is None else mean}" for title, year, mean in samples.SCIFI]
+    assert written[:6] == expected[:6]
     assert sorted(written[6:]) == ["", "\t\t1.0", "\t\t2.0"]
     assert {("Distant", None, 4), ("Orbit ", 1999, 3), ("Static ", 1999, None)} < set(table.collect())
 
@@ -153,7 +154,8 @@ def test_an_extract_does_not_mix_with_other_files_in_its_folder(sample_lake):
 
 
 def test_requests_are_served_or_refused_with_a_reason(spark, sample_lake, root):
-    requests = [("both", "Comedy|Action"), ("none", "Puppetry"), ("twice", "Puppetry"), ("out", "../x"), ("unset", None)]
+    requests = [("both", "Comedy|Action"), ("none", "Puppetry"), ("twice", "Puppetry")]
+    requests += [("out", "../x"), ("unset", None)]
     tables, refused = extract_requests(sample_lake, small_table(spark, requests, SCHEMAS["genre_requests"]))
     assert {name: table.count() for name, table in tables.items()} == {"both": 3, "none": 0}
     assert (root / "Puppetry/none-films.tsv").read_bytes() == b""

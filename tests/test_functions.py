@@ -33,7 +33,8 @@ def evaluate(spark, values, *expressions, type_name="string"):
     ("type_name", "cases"),
     [
         ("int", {"4": 4, "4.": 4, "4.5": 4, "0.5": 0, "-1.9": -1, "+7": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}),
-        ("int", dict.fromkeys(["", "x", "1e2", ".5", " 4", "4 ", "4\n", '"4"', "-", "2147483648", "4.5.6", r"\N", None])),
+        ("int", dict.fromkeys(["", "x", "1e2", ".5", " 4", "4 ", "4\n", '"4"', "-", "4.5.6", r"\N", None])),
+        ("int", {"2147483647": 2**31 - 1, "2147483648": None}),
         ("bigint", {"2147483648": 2**31, "9223372036854775807.9": 2**63 - 1, "9223372036854775808": None}),
         ("double", {"4.5": 4.5, "4.": 4.0, "-0.25": -0.25, "NaN": None, "1e2": None, "4d": None, "9" * 400: None}),
         ("string", {"": "", " a ": " a ", r"\N": None, r"\\N": r"\\N"}),
@@ -106,7 +107,7 @@ def test_titles_split_by_position(spark, values):
 
 
 def test_release_year_must_end_the_title(spark):
-    cases = {"A (1999)": 1999, "A (1999) \t": 1999, "A (1999) B": None, "A (19999)": None, '"A (1999)"': None, None: None}
+    cases = {"A (1999)": 1999, "A (1999) \t": 1999, **dict.fromkeys(["A (1999) B", "A (19999)", '"A (1999)"', None])}
     assert evaluate(spark, cases, titles.release_year(F.col("x"))) == list(cases.values())
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelyard.models import film_models, queries
 from reelyard.models.offsets import Damping
-from reelyard.models.rating_model import ModelShelf, RatingModel, Retraining, train, tune
+from reelyard.models.rating_model import ModelShelf, RatingModel, train, tune
 from reelyard.models.recommendations import recommend
+from reelyard.models.retraining import Retraining
 from reelyard.models.segments import SEGMENT_TABLE, segment_users
 from reelyard.session import small_table
 from reelyard.sources.datasets import load, load_all
@@ -57,7 +58,8 @@ def test_the_rating_model_beats_film_means_and_is_saved_with_its_error(spark, la
 def test_held_out_ratings_do_not_influence_predictions(spark, lake, odd_dir, large_scale_plans):
     ratings = load(spark, odd_dir, "ratings")
     result = train(lake, ratings)
-    assert_matches_sql(result.drop("predicted"), f"SELECT user_id, movie_id, actual FROM {EXAMPLES} WHERE held", odd_dir)
+    statement = f"SELECT user_id, movie_id, actual FROM {EXAMPLES} WHERE held"
+    assert_matches_sql(result.drop("predicted"), statement, odd_dir)
     assert all(0.5 <= row.predicted <= 5 for row in result.collect())
 
     marked = ratings.join(result, ["user_id", "movie_id"], "left")
@@ -77,11 +79,13 @@ def test_tuning_keeps_the_best_trial_and_each_trial_equals_a_separate_fit(spark,
 
 def test_retraining_replaces_the_model_only_with_a_better_one(spark, lake, data_dir):
     ratings, feed = load_all(spark, data_dir, "ratings", "rating_updates")
-    retraining = Retraining(lake, ratings)
-    nobody = [small_table(spark, [], f"{side} double") for side in ("movie_id long, film_offset", "user_id long, user_offset")]
-    retraining.shelf.promote(RatingModel(1.0, Damping(3, 3), *nobody))
+    retraining = Retraining(lake)
+    no_films = small_table(spark, [], "movie_id long, film_offset double")
+    retraining.shelf.promote(RatingModel(1.0, Damping(3, 3), no_films, no_films.toDF("user_id", "user_offset")))
+    retraining.seed(ratings)
 
-    assert was_stopped(lambda: retraining.apply(feed), at_rename=2)
+    for rename in (2, 3):
+        assert was_stopped(lambda: retraining.apply(feed), rename)
     assert retraining.shelf.version == 1
     retraining.apply(feed)
     retraining.apply(feed)
@@ -94,7 +98,8 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, lake, data_
 def test_retraining_keeps_a_model_that_the_new_data_would_spoil(spark, lake, data_dir):
     ratings, feed = load_all(spark, data_dir, "ratings", "rating_updates")
     train(lake, ratings)
-    retraining = Retraining(lake, ratings.withColumn("rating", F.lit(0.5)))
+    retraining = Retraining(lake)
+    retraining.seed(ratings.withColumn("rating", F.lit(0.5)))
     retraining.apply(feed)
     [decision] = retraining.decisions().collect()
     assert decision.challenger_rmse > decision.incumbent_rmse
@@ -113,7 +118,9 @@ def likes_and_history(folder):
     return {user: films for user, films in liked.items() if films & scifi}, seen, by_fans
 
 
-def test_recommendations_equal_scoring_every_film_for_every_fan(spark, odd_dir, large_scale_plans):
+@pytest.mark.parametrize("run_length", [7, 1000])
+def test_recommendations_equal_scoring_every_film(spark, odd_dir, large_scale_plans, monkeypatch, run_length):
+    monkeypatch.setattr("reelyard.models.recommendations._RUN_LENGTH", run_length)
     liked, seen, by_fans = likes_and_history(odd_dir)
     labels = defaultdict(list, fetch(odd_dir, f"SELECT movie_id, list(genre) FROM {FILM_GENRES} GROUP BY 1"))
     expected = []
@@ -134,7 +141,7 @@ def test_recommendations_are_liked_later_about_as_often_as_the_most_popular_film
     later = set(fetch(data_dir, "SELECT user_id, movie_id FROM rating_updates WHERE rating >= 4"))
     popular = {(user, film) for user in liked for film in [film for film in by_fans if film not in seen[user]][:10]}
     rows = queries.recommend_genre_movies(spark, data_dir).collect()
-    assert sorted((row.user_id, row.place) for row in rows) == [(user, n) for user in sorted(liked) for n in range(1, 11)]
+    assert sorted(row[:2] for row in rows) == [(user, place) for user in sorted(liked) for place in range(1, 11)]
     assert all(row.later_liked == ((row.user_id, row.movie_id) in later) for row in rows)
     assert sum(row.later_liked for row in rows) >= 0.9 * len(popular & later) > 0
 

@@ -28,7 +28,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, large_scale_plans, how):
-    lookup = small_table(spark, [(1, "a"), (1, "b"), (None, "c"), *((k, "d") for k in range(2, 300))], "k long, w string")
+    rows = [(1, "a"), (1, "b"), (None, "c"), *((k, "d") for k in range(2, 300))]
+    lookup = small_table(spark, rows, "k long, w string")
     assert_same_rows(join_skewed(skewed, lookup, "k", how), skewed.join(lookup, "k", how))
 
 

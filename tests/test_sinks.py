@@ -115,7 +115,9 @@ def test_large_exports_are_spread_over_files(spark, lake, root):
     assert len(samples.data_files(root / "out")) == 4
 
 
-@pytest.mark.parametrize("folder", ["", ".", "/", "..", "a/../..", "/tmp", "movies", "ratings/x", "x.db", "_history", "*"])
+@pytest.mark.parametrize(
+    "folder", ["", ".", "/", "..", "a/../..", "/elsewhere", "movies", "ratings/x", "x.db", "_history", "*"]
+)
 def test_unsafe_export_folders_are_refused(lake, root, rows, folder):
     with pytest.raises(ValueError):
         export_table(lake, rows, "out", PARQUET, folder)

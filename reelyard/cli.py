@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.lake import Lake
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
@@ -17,7 +17,7 @@ from reelyard.plans.extract import Extract, extract, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
 from reelyard.plans.landing import land_ratings, unpack_archive
 from reelyard.plans.run_all import STEPS, AllFlows
-from reelyard.session import start_session
+from reelyard.plans.source_tables import BUILD_SOURCES
 from reelyard.sinks.exports import save_result
 from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
 from reelyard.sources.layouts import SOURCE_FOLDERS
@@ -86,7 +86,8 @@ def _watch(lake: Lake, options: Options) -> object:
 
 
 def _sql(lake: Lake, options: Options) -> object:
-    """Run a statement and save its result as CSV."""
+    """Run a statement, which may read the build flow's source tables, and save its result as CSV."""
+    BUILD_SOURCES.register(lake)
     folder, _ = save_result(lake, options.statement, options.results)
     return folder
 
@@ -101,7 +102,6 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
         sub.add_argument("--lake", required=True, help="root folder of the lake, as a path or URI")
-        sub.add_argument("--metastore", action="store_true", help="register tables in the Hive metastore")
         for option, default in {"database": database, **defaults}.items():
             sub.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s")
         return sub
@@ -150,8 +150,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelyard").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("reelyard").getOrCreate()
     try:
-        result = options.job(Lake(start_session(metastore=options.metastore), options.lake, options.database), options)
+        result = options.job(Lake(spark, options.lake, options.database), options)
     except (ValueError, LookupError, FileNotFoundError) as refusal:
         print(f"reelyard: {refusal}", file=sys.stderr)
         return 2

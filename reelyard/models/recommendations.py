@@ -29,8 +29,10 @@ def recommend(
     """``(user_id, place, movie_id, score)``: for each user who likes a film of the genre, their best unseen ones."""
     liked = materialize(likes(ratings))
     ranked = materialize(_rank_films(movies, liked, genre))
-    runs = _unseen_ranks(ratings, ranked, 1 + taste_weight, count).join(_tastes(liked, movies), "user_id", "left")
-    runs = materialize(runs.repartition(shuffle_partitions(ratings.sparkSession), "user_id", "run"))
+    seen = materialize(_seen_ranks(ratings, ranked))
+    depth = F.ceil((1 + taste_weight) * (F.sum(F.size("seen")) + count)).alias("depth")
+    fans = seen.groupBy("user_id").agg(depth, F.max("best").alias("best")).where(F.col("best") >= LIKE_STARS)
+    runs = materialize(_unseen_ranks(fans.drop("best").join(_tastes(liked, movies), "user_id", "left"), seen))
 
     # Nearly all candidates come from the first run, whose films are few enough to broadcast.
     slots = runs.select("user_id", "run", "taste", "taste_norm", F.explode("ranks").alias("rank"))
@@ -58,21 +60,24 @@ def _rank_films(movies: DataFrame, liked: DataFrame, genre: str) -> DataFrame:
     return global_rank(counted, [F.desc_nulls_last("count"), "movie_id"], "rank").drop("count")
 
 
-def _unseen_ranks(ratings: DataFrame, ranked: DataFrame, reach: float, count: int) -> DataFrame:
-    """``(user_id, run, ranks)``: for each fan, the unseen ranks that can make their top ``count``."""
+def _seen_ranks(ratings: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``(user_id, run, seen, best)``: the ranks that a user has rated in a run, and their best rating there."""
     rated = complete(ratings, "user_id").select("user_id", "movie_id", "rating")
-    seen = (
+    return (
         join_skewed(rated, ranked.select("movie_id", "rank"), "movie_id")
         .groupBy("user_id", F.floor(F.col("rank") / _RUN_LENGTH).alias("run"))
         .agg(F.collect_set("rank").alias("seen"), F.max("rating").alias("best"))
     )
-    depth = F.ceil(reach * (F.sum(F.size("seen")) + count)).alias("depth")
-    fans = seen.groupBy("user_id").agg(depth, F.max("best").alias("best")).where(F.col("best") >= LIKE_STARS)
+
+
+def _unseen_ranks(fans: DataFrame, seen: DataFrame) -> DataFrame:
+    """``fans`` once for each ``run`` down to their ``depth``, with the ``ranks`` in it that they have not rated."""
     runs = fans.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / _RUN_LENGTH))))
+    spread = runs.repartition(shuffle_partitions(fans.sparkSession), "user_id", "run")
     start = F.col("run") * _RUN_LENGTH
     in_run = F.sequence(F.greatest(start, F.lit(1)), F.least(start + _RUN_LENGTH - 1, "depth"))
     unseen = F.array_except(in_run, F.coalesce("seen", F.array()))
-    return runs.join(seen, ["user_id", "run"], "left").select("user_id", "run", unseen.alias("ranks"))
+    return spread.join(seen, ["user_id", "run"], "left").select(*runs.columns, unseen.alias("ranks"))
 
 
 def _tastes(liked: DataFrame, movies: DataFrame) -> DataFrame:

@@ -8,19 +8,16 @@ analysis", 2020).
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.skew import join_skewed
-from reelyard.session import materialize
+from reelyard.session import materialize, ship_with_tasks
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = 100_000) -> DataFrame:

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.films import complete
 from reelyard.operators.ranking import newest_per_key
 from reelyard.operators.skew import join_skewed
+from reelyard.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 MOVIE_COLUMNS = ("movie_id", "title", "genres")
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Each message once. Rows with the same ``update_id`` are copies."""
+    """Each message once. Rows with the same ``update_id`` are copies.
+
+    On a stream Spark drops duplicates only after the shuffle, so a flood of copies of one message
+    would all reach one task. They are thinned out where they are read.
+    """
+    if feed.isStreaming:
+        feed = feed.mapInArrow(_first_copies, feed.schema)
     return feed.dropDuplicates(["update_id"])
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first = np.unique(batch["update_id"].to_numpy(), return_index=True)
+        yield batch.take(first)
+
+
 def deliveries(feed: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:
     """A feed cut into consecutive deliveries, a new one beginning at each of the given sending times."""
     number = sum((F.col("sent_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("int") for cutoff in cutoffs)
     return [feed.where(F.lit(index) == number) for index in range(len(cutoffs) + 1)]
 
 
-def ratings_after(ratings: DataFrame, rating_updates: DataFrame) -> DataFrame:
-    """``ratings`` with one more row for each distinct message."""
-    return ratings.select(*RATING_COLUMNS).unionByName(distinct_messages(rating_updates).select(*RATING_COLUMNS))
-
-
 def winning_catalog_messages(movie_updates: DataFrame) -> DataFrame:
     """For each film the message sent last, ties going to the higher ``update_id``. ``removed`` is never null."""
     newest = newest_per_key(complete(movie_updates, "movie_id"), ["movie_id"], ["sent_at", "update_id"])

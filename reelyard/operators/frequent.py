@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from reelyard.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -5,30 +5,30 @@ likes of a user. Here films are hashed into blocks instead, a user sends each pa
 tile) just their two lists of films, and a task counts its tile in memory and returns only each
 film's best few.
 
-A neighbour needs at least two shared fans, so one fan of each film need not be used to find
-candidates. That fan is the film's most active one, and is only looked up for the candidates that
-the others find. A user who likes everything thus costs no more than their list.
+The few most active users, who may like nearly everything, send no lists at all. Each is one bit
+of a ``mask`` that every film carries, so they cost no more than their likes. Films that share
+only such fans meet in no tile; but among films with equal masks those with the fewest fans are
+the most similar, so only these need to be offered as further candidates.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.ranking import top_per_group
 from reelyard.operators.skew import join_skewed
-from reelyard.session import materialize, shuffle_partitions
+from reelyard.session import materialize, ship_with_tasks, shuffle_partitions
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _NEIGHBOURS = "movie_id bigint, similar_movie_id bigint, shared_fans bigint, similarity double"
+_MASK_BITS = 6
+_BITS_SET = np.array([mask.bit_count() for mask in range(1 << _MASK_BITS)])
 
 
 def nearest_by_fans(
@@ -39,38 +39,62 @@ def nearest_by_fans(
     Ties go to the lower id. ``work_per_tile`` is how many co-occurrences a task counts at a time
     on average; it affects memory and speed, never the result.
     """
-    if min_shared < 2:
-        raise ValueError("neighbours must share at least two fans")
-    entries = materialize(_describe_likes(materialize(likes)))
-    work = entries.agg(F.sum(F.when(F.col("deferred"), 1).otherwise(F.col("activity")))).first()[0] or 0
-    partitions = shuffle_partitions(likes.sparkSession)
-    blocks = math.ceil(math.sqrt(max(work / work_per_tile, partitions)))
-
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block")
-    entry = F.struct("movie_id", "fans", "deferred")
-    lists = entries.groupBy("user_id", block).agg(F.sort_array(F.collect_list(entry)))
-    tiles = (
+    likes = materialize(likes.select(F.col("user_id").cast("long"), F.col("movie_id").cast("long")))
+    masked_users, work = _weigh_users(likes, work_per_tile)
+    bits = [F.max(F.when(F.col("user_id") == user, 1 << bit).otherwise(0)) for bit, user in enumerate(masked_users)]
+    films = likes.groupBy("movie_id").agg(F.count("*").alias("fans"), sum(bits, F.lit(0)).alias("mask"))
+    films = films.where(F.col("fans") >= min_shared)
+
+    listed = join_skewed(likes.where(~F.col("user_id").isin(masked_users)), films, "movie_id")
+    candidates = _from_tiles(listed, work / work_per_tile, count, min_shared)
+    if len(masked_users) >= min_shared:
+        # A mask candidate leaves out any other shared fans, so a tile's figures for the same pair win.
+        both = candidates.union(_from_masks(films, count, min_shared)).groupBy("movie_id", "similar_movie_id")
+        candidates = both.agg(*(F.max(name).alias(name) for name in ("shared_fans", "similarity")))
+    best = top_per_group(candidates, ["movie_id"], [F.desc("similarity"), "similar_movie_id"], count)
+    return best.select("movie_id", "place", "similar_movie_id", "shared_fans", "similarity")
+
+
+def _weigh_users(likes: DataFrame, work_per_tile: int) -> tuple[list[int], float]:
+    """The users to mask, each of whom alone would fill a tile, and the co-occurrences of all others."""
+    users = likes.groupBy("user_id").agg((F.count("*") ** 2).alias("work"))
+    heaviest = users.rollup("user_id").agg(F.sum("work").alias("work")).orderBy(F.desc("work"), "user_id")
+    work = dict(heaviest.limit(_MASK_BITS + 1).collect())
+    total = work.pop(None, 0)
+    masked = [user for user, own in work.items() if own > work_per_tile]
+    return masked, total - sum(work[user] for user in masked)
+
+
+def _from_tiles(listed: DataFrame, tiles_needed: float, count: int, min_shared: int) -> DataFrame:
+    partitions = shuffle_partitions(listed.sparkSession)
+    blocks = math.ceil(math.sqrt(max(tiles_needed, 2 * partitions)))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks))
+    lists = listed.groupBy("user_id", block).agg(F.sort_array(F.collect_list(F.struct("movie_id", "fans", "mask"))))
+    return (
         lists.toDF("user_id", "left_block", "left")
         .join(lists.toDF("user_id", "right_block", "right"), "user_id")
         .groupBy("left_block", "right_block", "left", "right")
         .agg(F.count("*").alias("users"))
         .repartition(partitions, "left_block", "right_block")
         .groupBy("left_block", "right_block")
+        .applyInArrow(lambda tile: _best_in_tile(tile, count, min_shared), _NEIGHBOURS)
     )
-    candidates = tiles.applyInArrow(lambda tile: _best_in_tile(tile, count, min_shared), _NEIGHBOURS)
-    best = top_per_group(candidates, ["movie_id"], [F.desc("similarity"), "similar_movie_id"], count)
-    return best.select("movie_id", "place", "similar_movie_id", "shared_fans", "similarity")
 
 
-def _describe_likes(likes: DataFrame) -> DataFrame:
-    """The likes that can matter, with the film's ``fans``, the user's ``activity`` and the flag ``deferred``."""
-    users = likes.groupBy("user_id").agg(F.count("*").alias("activity"))
-    active = join_skewed(likes, users, "user_id")
-    films = active.groupBy("movie_id").agg(
-        F.count("*").alias("fans"), F.max(F.struct("activity", "user_id"))["user_id"].alias("top_fan")
+def _from_masks(films: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Offer each film the least liked films of every mask that shares enough bits with its own."""
+    smallest = top_per_group(films, ["mask"], ["fans", "movie_id"], count + 1)
+    offers = smallest.withColumn("for_mask", F.explode(F.sequence(F.lit(0), F.lit(len(_BITS_SET) - 1)))).select(
+        F.col("for_mask").alias("mask"),
+        F.col("movie_id").alias("similar_movie_id"),
+        F.col("fans").alias("their_fans"),
+        F.bit_count(F.col("mask").bitwiseAND(F.col("for_mask"))).cast("long").alias("shared_fans"),
     )
-    useful = join_skewed(active.where(F.col("activity") > 1), films.where(F.col("fans") > 1), "movie_id")
-    return useful.withColumn("deferred", F.col("user_id") == F.col("top_fan")).drop("top_fan")
+    # There are at most count + 1 offers for any two masks, whatever the size of the data.
+    paired = films.join(F.broadcast(offers.where(F.col("shared_fans") >= min_shared)), "mask")
+    similarity = F.col("shared_fans") / (F.col("fans") + F.col("their_fans") - F.col("shared_fans"))
+    others = paired.where(F.col("movie_id") != F.col("similar_movie_id"))
+    return others.select("movie_id", "similar_movie_id", "shared_fans", similarity.alias("similarity"))
 
 
 class _Lists:
@@ -78,13 +102,10 @@ class _Lists:
 
     def __init__(self, column: pa.ChunkedArray):
         lists = column.combine_chunks()
-        entries = lists.flatten()
+        ids, fans, mask = (field.to_numpy() for field in lists.flatten().flatten())
         self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
-        self.row = np.repeat(np.arange(len(lists)), self.lengths)
-        self.deferred = entries.field("deferred").to_numpy(zero_copy_only=False)
-        ids = entries.field("movie_id").to_numpy()
         self.ids, first, self.film = np.unique(ids, return_index=True, return_inverse=True)
-        self.fans = entries.field("fans").to_numpy()[first]
+        self.fans, self.mask = fans[first], mask[first]
 
 
 def _best_in_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
@@ -92,23 +113,21 @@ def _best_in_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
     left, right = _Lists(tile["left"]), _Lists(tile["right"])
     width = len(right.ids)
 
-    rows, films = left.row[~left.deferred], left.film[~left.deferred]
-    partners = right.lengths[rows]
-    list_ends = np.cumsum(right.lengths)[rows]
-    entry = np.arange(partners.sum()) + np.repeat(list_ends - np.cumsum(partners), partners)
-    cells, cell = np.unique(np.repeat(films, partners) * width + right.film[entry], return_inverse=True)
-    shared = np.bincount(cell, np.repeat(tile["users"].to_numpy()[rows], partners)).astype(np.int64)
+    # Each left entry meets every right entry of its row in a cell of the left-by-right matrix.
+    row = np.repeat(np.arange(len(tile)), left.lengths)
+    partners, list_ends = right.lengths[row], np.cumsum(right.lengths)[row]
+    right_entry = np.arange(partners.sum()) + np.repeat(list_ends - np.cumsum(partners), partners)
+    cells, cell = np.unique(np.repeat(left.film, partners) * width + right.film[right_entry], return_inverse=True)
     a, b = np.divmod(cells, width)
-
-    deferred_row = np.full(len(left.ids), -1)
-    deferred_row[left.film[left.deferred]] = left.row[left.deferred]
-    shared += np.isin(deferred_row[a] * width + b, right.row * width + right.film)
+    shared = np.bincount(cell, np.repeat(tile["users"].to_numpy()[row], partners)).astype(np.int64)
+    shared += _BITS_SET[left.mask[a] & right.mask[b]]
 
     qualified = (shared >= min_shared) & (left.ids[a] != right.ids[b])
     a, b, shared = a[qualified], b[qualified], shared[qualified]
     similarity = shared / (left.fans[a] + right.fans[b] - shared)
-    order = np.lexsort((b, -similarity, a))
-    best = order[np.arange(len(a)) - np.searchsorted(a, a) < count]
+    # The cells are sorted by a, so sorting within each a leaves every film's run where it was.
+    place = np.arange(len(a)) - np.searchsorted(a, a)
+    best = np.lexsort((b, -similarity, a))[place < count]
     return pa.table(
         {
             "movie_id": left.ids[a[best]],

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
 from reelyard.session import shuffle_partitions
 
@@ -21,6 +22,7 @@ SALT = "_salt"
 MIN_SLICE_SETTING = "spark.reelyard.skew.minSliceRows"
 _MIN_SLICE_ROWS = 20_000
 _SAMPLED_PER_SLICE = 200
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -53,11 +55,12 @@ class HotKeys:
         """Assign each row to one slice of its key.
 
         The partition number takes part so that even identical rows are spread. Nothing depends
-        on row order or chance, so a task that runs again assigns the same slices.
+        on row order, rounding or chance, so a task that runs again assigns the same slices.
         """
         if not self.slices:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._slice_count()))
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), self._slice_count()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""

@@ -17,6 +17,7 @@ from reelyard.functions.times import epoch_year
 from reelyard.lake import Lake
 from reelyard.operators.films import on_scale
 from reelyard.paths import LakePath
+from reelyard.session import small_table
 from reelyard.sinks.exports import check_output_table
 from reelyard.sinks.tables import AppendTable, Loads
 from reelyard.sources import layouts
@@ -25,6 +26,7 @@ from reelyard.sources.lines import read_lines
 from reelyard.streaming.runner import watch_folder
 
 OK = "ok"
+_LOADED_FILES = "file_name string, run_no int"
 
 # Plausible rating times in epoch seconds: the years 1970 to 2099.
 _FIRST_SECOND = 0
@@ -115,15 +117,15 @@ def load_rating_files(lake: Lake, table: str = "loaded_ratings") -> DataFrame:
     """
     folder = lake.require_folder(layouts.RATINGS_FOLDER)
     rows = AppendTable(lake, check_output_table(table), _declare({**layouts.RATINGS.columns, "file_name": "string"}))
-    files = AppendTable(lake, f"{table}_files", "file_name string, run_no int")
+    files = AppendTable(lake, f"{table}_files", _LOADED_FILES)
     finished_runs = Loads(lake, f"_{table}_runs")
     run_no = finished_runs.latest() + 1
 
     def load(paths: list[str], load_no: int) -> None:
         lines = _named_lines(lake, folder, paths).withColumnRenamed("file", "file_name")
         rows.append(parse_lines(lines, layouts.RATINGS, keep=["file_name"]), load_no)
-        names = lake.spark.tvf.explode(F.lit([path.removeprefix(f"{folder}/") for path in paths])).toDF("file_name")
-        files.append(names.withColumn("run_no", F.lit(run_no)), load_no)
+        taken = [(path.removeprefix(f"{folder}/"), run_no) for path in paths]
+        files.append(small_table(lake.spark, taken, _LOADED_FILES).coalesce(1), load_no)
 
     watch_folder(lake, table, folder, load)
     finished_runs.commit(run_no, lambda _: None)

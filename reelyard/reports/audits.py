@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.fields import typed_field
+from reelyard.functions.fields import NULL_MARKER, typed_field
+from reelyard.functions.text import trim
 from reelyard.functions.times import epoch_seconds
-from reelyard.functions.titles import full_title, in_genre
+from reelyard.functions.titles import full_title, in_genre, title_year
 from reelyard.operators.feeds import distinct_messages, movies_after
-from reelyard.operators.films import complete
+from reelyard.operators.films import complete, film_genres
 from reelyard.operators.genre_ratings import film_totals, mean_rating, movies_by_genre, summed_totals, totals
 from reelyard.operators.skew import join_skewed
 from reelyard.reports.dashboards import MEAN_TOLERANCE
@@ -56,6 +57,89 @@ def half_star_loss(rating_lines: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_fields(lines: DataFrame, layout: TextLayout) -> DataFrame:
+    """Per file and declared column, why values are null in plain reading, which never fails on them.
+
+    A field is ``missing`` from a short line, ``marked_null`` on purpose, or ``unreadable`` as its
+    type. ``example`` is the smallest unreadable text.
+    """
+    fields = lines.selectExpr("file", layout.fields_sql())
+    findings = []
+    for index, type_name in enumerate(layout.columns.values()):
+        text, value = F.get("fields", index), F.expr(typed_field(f"get(fields, {index})", type_name))
+        problem = F.when(text.isNull(), "missing").when(text == NULL_MARKER, "marked_null").otherwise("unreadable")
+        finding = F.when(value.isNull(), F.struct(problem.alias("problem"), text.alias("text")))
+        findings.append(finding.alias(f"finding_{index}"))
+    # Clean lines have no findings, so they collapse to one row per file before the columns are unpivoted.
+    patterns = fields.groupBy("file", *findings).count().toDF("file_name", *layout.columns, "lines")
+    by_column = patterns.unpivot(["file_name", "lines"], list(layout.columns), "column_name", "finding")
+
+    def having(problem: str, value: str) -> Column:
+        return F.when(F.col("finding.problem") == problem, F.col(value))
+
+    return by_column.groupBy("file_name", "column_name").agg(
+        F.sum("lines").alias("row_count"),
+        *(F.zeroifnull(F.sum(having(kind, "lines"))).alias(kind) for kind in ("missing", "marked_null", "unreadable")),
+        F.min(having("unreadable", "finding.text")).alias("example"),
+    )
+
+
+def miscut_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The titles that do not end in ``(YYYY)``, so that the genre tables split them in the wrong place.
+
+    ``padded`` titles keep their year but not their name, ``year_elsewhere`` ones have a year in
+    parentheses that is not their end, and the rest have ``no_year``.
+    """
+    whole, ends_in_year = F.col("full_title"), r"\([0-9]{4}\)\z"
+    titled = complete(movies, "movie_id").select("movie_id", full_title(F.col("title")).alias("full_title"))
+    miscut = titled.where(~whole.rlike(ends_in_year)).distinct()
+    likely_year = F.try_element_at(F.regexp_extract_all(whole, F.lit(r"\(([0-9]{4})(?![0-9])")), F.lit(-1)).cast("int")
+    problem = F.when(trim(whole).rlike(ends_in_year), "padded").when(likely_year.isNotNull(), "year_elsewhere")
+    return join_skewed(miscut, film_totals(ratings), "movie_id", "left").select(
+        "movie_id",
+        whole,
+        problem.otherwise("no_year").alias("problem"),
+        title_year(whole).alias("shown_year"),
+        likely_year.alias("likely_year"),
+        F.zeroifnull("rating_count").alias("rating_count"),
+    )
+
+
+def label_variants(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The genre labels that differ from a commoner one only in case, spacing or punctuation.
+
+    A variant is ``missed`` if a genre table built for the usual label would leave its films out.
+    """
+    labels = (
+        film_genres(movies)
+        .join(film_totals(ratings), "movie_id", "left")
+        .groupBy(F.col("genre").alias("label"))
+        .agg(F.count("*").alias("film_count"), *summed_totals())
+    )
+    spelling = F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", ""))
+    usual = F.first("label").over(Window.partitionBy(spelling).orderBy(F.desc("film_count"), "label"))
+    variants = labels.withColumn("usual_label", usual).where(F.col("label") != F.col("usual_label"))
+    missed = ~F.contains("label", "usual_label")
+    return variants.select("label", "usual_label", missed.alias("missed"), "film_count", "rating_count")
+
+
+def repeat_ratings(ratings: DataFrame) -> DataFrame:
+    """For each film that somebody rated more than once, its average over all rows beside that over each user's latest.
+
+    Genre tables count every row, so a user who rates again, or is delivered twice, weighs more.
+    """
+    rated = complete(ratings, "user_id", "movie_id", "rating")
+    latest = F.max(F.struct("rated_at", "rating"))["rating"].alias("latest")
+    films = (
+        rated.groupBy("movie_id", "user_id")
+        .agg(*totals(), latest)
+        .groupBy("movie_id")
+        .agg(*summed_totals(), F.count("*").alias("rater_count"), F.avg("latest").alias("latest_avrating"))
+    )
+    repeated = films.where(F.col("rating_count") > F.col("rater_count")).withColumn("avrating", mean_rating())
+    return repeated.select("movie_id", "rating_count", "rater_count", "avrating", "latest_avrating")
+
+
 def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ids whose rows the film-to-rating join drops (``null_id``, ``orphan``, ``unrated``) or has ``multiplied``."""
     counts = _count_each(["movie_id"], catalog_rows=movies, rating_rows=ratings)
@@ -122,7 +206,7 @@ def pending_changes(
     titled = movies_by_genre(catalogs, genre).select("side", "movie_id", full_title(F.col("title")).alias("full_title"))
     joined = join_skewed(titled, rated, "movie_id").where((F.col("side") == "new") | ~F.col("from_feed"))
 
-    def figures(side: str) -> list:
+    def figures(side: str) -> list[Column]:
         here = F.col("side") == side
         total, count = (F.sum(F.when(here, F.col(name))) for name in ("rating_sum", "rating_count"))
         return [count.alias(f"{side}_count"), F.try_divide(total, count).alias(f"{side}_avrating")]

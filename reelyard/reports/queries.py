@@ -86,6 +86,27 @@ def audit_half_star_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.half_star_loss(archived_lines(load(spark, data_dir, "rating_lines"), header=True))
 
 
+def audit_unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating file and column, the values that the declared table silently turns into null, and why."""
+    lines = archived_lines(load(spark, data_dir, "rating_lines"), header=True)
+    return audits.unreadable_fields(lines, layouts.RATINGS)
+
+
+def audit_title_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that the genre tables split into a wrong name or year, and the ratings at stake."""
+    return audits.miscut_titles(*_films_and_ratings(spark, data_dir))
+
+
+def audit_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt genre labels, and whether the genre tables lose their films."""
+    return audits.label_variants(*_films_and_ratings(spark, data_dir))
+
+
+def audit_repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far re-ratings and repeated rows move each film's average."""
+    return audits.repeat_ratings(load(spark, data_dir, "ratings"))
+
+
 def audit_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film ids whose rows the film-to-rating join drops or multiplies."""
     return audits.join_coverage(*_films_and_ratings(spark, data_dir))

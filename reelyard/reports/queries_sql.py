@@ -139,6 +139,48 @@ AUDIT_HALF_STAR_LOSS = f"""
     GROUP BY movie_id
 """
 
+AUDIT_UNREADABLE_FIELDS = rf"""
+    SELECT file_name, column_name, count(*) AS row_count,
+           count(*) FILTER (WHERE field IS NULL) AS missing,
+           count(*) FILTER (WHERE field = '\N') AS marked_null,
+           count(*) FILTER (WHERE field <> '\N' AND typed IS NULL) AS unreadable,
+           min(field) FILTER (WHERE field <> '\N' AND typed IS NULL) AS example
+    FROM (SELECT file_name, unnest(['user_id', 'movie_id', 'rating', 'rated_epoch']) AS column_name,
+                 unnest(f[1:4]) AS field, unnest([user_id, movie_id, rating, rated_epoch]) AS typed
+          FROM (SELECT *, {sql.RATING_FIELDS} FROM {sql.plain(sql.lines("rating_lines", True))}))
+    GROUP BY file_name, column_name
+"""
+
+AUDIT_TITLE_YEARS = rf"""
+    SELECT movie_id, full_title,
+           CASE WHEN regexp_matches({sql.trimmed("full_title")}, '\(\d\d\d\d\)$') THEN 'padded'
+                WHEN likely_year IS NOT NULL THEN 'year_elsewhere' ELSE 'no_year' END AS problem,
+           {sql.YEAR} AS shown_year, likely_year,
+           (SELECT count(rating) FROM ratings r WHERE r.movie_id = t.movie_id) AS rating_count
+    FROM (SELECT *, try_cast(regexp_extract(full_title, '(?s).*\((\d\d\d\d)(\D|$)', 1) AS INTEGER) AS likely_year
+          FROM (SELECT DISTINCT movie_id, {sql.FULL_TITLE} AS full_title FROM movies WHERE movie_id IS NOT NULL)) t
+    WHERE NOT regexp_matches(full_title, '\(\d\d\d\d\)$')
+"""
+
+AUDIT_GENRE_LABELS = rf"""
+    SELECT genre AS "label", usual_label, NOT contains(genre, usual_label) AS missed, film_count, rating_count
+    FROM (SELECT *, first(genre) OVER (PARTITION BY lower(regexp_replace(genre, '[^\pL\pN]', '', 'g'))
+                                       ORDER BY film_count DESC, genre) AS usual_label
+          FROM (SELECT genre, count(DISTINCT movie_id) AS film_count, count(rating) AS rating_count
+                FROM {sql.FILM_GENRES} LEFT JOIN ratings USING (movie_id) GROUP BY genre))
+    WHERE genre <> usual_label
+"""
+
+AUDIT_REPEAT_RATINGS = """
+    SELECT movie_id, count(*) AS rating_count, count(DISTINCT user_id) AS rater_count,
+           avg(rating) AS avrating, avg(rating) FILTER (WHERE age = 1) AS latest_avrating
+    FROM (SELECT *, row_number() OVER (PARTITION BY movie_id, user_id
+                                       ORDER BY rated_at DESC NULLS LAST, rating DESC) AS age
+          FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL)
+    GROUP BY movie_id
+    HAVING rating_count > rater_count
+"""
+
 AUDIT_JOIN_COVERAGE = """
     SELECT movie_id,
            CASE WHEN movie_id IS NULL THEN 'null_id' WHEN catalog_rows = 0 THEN 'orphan'

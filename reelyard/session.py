@@ -1,7 +1,8 @@
-"""Sessions, and the shared folder in which jobs keep their intermediate results."""
+"""What jobs need from the session: its shared folder for intermediate results, and its settings."""
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,12 +22,6 @@ Result = TypeVar("Result")
 _MAX_PARALLEL_JOBS = 4
 
 
-def start_session(app_name: str = "reelyard", metastore: bool = False) -> SparkSession:
-    """The session of a command-line run. Master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return (builder.enableHiveSupport() if metastore else builder).getOrCreate()
-
-
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -95,6 +90,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry a module's functions with them, so that executors need not have the library installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_PARALLEL_JOBS) as pool:

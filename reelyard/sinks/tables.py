@@ -53,10 +53,12 @@ class Loads:
             raise
         self._written[number] = unfinished
 
-    def release_before(self, number: int) -> None:
-        """Remove the loads below ``number`` that this object wrote. Those of earlier runs stay."""
-        for old in [written for written in self._written if written < number]:
+    def release_before(self, number: int) -> list[int]:
+        """Remove the loads below ``number`` that this object wrote, and return their numbers. Earlier runs' stay."""
+        released = [written for written in self._written if written < number]
+        for old in released:
             self._written.pop(old).remove()
+        return released
 
 
 def _refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
@@ -167,6 +169,11 @@ class AppendTable:
             self.loads.commit(load_no, write)
         self._add_partitions(load_no)
 
+    def release_before(self, load_no: int) -> None:
+        """Give up the loads below ``load_no`` that were appended through this object."""
+        if released := ", ".join(f"PARTITION ({LOAD_NO} = {old})" for old in self.loads.release_before(load_no)):
+            self.lake.spark.sql(f"ALTER TABLE {self.lake.qualified(self.name)} DROP IF EXISTS {released}")
+
     def _write_buckets(self, rows: DataFrame, folder: LakePath) -> None:
         """Spark writes buckets only into a table, so the folder is one for as long as the write takes."""
         count, columns, interim = self._buckets.count, self._buckets.columns, f"_writing_{folder.name}"
@@ -233,7 +240,7 @@ class KeyedTable:
         return self._match(rows, "left_anti").unionByName(rows.to(self._log.schema))
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = rows.select(*self.key).toDF(*(f"_key_{index}" for index in range(len(self.key))))
+        keys = rows.select(*self.key).distinct().toDF(*(f"_key_{index}" for index in range(len(self.key))))
         same = [F.expr(f"{identifier(column)} {self._equals} _key_{index}") for index, column in enumerate(self.key)]
         return self.read().join(keys, same, how)
 
@@ -253,7 +260,7 @@ class KeyedTable:
 
     def _rebase(self, rows: DataFrame, version: int) -> None:
         self._log.append(rows, version, _BASE_MARKER)
-        self._log.loads.release_before(self._base)
+        self._log.release_before(self._base)
         self._base = version
 
     def _changes_are_heavy(self) -> bool:

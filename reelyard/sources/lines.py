@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.paths import LakePath, escape_glob
+from reelyard.session import materialize
 
 # With a separator and a quote that no line can hold, the CSV reader returns whole lines.
 BELOW_HEADER_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r"}
 
-_MAX_LISTED_FIRST_LINES = 10_000
-
 Paths = LakePath | str | Sequence[str]
 
 
@@ -82,22 +81,13 @@ def peek_lines(spark: SparkSession, paths: Paths, header: bool, count: int = 1)
 def archived_lines(archive: DataFrame, header: bool) -> DataFrame:
     """The data lines of a line archive. ``file`` is the file's name."""
     if header:
-        archive = _without_first_lines(archive)
+        # Once written, the list has a measured size, so Spark broadcasts it and the lines need no shuffle.
+        first_lines = materialize(archive.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
+        archive = archive.join(first_lines, "line_id", "left_anti")
     line = F.substring_index("line", "\r", 1)
     return archive.select(F.col("file_name").alias("file"), line.alias("line")).where("line != ''")
 
 
-def _without_first_lines(archive: DataFrame) -> DataFrame:
-    """Filter by id while the files are few enough to list, which spares the lines a shuffle."""
-    first_lines = archive.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
-    listed = first_lines.limit(_MAX_LISTED_FIRST_LINES + 1).collect()
-    if len(listed) > _MAX_LISTED_FIRST_LINES:
-        return archive.join(first_lines, "line_id", "left_anti")
-    if not listed:
-        return archive
-    return archive.where(f"line_id NOT IN ({', '.join(str(row.line_id) for row in listed)})")
-
-
 def _read_body(spark: SparkSession, paths: Paths) -> DataFrame:
     reader = spark.read.schema("value string").options(**BELOW_HEADER_OPTIONS)
     return reader.csv(_as_patterns(paths)).select("value", "_metadata")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.titles import check_pattern, full_title, in_genre
 from reelyard.lake import Lake
+from reelyard.operators.feeds import distinct_messages
 from reelyard.operators.films import complete
 from reelyard.operators.genre_ratings import (
     SCI_FI,
@@ -93,13 +94,12 @@ class LiveGenreTable:
             raise LookupError("the genre table must be seeded before it can follow the feeds")
         belongs = in_genre(F.col("genres"), self.genre) & ~F.col("removed").eqNullSafe(True)
         message = F.struct("sent_at", "update_id", belongs.alias("belongs"), full_title(F.col("title")).alias("title"))
-        ratings = rating_feed.select(F.lit("ratings").alias("feed"), "update_id", "movie_id", "rating")
-        catalog = movie_feed.select(F.lit("movies").alias("feed"), "update_id", "movie_id", message.alias("message"))
+        ratings = distinct_messages(rating_feed.select("update_id", "movie_id", "rating"))
+        catalog = movie_feed.select("movie_id", message.alias("message"))
         said = (
             complete(ratings.unionByName(catalog, allowMissingColumns=True), "movie_id")
-            .dropDuplicates(["feed", "update_id"])
             .groupBy("movie_id")
-            .agg(*totals(), F.bool_or(F.col("feed") == "ratings").alias("rated"), F.max("message").alias("message"))
+            .agg(*totals(), F.bool_or(F.col("message").isNull()).alias("rated"), F.max("message").alias("message"))
         )
         run_stream(self.lake, self.table, said, self._apply, "update", every)
         return self.read()

@@ -39,6 +39,11 @@ def test_salting_spreads_hot_keys_even_when_their_rows_are_identical(skewed, lar
     assert hot.spread(skewed).groupBy(*hot.join_columns).count().agg(F.max("count")).first()[0] < 9000 / 6
 
 
+def test_rows_with_unhashable_columns_can_be_salted(spark, skewed, large_scale_plans):
+    with_map = skewed.withColumn("m", F.create_map(F.lit("v"), "v"))
+    assert join_skewed(with_map, spark.range(500).toDF("k"), "k").count() == 6000
+
+
 def test_global_rank_shares_ties_across_partitions(spark, large_scale_plans):
     dice = random.Random(3)
     values = [dice.choice([0, dice.randrange(200)]) for _ in range(900)]
@@ -71,12 +76,16 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark, large_scale_p
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize(("users_who_like_everything", "work_per_tile"), [(0, 10**6), (1, 40), (2, 10**6), (3, 300)])
-def test_neighbours_equal_brute_force(spark, large_scale_plans, users_who_like_everything, work_per_tile):
+@pytest.mark.parametrize(
+    ("eager_users", "appetite", "work_per_tile"),
+    [(0, 0, 10**6), (0, 0, 40), (1, 1, 300), (2, 1, 10**6), (2, 1, 300), (4, 0.6, 300), (9, 0.5, 300)],
+)
+def test_neighbours_equal_brute_force(spark, large_scale_plans, eager_users, appetite, work_per_tile):
     dice = random.Random(11)
     fans = {film * 10**10: set(dice.sample(range(80), dice.choice([0, 1, 2, 3, 6, 12]))) for film in range(-5, 55)}
     fans[0] = fans[10**10] = set(range(70))
-    fans = {film: users | set(range(100, 100 + users_who_like_everything)) for film, users in fans.items()}
+    for film in fans:
+        fans[film] = fans[film] | {100 + user for user in range(eager_users) if dice.random() < appetite}
     expected = []
     for film, own in fans.items():
         shared = [(other, len(own & theirs), len(own | theirs)) for other, theirs in fans.items() if other != film]

@@ -58,9 +58,7 @@ def test_peeking_finds_a_data_line_if_there_is_one(spark, lake, root, content, f
     assert [(row.file.rpartition("/")[2], row.line) for row in rows] == [("other.csv", line) for line in found]
 
 
-@pytest.mark.parametrize("most_listed", [1, 100])
-def test_archives_skip_first_lines_however_many_files_they_hold(spark, monkeypatch, most_listed):
-    monkeypatch.setattr(lines, "_MAX_LISTED_FIRST_LINES", most_listed)
+def test_archives_skip_each_files_lowest_line(spark):
     rows = [(9, "a", "kept\r"), (-5, "a", "head"), (2**40, "b", ""), (2**41, "b", " "), (3, "c", "x"), (4, "c", "\r")]
     assert_same_rows(lines.archived_lines(small_table(spark, rows, LINE_ARCHIVE), True), [("a", "kept"), ("b", " ")])
 

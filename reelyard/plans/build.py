@@ -30,11 +30,11 @@ def build(lake: Lake, genre: str = SCI_FI, table: str = GENRE_TABLE, replace: bo
     """
     check_pattern(genre)
     stored = SnapshotTable(lake, check_output_table(table))
-    movies, ratings = BUILD_SOURCES.register(lake)
+    BUILD_SOURCES.register(lake)
     if stored.version and not replace:
         log.info("keeping the stored table %s", lake.qualified(table))
         return stored.read()
-    return stored.replace(genre_ratings(movies, ratings, genre))
+    return stored.replace(genre_ratings(*BUILD_SOURCES.read(lake), genre))
 
 
 def build_every_genre(lake: Lake, movies: DataFrame, ratings: DataFrame, table: str = ALL_GENRES_TABLE) -> DataFrame:

@@ -17,7 +17,7 @@ from reelyard.plans.source_tables import EXTRACT_SOURCES
 from reelyard.sinks.exports import check_output_table, output_path, write_ordered_files
 from reelyard.sinks.formats import TAB_TEXT
 from reelyard.sources import layouts
-from reelyard.sources.delimited import register_text_table
+from reelyard.sources.text_tables import register_text_table
 
 log = logging.getLogger(__name__)
 

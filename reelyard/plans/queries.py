@@ -29,9 +29,10 @@ from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
 from reelyard.sinks.tables import SnapshotTable
 from reelyard.sources import layouts
 from reelyard.sources.datasets import MOVIE, load, load_all
-from reelyard.sources.delimited import TextLayout, parse_lines, read_delimited, register_text_table
+from reelyard.sources.delimited import TextLayout, parse_lines, read_delimited
 from reelyard.sources.layouts import MOVIES_FOLDER, RATINGS_ALT_FOLDER, RATINGS_FOLDER
 from reelyard.sources.lines import peek_lines, positioned_lines
+from reelyard.sources.text_tables import register_text_table
 
 # The line archive that holds the files of each raw folder.
 ARCHIVES = {MOVIES_FOLDER: "movie_lines", RATINGS_FOLDER: "rating_lines", RATINGS_ALT_FOLDER: "rating_alt_lines"}
@@ -160,7 +161,7 @@ def extract_genre_full_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of a Comedy extract in which titles keep their year."""
     lake, wanted = unpacked_lake(spark, data_dir, MOVIES_FOLDER, RATINGS_ALT_FOLDER), Extract(COMEDY, COMEDY)
     extract_many(lake, [wanted], keep_year=True)
-    lines = global_rank(positioned_lines(spark, wanted.file(lake)), ["position"], "line_no")
+    lines = global_rank(positioned_lines(spark, wanted.file(lake)).drop("file"), ["position"], "line_no")
     as_written = TextLayout({"title": "string", "year": "string", "avrating": "double"}, separator="\t")
     return parse_lines(lines, as_written, keep=["line_no"]).select("line_no", *as_written.columns)
 

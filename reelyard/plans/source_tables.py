@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from reelyard.lake import Lake
 from reelyard.sources import layouts
-from reelyard.sources.delimited import TextLayout, register_text_table
+from reelyard.sources.delimited import TextLayout, read_delimited
+from reelyard.sources.text_tables import register_text_table
 
 MOVIES_TABLE = "movies"
 RATINGS_TABLE = "ratings"
@@ -31,6 +32,13 @@ class SourceTables:
             register_text_table(lake, RATINGS_TABLE, ratings_folder, self.ratings),
         )
 
+    def read(self, lake: Lake) -> tuple[DataFrame, DataFrame]:
+        """The rows of both tables, straight from their folders. Where headers are skipped, that saves a scan."""
+        return (
+            read_delimited(lake.spark, lake.path(layouts.MOVIES_FOLDER), self.movies),
+            read_delimited(lake.spark, lake.path(self.ratings_folder), self.ratings),
+        )
+
 
 BUILD_SOURCES = SourceTables(layouts.MOVIES, layouts.RATINGS, layouts.RATINGS_FOLDER)
 EXTRACT_SOURCES = SourceTables(layouts.MOVIES_HEADERLESS, layouts.RATINGS_ALT, layouts.RATINGS_ALT_FOLDER)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from reelyard.lake import Lake, check_name
 from reelyard.paths import LakePath
 from reelyard.sinks.formats import RESULT_CSV, FileFormat
-from reelyard.sources.delimited import drop_text_table
 from reelyard.sources.layouts import SOURCE_FOLDERS
+from reelyard.sources.text_tables import drop_text_table
 
 _PART_NUMBER = re.compile(r"part-(\d+)")
 

@@ -15,7 +15,8 @@ from reelyard.functions.quoting import column_list, identifier
 from reelyard.functions.text import escape_for_tabs, plain_decimal
 from reelyard.lake import Lake
 from reelyard.paths import LakePath
-from reelyard.sources.delimited import TextLayout, read_delimited, register_text_table
+from reelyard.sources.delimited import TextLayout, read_delimited
+from reelyard.sources.text_tables import register_text_table
 
 
 @dataclass(frozen=True)

@@ -1,27 +1,15 @@
-"""Schema on read: a declared layout turns lines of text into typed rows, as a DataFrame or a table."""
+"""Schema on read: a declared layout turns lines of text into typed rows."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.fields import plain_fields, quoted_fields, typed_field
 from reelyard.functions.quoting import identifier
-from reelyard.lake import Lake, check_name
-from reelyard.paths import LakePath
-from reelyard.sources.lines import (
-    BELOW_HEADER_OPTIONS,
-    Paths,
-    all_lines_sql,
-    archived_lines,
-    lines_below_header_sql,
-    read_lines,
-)
-
-_DECLARED = "Reads the text in"
+from reelyard.sources.lines import Paths, archived_lines, read_lines
 
 
 @dataclass(frozen=True)
@@ -74,41 +62,3 @@ def read_delimited(spark: SparkSession, paths: Paths, layout: TextLayout, with_f
 def read_archive(archive: DataFrame, layout: TextLayout) -> DataFrame:
     """The typed rows of a line archive: what its files would give, without unpacking them."""
     return parse_lines(archived_lines(archive, layout.header), layout)
-
-
-def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLayout) -> DataFrame:
-    """Make a text folder readable by name, copying no data, and return the table.
-
-    A table that exists is kept, and refreshed so that it shows files that arrived since. The
-    name belongs to a typed view over external tables of raw lines, so it needs no Hive SerDe.
-    """
-    declaration = f"{_DECLARED} {folder} as {json.dumps(asdict(layout))}"
-    if lake.has_table(check_name(name)):
-        found = lake.spark.catalog.getTable(lake.qualified(name)).description or ""
-        if found.startswith(_DECLARED) and found != declaration:
-            raise ValueError(f"table {lake.qualified(name)} exists but is declared differently: {found}")
-        lake.refresh(name)
-        return lake.table(name)
-
-    drop_text_table(lake, name)
-    text, body = _helper_tables(name)
-    lake.create_table(text, "value string", "text", folder)
-    if layout.header:
-        lake.create_table(body, "value string", "csv", folder, BELOW_HEADER_OPTIONS)
-        lines = lines_below_header_sql(lake.qualified(text), lake.qualified(body))
-    else:
-        lines = all_lines_sql(lake.qualified(text))
-    split = f"SELECT {layout.fields_sql()} FROM ({lines})"
-    typed = f"SELECT {', '.join(layout.columns_sql())} FROM ({split}) WHERE fields IS NOT NULL"
-    lake.create_view(name, typed, comment=declaration)
-    return lake.table(name)
-
-
-def drop_text_table(lake: Lake, name: str) -> None:
-    """Take a table and any raw-line tables behind it out of the catalog. The files stay."""
-    for table in (name, *_helper_tables(name)):
-        lake.drop(table)
-
-
-def _helper_tables(name: str) -> tuple[str, str]:
-    return f"_{name}_text", f"_{name}_body"

@@ -5,76 +5,45 @@ each file's first line, whatever it holds. A line archive is a table ``(line_id,
 line)`` that keeps delivered files one row per line.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator, Sequence
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelyard.paths import LakePath, escape_glob
-from reelyard.session import materialize
+from reelyard.session import materialize, ship_with_tasks, small_table
 
-# With a separator and a quote that no line can hold, the CSV reader returns whole lines.
-BELOW_HEADER_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r"}
+ship_with_tasks(__name__)
 
 Paths = LakePath | str | Sequence[str]
 
-
-def all_lines_sql(text: str) -> str:
-    """The query for the non-empty lines of ``text``, a relation in Spark's text format."""
-    return f"SELECT _metadata.file_path AS file, value AS line FROM {text} WHERE value != ''"
-
-
-def lines_below_header_sql(text: str, body: str) -> str:
-    """The query for the non-empty lines after each file's first.
-
-    ``body`` reads the same files as ``text``, with ``BELOW_HEADER_OPTIONS``. The CSV reader is
-    the only one that skips a line per file without shuffling every line, but it is blind to
-    blank lines: it drops those that hold only white space, and after a blank first line it skips
-    the next one too. The second branch gives those lines back, and shuffles one row per file
-    split to do so.
-    """
-    return rf"""
-        SELECT _metadata.file_path AS file, value AS line FROM {body}
-        UNION ALL
-        SELECT file, missed.line
-        FROM (
-            SELECT file, start, min(position) AS first_position,
-                   collect_list(struct(position, line)) FILTER (WHERE blank AND line != '') AS blanks,
-                   min(struct(position, line)) FILTER (WHERE NOT blank AND start = 0) AS skipped
-            FROM (
-                SELECT _metadata.file_path AS file, _metadata.file_block_start AS start, value AS line,
-                       monotonically_increasing_id() AS position,
-                       value < '!' AND value NOT RLIKE r'[^\x00-\x20]' AS blank
-                FROM {text}
-            )
-            GROUP BY file, start
-        ) LATERAL VIEW inline(array_append(blanks, skipped)) missed
-        WHERE missed.line IS NOT NULL AND (start > 0 OR missed.position > first_position)
-    """
+# A peek reads this many more lines than it wants, to get past headers and empty lines.
+_PEEK_MARGIN = 100
 
 
 def read_lines(spark: SparkSession, paths: Paths, header: bool) -> DataFrame:
-    """The data lines of a folder, a file or a list of files. ``file`` is the file's URL."""
-    text = spark.read.text(_as_patterns(paths)).select("value", "_metadata")
-    if not header:
-        return spark.sql(all_lines_sql("{text}"), text=text)
-    return spark.sql(lines_below_header_sql("{text}", "{body}"), text=text, body=_read_body(spark, paths))
+    """The data lines of a folder, a file or a list of files, in one pass. ``file`` is the file's URL."""
+    skipped = _is_first_line() if header else F.lit(False)
+    text = _read_text(spark, paths).select("_metadata.file_path", "value", skipped).toDF("file", "line", "skipped")
+    return text.where("NOT skipped AND line != ''").drop("skipped")
 
 
-def positioned_lines(spark: SparkSession, file: LakePath) -> DataFrame:
-    """``(position, line)`` for every line of one file. Sorting by ``position`` gives the file's order."""
+def positioned_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``(file, position, line)`` for every line, empty ones too. ``position`` sorts the lines of a file."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(_as_patterns(file)).select(position.alias("position"), F.col("value").alias("line"))
+    return _read_text(spark, paths).select("_metadata.file_path", position, "value").toDF("file", "position", "line")
 
 
 def peek_lines(spark: SparkSession, paths: Paths, header: bool, count: int = 1) -> DataFrame:
-    """Any ``count`` data lines, found without scanning the whole folder."""
+    """Any ``count`` data lines. The folder is scanned whole only if its first lines do not have as many."""
     if header:
-        quick = _read_body(spark, paths).selectExpr("_metadata.file_path AS file", "value AS line").limit(count)
-        if len(quick.take(count)) == count:
-            return quick
+        head = positioned_lines(spark, paths).limit(count + _PEEK_MARGIN)
+        numbered = head.withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("position")))
+        found = numbered.where("line_no > 1 AND line != ''").select("file", "line").take(count)
+        if len(found) == count:
+            return small_table(spark, found, "file string, line string")
     return read_lines(spark, paths, header).limit(count)
 
 
@@ -88,11 +57,26 @@ def archived_lines(archive: DataFrame, header: bool) -> DataFrame:
     return archive.select(F.col("file_name").alias("file"), line.alias("line")).where("line != ''")
 
 
-def _read_body(spark: SparkSession, paths: Paths) -> DataFrame:
-    reader = spark.read.schema("value string").options(**BELOW_HEADER_OPTIONS)
-    return reader.csv(_as_patterns(paths)).select("value", "_metadata")
+def _read_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    listed = [paths] if isinstance(paths, (str, LakePath)) else paths
+    return spark.read.text(sorted({escape_glob(str(path)) for path in listed}))
 
 
-def _as_patterns(paths: Paths) -> list[str]:
-    listed = [paths] if isinstance(paths, (str, LakePath)) else paths
-    return [escape_glob(str(path)) for path in listed]
+def _is_first_line() -> Column:
+    """Whether a scanned row opens a file.
+
+    The CSV reader's ``header`` option cannot say, as it overlooks blank lines, and a window would
+    shuffle every line. But a task reads its files one after another, so a first line is where the
+    file changes. Only a hash of the file's name goes to Python for that, never the text.
+    """
+    file_if_at_start = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0)")
+    return F.arrow_udf(_starts_of_runs, "boolean").asNondeterministic()(file_if_at_start)
+
+
+def _starts_of_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """True for each non-zero value that differs from the one before it."""
+    previous = 0
+    for batch in batches:
+        values = np.insert(batch.to_numpy(), 0, previous)
+        yield pa.array((values[1:] != values[:-1]) & (values[1:] != 0))
+        previous = values[-1]

@@ -37,6 +37,10 @@ def test_text_tables_split_each_line_once_and_stay_in_the_jvm(sample_lake, plan_
     assert not re.search("Python|Arrow|Window", plan)
 
 
+def test_the_build_flow_scans_each_folder_once(sample_lake, plan_of):
+    assert plan_of(genre_ratings(*BUILD_SOURCES.read(sample_lake), "Sci-Fi")).count("FileScan") == 2
+
+
 def test_a_bucketed_table_is_read_without_a_shuffle(spark, data_dir, large_scale_plans, plan_of):
     plan = plan_of(upsert_ratings(spark, data_dir))
     assert "LeftAnti" in plan and "Exchange" not in plan

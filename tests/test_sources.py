@@ -9,13 +9,19 @@ import pytest
 from reelyard.session import settings, small_table
 from reelyard.sources import layouts, lines
 from reelyard.sources.datasets import LINE_ARCHIVE
-from reelyard.sources.delimited import TextLayout, drop_text_table, read_delimited, register_text_table
+from reelyard.sources.delimited import TextLayout, read_delimited
+from reelyard.sources.text_tables import drop_text_table, register_text_table
 from tests import samples
 from tests.compare import assert_same_rows
 
 
 def read(lake, header):
-    return sorted(row.line for row in lines.read_lines(lake.spark, lake.path("in"), header).collect())
+    """The data lines of the folder ``in``, on which the direct reader and a table over it must agree."""
+    direct = sorted(row.line for row in lines.read_lines(lake.spark, lake.path("in"), header).collect())
+    whole_lines = TextLayout({"line": "string"}, separator="\n", header=header)
+    table = register_text_table(lake, f"header_{header}", lake.path("in"), whole_lines)
+    assert sorted(row.line for row in table.collect()) == direct
+    return direct
 
 
 @pytest.mark.parametrize(
@@ -39,7 +45,8 @@ def test_exactly_the_first_line_of_each_file_is_skipped(lake, root, content, bel
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, lake, root):
     body = [" " * 9 if number % 2 else f"line {number}" for number in range(400)]
     samples.write_files(root, {"in/large.csv": "\n".join(["head", *body])})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with settings(spark, small_pieces):
         assert read(lake, header=True) == sorted(body)
         ordered = lines.positioned_lines(spark, lake.path("in/large.csv")).orderBy("position")
         assert [row.line for row in ordered.collect()] == ["head", *body]
@@ -51,7 +58,11 @@ def test_gzip_files_are_read_like_plain_ones(lake, root):
     assert read(lake, header=True) == [" ", "a"]
 
 
-@pytest.mark.parametrize(("content", "found"), [("head\n", []), ("head\na\n", ["a"]), ("head\n \n", [" "])])
+@pytest.mark.parametrize(
+    ("content", "found"),
+    [("head\n", []), ("head\na\n", ["a"]), ("head\n \n", [" "]), ("head" + "\n" * 500 + "a", ["a"])],
+    ids=["no data", "data", "white space", "data far down"],
+)
 def test_peeking_finds_a_data_line_if_there_is_one(spark, lake, root, content, found):
     samples.write_files(root, {"in/only-header.csv": "a much longer header line\n", "in/other.csv": content})
     rows = lines.peek_lines(spark, lake.path("in"), header=True).collect()

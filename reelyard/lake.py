@@ -121,6 +121,14 @@ class Lake:
             earlier.move_to(target)
             raise
 
+    def fixed_at_first_use(self, record: LakePath, value: str) -> str:
+        """A choice that later runs must keep to: the text in ``record``, which is ``value`` if it is new."""
+        if not record.exists():
+            with self.staging() as staging:
+                (staging / "record").write_text(value)
+                (staging / "record").move_to(record)
+        return record.read_text()
+
     def qualified(self, name: str) -> str:
         """A table's name as it is written in SQL."""
         return f"{identifier(self.database)}.{identifier(name)}"
@@ -168,6 +176,20 @@ class Lake:
         self.create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {literal(comment)} AS {query}")
 
+    def is_declared(self, name: str, comment: str) -> bool:
+        """Whether the view with this comment exists. Raises if something else has its name."""
+        if not self.has_table(name):
+            return False
+        found = self.spark.catalog.getTable(self.qualified(name)).description
+        if found != comment:
+            raise ValueError(f"table {self.qualified(name)} exists but is declared differently: {found}")
+        return True
+
+    def declare_view(self, name: str, query: str, comment: str) -> None:
+        """Create a view for readers if it is missing, never in place of another table."""
+        if not self.is_declared(name, comment):
+            self.create_view(name, query, comment)
+
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there. Its files stay."""
         if not self.has_table(name):

@@ -11,8 +11,9 @@ from reelyard.models.rating_model import DEFAULT_DAMPING, MODEL_NAME, ModelShelf
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.propagation import FILM, USER
 from reelyard.plans.message_log import MessageLog
-from reelyard.session import small_table
-from reelyard.sinks.tables import LOAD_NO, AppendTable, KeyedTable
+from reelyard.session import materialize, small_table
+from reelyard.sinks.keyed_table import KeyedTable
+from reelyard.sinks.tables import LOAD_NO, AppendTable
 from reelyard.sources.datasets import SCHEMAS
 
 _EXAMPLES = f"{USER} bigint, {FILM} bigint, rating_sum double, rating_count bigint, first_delivery int"
@@ -77,4 +78,5 @@ class Retraining:
         """Training and validation examples, the latter drawn from the pairs first seen in or after a delivery."""
         drawn = F.pmod(F.xxhash64(USER, FILM), F.lit(100)) < percent
         examples = self._examples.read().withColumn("actual", mean_rating())
-        return split_examples(examples, drawn & (F.col("first_delivery") >= from_delivery))
+        training, validation = split_examples(examples, drawn & (F.col("first_delivery") >= from_delivery))
+        return training, materialize(validation)

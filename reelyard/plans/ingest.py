@@ -99,8 +99,10 @@ def _ingest(
     declared = _declare({"file_name": "string", **columns, "raw_line": "string", "status": "string"})
     stored = AppendTable(lake, f"_{check_output_table(table)}_lines", declared, ["status", *partition_by])
     source, quarantine = lake.qualified(stored.name), f"{table}_quarantine"
-    lake.create_view(table, f"SELECT {', '.join(columns)}, file_name FROM {source} WHERE status = '{OK}'")
-    lake.create_view(quarantine, f"SELECT file_name, status AS reason, raw_line FROM {source} WHERE status != '{OK}'")
+    accepted = f"SELECT {', '.join(columns)}, file_name FROM {source} WHERE status = '{OK}'"
+    set_aside = f"SELECT file_name, status AS reason, raw_line FROM {source} WHERE status != '{OK}'"
+    lake.declare_view(table, accepted, f"The valid lines of {folder}")
+    lake.declare_view(quarantine, set_aside, f"The invalid lines of {folder}")
 
     def load(paths: list[str], load_no: int) -> None:
         stored.append(validate(_named_lines(lake, folder, paths)), load_no)

@@ -18,6 +18,15 @@ from reelyard.sinks.tables import SnapshotTable
 _SEED_VERSION = 1
 
 
+def pin_genre(lake: Lake, table: str, genre: str) -> None:
+    """Refuse to add one genre's ratings to a table that was begun for another, or by the build flow."""
+    record = lake.table_folder(f"_{table}_genre")
+    if not record.exists() and lake.table_folder(table).exists():
+        raise ValueError(f"the table {lake.qualified(table)} was stored by another job and cannot be added to")
+    if (first := lake.fixed_at_first_use(record, genre)) != genre:
+        raise ValueError(f"the table {lake.qualified(table)} holds the genre {first!r}, not {genre!r}")
+
+
 class RunningGenreTable:
     """A genre table that also stores each title's rating sum and count, so that ratings can be added to it."""
 
@@ -25,6 +34,7 @@ class RunningGenreTable:
         self.lake = lake
         self._films = movies_by_genre(movies, genre)
         self._stored = SnapshotTable(lake, check_output_table(table))
+        pin_genre(lake, table, genre)
 
     @property
     def version(self) -> int:

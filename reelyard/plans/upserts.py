@@ -14,7 +14,7 @@ from reelyard.operators.feeds import winning_catalog_messages
 from reelyard.operators.films import complete
 from reelyard.operators.ranking import newest_per_key
 from reelyard.sinks.exports import check_output_table
-from reelyard.sinks.tables import KeyedTable
+from reelyard.sinks.keyed_table import KeyedTable
 from reelyard.sources.datasets import RATING, SCHEMAS
 
 
@@ -29,8 +29,8 @@ class MovieCatalog:
         self.lake = lake
         self.table = check_output_table(table)
         self._state = KeyedTable(lake, f"_{table}_state", SCHEMAS["movie_updates"], key=["movie_id"])
-        state = lake.qualified(self._state.name)
-        lake.create_view(table, f"SELECT movie_id, title, genres, update_id FROM {state} WHERE NOT removed")
+        listed = f"SELECT movie_id, title, genres, update_id FROM {lake.qualified(self._state.name)} WHERE NOT removed"
+        lake.declare_view(table, listed, "The film catalog with its feed merged in")
 
     def read(self) -> DataFrame:
         return self.lake.table(self.table)

@@ -11,17 +11,16 @@ from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelyard.functions.quoting import column_list, identifier, literal
+from reelyard.functions.quoting import column_list, literal
 from reelyard.lake import Buckets, Lake
 from reelyard.paths import LakePath, OwnFolder
 from reelyard.session import shuffle_partitions
 
 LOAD_NO = "load_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_BASE_MARKER = "_BASE"
+_SCHEMA_FILE = "_SCHEMA"
 
 
 class Loads:
@@ -61,7 +60,7 @@ class Loads:
         return released
 
 
-def _refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
+def refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
     if not loads.folder.exists() and lake.has_table(name):
         raise ValueError(f"the name {lake.qualified(name)} belongs to another table")
 
@@ -94,21 +93,27 @@ class SnapshotTable:
         if not version:
             raise LookupError(f"table {self.lake.qualified(self.name)} has not been stored")
         if version != self._registered:
-            self._register(version, self.lake.spark.read.parquet(str(self._loads.path(version))).schema)
+            self._register(version, (self._loads.path(version) / _SCHEMA_FILE).read_text())
         return self.lake.table(self.name)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the table's next snapshot, or as ``version``, and return the table."""
-        previous = self.version
-        _refuse_taken_name(self.lake, self.name, self._loads)
+        previous, columns = self.version, column_list(rows.schema)
         version = version or previous + 1
-        self._loads.commit(version, lambda folder: _write_parquet(rows, folder, self.partition_by))
-        self._register(version, rows.schema)
+
+        def write(folder: LakePath) -> None:
+            _write_parquet(rows, folder, self.partition_by)
+            (folder / _SCHEMA_FILE).write_text(columns)
+
+        refuse_taken_name(self.lake, self.name, self._loads)
+        self._loads.commit(version, write)
+        self._register(version, columns)
         self._loads.release_before(previous)
         return self.lake.table(self.name)
 
-    def _register(self, version: int, schema: StructType) -> None:
-        lake, folder, columns = self.lake, self._loads.path(version), column_list(schema)
+    def _register(self, version: int, columns: str) -> None:
+        """Repoint the table in one step where the catalog can; new columns or partitions need a new entry."""
+        lake, folder = self.lake, self._loads.path(version)
         movable = not self.partition_by and lake.has_table(self.name)
         if movable and column_list(lake.table(self.name).schema) == columns:
             lake.spark.sql(f"ALTER TABLE {lake.qualified(self.name)} SET LOCATION {literal(folder)}")
@@ -134,23 +139,17 @@ class AppendTable:
         self.schema = StructType.fromDDL(columns)
         self.partition_by = partition_by
         self.loads = Loads(lake, name)
-        _refuse_taken_name(lake, name, self.loads)
+        refuse_taken_name(lake, name, self.loads)
         self.loads.folder.make_folder()
-        self._buckets = Buckets(self._bucket_count(), bucket_by) if bucket_by else None
+        self._buckets = None
+        if bucket_by:
+            count = lake.fixed_at_first_use(self.loads.folder / "_BUCKETS", str(shuffle_partitions(lake.spark)))
+            self._buckets = Buckets(int(count), bucket_by)
         layout = {"partition_by": (LOAD_NO, *partition_by), "buckets": self._buckets}
         lake.create_table(name, f"{columns}, {LOAD_NO} int", "parquet", self.loads.folder, **layout)
         if self.loads.latest():
             lake.spark.catalog.recoverPartitions(lake.qualified(name))
 
-    def _bucket_count(self) -> int:
-        """The shuffle partitions of the session that created the table. It can never change afterwards."""
-        record = self.loads.folder / "_BUCKETS"
-        if not record.exists():
-            with self.lake.staging() as staging:
-                (staging / "count").write_text(str(shuffle_partitions(self.lake.spark)))
-                (staging / "count").move_to(record)
-        return int(record.read_text())
-
     def read(self) -> DataFrame:
         return self.lake.table(self.name)
 
@@ -193,97 +192,3 @@ class AppendTable:
             clauses.append(f"PARTITION ({values})")
         if clauses:
             self.lake.spark.sql(f"ALTER TABLE {self.lake.qualified(self.name)} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-
-class KeyedTable:
-    """A table in which an upsert replaces all rows of the keys it names.
-
-    An upsert writes only the rows it is given. The table's name is a view that lays the changes
-    over the last full copy, the base. Once the changes are many or large, the next upsert folds
-    them into a new base, so that neither writes nor reads grow with the table's history.
-
-    A ``bucketed`` table is never shuffled, neither by a merge nor by a read. Its keys must not be
-    null, and none may have very many rows.
-    """
-
-    MAX_PENDING_LOADS = 16
-    MAX_PENDING_SHARE = 0.5
-
-    def __init__(self, lake: Lake, name: str, columns: str, key: Sequence[str], bucketed: bool = False):
-        self.lake = lake
-        self.name = name
-        self.key = list(key)
-        self._equals = "=" if bucketed else "<=>"
-        log_name = f"_{name.lstrip('_')}_log"
-        _refuse_taken_name(lake, name, Loads(lake, log_name))
-        self._log = AppendTable(lake, log_name, columns, bucket_by=key if bucketed else ())
-        loads = self._log.loads
-        self._base = next((n for n in reversed(loads.numbers()) if (loads.path(n) / _BASE_MARKER).exists()), 0)
-        self._register()
-
-    @property
-    def version(self) -> int:
-        """The number of the newest upsert, or 0 if there was none."""
-        return self._log.loads.latest()
-
-    def read(self) -> DataFrame:
-        return self.lake.table(self.name)
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys: the input of a merge."""
-        if not self._base:
-            return rows
-        return rows.union(self._match(rows, "left_semi").select(*rows.columns))
-
-    def after(self, rows: DataFrame) -> DataFrame:
-        """What the table would hold after an upsert of ``rows``."""
-        return self._match(rows, "left_anti").unionByName(rows.to(self._log.schema))
-
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = rows.select(*self.key).distinct().toDF(*(f"_key_{index}" for index in range(len(self.key))))
-        same = [F.expr(f"{identifier(column)} {self._equals} _key_{index}") for index, column in enumerate(self.key)]
-        return self.read().join(keys, same, how)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace the rows of every key in ``rows``. A ``version`` that is stored already is skipped."""
-        stored = self.version
-        version = version or stored + 1
-        if version <= stored:
-            return
-        if not self._base:
-            self._rebase(rows, version)
-        elif self._changes_are_heavy():
-            self._rebase(self.after(rows), version)
-        else:
-            self._log.append(rows, version)
-        self._register()
-
-    def _rebase(self, rows: DataFrame, version: int) -> None:
-        self._log.append(rows, version, _BASE_MARKER)
-        self._log.release_before(self._base)
-        self._base = version
-
-    def _changes_are_heavy(self) -> bool:
-        loads = self._log.loads
-        sizes = [loads.path(number).size() for number in loads.numbers() if number > self._base]
-        too_large = sum(sizes) > self.MAX_PENDING_SHARE * loads.path(self._base).size()
-        return too_large or len(sizes) >= self.MAX_PENDING_LOADS
-
-    def _register(self) -> None:
-        log, version = self.lake.qualified(self._log.name), self.version
-        columns = ", ".join(map(identifier, self._log.schema.names))
-        query = f"SELECT {columns} FROM {log} WHERE {LOAD_NO} = {self._base}"
-        if version > self._base:
-            key = [identifier(column) for column in self.key]
-            changes = f"SELECT * FROM {log} WHERE {LOAD_NO} BETWEEN {self._base + 1} AND {version}"
-            query = f"""
-                SELECT {columns}
-                FROM ({query}) base LEFT ANTI JOIN ({changes}) changes
-                  ON {" AND ".join(f"base.{column} {self._equals} changes.{column}" for column in key)}
-                UNION ALL
-                SELECT {columns}
-                FROM (SELECT *, rank() OVER (PARTITION BY {", ".join(key)} ORDER BY {LOAD_NO} DESC) AS _age
-                      FROM ({changes}))
-                WHERE _age = 1
-            """
-        self.lake.create_view(self.name, query)

@@ -51,10 +51,7 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
     A table that exists is kept, and refreshed so that it shows the files that have arrived since.
     """
     declaration = f"{_DECLARED} {folder} as {json.dumps(asdict(layout))}"
-    if lake.has_table(check_name(name)):
-        found = lake.spark.catalog.getTable(lake.qualified(name)).description
-        if found != declaration:
-            raise ValueError(f"table {lake.qualified(name)} exists but is declared differently: {found}")
+    if lake.is_declared(check_name(name), declaration):
         lake.refresh(name)
         return lake.table(name)
 

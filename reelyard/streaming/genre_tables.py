@@ -19,10 +19,11 @@ from reelyard.operators.genre_ratings import (
 )
 from reelyard.operators.skew import join_skewed
 from reelyard.plans.build import GENRE_TABLE
-from reelyard.plans.refresh import RunningGenreTable
+from reelyard.plans.refresh import RunningGenreTable, pin_genre
 from reelyard.sinks.exports import check_output_table
 from reelyard.sinks.formats import COMMA_TEXT
-from reelyard.sinks.tables import KeyedTable, SnapshotTable
+from reelyard.sinks.keyed_table import KeyedTable
+from reelyard.sinks.tables import SnapshotTable
 from reelyard.sources import layouts
 from reelyard.sources.delimited import read_delimited
 from reelyard.streaming.runner import run_stream, watch_folder
@@ -66,11 +67,13 @@ class LiveGenreTable:
         self.lake = lake
         self.genre = check_pattern(genre)
         self.table = check_output_table(table)
+        pin_genre(lake, table, genre)
         self._first_films = SnapshotTable(lake, f"_{table}_first_films")
         self._first_totals = SnapshotTable(lake, f"_{table}_first_totals")
         self._shares = KeyedTable(lake, f"_{table}_shares", self._SHARES, ["movie_id"])
         self._titles = KeyedTable(lake, f"_{table}_titles", self._TITLES, ["full_title"])
-        lake.create_view(table, f"SELECT title, year, avrating FROM {lake.qualified(self._titles.name)} WHERE listed")
+        listed = f"SELECT title, year, avrating FROM {lake.qualified(self._titles.name)} WHERE listed"
+        lake.declare_view(table, listed, f"The average ratings of {genre} films, following both feeds")
 
     def read(self) -> DataFrame:
         return self.lake.table(self.table)
@@ -83,8 +86,7 @@ class LiveGenreTable:
         if self._titles.version:
             return
         titled = movies_by_genre(movies, self.genre).select("movie_id", full_title(F.col("title")).alias("full_title"))
-        films = self._first_films.replace(titled)
-        rated = self._first_totals.replace(film_totals(ratings))
+        films, rated = self._first_films.replace(titled), self._first_totals.replace(film_totals(ratings))
         self._shares.upsert(join_skewed(films, rated, "movie_id").withColumn("listed", F.lit(True)), version=1)
         self._titles.upsert(self._pool(self._shares.read()), version=1)
 

@@ -11,7 +11,8 @@ from reelyard.operators.films import complete, film_genres
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.sessions import SESSION_COLUMNS, merge_sessions, session_fragments
 from reelyard.sinks.exports import check_output_table
-from reelyard.sinks.tables import LOAD_NO, AppendTable, KeyedTable
+from reelyard.sinks.keyed_table import KeyedTable
+from reelyard.sinks.tables import LOAD_NO, AppendTable
 from reelyard.sources.datasets import RATING, SCHEMAS
 from reelyard.streaming.runner import run_stream
 
@@ -26,9 +27,9 @@ def land_updates(
     """
     columns = f"{SCHEMAS['rating_updates']}, status string"
     landed = AppendTable(lake, f"_{check_output_table(table)}_all", columns, partition_by=["status"])
-    source = lake.qualified(landed.name)
-    lake.create_view(table, f"SELECT * FROM {source} WHERE status != 'incomplete'")
-    lake.create_view(f"{table}_quarantine", f"SELECT * FROM {source} WHERE status = 'incomplete'")
+    messages = f"SELECT * FROM {lake.qualified(landed.name)}"
+    lake.declare_view(table, f"{messages} WHERE status != 'incomplete'", "Complete rating messages")
+    lake.declare_view(f"{table}_quarantine", f"{messages} WHERE status = 'incomplete'", "Incomplete rating messages")
 
     incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in RATING_COLUMNS))
     late = F.col("sent_at") > F.col("rated_at") + F.make_dt_interval(hours=F.lit(late_after_hours))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelyard.operators.feeds import RATING_COLUMNS
+from reelyard.plans.build import build
 from reelyard.sources.datasets import load, load_all, load_stream
 from reelyard.streaming import queries_sql as sql
 from reelyard.streaming.genre_tables import LiveGenreTable, follow_rating_files
@@ -118,6 +119,15 @@ def test_arriving_files_update_the_table_and_its_published_file(sample_lake, roo
     assert published_lines(root) == 9
 
 
+def test_files_are_never_added_to_a_table_of_another_genre_or_job(sample_lake):
+    follow_rating_files(sample_lake, "Comedy", "live")
+    with pytest.raises(ValueError, match="holds the genre 'Comedy'"):
+        follow_rating_files(sample_lake, "Sci-Fi", "live")
+    build(sample_lake, table="built")
+    with pytest.raises(ValueError, match="another job"):
+        follow_rating_files(sample_lake, table="built")
+
+
 def test_a_job_with_an_interval_keeps_watching(spark, sample_lake, root):
     def wait_for(snapshot):
         deadline = time.monotonic() + 120

@@ -13,6 +13,7 @@ from reelyard.session import in_parallel, materialize, settings, shuffle_partiti
 USER = "user_id"
 FILM = "movie_id"
 
+_SIDES = (USER, FILM)
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -61,11 +62,11 @@ class RatingGraph:
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        hot_keys = in_parallel(spark, lambda side: HotKeys.find(self.edges, side), [USER, FILM])
+        hot_keys = in_parallel(spark, lambda side: HotKeys.find(self.edges, side), _SIDES)
         with settings(spark, repeating):
-            for hot in hot_keys:
+            for side, hot in zip(_SIDES, hot_keys):
                 spread = hot.spread(self.edges).repartition(partitions, *hot.join_columns)
-                self._layouts[hot.column] = hot, spread.sortWithinPartitions(*hot.join_columns).cache()
+                self._layouts[side] = hot, spread.sortWithinPartitions(*hot.join_columns).cache()
             try:
                 yield
             finally:

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Spark's adaptive skew handling does not apply when one side of a join is an aggregate on the join
-key, which is the usual shape here. So hot keys are found from a sample and salted.
+key, which is the usual shape here, and it goes by bytes, which copies of a row hardly have. So hot
+keys are found from a sample and salted.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 
 from reelyard.session import shuffle_partitions
 
-SALT = "_salt"
-
 # Keys are split only into slices of at least this many rows. The setting overrides the default.
 MIN_SLICE_SETTING = "spark.reelyard.skew.minSliceRows"
 _MIN_SLICE_ROWS = 20_000
@@ -27,29 +26,30 @@ _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a column that are too frequent for one task, with the slices that each is cut into.
+    """The keys that are too frequent for one task, with the number of slices that each is cut into.
 
-    Keys are held by their 64-bit hash, so the list is small whatever their type.
+    Keys are held by their 64-bit hash, so the list is small whatever their columns are.
     """
 
-    column: str
+    columns: Sequence[str]
     slices: Mapping[int, int]
+    salt: str
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str) -> HotKeys:
+    def find(cls, rows: DataFrame, *columns: str, salt: str = "_salt") -> HotKeys:
         """Find the keys that would fill more than half an average partition, of which there are few."""
         spark = rows.sparkSession
         most = 2 * shuffle_partitions(spark)
         min_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_SLICE / min_rows)
-        sample = rows.select(column).sample(fraction, seed=0).select(F.xxhash64(column).alias("key"))
+        sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("key"))
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(most + 1).collect())
         slice_rows = max(counts.pop(None, 0) / most, min_rows * fraction)
-        return cls(column, {key: math.ceil(n / slice_rows) for key, n in counts.items() if n > slice_rows})
+        return cls(columns, {key: math.ceil(n / slice_rows) for key, n in counts.items() if n > slice_rows}, salt)
 
     @property
     def join_columns(self) -> list[str]:
-        return [self.column, SALT] if self.slices else [self.column]
+        return [*self.columns, self.salt] if self.slices else [*self.columns]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one slice of its key.
@@ -60,16 +60,16 @@ class HotKeys:
         if not self.slices:
             return rows
         exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), self._slice_count()))
+        return rows.withColumn(self.salt, F.pmod(F.hash(F.spark_partition_id(), *exact), self._slice_count()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""
         if not self.slices:
             return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
     def _slice_count(self) -> Column:
-        key = F.xxhash64(self.column)
+        key = F.xxhash64(*self.columns)
         counts = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in self.slices.items())})")
         return F.when(key.isin(*self.slices), counts[key]).otherwise(1)
 
@@ -93,4 +93,17 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     if is_broadcastable(lookup) or is_broadcastable(facts):
         return facts.join(lookup, key, how)
     hot = HotKeys.find(facts, key)
-    return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
+    return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop(hot.salt)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, *key: str) -> DataFrame:
+    """The inner join of two sides that may both have hot keys, even the same ones.
+
+    Every slice of a key on one side meets every slice of it on the other.
+    """
+    if is_broadcastable(left) or is_broadcastable(right):
+        return left.join(right, list(key))
+    in_left, in_right = HotKeys.find(left, *key, salt="_left_salt"), HotKeys.find(right, *key, salt="_right_salt")
+    columns = list(dict.fromkeys(in_left.join_columns + in_right.join_columns))
+    joined = in_right.replicate(in_left.spread(left)).join(in_left.replicate(in_right.spread(right)), columns)
+    return joined.drop(in_left.salt, in_right.salt)

@@ -47,7 +47,8 @@ def build_every_genre(lake: Lake, movies: DataFrame, ratings: DataFrame, table:
         "genre", *genre_columns(), _genre_folder(F.col("genre")).alias(_GENRE_FOLDER)
     )
     stored = SnapshotTable(lake, check_output_table(table), partition_by=[_GENRE_FOLDER])
-    return stored.replace(rows).drop(_GENRE_FOLDER)
+    # Rebalancing gives a rare genre one file and spreads a large one over many tasks.
+    return stored.replace(rows.hint("rebalance", _GENRE_FOLDER)).drop(_GENRE_FOLDER)
 
 
 def read_genre(lake: Lake, label: str, table: str = ALL_GENRES_TABLE) -> DataFrame:

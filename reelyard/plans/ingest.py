@@ -105,7 +105,9 @@ def _ingest(
     lake.declare_view(quarantine, set_aside, f"The invalid lines of {folder}")
 
     def load(paths: list[str], load_no: int) -> None:
-        stored.append(validate(_named_lines(lake, folder, paths)), load_no)
+        lines = validate(_named_lines(lake, folder, paths))
+        # Late rows would otherwise leave a tiny file for every year in every task.
+        stored.append(lines.hint("rebalance", *partition_by) if partition_by else lines, load_no)
 
     watch_folder(lake, table, folder, load)
     return Ingested(stored.read(), lake.table(table), lake.table(quarantine))

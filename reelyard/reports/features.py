@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from reelyard.functions.titles import full_title
 from reelyard.operators.films import complete, films, per_genre
 from reelyard.operators.genre_ratings import movies_by_genre
-from reelyard.operators.skew import join_skewed
+from reelyard.operators.skew import join_many_to_many
 
 
 def rating_rows(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
     """Every rating of a genre's films with the film's title, once for each matching catalog row."""
     titled = movies_by_genre(movies, genre).select("movie_id", full_title(F.col("title")).alias("full_title"))
-    return join_skewed(ratings, titled, "movie_id").select("movie_id", "full_title", "user_id", "rating", "rated_at")
+    joined = join_many_to_many(ratings, titled, "movie_id")
+    return joined.select("movie_id", "full_title", "user_id", "rating", "rated_at")
 
 
 def movie_features(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -66,9 +66,6 @@ def refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
 
 
 def _write_parquet(rows: DataFrame, folder: LakePath, partition_by: Sequence[str]) -> None:
-    """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("append").partitionBy(*partition_by).parquet(str(folder))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from reelyard.functions.times import epoch_seconds
 from reelyard.lake import Lake
 from reelyard.operators.films import complete
+from reelyard.operators.skew import join_many_to_many
 from reelyard.sinks.exports import check_output_table
 from reelyard.sinks.tables import LOAD_NO, AppendTable
 from reelyard.streaming.runner import run_stateless_stream
 
-_EVENTS = "user_id bigint, movie_id bigint, at timestamp_ntz, week int, tag_text string, rating double, is_tag boolean"
+_EVENTS = "user_id bigint, movie_id bigint, at timestamp_ntz, week int, tag_text string, rating double, kind string"
 _PAIRS = (
     "user_id bigint, movie_id bigint, tag_text string, tagged_at timestamp_ntz, rating double, rated_at timestamp_ntz"
 )
@@ -33,44 +34,45 @@ def pair_tags_with_ratings(
     its state for ever. They are kept in a Parquet table instead, sorted by time, and a batch
     looks only at the weeks that its own rows touch.
     """
-    events = AppendTable(lake, f"_{check_output_table(table)}_events", _EVENTS)
+    events = AppendTable(lake, f"_{check_output_table(table)}_events", _EVENTS, partition_by=["kind"])
     pairs = AppendTable(lake, table, _PAIRS)
     reach = within_minutes * 60
 
     def add(batch: DataFrame, load_no: int) -> None:
-        events.append(batch.sortWithinPartitions("week"), load_no)
+        events.append(batch.sortWithinPartitions("kind", "week"), load_no)
         new = events.read().where(F.col(LOAD_NO) == load_no)
-        found = match_in_time(new, new, reach)
-        if load_no > 1:
+        if load_no == 1:
+            found = _match_in_time(new, new, reach)
+        else:
             old = events.read().where(F.col(LOAD_NO) < load_no).where(_weeks_near(new, reach))
-            found = match_in_time(new, new.union(old), reach).union(match_in_time(old, new, reach))
+            found = _match_in_time(new, new.union(old), reach).union(_match_in_time(old, new, reach))
         pairs.append(found, load_no)
 
-    both = _as_events(tags, "tagged_at", True).unionByName(_as_events(ratings, "rated_at", False), True)
-    run_stateless_stream(lake, table, both, add, every)
+    tag_events, rating_events = _as_events(tags, "tag", "tagged_at"), _as_events(ratings, "rating", "rated_at")
+    run_stateless_stream(lake, table, tag_events.unionByName(rating_events, allowMissingColumns=True), add, every)
     return pairs.read().drop(LOAD_NO)
 
 
-def match_in_time(tag_events: DataFrame, rating_events: DataFrame, reach: int) -> DataFrame:
+def _as_events(rows: DataFrame, kind: str, time: str) -> DataFrame:
+    events = complete(rows, "user_id", "movie_id", time).withColumnRenamed(time, "at")
+    return events.withColumns({"week": _slot(_WEEK_SECONDS).cast("int"), "kind": F.lit(kind)})
+
+
+def _match_in_time(tags_from: DataFrame, ratings_from: DataFrame, reach: int) -> DataFrame:
     """The pairs of a tag and a rating of one user and film that lie at most ``reach`` seconds apart.
 
     A time slot is part of the join key, so a user who rates and tags one film over and over is
-    compared only within each slot, and spread over many tasks.
+    compared only within each slot.
     """
-    width, distance = 2 * reach + 1, F.make_dt_interval(secs=F.lit(reach))
-    tags = tag_events.where("is_tag").select(
-        "user_id", "movie_id", "tag_text", F.col("at").alias("tagged_at"), _slots_near(width, reach).alias("slot")
-    )
-    ratings = rating_events.where("NOT is_tag").select(
-        "user_id", "movie_id", "rating", F.col("at").alias("rated_at"), _slot(width).alias("slot")
+    width, distance, key = 2 * reach + 1, F.make_dt_interval(secs=F.lit(reach)), ["user_id", "movie_id", "slot"]
+    tags = tags_from.where("kind = 'tag'").withColumn("slot", _slots_near(width, reach))
+    ratings = ratings_from.where("kind = 'rating'").withColumn("slot", _slot(width))
+    met = join_many_to_many(
+        tags.select(*key, "tag_text", F.col("at").alias("tagged_at")),
+        ratings.select(*key, "rating", F.col("at").alias("rated_at")),
+        *key,
     )
-    near = F.col("rated_at").between(F.col("tagged_at") - distance, F.col("tagged_at") + distance)
-    return tags.join(ratings, ["user_id", "movie_id", "slot"]).where(near).drop("slot")
-
-
-def _as_events(rows: DataFrame, time: str, is_tag: bool) -> DataFrame:
-    events = complete(rows, "user_id", "movie_id", time).withColumnRenamed(time, "at")
-    return events.withColumns({"week": _slot(_WEEK_SECONDS).cast("int"), "is_tag": F.lit(is_tag)})
+    return met.where(F.abs(F.col("rated_at") - F.col("tagged_at")) <= distance).drop("slot")
 
 
 def _slot(width: int, shift: int = 0) -> Column:

@@ -13,7 +13,7 @@ from reelyard.operators.frequent import frequent_values
 from reelyard.operators.neighbours import nearest_by_fans
 from reelyard.operators.queries import genre_ratings_quoted, genre_ratings_sorted
 from reelyard.operators.ranking import global_rank
-from reelyard.operators.skew import HotKeys, join_skewed
+from reelyard.operators.skew import HotKeys, join_many_to_many, join_skewed
 from reelyard.plans.queries import genre_ratings_varchar
 from reelyard.session import settings, small_table
 from tests.compare import assert_same_rows
@@ -33,6 +33,13 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, large_scale_plans, ho
     assert_same_rows(join_skewed(skewed, lookup, "k", how), skewed.join(lookup, "k", how))
 
 
+def test_a_join_salted_on_both_sides_equals_the_plain_one(spark, skewed, large_scale_plans):
+    other = spark.range(0, 120, numPartitions=4).selectExpr("IF(id % 2 = 0, 1, IF(id % 3 = 0, 4, id)) AS k", "id AS w")
+    summary = ["count(*)", "sum(hash(k, v, w))"]
+    found, expected = join_many_to_many(skewed, other, "k"), skewed.join(other, "k")
+    assert_same_rows(found.selectExpr(*summary), expected.selectExpr(*summary))
+
+
 def test_salting_spreads_hot_keys_even_when_their_rows_are_identical(skewed, large_scale_plans):
     hot = HotKeys.find(skewed, "k")
     assert len(hot.slices) == 2

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -10,22 +12,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.lake import Lake
+from reelyard.models.retraining import Retraining
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
 from reelyard.plans.build import GENRE_TABLE, build
 from reelyard.plans.export import export
 from reelyard.plans.extract import Extract, extract, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
 from reelyard.plans.landing import land_ratings, unpack_archive
+from reelyard.plans.refresh import GenreRefresh
 from reelyard.plans.run_all import STEPS, AllFlows
 from reelyard.plans.source_tables import BUILD_SOURCES
-from reelyard.sinks.exports import save_result
-from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
+from reelyard.plans.upserts import CurrentRatings, MovieCatalog
+from reelyard.sinks.exports import export_table, save_result
+from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES, PARQUET
+from reelyard.sources.datasets import load
 from reelyard.sources.layouts import SOURCE_FOLDERS
 from reelyard.streaming.genre_tables import follow_rating_files
 
 BUILD_DATABASE = "films"
 EXTRACT_DATABASE = "film_extracts"
 _EXPORT_FORMATS = {"text": COMMA_TEXT, "json": JSON_LINES}
+_QUERY_PACKAGES = ("operators", "plans", "reports", "streaming", "models")
 
 Options = argparse.Namespace
 
@@ -85,6 +92,45 @@ def _watch(lake: Lake, options: Options) -> object:
     return follow_rating_files(lake, options.genre, options.table, options.every)
 
 
+def _refresh(lake: Lake, options: Options) -> object:
+    """Add a delivery of the rating feed to a genre table and publish its JSON file again."""
+    refresh = GenreRefresh(lake, load(lake.spark, options.data, "movies"), options.genre, options.table)
+    refresh.seed(load(lake.spark, options.data, "ratings"))
+    return refresh.apply(lake.spark.read.parquet(options.delivery))
+
+
+def _merge(lake: Lake, options: Options) -> object:
+    """Merge a delivery of a feed into the film catalog or into the users' current ratings."""
+    table = MovieCatalog(lake) if options.into == "movies" else CurrentRatings(lake)
+    table.seed(load(lake.spark, options.data, options.into))
+    table.apply(lake.spark.read.parquet(options.delivery))
+    return table.read()
+
+
+def _retrain(lake: Lake, options: Options) -> object:
+    """Retrain the rating model on a delivery of the rating feed, and keep the better model."""
+    retraining = Retraining(lake)
+    retraining.seed(load(lake.spark, options.data, "ratings"))
+    retraining.apply(lake.spark.read.parquet(options.delivery))
+    return retraining.decisions()
+
+
+def _query(lake: Lake, options: Options) -> object:
+    """Run a named query on a data folder and export its result to the lake as Parquet."""
+    return export_table(lake, named_queries()[options.name](lake.spark, options.data), options.name, PARQUET)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module."""
+    modules = [importlib.import_module(f"reelyard.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }
+
+
 def _sql(lake: Lake, options: Options) -> object:
     """Run a statement, which may read the build flow's source tables, and save its result as CSV."""
     BUILD_SOURCES.register(lake)
@@ -140,6 +186,18 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("watch", _watch, genre=SCI_FI, table="scifi_live")
     sub.add_argument("--every", help='keep watching at this interval, such as "1 minute"; default: catch up and exit')
 
+    merge = command("merge", _merge)
+    merge.add_argument("into", choices=["movies", "ratings"])
+    for sub in (merge, command("refresh", _refresh, genre=SCI_FI, table="scifi_fed"), command("retrain", _retrain)):
+        sub.add_argument("delivery", help="Parquet table of feed messages")
+        sub.add_argument("--data", required=True, help="data folder with the movies and ratings that precede the feed")
+
+    sub = command("query", _query)
+    sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
+    sub.add_argument("--data", required=True, help="data folder to run it on")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
+
     sub = command("sql", _sql, results="results")
     sub.add_argument("statement")
     return parser

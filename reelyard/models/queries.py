@@ -11,9 +11,8 @@ from reelyard.models.rating_model import train, tune
 from reelyard.models.recommendations import mark_later_likes, recommend
 from reelyard.models.retraining import Retraining
 from reelyard.models.segments import segment_users
-from reelyard.operators.feeds import deliveries
 from reelyard.operators.genre_ratings import SCI_FI
-from reelyard.plans.queries import LATER_MESSAGES
+from reelyard.plans.replay import feed_deliveries
 from reelyard.sinks.tables import SnapshotTable
 from reelyard.sources.datasets import load, load_all
 
@@ -38,7 +37,7 @@ def retrain_on_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, feed = load_all(spark, data_dir, "ratings", "rating_updates")
     retraining = Retraining(Lake.scratch(spark))
     retraining.seed(ratings)
-    for delivery in deliveries(feed, [LATER_MESSAGES]):
+    for delivery in feed_deliveries(feed):
         retraining.apply(delivery)
     return retraining.decisions()
 

@@ -23,9 +23,6 @@ MODEL_NAME = "rating_model"
 DEFAULT_DAMPING = Damping(film=3, user=3)
 DAMPING_GRID = tuple(Damping(film, user) for film, user in product((1, 3, 10), repeat=2))
 
-# Further sweeps lower the error by less than half a percent, and each costs two passes over the ratings.
-_SWEEPS = 1
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -103,11 +100,16 @@ def split_examples(examples: DataFrame, held_out: Column) -> tuple[DataFrame, Da
     return examples.where(~held_out).select(USER, FILM, "actual"), examples.where(held_out).select(USER, FILM, "actual")
 
 
-def fit_models(training: DataFrame, held_out: DataFrame, dampings: Sequence[Damping]) -> list[RatingModel]:
-    """A model for each damping, with its error on ``held_out``. All are fitted and scored in the same passes."""
+def fit_models(
+    training: DataFrame, held_out: DataFrame, dampings: Sequence[Damping], sweeps: int = 1
+) -> list[RatingModel]:
+    """A model for each damping, with its error on ``held_out``. All are fitted and scored in the same passes.
+
+    Each further sweep costs two passes over the examples and tends to gain well under one percent.
+    """
     edges = training.select(USER, FILM, F.col("actual").alias("rating_sum"), F.lit(1).alias("rating_count"))
     fit = OffsetFit(edges, dampings)
-    films = fit.films(_SWEEPS)
+    films = fit.films(sweeps)
     users = materialize(fit.users(films))
     trials = range(len(dampings))
     scored = _with_offsets(held_out, films, users)

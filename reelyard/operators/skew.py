@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from reelyard.session import shuffle_partitions
+from reelyard.session import is_broadcastable, shuffle_partitions
 
 # Keys are split only into slices of at least this many rows. The setting overrides the default.
 MIN_SLICE_SETTING = "spark.reelyard.skew.minSliceRows"
@@ -74,12 +74,6 @@ class HotKeys:
         return F.when(key.isin(*self.slices), counts[key]).otherwise(1)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
 

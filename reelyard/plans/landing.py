@@ -10,6 +10,7 @@ from reelyard.functions.text import plain_decimal
 from reelyard.functions.times import clock_text, epoch_seconds
 from reelyard.lake import Lake, check_file_name
 from reelyard.paths import LakePath
+from reelyard.session import in_parallel
 from reelyard.sinks.exports import refuse_overlap, write_ordered_files
 from reelyard.sources.layouts import RATINGS_ALT_FOLDER, RATINGS_FOLDER
 
@@ -35,6 +36,7 @@ def land_ratings(lake: Lake, ratings: DataFrame) -> None:
     Each file is comma text with a header line. ``ratings`` gives the time in epoch seconds and
     ``ratings-alt`` as a clock time. Neither folder changes until both are completely written.
     """
+    stars = plain_decimal(F.col("rating")).alias("rating")
     times = {
         RATINGS_FOLDER: epoch_seconds(F.col("rated_at")).alias("rated_epoch"),
         RATINGS_ALT_FOLDER: clock_text(F.col("rated_at")).alias("rated_at"),
@@ -42,8 +44,11 @@ def land_ratings(lake: Lake, ratings: DataFrame) -> None:
     for folder in times:
         refuse_overlap(ratings, lake.path(folder))
     with lake.staging() as staging:
-        for folder, time in times.items():
-            fields = ratings.select("user_id", "movie_id", plain_decimal(F.col("rating")).alias("rating"), time)
+
+        def write(folder: str) -> None:
+            fields = ratings.select("user_id", "movie_id", stars, times[folder])
             fields.write.csv(str(staging / folder), header=True, nullValue=NULL_MARKER)
+
+        in_parallel(lake.spark, write, list(times))
         for folder in times:
             lake.swap_in(staging / folder, lake.path(folder))

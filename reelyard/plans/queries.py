@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.text import relative_path
 from reelyard.lake import Lake
-from reelyard.operators.feeds import deliveries
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI, genre_ratings, newest_first
 from reelyard.operators.ranking import global_rank
 from reelyard.paths import LakePath
@@ -18,12 +17,13 @@ from reelyard.plans.build import GENRE_TABLE, build, build_every_genre
 from reelyard.plans.export import export, published_name
 from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
-from reelyard.plans.landing import land_ratings, unpack_archive
+from reelyard.plans.landing import land_ratings
 from reelyard.plans.refresh import GenreRefresh
+from reelyard.plans.replay import ARCHIVES, deliver_files, feed_deliveries, file_deliveries, unpacked_lake
 from reelyard.plans.run_all import AllFlows
 from reelyard.plans.source_tables import MOVIES_TABLE, RATINGS_TABLE, VARCHAR_SOURCES
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
-from reelyard.session import in_parallel, materialize
+from reelyard.session import materialize
 from reelyard.sinks.exports import save_result
 from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
 from reelyard.sinks.tables import SnapshotTable
@@ -34,29 +34,6 @@ from reelyard.sources.layouts import MOVIES_FOLDER, RATINGS_ALT_FOLDER, RATINGS_
 from reelyard.sources.lines import peek_lines, positioned_lines
 from reelyard.sources.text_tables import register_text_table
 
-# The line archive that holds the files of each raw folder.
-ARCHIVES = {MOVIES_FOLDER: "movie_lines", RATINGS_FOLDER: "rating_lines", RATINGS_ALT_FOLDER: "rating_alt_lines"}
-
-# Where a history is replayed in two deliveries, the second begins with this file name or sending time.
-LATER_FILES = "ratings-2020"
-LATER_MESSAGES = "2025-01-08"
-
-
-def unpacked_lake(spark: SparkSession, data_dir: str, *folders: str) -> Lake:
-    """A new lake whose raw ``folders`` hold all the files of their line archives."""
-    lake = Lake.scratch(spark)
-    _deliver(lake, data_dir, dict.fromkeys(folders, F.lit(True)))
-    return lake
-
-
-def _deliver(lake: Lake, data_dir: str, files: Mapping[str, Column]) -> None:
-    """Unpack into each folder the files of its archive that meet a condition."""
-
-    def unpack(folder: str) -> None:
-        unpack_archive(lake, load(lake.spark, data_dir, ARCHIVES[folder]).where(files[folder]), folder)
-
-    in_parallel(lake.spark, unpack, list(files))
-
 
 def _stacked(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The rows of all ``parts``, each with its part's key in the first column, ``label``."""
@@ -117,10 +94,10 @@ def build_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sci-Fi table after more files arrived: as a plain rerun keeps it, and as replaced on request."""
-    lake, later = Lake.scratch(spark), F.col("file_name") >= LATER_FILES
-    _deliver(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_FOLDER: ~later})
+    lake, (earlier, later) = Lake.scratch(spark), file_deliveries()
+    deliver_files(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_FOLDER: earlier})
     build(lake)
-    _deliver(lake, data_dir, {RATINGS_FOLDER: later})
+    deliver_files(lake, data_dir, {RATINGS_FOLDER: later})
     return _stacked("stage", {"kept": build(lake), "replaced": build(lake, replace=True)})
 
 
@@ -168,10 +145,10 @@ def extract_genre_full_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reextract_genre_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the table over the Action extract shows before and after more rating files arrive."""
-    lake, later = Lake.scratch(spark), F.col("file_name") >= LATER_FILES
-    _deliver(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_ALT_FOLDER: ~later})
+    lake, (earlier, later) = Lake.scratch(spark), file_deliveries()
+    deliver_files(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_ALT_FOLDER: earlier})
     before = materialize(extract(lake, "Action", "action"))
-    _deliver(lake, data_dir, {RATINGS_ALT_FOLDER: later})
+    deliver_files(lake, data_dir, {RATINGS_ALT_FOLDER: later})
     return _stacked("run_no", {1: before, 2: extract(lake, "Action", "action")})
 
 
@@ -226,9 +203,9 @@ def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_new_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of loaded files after a load for each of two deliveries and a third that finds nothing."""
-    lake, later = Lake.scratch(spark), F.col("file_name") >= LATER_FILES
-    for files in (~later, later):
-        _deliver(lake, data_dir, {RATINGS_FOLDER: files})
+    lake = Lake.scratch(spark)
+    for files in file_deliveries():
+        deliver_files(lake, data_dir, {RATINGS_FOLDER: files})
         load_rating_files(lake)
     return load_rating_files(lake).withColumnRenamed("run_no", "load_no")
 
@@ -238,7 +215,7 @@ def refresh_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, ratings, feed = load_all(spark, data_dir, "movies", "ratings", "rating_updates")
     refresh = GenreRefresh(Lake.scratch(spark), movies)
     refresh.seed(ratings)
-    for delivery in deliveries(feed, [LATER_MESSAGES]):
+    for delivery in feed_deliveries(feed):
         refresh.apply(delivery)
     return refresh.table.read()
 
@@ -255,6 +232,6 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(table: MovieCatalog | CurrentRatings, initial: DataFrame, feed: DataFrame) -> DataFrame:
     table.seed(initial)
-    for delivery in deliveries(feed, [LATER_MESSAGES]):
+    for delivery in feed_deliveries(feed):
         table.apply(delivery)
     return table.read()

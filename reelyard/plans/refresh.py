@@ -28,13 +28,16 @@ def pin_genre(lake: Lake, table: str, genre: str) -> None:
 
 
 class RunningGenreTable:
-    """A genre table that also stores each title's rating sum and count, so that ratings can be added to it."""
+    """A genre table with a ``rating_count``. Each title's rating sum is stored behind it, so it can be added to."""
 
     def __init__(self, lake: Lake, movies: DataFrame, genre: str = SCI_FI, table: str = GENRE_TABLE):
         self.lake = lake
+        self.name = check_output_table(table)
         self._films = movies_by_genre(movies, genre)
-        self._stored = SnapshotTable(lake, check_output_table(table))
+        self._stored = SnapshotTable(lake, f"_{table}_totals")
         pin_genre(lake, table, genre)
+        if self.version:
+            self._expose()
 
     @property
     def version(self) -> int:
@@ -53,10 +56,16 @@ class RunningGenreTable:
             earlier = self._stored.read().select(*totals.columns)
             totals = earlier.union(totals).groupBy("full_title").agg(*summed_totals())
         self._stored.replace(totals.select(*genre_columns(), *totals.columns), version)
+        if not current:
+            self._expose()
 
     def publish(self, file_format: FileFormat) -> LakePath:
         rows = self.read().drop("rating_count")
-        return publish_file(self.lake, rows, published_name(self._stored.name, file_format), file_format)
+        return publish_file(self.lake, rows, published_name(self.name, file_format), file_format)
+
+    def _expose(self) -> None:
+        query = f"SELECT {', '.join(self.read().columns)} FROM {self.lake.qualified(self._stored.name)}"
+        self.lake.declare_view(self.name, query, "Average ratings, kept current as ratings arrive")
 
 
 class GenreRefresh:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelyard.paths import LakePath, escape_glob
-from reelyard.session import materialize, ship_with_tasks, small_table
+from reelyard.session import is_broadcastable, materialize, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -50,8 +50,10 @@ def peek_lines(spark: SparkSession, paths: Paths, header: bool, count: int = 1)
 def archived_lines(archive: DataFrame, header: bool) -> DataFrame:
     """The data lines of a line archive. ``file`` is the file's name."""
     if header:
-        # Once written, the list has a measured size, so Spark broadcasts it and the lines need no shuffle.
-        first_lines = materialize(archive.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
+        first_lines = archive.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
+        if not is_broadcastable(first_lines):
+            # Spark takes the list for as large as the archive. Seeing its real size spares the lines a shuffle.
+            first_lines = materialize(first_lines)
         archive = archive.join(first_lines, "line_id", "left_anti")
     line = F.substring_index("line", "\r", 1)
     return archive.select(F.col("file_name").alias("file"), line.alias("line")).where("line != ''")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.lake import Lake
 from reelyard.operators.feeds import RATING_COLUMNS
-from reelyard.plans.queries import unpacked_lake
+from reelyard.plans.replay import unpacked_lake
 from reelyard.sources.datasets import load, load_all, load_stream
 from reelyard.sources.layouts import MOVIES_FOLDER, RATINGS_FOLDER
 from reelyard.streaming.genre_tables import LiveGenreTable, follow_rating_files

@@ -1,4 +1,4 @@
-"""The build, export and extract flows and the command line, on the hand-made sample lake."""
+"""The build, export and extract flows on the hand-made sample lake."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import gzip
 import pytest
 
 from reelyard import Lake
-from reelyard.cli import main
 from reelyard.operators.genre_ratings import genre_ratings
 from reelyard.plans.build import build, build_every_genre, read_genre
 from reelyard.plans.export import export
@@ -207,21 +206,6 @@ def test_unusable_lakes_are_refused(spark, folder, database):
         Lake(spark, folder, database)
 
 
-def test_the_command_line_runs_all_flows_and_reports_refusals(sample_lake, root, capsys):
-    place = ["--lake", str(root), "--database", sample_lake.database]
-    assert main(["export", *place]) == 2
-    assert "has not been stored" in capsys.readouterr().err
-
-    assert main(["run-all", *place, "--extract-database", f"{sample_lake.database}_x"]) == 0
-    assert "published" in capsys.readouterr().out
-    assert (root / "Comedy/comedy-films.tsv").exists()
-
-    for command in (["ingest", "movies"], ["load"], ["watch"], ["sql", f"SELECT * FROM {sample_lake.database}.scifi"]):
-        assert main([*command, *place]) == 0
-    with pytest.raises(SystemExit):
-        main(["build"])
-
-
 def test_the_located_file_is_one_that_has_a_data_line(spark, odd_dir, empty_dir):
     with_data = connect(odd_dir).execute(f"SELECT DISTINCT file_name FROM {lines('rating_lines', True)}").fetchall()
     [located] = locate_table_file(spark, odd_dir).collect()

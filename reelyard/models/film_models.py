@@ -56,7 +56,7 @@ def apply_average_model(model: PipelineModel, facts: DataFrame) -> DataFrame:
 
 
 def predict_averages(lake: Lake, movies: DataFrame, ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
-    """Learn films' average ratings from genres and release year, to judge films with few or no ratings."""
+    """Learn films' average ratings from genres and release year, to assess films with few or no ratings."""
     known = film_totals(ratings.where(on_scale())).where(F.col("rating_count") >= min_ratings)
     facts = catalog_facts(movies).join(known.select("movie_id", mean_rating().alias("label")), "movie_id", "left")
     stages = [

@@ -1,4 +1,4 @@
-"""What the adjusted averages are, in DuckDB SQL. The trained models are judged by held-out accuracy instead."""
+"""What the adjusted averages are, in DuckDB SQL. The trained models are tested by held-out accuracy instead."""
 
 
 def _sweep(number: int) -> str:

@@ -147,7 +147,7 @@ def tune(lake: Lake, ratings: DataFrame, dampings: Sequence[Damping] = DAMPING_G
 
 
 def _with_offsets(pairs: DataFrame, films: DataFrame, users: DataFrame) -> DataFrame:
-    return join_skewed(join_skewed(pairs, films, FILM, "left"), users, USER, "left")
+    return join_skewed(join_skewed(pairs, films, FILM, "left"), users, USER, "left", sample_from=pairs)
 
 
 def _prediction(mean: float, film_offset: str, user_offset: str) -> Column:

@@ -74,11 +74,14 @@ class HotKeys:
         return F.when(key.isin(*self.slices), counts[key]).otherwise(1)
 
 
-def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
     Small inputs are left to Spark, which broadcasts them. Otherwise the rows of hot keys are
-    spread over many tasks. The result is always that of the plain join.
+    spread over many tasks. The result is always that of the plain join. If ``facts`` are costly
+    to compute, name a cheaper table with the same hot keys as ``sample_from``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows, so it cannot be {how!r}")
@@ -86,7 +89,7 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
         facts = facts.where(F.col(key).isNotNull())
     if is_broadcastable(lookup) or is_broadcastable(facts):
         return facts.join(lookup, key, how)
-    hot = HotKeys.find(facts, key)
+    hot = HotKeys.find(facts if sample_from is None else sample_from, key)
     return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop(hot.salt)
 
 

@@ -53,6 +53,11 @@ class LakePath:
     def parent(self) -> LakePath:
         return self._at(self._hadoop.getParent().toString())
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, if it lies on a local or mounted file system."""
+        return self._uri.removeprefix("file:") if self._uri.startswith("file:") else None
+
     def holds(self, other: LakePath | str) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other}/".startswith(f"{self._uri.rstrip('/')}/")
@@ -101,27 +106,13 @@ class LakePath:
         if not self._fs.rename(self._hadoop, target._hadoop):
             raise OSError(f"cannot move {self} to {target}")
 
-    def assemble(self, parts: Sequence[LakePath]) -> None:
-        """Create this file from ``parts`` laid end to end. The parts may be used up.
-
-        No row is decoded or compressed again: text files and gzip streams stay valid when
-        joined. HDFS joins them by relinking blocks; elsewhere the bytes are copied.
-        """
-        if len(parts) == 1:
-            parts[0].move_to(self)
-            return
-        filled = [part for part in parts if part.size()]
-        if filled and filled[0]._can_relink():
-            self._relink(filled)
-        else:
-            self._copy(filled)
-
-    def _can_relink(self) -> bool:
+    def can_be_relinked(self) -> bool:
         capable = self._fs.hasPathCapability(self._hadoop, "fs.capability.paths.concat")
         return capable and not self._fs.getFileStatus(self._hadoop).isEncrypted()
 
-    def _relink(self, parts: Sequence[LakePath]) -> None:
-        """File systems differ on whether the target's own bytes stay, so it starts empty, beside the parts."""
+    def relink_from(self, parts: Sequence[LakePath]) -> None:
+        """Create this file from the blocks of non-empty ``parts`` of one folder, which are used up."""
+        # File systems differ on whether the target's own bytes stay, so it starts empty.
         joined = parts[0].parent / "joined"
         joined.write_text("")
         sources = self._jvm.java.lang.reflect.Array.newInstance(self._hadoop.getClass(), len(parts))
@@ -130,7 +121,8 @@ class LakePath:
         self._fs.concat(joined._hadoop, sources)
         joined.move_to(self)
 
-    def _copy(self, parts: Sequence[LakePath]) -> None:
+    def copy_from(self, parts: Sequence[LakePath]) -> None:
+        """Create this file from the bytes of ``parts``."""
         copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         output = self._fs.create(self._hadoop, False)
         try:

@@ -95,7 +95,7 @@ def miscut_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     miscut = titled.where(~whole.rlike(ends_in_year)).distinct()
     likely_year = F.try_element_at(F.regexp_extract_all(whole, F.lit(r"\(([0-9]{4})(?![0-9])")), F.lit(-1)).cast("int")
     problem = F.when(trim(whole).rlike(ends_in_year), "padded").when(likely_year.isNotNull(), "year_elsewhere")
-    return join_skewed(miscut, film_totals(ratings), "movie_id", "left").select(
+    return join_skewed(miscut, film_totals(ratings), "movie_id", "left", sample_from=titled).select(
         "movie_id",
         whole,
         problem.otherwise("no_year").alias("problem"),
@@ -173,14 +173,14 @@ def _count_each(key: list[str], **sides: DataFrame) -> DataFrame:
 def pooled_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ids that share their title with other ids, each with its own average beside the pooled one."""
     titled = complete(movies, "movie_id", "title").select(full_title(F.col("title")).alias("full_title"), "movie_id")
-    own = join_skewed(titled.distinct(), film_totals(ratings), "movie_id", "left")
+    own = join_skewed(titled.distinct(), film_totals(ratings), "movie_id", "left", sample_from=titled)
     pools = (
         own.groupBy("full_title")
         .agg(F.count("*").alias("id_count"), *summed_totals())
         .where(F.col("id_count") > 1)
         .select("full_title", "id_count", mean_rating().alias("pooled_avrating"))
     )
-    return join_skewed(own, pools, "full_title").select(
+    return join_skewed(own, pools, "full_title", sample_from=titled).select(
         "full_title",
         "movie_id",
         "id_count",
@@ -204,7 +204,7 @@ def pending_changes(
         movies_after(movies, movie_updates).withColumn("side", F.lit("new"))
     )
     titled = movies_by_genre(catalogs, genre).select("side", "movie_id", full_title(F.col("title")).alias("full_title"))
-    joined = join_skewed(titled, rated, "movie_id").where((F.col("side") == "new") | ~F.col("from_feed"))
+    joined = join_skewed(titled, rated, "movie_id", sample_from=movies).where("side = 'new' OR NOT from_feed")
 
     def figures(side: str) -> list[Column]:
         here = F.col("side") == side

@@ -30,7 +30,7 @@ def affinity_walk(
     Scores add up to 1. There are no rows if nobody likes a film of the genre.
     """
     seeds = genre_film_ids(movies, genre).withColumn("in_genre", F.lit(True))
-    edges = join_skewed(likes(ratings), seeds, "movie_id", "left").fillna({"in_genre": False})
+    edges = join_skewed(likes(ratings), seeds, "movie_id", "left", sample_from=ratings).fillna({"in_genre": False})
     in_genre, degree = F.bool_or("in_genre"), F.count("*")
     start = in_genre.cast("double")
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from reelyard.lake import Lake, check_name
 from reelyard.paths import LakePath
 from reelyard.sinks.formats import RESULT_CSV, FileFormat
+from reelyard.sinks.joining import join_parts
 from reelyard.sources.layouts import SOURCE_FOLDERS
 from reelyard.sources.text_tables import drop_text_table
 
-_PART_NUMBER = re.compile(r"part-(\d+)")
-
 
 def output_path(lake: Lake, relative: str) -> LakePath:
     """A path that an output may take: below the lake root, and in no source or database folder."""
@@ -79,7 +77,7 @@ def publish_file(lake: Lake, rows: DataFrame, relative: str, file_format: FileFo
     refuse_overlap(rows, target)
     with lake.staging() as staging:
         file_format.write(rows, staging / "parts")
-        (staging / "joined").assemble(_in_task_order((staging / "parts").glob("part-*")))
+        join_parts(lake.spark, {staging / "joined": (staging / "parts").glob("part-*")})
         lake.swap_in(staging / "joined", target)
     return target
 
@@ -97,8 +95,7 @@ def write_ordered_files(
     for part in (staging / "parts").glob("*/part-*"):
         parts[unquote(part.parent.name.partition("=")[2])].append(part)
     files = {name: staging / f"joined-{number}" for number, name in enumerate(parts)}
-    for name, path in files.items():
-        path.assemble(_in_task_order(parts[name]))
+    join_parts(rows.sparkSession, {path: parts[name] for name, path in files.items()})
     return files
 
 
@@ -113,7 +110,3 @@ def save_result(lake: Lake, statement: str, results_folder: str) -> tuple[LakePa
         RESULT_CSV.write(result, staging / "parts")
         (staging / "parts").move_to(target)
     return target, RESULT_CSV.read(lake.spark, target, result.schema)
-
-
-def _in_task_order(parts: Iterable[LakePath]) -> list[LakePath]:
-    return sorted(parts, key=lambda part: int(_PART_NUMBER.match(part.name)[1]))

@@ -60,7 +60,11 @@ def test_comma_text_refuses_values_that_would_shift_columns(spark, lake, root, t
     assert not (root / "out").exists()
 
 
-def test_a_published_file_holds_all_parts_in_order(spark, lake, root):
+@pytest.mark.parametrize("large", [False, True])
+def test_a_published_file_holds_all_parts_in_order(spark, lake, root, monkeypatch, large):
+    if large:
+        monkeypatch.setattr("reelyard.sinks.joining._MAX_DIRECT_COPY_BYTES", 0)
+        monkeypatch.delattr(LakePath, "copy_from")
     numbers = spark.range(0, 3000, numPartitions=13)
     file = publish_file(lake, numbers, "out/f.csv.gz", COMMA_TEXT)
     assert gzip.decompress((root / "out/f.csv.gz").read_bytes()).split() == [b"%d" % n for n in range(3000)]
@@ -68,7 +72,7 @@ def test_a_published_file_holds_all_parts_in_order(spark, lake, root):
 
 
 def test_parts_are_relinked_where_the_file_system_can(spark, root, monkeypatch):
-    monkeypatch.delattr(LakePath, "_copy")
+    monkeypatch.delattr(LakePath, "copy_from")
     can_concat = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     with settings(spark, can_concat):
         publish_file(Lake(spark, str(root), "unused"), spark.range(0, 9, numPartitions=12), "out/f.tsv", TAB_TEXT)

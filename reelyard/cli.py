@@ -23,6 +23,7 @@ from reelyard.plans.refresh import GenreRefresh
 from reelyard.plans.run_all import STEPS, AllFlows
 from reelyard.plans.source_tables import BUILD_SOURCES
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
+from reelyard.session import scratch_space
 from reelyard.sinks.exports import export_table, save_result
 from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES, PARQUET
 from reelyard.sources.datasets import load
@@ -210,12 +211,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelyard").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("reelyard").getOrCreate()
     try:
-        result = options.job(Lake(spark, options.lake, options.database), options)
+        with scratch_space(spark):
+            _report(options.job(Lake(spark, options.lake, options.database), options))
     except (ValueError, LookupError, FileNotFoundError) as refusal:
         print(f"reelyard: {refusal}", file=sys.stderr)
         return 2
+    return 0
+
+
+def _report(result: object) -> None:
     if isinstance(result, DataFrame):
         result.show(truncate=60)
     else:
         print(result)
-    return 0

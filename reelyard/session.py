@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelyard.paths import LakePath, OwnFolder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_PARALLEL_JOBS = 4
+_SCRATCH_SETTING = "spark.reelyard.scratchSpace"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,7 +43,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/reelyard-{uuid.uuid4().hex}"
+    folder = spark.conf.get(_SCRATCH_SETTING, None) or shared_folder(spark)
+    return f"{folder.rstrip('/')}/reelyard-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in one new subfolder of the shared folder, and remove it afterwards.
+
+    A job's result is lazy and may read them, so store or show it within the block.
+    """
+    folder = OwnFolder(LakePath(spark, scratch_path(spark)))
+    try:
+        with settings(spark, {_SCRATCH_SETTING: str(folder.path)}):
+            yield
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

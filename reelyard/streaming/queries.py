@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelyard.lake import Lake
 from reelyard.operators.feeds import RATING_COLUMNS
-from reelyard.plans.replay import unpacked_lake
+from reelyard.plans.replay import deliver_files, file_deliveries
 from reelyard.sources.datasets import load, load_all, load_stream
 from reelyard.sources.layouts import MOVIES_FOLDER, RATINGS_FOLDER
 from reelyard.streaming.genre_tables import LiveGenreTable, follow_rating_files
@@ -15,8 +16,12 @@ from reelyard.streaming.tagged_ratings import pair_tags_with_ratings
 
 
 def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Sci-Fi table that results from watching the rating folder."""
-    return follow_rating_files(unpacked_lake(spark, data_dir, MOVIES_FOLDER, RATINGS_FOLDER))
+    """The Sci-Fi table that results from watching the rating folder while its files arrive in two deliveries."""
+    lake, (earlier, later) = Lake.scratch(spark), file_deliveries()
+    deliver_files(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_FOLDER: earlier})
+    follow_rating_files(lake)
+    deliver_files(lake, data_dir, {RATINGS_FOLDER: later})
+    return follow_rating_files(lake)
 
 
 def stream_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from reelyard.cli import main, named_queries
 from reelyard.plans import queries_sql as flows_sql
 from reelyard.reports import queries_sql as reports_sql
+from reelyard.session import materialize, shared_folder
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -58,7 +61,14 @@ def test_feed_commands(lake, run, odd_dir):
     assert lake.table("rating_model_decisions").count() == 1
 
 
-def test_a_named_query_is_exported_and_all_are_described(lake, run, odd_dir):
-    assert run("query", "audit_join_coverage", "--data", odd_dir) == 0
-    assert_matches_sql(lake.table("audit_join_coverage"), reports_sql.AUDIT_JOIN_COVERAGE, odd_dir)
+def test_a_named_query_is_exported_and_leaves_the_shared_folder_as_it_was(spark, lake, run, odd_dir):
+    someone_elses = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert run("query", "linked_title_groups", "--data", odd_dir) == 0
+    assert_matches_sql(lake.table("linked_title_groups"), reports_sql.LINKED_TITLE_GROUPS, odd_dir)
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert someone_elses.count() == 3
+
+
+def test_every_named_query_is_described():
     assert all(query.__doc__ for query in named_queries().values())

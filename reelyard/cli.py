@@ -15,7 +15,7 @@ from reelyard.lake import Lake
 from reelyard.models.retraining import Retraining
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
 from reelyard.plans.build import GENRE_TABLE, build
-from reelyard.plans.export import export
+from reelyard.plans.export import export, verify
 from reelyard.plans.extract import Extract, extract, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
 from reelyard.plans.landing import land_ratings, unpack_archive
@@ -59,6 +59,11 @@ def _export(lake: Lake, options: Options) -> object:
     return export(lake, options.table, _EXPORT_FORMATS[options.format]).file
 
 
+def _verify(lake: Lake, options: Options) -> object:
+    """Count the rows in which the export and the published file differ from the stored genre table."""
+    return verify(lake, options.table, _EXPORT_FORMATS[options.format])
+
+
 def _extract(lake: Lake, options: Options) -> object:
     """Write a genre's average ratings as an ordered tab-separated file."""
     return extract(lake, options.genre, options.table, options.keep_year, options.folder)
@@ -165,8 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("build", _build, **stored)
     sub.add_argument("--replace", action="store_true", help="compute the table anew even if it is stored")
 
-    sub = command("export", _export, table=GENRE_TABLE)
-    sub.add_argument("--format", choices=_EXPORT_FORMATS, default="text")
+    for sub in (command("export", _export, table=GENRE_TABLE), command("verify", _verify, table=GENRE_TABLE)):
+        sub.add_argument("--format", choices=_EXPORT_FORMATS, default="text")
 
     sub = command("extract", _extract, EXTRACT_DATABASE, genre=COMEDY, table="comedy")
     sub.add_argument("--keep-year", action="store_true", help="leave (YYYY) on the titles")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.lake import Lake, check_name
+from reelyard.operators.differences import count_in_each
 from reelyard.paths import LakePath
 from reelyard.plans.build import GENRE_TABLE
 from reelyard.sinks.exports import export_table, output_path, publish_file
@@ -49,7 +51,39 @@ def export(
         raise ValueError(f"the published file {publish_as!r} would lie inside the export folder")
     if not file_format.joinable:
         raise ValueError(f"{file_format.extension} cannot be published as one file")
-    rows = lake.table(table) if lake.has_table(table) else SnapshotTable(lake, table).read()
+    rows = _stored(lake, table)
     exported = export_table(lake, rows, EXPORT_TABLE, file_format, folder)
     file = publish_file(lake, rows, publish_as, file_format)
     return Export(exported, file, file_format.read(lake.spark, file, rows.schema))
+
+
+def verify(
+    lake: Lake,
+    table: str = GENRE_TABLE,
+    file_format: FileFormat = COMMA_TEXT,
+    folder: str = EXPORT_TABLE,
+    publish_as: str | None = None,
+) -> DataFrame:
+    """Compare what an export delivered with the stored table, to find files that are stale or incomplete.
+
+    Returns ``(output_name, row_count, missing_rows, extra_rows)`` for the ``export`` folder and
+    the ``published`` file.
+    """
+    rows = _stored(lake, check_name(table))
+    places = {"export": folder, "published": publish_as or published_name(table, file_format)}
+    outputs = {name: file_format.read(lake.spark, lake.path(place), rows.schema) for name, place in places.items()}
+
+    def summary(output: str) -> Column:
+        surplus = F.col(output) - F.col("stored")
+        figures = {"row_count": F.col(output), "missing_rows": -surplus, "extra_rows": surplus}
+        sums = (F.zeroifnull(F.sum(F.when(figure > 0, figure))).alias(name) for name, figure in figures.items())
+        return F.struct(F.lit(output).alias("output_name"), *sums)
+
+    counts = count_in_each(rows.columns, stored=rows, **outputs)
+    return counts.agg(F.array(*map(summary, outputs)).alias("outputs")).select(F.inline("outputs"))
+
+
+def _stored(lake: Lake, table: str) -> DataFrame:
+    """A table of the catalog. One that the build flow stored is found even if the catalog is new or behind."""
+    snapshots = SnapshotTable(lake, table)
+    return lake.table(table) if lake.has_table(table) and not snapshots.version else snapshots.read()

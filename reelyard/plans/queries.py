@@ -14,7 +14,7 @@ from reelyard.operators.genre_ratings import COMEDY, SCI_FI, genre_ratings, newe
 from reelyard.operators.ranking import global_rank
 from reelyard.paths import LakePath
 from reelyard.plans.build import GENRE_TABLE, build, build_every_genre
-from reelyard.plans.export import export, published_name
+from reelyard.plans.export import export, published_name, verify
 from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
 from reelyard.plans.landing import land_ratings
@@ -129,6 +129,17 @@ def reexport_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("source", {"table": done.table, "file": done.published})
 
 
+def audit_stale_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far an export has fallen behind a Sci-Fi table that was rebuilt after more files arrived."""
+    lake, (earlier, later) = Lake.scratch(spark), file_deliveries()
+    deliver_files(lake, data_dir, {MOVIES_FOLDER: F.lit(True), RATINGS_FOLDER: earlier})
+    build(lake)
+    export(lake)
+    deliver_files(lake, data_dir, {RATINGS_FOLDER: later})
+    build(lake, replace=True)
+    return verify(lake)
+
+
 def extract_genre_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table over the Comedy extract."""
     return extract(unpacked_lake(spark, data_dir, MOVIES_FOLDER, RATINGS_ALT_FOLDER), COMEDY, "comedy")

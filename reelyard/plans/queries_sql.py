@@ -62,6 +62,14 @@ BUILD_ALL_GENRE_TABLES = f"""
 
 REEXPORT_GENRE_TABLE = f"SELECT unnest(['table', 'file']) AS source, * FROM ({_built('Horror')})"
 
+AUDIT_STALE_EXPORT = f"""
+    WITH exported AS ({_built("Sci-Fi", _EARLY)}), rebuilt AS ({SCIFI_FROM_FOLDERS})
+    SELECT unnest(['export', 'published']) AS output_name,
+           (SELECT count(*) FROM exported) AS row_count,
+           (SELECT count(*) FROM (FROM rebuilt EXCEPT ALL FROM exported)) AS missing_rows,
+           (SELECT count(*) FROM (FROM exported EXCEPT ALL FROM rebuilt)) AS extra_rows
+"""
+
 EXTRACT_GENRE_TSV = f"SELECT {_EXTRACT_COLUMNS} FROM {_extracted('Comedy')}"
 
 EXTRACT_GENRE_FULL_TITLE = f"""

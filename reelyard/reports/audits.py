@@ -9,10 +9,12 @@ from reelyard.functions.fields import NULL_MARKER, typed_field
 from reelyard.functions.text import trim
 from reelyard.functions.times import epoch_seconds
 from reelyard.functions.titles import full_title, in_genre, title_year
+from reelyard.operators.as_of import state_as_of
+from reelyard.operators.differences import count_in_each
 from reelyard.operators.feeds import distinct_messages, movies_after
 from reelyard.operators.films import complete, film_genres
 from reelyard.operators.genre_ratings import film_totals, mean_rating, movies_by_genre, summed_totals, totals
-from reelyard.operators.skew import join_skewed
+from reelyard.operators.skew import join_many_to_many, join_skewed
 from reelyard.reports.dashboards import MEAN_TOLERANCE
 from reelyard.sources import layouts
 from reelyard.sources.delimited import TextLayout, parse_lines
@@ -142,7 +144,7 @@ def repeat_ratings(ratings: DataFrame) -> DataFrame:
 
 def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ids whose rows the film-to-rating join drops (``null_id``, ``orphan``, ``unrated``) or has ``multiplied``."""
-    counts = _count_each(["movie_id"], catalog_rows=movies, rating_rows=ratings)
+    counts = count_in_each(["movie_id"], catalog_rows=movies, rating_rows=ratings)
     no_id, catalog_rows, rating_rows = F.col("movie_id").isNull(), F.col("catalog_rows"), F.col("rating_rows")
     finding = (
         F.when(no_id, "null_id")
@@ -159,17 +161,10 @@ def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def folder_differences(main: DataFrame, alt: DataFrame) -> DataFrame:
     """The ratings that occur a different number of times in the two rating folders' tables."""
     alt = alt.withColumn("rated_epoch", epoch_seconds(F.col("rated_at")))
-    counts = _count_each(list(layouts.RATINGS.columns), main_count=main, alt_count=alt)
+    counts = count_in_each(list(layouts.RATINGS.columns), main_count=main, alt_count=alt)
     return complete(counts, "movie_id").where(F.col("main_count") != F.col("alt_count"))
 
 
-def _count_each(key: list[str], **sides: DataFrame) -> DataFrame:
-    """For every key, null included, its rows in each side. One aggregation stands in for a full outer join."""
-    left, right = (rows.select(*key, F.lit(index).alias("side")) for index, rows in enumerate(sides.values()))
-    counts = [F.count_if(F.col("side") == index).alias(name) for index, name in enumerate(sides)]
-    return left.union(right).groupBy(*key).agg(*counts)
-
-
 def pooled_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ids that share their title with other ids, each with its own average beside the pooled one."""
     titled = complete(movies, "movie_id", "title").select(full_title(F.col("title")).alias("full_title"), "movie_id")
@@ -222,3 +217,26 @@ def pending_changes(
     return compared.select(
         "full_title", kind.alias("change_kind"), "old_count", "new_count", "old_avrating", "new_avrating"
     ).fillna(0, ["old_count", "new_count"])
+
+
+def unlisted_ratings(movies: DataFrame, movie_updates: DataFrame, rating_updates: DataFrame) -> DataFrame:
+    """The rating messages whose film was not in the catalog when they were sent, which a live join would lose.
+
+    The film had been ``withdrawn``, or it was ``listed_later``, or it was ``never_listed``.
+    """
+    messages = distinct_messages(complete(rating_updates, "movie_id").select("update_id", "movie_id", "sent_at"))
+    lists = ~F.col("removed").eqNullSafe(True)
+    changes = complete(movie_updates, "movie_id").withColumn("state", F.struct("update_id", lists.alias("listed")))
+    states = state_as_of(complete(rating_updates, "movie_id"), changes, "movie_id", "sent_at")
+    listings = count_in_each(["movie_id"], from_start=movies, by_feed=movie_updates.where(lists))
+
+    listed, at_start = F.col("state.listed"), F.col("from_start") > 0
+    finding = (
+        F.when(F.coalesce(listed, at_start), None)
+        .when(~listed, "withdrawn")
+        .when(F.col("by_feed") > 0, "listed_later")
+        .otherwise("never_listed")
+    )
+    described = join_skewed(states, listings, "movie_id", "left", sample_from=rating_updates)
+    unlisted = described.select("movie_id", "sent_at", finding.alias("finding")).where("finding IS NOT NULL")
+    return join_many_to_many(messages, unlisted, "movie_id", "sent_at").select(*messages.columns, "finding")

@@ -117,6 +117,11 @@ def audit_pooled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pooled_titles(*_films_and_ratings(spark, data_dir))
 
 
+def audit_unlisted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating messages that were sent while their film was not in the catalog, and why it was not."""
+    return audits.unlisted_ratings(*load_all(spark, data_dir, "movies", "movie_updates", "rating_updates"))
+
+
 def reconcile_rating_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings on which the build flow's files and the extract flow's files disagree."""
     main, alt = load_all(spark, data_dir, "rating_lines", "rating_alt_lines")

@@ -207,6 +207,18 @@ AUDIT_POOLED_TITLES = f"""
     QUALIFY id_count > 1
 """
 
+AUDIT_UNLISTED_RATINGS = f"""
+    SELECT update_id, movie_id, sent_at,
+           CASE WHEN withdrawn THEN 'withdrawn'
+                WHEN NOT withdrawn OR movie_id IN (SELECT movie_id FROM movies) THEN NULL
+                WHEN movie_id IN (SELECT movie_id FROM movie_updates WHERE removed IS NOT TRUE) THEN 'listed_later'
+                ELSE 'never_listed' END AS finding
+    FROM {sql.RATING_MESSAGES}
+    ASOF LEFT JOIN (SELECT movie_id, sent_at, arg_max(removed IS TRUE, update_id) AS withdrawn
+                    FROM movie_updates GROUP BY 1, 2) USING (movie_id, sent_at)
+    WHERE movie_id IS NOT NULL AND finding IS NOT NULL
+"""
+
 RECONCILE_RATING_FOLDERS = f"""
     SELECT user_id, movie_id, rating, rated_epoch,
            count(*) FILTER (WHERE is_main) AS main_count, count(*) FILTER (WHERE NOT is_main) AS alt_count

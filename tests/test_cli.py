@@ -33,6 +33,7 @@ def test_the_lake_must_be_given():
 def test_all_flows_run_from_one_command(sample_lake, root, run, capsys):
     assert run("run-all", "--extract-database", f"{sample_lake.database}_x") == 0
     assert "published" in capsys.readouterr().out
+    assert run("verify") == 0
     assert (root / "scifi/scifi-movies.csv.gz").exists() and (root / "Comedy/comedy-films.tsv").exists()
 
 

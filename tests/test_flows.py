@@ -9,12 +9,13 @@ import pytest
 from reelyard import Lake
 from reelyard.operators.genre_ratings import genre_ratings
 from reelyard.plans.build import build, build_every_genre, read_genre
-from reelyard.plans.export import export
+from reelyard.plans.export import export, verify
 from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
 from reelyard.plans.queries import locate_table_file
 from reelyard.plans.run_all import AllFlows
 from reelyard.session import small_table
-from reelyard.sinks.formats import JSON_LINES
+from reelyard.sinks.exports import publish_file
+from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
 from reelyard.sources import layouts
 from reelyard.sources.datasets import MOVIE, SCHEMAS
 from reelyard.sources.delimited import read_delimited
@@ -98,6 +99,15 @@ def test_export_delivers_a_table_and_one_named_file(sample_lake, root):
     assert samples.data_files(root / "scifi") == ["scifi-movies.csv.gz", "scifi-movies.json.gz"]
 
 
+def test_verifying_finds_rows_that_a_published_file_has_lost_or_gained(sample_lake):
+    stored = build(sample_lake)
+    export(sample_lake)
+    assert_same_rows(verify(sample_lake), [("export", 8, 0, 0), ("published", 8, 0, 0)])
+    altered = stored.where("year != '1999'").union(stored.where("year = '2015'"))
+    publish_file(sample_lake, altered, "scifi/scifi-movies.csv.gz", COMMA_TEXT)
+    assert_same_rows(verify(sample_lake), [("export", 8, 0, 0), ("published", 7, 2, 1)])
+
+
 def test_exporting_an_empty_table_leaves_no_old_row(sample_lake):
     build(sample_lake)
     export(sample_lake)

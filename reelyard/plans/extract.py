@@ -57,10 +57,11 @@ def extract_many(lake: Lake, extracts: Sequence[Extract], keep_year: bool = Fals
     """
     targets = {wanted.table: wanted.file(lake) for wanted in extracts}
     _refuse_shared_outputs(extracts, list(targets.values()))
-    movies, ratings = EXTRACT_SOURCES.register(lake)
+    EXTRACT_SOURCES.register(lake)
     if not extracts:
         return {}
 
+    movies, ratings = EXTRACT_SOURCES.read(lake)
     matches = [F.when(in_genre(F.col("genres"), wanted.genre), wanted.table) for wanted in extracts]
     requested = movies.withColumn("extract", F.explode(F.array(*matches))).where("extract IS NOT NULL")
     rows = title_totals(requested, ratings, by=["extract"]).select("extract", *genre_columns(keep_year))
@@ -72,7 +73,9 @@ def extract_many(lake: Lake, extracts: Sequence[Extract], keep_year: bool = Fals
                 files[table] = staging / target.name
                 files[table].write_text("")
             lake.swap_in(files[table], target)
-    return {table: register_text_table(lake, table, file.parent, layouts.EXTRACT) for table, file in targets.items()}
+    for table, target in targets.items():
+        register_text_table(lake, table, target.parent, layouts.EXTRACT)
+    return {table: lake.table(table) for table in targets}
 
 
 def _refuse_shared_outputs(extracts: Sequence[Extract], files: Sequence[LakePath]) -> None:

@@ -40,22 +40,25 @@ def _stacked(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items()))
 
 
+def _scan(spark: SparkSession, data_dir: str, folder: str, table: str, layout: TextLayout) -> DataFrame:
+    lake = unpacked_lake(spark, data_dir, folder)
+    register_text_table(lake, table, lake.path(folder), layout)
+    return lake.table(table)
+
+
 def scan_movies_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film folder as a table with its declared schema, headers skipped."""
-    lake = unpacked_lake(spark, data_dir, MOVIES_FOLDER)
-    return register_text_table(lake, MOVIES_TABLE, lake.path(MOVIES_FOLDER), layouts.MOVIES)
+    return _scan(spark, data_dir, MOVIES_FOLDER, MOVIES_TABLE, layouts.MOVIES)
 
 
 def scan_ratings_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating folder as a table of integers, headers skipped."""
-    lake = unpacked_lake(spark, data_dir, RATINGS_FOLDER)
-    return register_text_table(lake, RATINGS_TABLE, lake.path(RATINGS_FOLDER), layouts.RATINGS)
+    return _scan(spark, data_dir, RATINGS_FOLDER, RATINGS_TABLE, layouts.RATINGS)
 
 
 def scan_ratings_alt_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second rating folder as a table with a timestamp column, no line skipped."""
-    lake = unpacked_lake(spark, data_dir, RATINGS_ALT_FOLDER)
-    return register_text_table(lake, RATINGS_TABLE, lake.path(RATINGS_ALT_FOLDER), layouts.RATINGS_ALT)
+    return _scan(spark, data_dir, RATINGS_ALT_FOLDER, RATINGS_TABLE, layouts.RATINGS_ALT)
 
 
 def rating_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,8 @@ def locate_table_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_ratings_varchar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Comedy ratings, newest first, over source tables whose text columns hold 100 characters."""
     lake = unpacked_lake(spark, data_dir, MOVIES_FOLDER, RATINGS_ALT_FOLDER)
-    return genre_ratings(*VARCHAR_SOURCES.register(lake), COMEDY).orderBy(newest_first())
+    VARCHAR_SOURCES.register(lake)
+    return genre_ratings(*VARCHAR_SOURCES.read(lake), COMEDY).orderBy(newest_first())
 
 
 def build_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:

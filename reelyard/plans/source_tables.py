@@ -23,23 +23,26 @@ class SourceTables:
     ratings: TextLayout
     ratings_folder: str
 
-    def register(self, lake: Lake) -> tuple[DataFrame, DataFrame]:
-        """Create the database and each table where missing, and return both. Fails on a missing folder."""
+    def register(self, lake: Lake) -> None:
+        """Create the database and each table where missing. Fails first if a folder is missing."""
         movies_folder = lake.require_folder(layouts.MOVIES_FOLDER)
         ratings_folder = lake.require_folder(self.ratings_folder)
-        return (
-            register_text_table(lake, MOVIES_TABLE, movies_folder, self.movies),
-            register_text_table(lake, RATINGS_TABLE, ratings_folder, self.ratings),
-        )
+        register_text_table(lake, MOVIES_TABLE, movies_folder, self.movies)
+        register_text_table(lake, RATINGS_TABLE, ratings_folder, self.ratings)
 
     def read(self, lake: Lake) -> tuple[DataFrame, DataFrame]:
-        """The rows of both tables, straight from their folders. Where headers are skipped, that saves a scan."""
+        """The rows of the two registered tables."""
         return (
-            read_delimited(lake.spark, lake.path(layouts.MOVIES_FOLDER), self.movies),
-            read_delimited(lake.spark, lake.path(self.ratings_folder), self.ratings),
+            _rows(lake, MOVIES_TABLE, layouts.MOVIES_FOLDER, self.movies),
+            _rows(lake, RATINGS_TABLE, self.ratings_folder, self.ratings),
         )
 
 
+def _rows(lake: Lake, table: str, folder: str, layout: TextLayout) -> DataFrame:
+    """A table that skips headers scans its folder twice. Reading the folder gives the same rows in one pass."""
+    return read_delimited(lake.spark, lake.path(folder), layout) if layout.header else lake.table(table)
+
+
 BUILD_SOURCES = SourceTables(layouts.MOVIES, layouts.RATINGS, layouts.RATINGS_FOLDER)
 EXTRACT_SOURCES = SourceTables(layouts.MOVIES_HEADERLESS, layouts.RATINGS_ALT, layouts.RATINGS_ALT_FOLDER)
 VARCHAR_SOURCES = SourceTables(layouts.MOVIES_VARCHAR, layouts.RATINGS_ALT, layouts.RATINGS_ALT_FOLDER)

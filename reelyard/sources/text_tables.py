@@ -9,8 +9,6 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
-
 from reelyard.lake import Lake, check_name
 from reelyard.paths import LakePath
 from reelyard.sources.delimited import TextLayout
@@ -45,15 +43,15 @@ _LINES_BELOW_HEADER = r"""
 """
 
 
-def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLayout) -> DataFrame:
-    """Make a text folder readable by name, and return the table.
+def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLayout) -> None:
+    """Make a text folder readable by name.
 
     A table that exists is kept, and refreshed so that it shows the files that have arrived since.
     """
     declaration = f"{_DECLARED} {folder} as {json.dumps(asdict(layout))}"
     if lake.is_declared(check_name(name), declaration):
         lake.refresh(name)
-        return lake.table(name)
+        return
 
     drop_text_table(lake, name)
     text, body = _helper_tables(name)
@@ -65,7 +63,6 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
     split = f"SELECT {layout.fields_sql()} FROM ({lines})"
     typed = f"SELECT {', '.join(layout.columns_sql())} FROM ({split}) WHERE fields IS NOT NULL"
     lake.create_view(name, typed, comment=declaration)
-    return lake.table(name)
 
 
 def drop_text_table(lake: Lake, name: str) -> None:

@@ -72,4 +72,5 @@ def test_a_named_query_is_exported_and_leaves_the_shared_folder_as_it_was(spark,
 
 
 def test_every_named_query_is_described():
-    assert all(query.__doc__ for query in named_queries().values())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name, query in named_queries().items() if not query.__doc__ or f"`{name}`" not in readme] == []

@@ -32,7 +32,8 @@ def test_the_genre_query_reads_two_rating_columns_and_aggregates_them_before_any
 
 
 def test_text_tables_split_each_line_once_and_stay_in_the_jvm(sample_lake, plan_of):
-    plan = plan_of(genre_ratings(*BUILD_SOURCES.register(sample_lake), "Sci-Fi"))
+    BUILD_SOURCES.register(sample_lake)
+    plan = plan_of(genre_ratings(sample_lake.table("movies"), sample_lake.table("ratings"), "Sci-Fi"))
     assert plan.count("split(") == 2
     assert not re.search("Python|Arrow|Window", plan)
 

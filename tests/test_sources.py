@@ -19,8 +19,8 @@ def read(lake, header):
     """The data lines of the folder ``in``, on which the direct reader and a table over it must agree."""
     direct = sorted(row.line for row in lines.read_lines(lake.spark, lake.path("in"), header).collect())
     whole_lines = TextLayout({"line": "string"}, separator="\n", header=header)
-    table = register_text_table(lake, f"header_{header}", lake.path("in"), whole_lines)
-    assert sorted(row.line for row in table.collect()) == direct
+    register_text_table(lake, f"header_{header}", lake.path("in"), whole_lines)
+    assert sorted(row.line for row in lake.table(f"header_{header}").collect()) == direct
     return direct
 
 
@@ -94,7 +94,8 @@ def test_any_character_can_separate(spark, lake, root, separator, quoted):
 
 def test_a_text_table_copies_nothing_shows_new_files_and_keeps_them_when_dropped(sample_lake, root):
     def register():
-        return register_text_table(sample_lake, "ratings", sample_lake.path("ratings"), layouts.RATINGS)
+        register_text_table(sample_lake, "ratings", sample_lake.path("ratings"), layouts.RATINGS)
+        return sample_lake.table("ratings")
 
     assert register().count() == 15
     assert {str(path.relative_to(root)) for path in root.rglob("*") if path.is_file()} == set(samples.FILES)

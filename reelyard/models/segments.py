@@ -23,7 +23,7 @@ def taste_profiles(movies: DataFrame, ratings: DataFrame, min_films: int = 5) ->
     """``(user_id, film_count, profile)``: for each genre, the share of the user's rated films that have it."""
     rated = complete(ratings, "user_id", "movie_id", "rating").select("user_id", "movie_id").distinct()
     labelled = join_skewed(rated, films(movies).select("movie_id", "genres"), "movie_id", sample_from=ratings)
-    # A film is counted under its first label only, which makes the counts add up to the number of films.
+    # ``led`` counts a film under its first label only, so it adds up to the number of films.
     by_genre = (
         labelled.select("user_id", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.fields import NULL_MARKER, typed_field
 from reelyard.functions.text import trim
-from reelyard.functions.times import epoch_seconds
-from reelyard.functions.titles import full_title, in_genre, title_year
+from reelyard.functions.titles import full_title, title_year
 from reelyard.operators.as_of import state_as_of
 from reelyard.operators.differences import count_in_each
 from reelyard.operators.feeds import distinct_messages, movies_after
@@ -16,73 +14,41 @@ from reelyard.operators.films import complete, film_genres
 from reelyard.operators.genre_ratings import film_totals, mean_rating, movies_by_genre, summed_totals, totals
 from reelyard.operators.skew import join_many_to_many, join_skewed
 from reelyard.reports.dashboards import MEAN_TOLERANCE
-from reelyard.sources import layouts
-from reelyard.sources.delimited import TextLayout, parse_lines
 
 
-def comma_titles(movie_lines: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
-    """The film lines that splitting at every comma drops from a genre (``lost``) or adds to it (``gained``).
-
-    A comma in a quoted title pushes the title's tail into the genres field. ``rating_rows`` is
-    what is at stake for each line.
-    """
-    meant = parse_lines(movie_lines.where(F.col("line").contains('"')), layouts.MOVIES_QUOTED, keep=["line"])
-    plain = TextLayout({f"plain_{name}": type_name for name, type_name in layouts.MOVIES.columns.items()})
-    both = parse_lines(meant, plain, keep=["movie_id", "title", "genres"])
-    as_meant, as_read = (in_genre(F.col(name), genre).eqNullSafe(True) for name in ("genres", "plain_genres"))
-    affected = both.where(as_meant != as_read)
-    return join_skewed(affected, ratings.groupBy("movie_id").count(), "movie_id", "left").select(
-        F.when(as_meant, "lost").otherwise("gained").alias("effect"),
-        "movie_id",
-        "title",
-        "genres",
-        "plain_genres",
-        F.zeroifnull("count").alias("rating_rows"),
-    )
-
-
-def half_star_loss(rating_lines: DataFrame) -> DataFrame:
-    """Per film, the average of the integer rating column beside that of the same fields with their fractions."""
-    fields = parse_lines(rating_lines, TextLayout({"user_id": "int", "movie_id": "int", "stars": "string"}))
-    readings = fields.selectExpr(
-        "movie_id", "stars", f"{typed_field('stars', 'int')} AS whole", f"{typed_field('stars', 'double')} AS exact"
+def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ids whose rows the film-to-rating join drops (``null_id``, ``orphan``, ``unrated``) or has ``multiplied``."""
+    counts = count_in_each(["movie_id"], catalog_rows=movies, rating_rows=ratings)
+    no_id, catalog_rows, rating_rows = F.col("movie_id").isNull(), F.col("catalog_rows"), F.col("rating_rows")
+    finding = (
+        F.when(no_id, "null_id")
+        .when(catalog_rows == 0, "orphan")
+        .when(rating_rows == 0, "unrated")
+        .when(catalog_rows > 1, "multiplied")
     )
-    return (
-        complete(readings, "movie_id", "whole")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("rating_count"),
-            F.count_if(F.col("stars").rlike(r"\.0*[1-9]")).alias("cut_count"),
-            F.avg("whole").alias("whole_avrating"),
-            F.avg("exact").alias("exact_avrating"),
-        )
+    joined_rows = F.when(no_id, 0).otherwise(catalog_rows * rating_rows)
+    return counts.where(finding.isNotNull()).select(
+        "movie_id", finding.alias("finding"), catalog_rows, rating_rows, joined_rows.alias("joined_rows")
     )
 
 
-def unreadable_fields(lines: DataFrame, layout: TextLayout) -> DataFrame:
-    """Per file and declared column, why values are null in plain reading, which never fails on them.
-
-    A field is ``missing`` from a short line, ``marked_null`` on purpose, or ``unreadable`` as its
-    type. ``example`` is the smallest unreadable text.
-    """
-    fields = lines.selectExpr("file", layout.fields_sql())
-    findings = []
-    for index, type_name in enumerate(layout.columns.values()):
-        text, value = F.get("fields", index), F.expr(typed_field(f"get(fields, {index})", type_name))
-        problem = F.when(text.isNull(), "missing").when(text == NULL_MARKER, "marked_null").otherwise("unreadable")
-        finding = F.when(value.isNull(), F.struct(problem.alias("problem"), text.alias("text")))
-        findings.append(finding.alias(f"finding_{index}"))
-    # Clean lines have no findings, so they collapse to one row per file before the columns are unpivoted.
-    patterns = fields.groupBy("file", *findings).count().toDF("file_name", *layout.columns, "lines")
-    by_column = patterns.unpivot(["file_name", "lines"], list(layout.columns), "column_name", "finding")
-
-    def having(problem: str, value: str) -> Column:
-        return F.when(F.col("finding.problem") == problem, F.col(value))
-
-    return by_column.groupBy("file_name", "column_name").agg(
-        F.sum("lines").alias("row_count"),
-        *(F.zeroifnull(F.sum(having(kind, "lines"))).alias(kind) for kind in ("missing", "marked_null", "unreadable")),
-        F.min(having("unreadable", "finding.text")).alias("example"),
+def pooled_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ids that share their title with other ids, each with its own average beside the pooled one."""
+    titled = complete(movies, "movie_id", "title").select(full_title(F.col("title")).alias("full_title"), "movie_id")
+    own = join_skewed(titled.distinct(), film_totals(ratings), "movie_id", "left", sample_from=titled)
+    pools = (
+        own.groupBy("full_title")
+        .agg(F.count("*").alias("id_count"), *summed_totals())
+        .where(F.col("id_count") > 1)
+        .select("full_title", "id_count", mean_rating().alias("pooled_avrating"))
+    )
+    return join_skewed(own, pools, "full_title", sample_from=titled).select(
+        "full_title",
+        "movie_id",
+        "id_count",
+        F.zeroifnull("rating_count").alias("rating_count"),
+        mean_rating().alias("own_avrating"),
+        "pooled_avrating",
     )
 
 
@@ -142,49 +108,6 @@ def repeat_ratings(ratings: DataFrame) -> DataFrame:
     return repeated.select("movie_id", "rating_count", "rater_count", "avrating", "latest_avrating")
 
 
-def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ids whose rows the film-to-rating join drops (``null_id``, ``orphan``, ``unrated``) or has ``multiplied``."""
-    counts = count_in_each(["movie_id"], catalog_rows=movies, rating_rows=ratings)
-    no_id, catalog_rows, rating_rows = F.col("movie_id").isNull(), F.col("catalog_rows"), F.col("rating_rows")
-    finding = (
-        F.when(no_id, "null_id")
-        .when(catalog_rows == 0, "orphan")
-        .when(rating_rows == 0, "unrated")
-        .when(catalog_rows > 1, "multiplied")
-    )
-    joined_rows = F.when(no_id, 0).otherwise(catalog_rows * rating_rows)
-    return counts.where(finding.isNotNull()).select(
-        "movie_id", finding.alias("finding"), catalog_rows, rating_rows, joined_rows.alias("joined_rows")
-    )
-
-
-def folder_differences(main: DataFrame, alt: DataFrame) -> DataFrame:
-    """The ratings that occur a different number of times in the two rating folders' tables."""
-    alt = alt.withColumn("rated_epoch", epoch_seconds(F.col("rated_at")))
-    counts = count_in_each(list(layouts.RATINGS.columns), main_count=main, alt_count=alt)
-    return complete(counts, "movie_id").where(F.col("main_count") != F.col("alt_count"))
-
-
-def pooled_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ids that share their title with other ids, each with its own average beside the pooled one."""
-    titled = complete(movies, "movie_id", "title").select(full_title(F.col("title")).alias("full_title"), "movie_id")
-    own = join_skewed(titled.distinct(), film_totals(ratings), "movie_id", "left", sample_from=titled)
-    pools = (
-        own.groupBy("full_title")
-        .agg(F.count("*").alias("id_count"), *summed_totals())
-        .where(F.col("id_count") > 1)
-        .select("full_title", "id_count", mean_rating().alias("pooled_avrating"))
-    )
-    return join_skewed(own, pools, "full_title", sample_from=titled).select(
-        "full_title",
-        "movie_id",
-        "id_count",
-        F.zeroifnull("rating_count").alias("rating_count"),
-        mean_rating().alias("own_avrating"),
-        "pooled_avrating",
-    )
-
-
 def pending_changes(
     movies: DataFrame, ratings: DataFrame, movie_updates: DataFrame, rating_updates: DataFrame, genre: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.lake import Lake
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
-from reelyard.reports import audits, dashboards, estimates, features, relations
+from reelyard.reports import audits, dashboards, estimates, features, relations, text_audits
 from reelyard.sinks.exports import export_table
 from reelyard.sinks.formats import PARQUET, QUOTED_CSV
 from reelyard.sinks.tables import SnapshotTable
@@ -78,18 +78,18 @@ def audit_comma_titles(spark: SparkSession, data_dir: str, genre: str = SCI_FI)
     """The films that splitting at every comma wrongly drops from a genre table or adds to it."""
     movie_lines, rating_lines = load_all(spark, data_dir, "movie_lines", "rating_lines")
     ratings = read_archive(rating_lines, layouts.RATINGS)
-    return audits.comma_titles(archived_lines(movie_lines, header=True), ratings, genre)
+    return text_audits.comma_titles(archived_lines(movie_lines, header=True), ratings, genre)
 
 
 def audit_half_star_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the integer rating column lowers each film's average by dropping half stars."""
-    return audits.half_star_loss(archived_lines(load(spark, data_dir, "rating_lines"), header=True))
+    return text_audits.half_star_loss(archived_lines(load(spark, data_dir, "rating_lines"), header=True))
 
 
 def audit_unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating file and column, the values that the declared table silently turns into null, and why."""
     lines = archived_lines(load(spark, data_dir, "rating_lines"), header=True)
-    return audits.unreadable_fields(lines, layouts.RATINGS)
+    return text_audits.unreadable_fields(lines, layouts.RATINGS)
 
 
 def audit_title_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def audit_unlisted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rating_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings on which the build flow's files and the extract flow's files disagree."""
     main, alt = load_all(spark, data_dir, "rating_lines", "rating_alt_lines")
-    return audits.folder_differences(read_archive(main, layouts.RATINGS), read_archive(alt, layouts.RATINGS_ALT))
+    return text_audits.folder_differences(read_archive(main, layouts.RATINGS), read_archive(alt, layouts.RATINGS_ALT))
 
 
 def genre_table_changes(spark: SparkSession, data_dir: str, genre: str = SCI_FI) -> DataFrame:

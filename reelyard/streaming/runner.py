@@ -90,7 +90,7 @@ def _run(
         stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
         .queryName(f"{lake.database}.{name}")
         .outputMode(output_mode)
-        .option("checkpointLocation", str(lake.warehouse / "stream-checkpoints" / name.lower()))
+        .option("checkpointLocation", str(_checkpoint(lake, name)))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     state = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
@@ -100,3 +100,14 @@ def _run(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _checkpoint(lake: Lake, name: str) -> LakePath:
+    """The job's checkpoint folder. Were it lost, batches would count from 1 again and be skipped as done."""
+    folder, started = lake.warehouse / "stream-checkpoints" / name.lower(), lake.table_folder(f"_{name}_started")
+    if not started.exists():
+        folder.make_folder()
+        started.write_text("")
+    elif not folder.exists():
+        raise FileNotFoundError(f"the checkpoint {folder} is gone; restore it, or start afresh under a new table name")
+    return folder

@@ -12,10 +12,12 @@ import pytest
 
 from reelyard.operators.feeds import RATING_COLUMNS
 from reelyard.plans.build import build
+from reelyard.session import settings
 from reelyard.sources.datasets import load, load_all, load_stream
 from reelyard.streaming import queries_sql as sql
 from reelyard.streaming.genre_tables import LiveGenreTable, follow_rating_files
 from reelyard.streaming.rating_feed import daily_genre_activity, land_updates, latest_ratings, rating_sessions
+from reelyard.streaming.runner import watch_folder
 from reelyard.streaming.tagged_ratings import pair_tags_with_ratings
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -128,6 +130,21 @@ def test_files_are_never_added_to_a_table_of_another_genre_or_job(sample_lake):
         follow_rating_files(sample_lake, table="built")
 
 
+def test_watching_a_folder_only_lists_its_files(spark, sample_lake):
+    loads = []
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        watch_folder(sample_lake, "job", sample_lake.path("ratings"), lambda *load: loads.append(load))
+    assert loads == [([str(sample_lake.path("ratings/ratings.csv"))], 1)]
+
+
+def test_a_job_whose_checkpoint_is_gone_refuses_to_run(sample_lake, root):
+    follow_rating_files(sample_lake)
+    [checkpoints] = root.glob("*.db/stream-checkpoints")
+    checkpoints.rename(root / "misplaced")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        follow_rating_files(sample_lake)
+
+
 def test_a_job_with_an_interval_keeps_watching(spark, sample_lake, root):
     def wait_for(snapshot):
         deadline = time.monotonic() + 120

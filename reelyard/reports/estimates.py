@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from reelyard.operators.films import complete, film_genres, per_genre
 from reelyard.operators.frequent import frequent_values
 from reelyard.operators.genre_ratings import film_totals, mean_rating
+from reelyard.session import materialize, settings
 
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
+# Beyond 128 groups Spark would sort all rows rather than keep more sketches. This many take 32 MB in a task.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A percentile is off by at most one part in this many, in rank.
 _PERCENTILE_ACCURACY = 2_000
 
@@ -27,6 +30,8 @@ def audience_sizes(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("genre", "rating_year")
         .agg(F.count("*").alias("rating_count"), F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS).alias("users"))
     )
+    with settings(ratings.sparkSession, _SKETCHES_IN_MEMORY):
+        years = materialize(years)
     return years.groupingSets([["genre", "rating_year"], ["genre"]], "genre", "rating_year").agg(
         F.sum("rating_count").alias("rating_count"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),

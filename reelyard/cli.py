@@ -2,223 +2,113 @@
 
 from __future__ import annotations
 
-import argparse
-import importlib
-import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.lake import Lake
-from reelyard.models.retraining import Retraining
+from reelyard import commands
+from reelyard.lake import Lake, NotStoredError
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
-from reelyard.plans.build import GENRE_TABLE, build
-from reelyard.plans.export import export, verify
-from reelyard.plans.extract import Extract, extract, extract_requests
-from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
-from reelyard.plans.landing import land_ratings, unpack_archive
-from reelyard.plans.refresh import GenreRefresh
-from reelyard.plans.run_all import STEPS, AllFlows
-from reelyard.plans.source_tables import BUILD_SOURCES
-from reelyard.plans.upserts import CurrentRatings, MovieCatalog
+from reelyard.plans.build import GENRE_TABLE
+from reelyard.plans.run_all import STEPS
 from reelyard.session import scratch_space
-from reelyard.sinks.exports import export_table, save_result
-from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES, PARQUET
-from reelyard.sources.datasets import load
 from reelyard.sources.layouts import SOURCE_FOLDERS
-from reelyard.streaming.genre_tables import follow_rating_files
 
 BUILD_DATABASE = "films"
 EXTRACT_DATABASE = "film_extracts"
-_EXPORT_FORMATS = {"text": COMMA_TEXT, "json": JSON_LINES}
-_QUERY_PACKAGES = ("operators", "plans", "reports", "streaming", "models")
 
-Options = argparse.Namespace
+_EVERY = 'keep watching at this interval, such as "1 minute"; default: catch up and exit'
 
 
-def _unpack(lake: Lake, options: Options) -> object:
-    """Restore the files of a line archive into a raw folder."""
-    return unpack_archive(lake, lake.spark.read.parquet(options.archive), options.folder)
+class _Menu:
+    def __init__(self):
+        self.parser = ArgumentParser(prog="reelyard", description=__doc__)
+        self._commands = self.parser.add_subparsers(required=True, metavar="COMMAND")
 
+    def add(self, name: str, job: Callable[[Lake, Namespace], object], **defaults: str) -> ArgumentParser:
+        """Add a command with the options that all have, and one more for each of ``defaults``."""
+        command = self._commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--lake", required=True, help="root folder of the lake, as a path or URI")
+        for option, default in {"database": BUILD_DATABASE, **defaults}.items():
+            command.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s")
+        return command
 
-def _land(lake: Lake, options: Options) -> object:
-    """Replace both rating folders with the rows of a typed rating table."""
-    land_ratings(lake, lake.spark.read.parquet(options.ratings))
-    return lake.root
 
+def _add_flows(menu: _Menu) -> None:
+    build = menu.add("build", commands.build_table, genre=SCI_FI, table=GENRE_TABLE)
+    build.add_argument("--replace", action="store_true", help="compute the table anew even if it is stored")
 
-def _build(lake: Lake, options: Options) -> object:
-    """Register the raw folders as tables and store a genre's average ratings."""
-    return build(lake, options.genre, options.table, options.replace)
+    for name, job in (("export", commands.export_files), ("verify", commands.verify_export)):
+        menu.add(name, job, table=GENRE_TABLE).add_argument("--format", choices=commands.EXPORT_FORMATS, default="text")
 
+    extract = menu.add("extract", commands.extract_genre, database=EXTRACT_DATABASE, genre=COMEDY, table="comedy")
+    extract.add_argument("--keep-year", action="store_true", help="leave (YYYY) on the titles")
+    extract.add_argument("--folder", help="folder of the file; default: the genre")
 
-def _export(lake: Lake, options: Options) -> object:
-    """Export a stored genre table and publish it as one file."""
-    return export(lake, options.table, _EXPORT_FORMATS[options.format]).file
+    requests = menu.add("extract-requests", commands.extract_requests, database=EXTRACT_DATABASE)
+    requests.add_argument("requests", help="Parquet table of (table_name, genre)")
 
+    extracted = {"extract_database": EXTRACT_DATABASE, "extract_genre": COMEDY, "extract_table": "comedy"}
+    run_all = menu.add("run-all", commands.run_all, genre=SCI_FI, table=GENRE_TABLE, **extracted)
+    run_all.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
 
-def _verify(lake: Lake, options: Options) -> object:
-    """Count the rows in which the export and the published file differ from the stored genre table."""
-    return verify(lake, options.table, _EXPORT_FORMATS[options.format])
-
-
-def _extract(lake: Lake, options: Options) -> object:
-    """Write a genre's average ratings as an ordered tab-separated file."""
-    return extract(lake, options.genre, options.table, options.keep_year, options.folder)
-
-
-def _extract_requests(lake: Lake, options: Options) -> object:
-    """Write an extract for every safe request in a table of requests."""
-    tables, refused = extract_requests(lake, lake.spark.read.parquet(options.requests))
-    return f"extracted: {sorted(tables)}; refused: {sorted(refused)}"
-
-
-def _run_all(lake: Lake, options: Options) -> object:
-    """Run build, export and extract in order, and report the size of every output."""
-    wanted = Extract(options.extract_genre, options.extract_table)
-    flows = AllFlows(lake, lake.with_database(options.extract_database), options.genre, options.table, wanted)
-    return flows.run(options.stop_after)
-
-
-def _ingest(lake: Lake, options: Options) -> object:
-    """Validate new files into a typed table, quarantining bad lines."""
-    job = ingest_movies if options.folder == "movies" else ingest_ratings
-    return job(lake).lines.groupBy("status").count()
-
-
-def _load(lake: Lake, options: Options) -> object:
-    """Append the rating files that were not loaded before to a stored table."""
-    return load_rating_files(lake)
-
-
-def _watch(lake: Lake, options: Options) -> object:
-    """Add arriving rating files to a genre table and publish its file again."""
-    return follow_rating_files(lake, options.genre, options.table, options.every)
-
-
-def _refresh(lake: Lake, options: Options) -> object:
-    """Add a delivery of the rating feed to a genre table and publish its JSON file again."""
-    refresh = GenreRefresh(lake, load(lake.spark, options.data, "movies"), options.genre, options.table)
-    refresh.seed(load(lake.spark, options.data, "ratings"))
-    return refresh.apply(lake.spark.read.parquet(options.delivery))
-
-
-def _merge(lake: Lake, options: Options) -> object:
-    """Merge a delivery of a feed into the film catalog or into the users' current ratings."""
-    table = MovieCatalog(lake) if options.into == "movies" else CurrentRatings(lake)
-    table.seed(load(lake.spark, options.data, options.into))
-    table.apply(lake.spark.read.parquet(options.delivery))
-    return table.read()
-
-
-def _retrain(lake: Lake, options: Options) -> object:
-    """Retrain the rating model on a delivery of the rating feed, and keep the better model."""
-    retraining = Retraining(lake)
-    retraining.seed(load(lake.spark, options.data, "ratings"))
-    retraining.apply(lake.spark.read.parquet(options.delivery))
-    return retraining.decisions()
-
-
-def _query(lake: Lake, options: Options) -> object:
-    """Run a named query on a data folder and export its result to the lake as Parquet."""
-    return export_table(lake, named_queries()[options.name](lake.spark, options.data), options.name, PARQUET)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [importlib.import_module(f"reelyard.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.getmodule(function) is module and not name.startswith("_")
-    }
-
-
-def _sql(lake: Lake, options: Options) -> object:
-    """Run a statement, which may read the build flow's source tables, and save its result as CSV."""
-    BUILD_SOURCES.register(lake)
-    folder, _ = save_result(lake, options.statement, options.results)
-    return folder
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelyard", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(
-        name: str, job: Callable[[Lake, Options], object], database: str = BUILD_DATABASE, **defaults: str
-    ) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(job=job)
-        sub.add_argument("--lake", required=True, help="root folder of the lake, as a path or URI")
-        for option, default in {"database": database, **defaults}.items():
-            sub.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s")
-        return sub
-
-    stored = {"genre": SCI_FI, "table": GENRE_TABLE}
-
-    sub = command("unpack", _unpack)
-    sub.add_argument("archive", help="Parquet table of (line_id, file_name, line)")
-    sub.add_argument("folder", choices=SOURCE_FOLDERS)
-
-    sub = command("land", _land)
-    sub.add_argument("ratings", help="Parquet table of (user_id, movie_id, rating, rated_at)")
-
-    sub = command("build", _build, **stored)
-    sub.add_argument("--replace", action="store_true", help="compute the table anew even if it is stored")
+    menu.add("sql", commands.run_statement, results="results").add_argument("statement")
 
-    for sub in (command("export", _export, table=GENRE_TABLE), command("verify", _verify, table=GENRE_TABLE)):
-        sub.add_argument("--format", choices=_EXPORT_FORMATS, default="text")
 
-    sub = command("extract", _extract, EXTRACT_DATABASE, genre=COMEDY, table="comedy")
-    sub.add_argument("--keep-year", action="store_true", help="leave (YYYY) on the titles")
-    sub.add_argument("--folder", help="folder of the file; default: the genre")
+def _add_raw_folder_jobs(menu: _Menu) -> None:
+    unpack = menu.add("unpack", commands.unpack_files)
+    unpack.add_argument("archive", help="Parquet table of (line_id, file_name, line)")
+    unpack.add_argument("folder", choices=SOURCE_FOLDERS)
 
-    sub = command("extract-requests", _extract_requests, EXTRACT_DATABASE)
-    sub.add_argument("requests", help="Parquet table of (table_name, genre)")
+    menu.add("land", commands.land_ratings).add_argument("ratings", help="Parquet table of typed ratings")
+    menu.add("ingest", commands.ingest_files).add_argument("folder", choices=["movies", "ratings"])
+    menu.add("load", commands.load_files, table="loaded_ratings")
+    menu.add("watch", commands.watch_files, genre=SCI_FI, table="scifi_live").add_argument("--every", help=_EVERY)
 
-    extracted = {"extract_database": EXTRACT_DATABASE, "extract_genre": COMEDY, "extract_table": "comedy"}
-    sub = command("run-all", _run_all, **stored, **extracted)
-    sub.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
 
-    sub = command("ingest", _ingest)
-    sub.add_argument("folder", choices=["movies", "ratings"])
-
-    command("load", _load)
+def _add_data_folder_jobs(menu: _Menu) -> None:
+    merge = menu.add("merge", commands.merge_delivery)
+    merge.add_argument("into", choices=["movies", "ratings"])
+    refresh = menu.add("refresh", commands.refresh_table, genre=SCI_FI, table="scifi_fed")
 
-    sub = command("watch", _watch, genre=SCI_FI, table="scifi_live")
-    sub.add_argument("--every", help='keep watching at this interval, such as "1 minute"; default: catch up and exit')
+    follow = menu.add("follow", commands.follow_feeds, genre=SCI_FI, genre_table="scifi_streamed")
+    follow.add_argument("stream", choices=commands.STREAMS)
+    follow.add_argument("--every", help=_EVERY)
 
-    merge = command("merge", _merge)
-    merge.add_argument("into", choices=["movies", "ratings"])
-    for sub in (merge, command("refresh", _refresh, genre=SCI_FI, table="scifi_fed"), command("retrain", _retrain)):
-        sub.add_argument("delivery", help="Parquet table of feed messages")
-        sub.add_argument("--data", required=True, help="data folder with the movies and ratings that precede the feed")
+    train = menu.add("train", commands.train_model, genre=SCI_FI)
+    train.add_argument("model", choices=commands.MODELS)
+    retrain = menu.add("retrain", commands.retrain_model)
 
-    sub = command("query", _query)
-    sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
-    sub.add_argument("--data", required=True, help="data folder to run it on")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
+    query, queries = menu.add("query", commands.run_query), commands.named_queries()
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
 
-    sub = command("sql", _sql, results="results")
-    sub.add_argument("statement")
-    return parser
+    for command in (merge, refresh, retrain):
+        command.add_argument("delivery", help="Parquet table of feed messages")
+    for command in (merge, refresh, follow, train, retrain, query):
+        command.add_argument("--data", required=True, help="data folder with movies.parquet, ratings.parquet and so on")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 2 if its parameters or inputs are refused; other failures raise."""
-    options = _parser().parse_args(arguments)
+    menu = _Menu()
+    _add_flows(menu)
+    _add_raw_folder_jobs(menu)
+    _add_data_folder_jobs(menu)
+    options = menu.parser.parse_args(arguments)
+
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelyard").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("reelyard").getOrCreate()
     try:
         with scratch_space(spark):
             _report(options.job(Lake(spark, options.lake, options.database), options))
-    except (ValueError, LookupError, FileNotFoundError) as refusal:
+    except (ValueError, NotStoredError, FileNotFoundError) as refusal:
         print(f"reelyard: {refusal}", file=sys.stderr)
         return 2
     return 0

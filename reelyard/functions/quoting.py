@@ -9,10 +9,12 @@ _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r", "\t
 
 
 def identifier(name: str) -> str:
+    """A name in backticks, so that even a keyword can be one."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: object) -> str:
+    """A value as a string literal."""
     return "'" + str(value).translate(_ESCAPES) + "'"
 
 

@@ -19,6 +19,10 @@ _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _UNSAFE_IN_FILE_NAME = re.compile(r"^[._]|[/:\x00-\x1f]")
 
 
+class NotStoredError(LookupError):
+    """A table or model is needed that no job has stored yet."""
+
+
 def check_name(name: str) -> str:
     """Refuse a database or table name that is not a letter followed by letters, digits or ``_``.
 

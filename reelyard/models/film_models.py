@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.titles import in_genre
-from reelyard.lake import Lake
-from reelyard.models.rating_model import within_scale
-from reelyard.operators.films import MAX_STARS, MIN_STARS, complete, films, on_scale
+from reelyard.lake import Lake, NotStoredError
+from reelyard.operators.films import MID_STARS, clip_to_scale, complete, films, on_scale
 from reelyard.operators.genre_ratings import film_totals, mean_rating
 from reelyard.session import materialize
 from reelyard.sinks.tables import Loads
@@ -38,7 +37,7 @@ def load_model(lake: Lake, name: str) -> PipelineModel:
     """The newest saved version of ``AVERAGE_MODEL`` or ``GENRE_MODEL``."""
     versions = Loads(lake, name)
     if not versions.latest():
-        raise LookupError(f"no model has been saved in {versions.folder}")
+        raise NotStoredError(f"no model has been saved in {versions.folder}")
     return PipelineModel.load(str(versions.path(versions.latest()) / "pipeline"))
 
 
@@ -52,7 +51,7 @@ def catalog_facts(movies: DataFrame) -> DataFrame:
 
 def apply_average_model(model: PipelineModel, facts: DataFrame) -> DataFrame:
     """``facts`` with the ``predicted`` average rating."""
-    return model.transform(facts).select(*facts.columns, within_scale(F.col("prediction")).alias("predicted"))
+    return model.transform(facts).select(*facts.columns, clip_to_scale(F.col("prediction")).alias("predicted"))
 
 
 def predict_averages(lake: Lake, movies: DataFrame, ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
@@ -65,8 +64,7 @@ def predict_averages(lake: Lake, movies: DataFrame, ratings: DataFrame, min_rati
         LinearRegression(solver="normal", regParam=0.002, standardization=False),
     ]
     model, facts = _fit_and_save(lake, AVERAGE_MODEL, Pipeline(stages=stages), facts)
-    mid_scale = F.lit((MIN_STARS + MAX_STARS) / 2)
-    predicted = apply_average_model(model, facts) if model else facts.withColumn("predicted", mid_scale)
+    predicted = apply_average_model(model, facts) if model else facts.withColumn("predicted", F.lit(MID_STARS))
     return predicted.select("movie_id", "subset", F.col("label").alias("actual"), "predicted")
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.films import MAX_STARS, MIN_STARS, complete, on_scale
+from reelyard.operators.films import MID_STARS, complete, on_scale
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.propagation import FILM, USER, RatingGraph
 from reelyard.session import materialize
@@ -21,6 +21,8 @@ from reelyard.session import materialize
 
 @dataclass(frozen=True)
 class Damping:
+    """How many imagined ratings at the mean each film and each user starts with."""
+
     film: float
     user: float
 
@@ -43,7 +45,7 @@ class OffsetFit:
         self._dampings = dampings
         self.film_totals = materialize(pairs.groupBy(FILM).agg(*summed_totals()))
         overall = self.film_totals.agg(*summed_totals()).select(mean_rating()).first()[0]
-        self.mean = (MIN_STARS + MAX_STARS) / 2 if overall is None else overall
+        self.mean = MID_STARS if overall is None else overall
         self._film_offsets = self._offsets("film", given="user")
         self._user_offsets = self._offsets("user", given="film")
 

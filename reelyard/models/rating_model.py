@@ -10,9 +10,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.lake import Lake
+from reelyard.lake import Lake, NotStoredError
 from reelyard.models.offsets import Damping, OffsetFit, usable_ratings
-from reelyard.operators.films import MAX_STARS, MIN_STARS
+from reelyard.operators.films import clip_to_scale
 from reelyard.operators.propagation import FILM, USER
 from reelyard.operators.skew import join_skewed
 from reelyard.paths import LakePath
@@ -70,7 +70,7 @@ class ModelShelf:
 
     def in_use(self) -> RatingModel:
         if not self.version:
-            raise LookupError(f"no model has been saved in {self._versions.folder}")
+            raise NotStoredError(f"no model has been saved in {self._versions.folder}")
         return RatingModel.load(self._spark, self._versions.path(self.version))
 
     def promote(self, model: RatingModel) -> RatingModel:
@@ -97,6 +97,7 @@ def hold_out_latest(ratings: DataFrame, min_examples: int = 5) -> tuple[DataFram
 
 
 def split_examples(examples: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    """The examples that do not meet the condition ``held_out``, and those that do."""
     return examples.where(~held_out).select(USER, FILM, "actual"), examples.where(held_out).select(USER, FILM, "actual")
 
 
@@ -151,11 +152,7 @@ def _with_offsets(pairs: DataFrame, films: DataFrame, users: DataFrame) -> DataF
 
 
 def _prediction(mean: float, film_offset: str, user_offset: str) -> Column:
-    return within_scale(mean + F.zeroifnull(film_offset) + F.zeroifnull(user_offset))
-
-
-def within_scale(stars: Column) -> Column:
-    return F.least(F.greatest(stars, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+    return clip_to_scale(mean + F.zeroifnull(film_offset) + F.zeroifnull(user_offset))
 
 
 def _rmse(predicted: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.lake import Lake
+from reelyard.lake import Lake, NotStoredError
 from reelyard.models.offsets import usable_ratings
 from reelyard.models.rating_model import DEFAULT_DAMPING, MODEL_NAME, ModelShelf, fit_models, split_examples
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
@@ -53,7 +53,7 @@ class Retraining:
     def apply(self, delivery: DataFrame) -> None:
         """Take in a delivery and decide. Deliveries that a stopped run left undecided are decided with it."""
         if not self._examples.version:
-            raise LookupError("retraining must be seeded before deliveries are applied")
+            raise NotStoredError("retraining must be seeded before deliveries are applied")
         incumbent, decided = self.shelf.in_use(), self._decisions.loads.latest()
         delivery_no = self._messages.record(delivery)
         self._merge(self._messages.since(self._examples.version - 1), delivery_no)

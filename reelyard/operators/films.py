@@ -12,13 +12,20 @@ from reelyard.operators.skew import join_skewed
 # The rating scale in stars, and the rating from which a user counts as liking a film.
 MIN_STARS = 0.5
 MAX_STARS = 5.0
+MID_STARS = (MIN_STARS + MAX_STARS) / 2
 LIKE_STARS = 4.0
 
 
 def on_scale() -> Column:
+    """Whether ``rating`` is a possible number of stars."""
     return F.col("rating").between(MIN_STARS, MAX_STARS)
 
 
+def clip_to_scale(stars: Column) -> Column:
+    """The nearest value on the rating scale."""
+    return F.least(F.greatest(stars, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+
+
 def films(movies: DataFrame) -> DataFrame:
     """``(movie_id, genres, title, release_year)``: the sorted labels of all its rows, the least title and year."""
     labelled = movies.where(F.col("movie_id").isNotNull()).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelyard.lake import Lake
+from reelyard.lake import Lake, NotStoredError
 from reelyard.operators.genre_ratings import SCI_FI, genre_columns, movies_by_genre, summed_totals, title_totals
 from reelyard.paths import LakePath
 from reelyard.plans.build import GENRE_TABLE
@@ -86,7 +86,7 @@ class GenreRefresh:
     def apply(self, delivery: DataFrame, file_format: FileFormat = JSON_LINES) -> LakePath:
         """Add a delivery to the table and publish the table's file again."""
         if not self.table.version:
-            raise LookupError("the genre table must be seeded before deliveries are applied")
+            raise NotStoredError("the genre table must be seeded before deliveries are applied")
         delivery_no = self._messages.record(delivery)
         self.table.add(self._messages.since(self.table.version - _SEED_VERSION), delivery_no + _SEED_VERSION)
         return self.table.publish(file_format)

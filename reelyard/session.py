@@ -25,7 +25,7 @@ _MAX_PARALLEL_JOBS = 4
 _SCRATCH_SETTING = "spark.reelyard.scratchSpace"
 
 
-def is_local(spark: SparkSession) -> bool:
+def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelyard-"))
     return context.getCheckpointDir()
@@ -93,7 +93,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     number of cores serves better than Spark's default of 200.
     """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if chosen is None and is_local(spark):
+    if chosen is None and _is_local(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

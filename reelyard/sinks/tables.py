@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reelyard.functions.quoting import column_list, literal
-from reelyard.lake import Buckets, Lake
+from reelyard.lake import Buckets, Lake, NotStoredError
 from reelyard.paths import LakePath, OwnFolder
 from reelyard.session import shuffle_partitions
 
@@ -61,6 +61,7 @@ class Loads:
 
 
 def refuse_taken_name(lake: Lake, name: str, loads: Loads) -> None:
+    """Refuse to begin a table under a name that the catalog already gives to something else."""
     if not loads.folder.exists() and lake.has_table(name):
         raise ValueError(f"the name {lake.qualified(name)} belongs to another table")
 
@@ -88,7 +89,7 @@ class SnapshotTable:
         """The newest snapshot. Registers it first if the job that wrote it stopped before doing so."""
         version = self.version
         if not version:
-            raise LookupError(f"table {self.lake.qualified(self.name)} has not been stored")
+            raise NotStoredError(f"table {self.lake.qualified(self.name)} has not been stored")
         if version != self._registered:
             self._register(version, (self._loads.path(version) / _SCHEMA_FILE).read_text())
         return self.lake.table(self.name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reelyard.paths import GLOB_CHARACTERS, escape_glob
 
@@ -30,6 +31,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several data sets, in the order of their names here."""
     return [load(spark, data_dir, name) for name in names]
 
 
@@ -42,6 +44,6 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int):
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A stream reader that takes every new file, even one that arrives with an old modification time."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.titles import check_pattern, full_title, in_genre
-from reelyard.lake import Lake
+from reelyard.lake import Lake, NotStoredError
 from reelyard.operators.feeds import distinct_messages
 from reelyard.operators.films import complete
 from reelyard.operators.genre_ratings import (
@@ -93,7 +93,7 @@ class LiveGenreTable:
     def follow(self, rating_feed: DataFrame, movie_feed: DataFrame, every: str | None = None) -> DataFrame:
         """Apply the messages of both streams, in whatever order they come, and return the table."""
         if not self._titles.version:
-            raise LookupError("the genre table must be seeded before it can follow the feeds")
+            raise NotStoredError("the genre table must be seeded before it can follow the feeds")
         belongs = in_genre(F.col("genres"), self.genre) & ~F.col("removed").eqNullSafe(True)
         message = F.struct("sent_at", "update_id", belongs.alias("belongs"), full_title(F.col("title")).alias("title"))
         ratings = distinct_messages(rating_feed.select("update_id", "movie_id", "rating"))

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from reelyard.cli import main, named_queries
+from reelyard.cli import main
+from reelyard.commands import MODELS, STREAMS, named_queries
 from reelyard.plans import queries_sql as flows_sql
 from reelyard.reports import queries_sql as reports_sql
 from reelyard.session import materialize, shared_folder
@@ -62,6 +63,18 @@ def test_feed_commands(lake, run, odd_dir):
     assert lake.table("rating_model_decisions").count() == 1
 
 
+def test_all_streams_can_share_a_lake(lake, run, odd_dir):
+    assert [run("follow", stream, "--data", odd_dir) for stream in STREAMS] == [0] * len(STREAMS)
+    tables = ["landed_updates", "latest_ratings", "rating_sessions", "daily_genre_activity", "tagged_ratings"]
+    assert not any(lake.table(table).isEmpty() for table in [*tables, "scifi_streamed"])
+
+
+def test_trained_models_are_kept_in_the_lake(root, run, odd_dir):
+    assert [run("train", model, "--data", odd_dir) for model in MODELS] == [0] * len(MODELS)
+    kept = sorted(version.parent.name for version in root.glob("*.db/*/load_no=*"))
+    assert kept == ["film_average_model", "film_genre_model", "rating_model", "rating_model", "taste_segments"]
+
+
 def test_a_named_query_is_exported_and_leaves_the_shared_folder_as_it_was(spark, lake, run, odd_dir):
     someone_elses = materialize(spark.range(3))
     before = set(Path(shared_folder(spark)).iterdir())

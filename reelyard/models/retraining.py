@@ -42,7 +42,9 @@ class Retraining:
         self._decisions = AppendTable(lake, f"{MODEL_NAME}_decisions", _DECISIONS)
 
     def decisions(self) -> DataFrame:
-        return self._decisions.read().select(F.col(LOAD_NO).alias("delivery_no"), *self._decisions.schema.names)
+        """For each delivery in turn: both models' errors, and which version is in use afterwards."""
+        numbered = self._decisions.read().withColumnRenamed(LOAD_NO, "delivery_no")
+        return numbered.select("delivery_no", *self._decisions.schema.names).orderBy("delivery_no")
 
     def seed(self, ratings: DataFrame) -> None:
         """Store the ratings that precede the feed as delivery 0, and train a first model; each only if missing."""

@@ -24,6 +24,7 @@ TITLES = [
     *("", " ", '"', '""', "Up", "Go", "(1999)", "12345", "No year at all", "Span (1999-2001)", "Year (0000)"),
     *("Neg (-1.5)", " Pad (2001)", *(f"Pad (2001){space}" for space in " \t\x1f\xa0\N{IDEOGRAPHIC SPACE}")),
     *("Signal, The (2004)", 'The "Blue" Moon (2010)', "The Blue Moon (2010)", 'Quoted "(2003)"', "Love, Sci-Fi (1988)"),
+    *("Breaks\N{LINE SEPARATOR} (2001)\N{LINE SEPARATOR}", "Next\x85line (2002)\x85", "${variable} (2003)"),
     *("Back\\slash (2005)", "Ends in \\", "\\N", "Tab\tinside (2006)", "Control\x01\x00 (2007)", "#hash (2008)"),
     *("\N{POPCORN} (2009)", "\N{FULLWIDTH LATIN CAPITAL LETTER A} (2009)", "\N{POPCORN}" * 5, "Long " * 900 + "(2011)"),
 ]
@@ -42,6 +43,9 @@ _MOMENTS = [
     datetime(2020, 12, 31, 23, 0),
     datetime(2025, 1, 6, 23, 0),
     datetime(1969, 12, 31, 23, 0, 0, 500_000),
+    datetime(1582, 10, 10, 1, 0),
+    datetime(1, 1, 1, 3, 0),
+    datetime(9999, 12, 30, 1, 0),
 ]
 _PAUSES = [timedelta(minutes=30 * steps, microseconds=extra) for steps in range(5) for extra in (0, 0, 1)]
 _TAGS = ["funny", "FUNNY", " Funny\t", "funny\xa0", "", " \t", None, "Tr\xc8s", "\N{POPCORN}", *"abcdefghijklmnopqrs"]
@@ -78,7 +82,7 @@ def _tables(dice: random.Random) -> dict[str, list[tuple]]:
     def some_id(count: int, hot: bool = True) -> int | None:
         if hot and dice.random() < 1 / 3:
             return 1
-        return pick([*range(count), None, None, -3, 2**40])
+        return pick([*range(count), None, None, -3, 2**53 + 1, 2**63 - 1, -(2**63)])
 
     def moment() -> datetime | None:
         return None if dice.random() < 0.05 else pick(_MOMENTS) + pick(_PAUSES)

@@ -89,7 +89,7 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, lake, data_
     assert retraining.shelf.version == 1
     retraining.apply(feed)
     retraining.apply(feed)
-    better, repeated = retraining.decisions().orderBy("delivery_no").collect()
+    better, repeated = retraining.decisions().collect()
     assert better.promoted and better.challenger_rmse < better.incumbent_rmse
     assert better.new_messages == feed.select("update_id").distinct().count()
     assert (repeated.new_messages, repeated.promoted, retraining.shelf.version) == (0, False, 2)

@@ -35,7 +35,7 @@ def test_unpacking_refuses_names_that_leave_the_folder_or_hide(spark, lake, root
     assert not (root / "in").exists()
 
 
-def test_landing_replaces_both_folders_or_neither(spark, lake, root):
+def test_landing_replaces_both_folders_and_a_failed_write_neither(spark, lake, root):
     def contents(folder):
         return "".join(path.read_text() for path in (root / folder).glob("*.csv"))
 

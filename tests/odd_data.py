@@ -70,12 +70,16 @@ _REQUESTS = [
 
 def write_data_folder(folder: Path, seed: int = 7, empty: bool = False) -> str:
     for name, rows in _tables(random.Random(seed)).items():
-        schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
-        records = [] if empty else [dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet", row_group_size=200)
+        pq.write_table(as_table(name, [] if empty else rows), folder / f"{name}.parquet", row_group_size=200)
     return str(folder)
 
 
+def as_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the schema of the data set ``name``."""
+    schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def _tables(dice: random.Random) -> dict[str, list[tuple]]:
     pick = dice.choice
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.models import film_models, queries
-from reelyard.models.offsets import Damping
+from reelyard.models.offsets import Damping, usable_ratings
 from reelyard.models.rating_model import ModelShelf, RatingModel, train, tune
 from reelyard.models.recommendations import recommend
 from reelyard.models.retraining import Retraining
@@ -93,6 +93,8 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, lake, data_
     assert better.promoted and better.challenger_rmse < better.incumbent_rmse
     assert better.new_messages == feed.select("update_id").distinct().count()
     assert (repeated.new_messages, repeated.promoted, retraining.shelf.version) == (0, False, 2)
+    learned_from = usable_ratings(ratings).count() + usable_ratings(feed.distinct()).count()
+    assert lake.table("rating_model_examples").agg(F.sum("rating_count")).first()[0] == learned_from
 
 
 def test_retraining_keeps_a_model_that_the_new_data_would_spoil(spark, lake, data_dir):

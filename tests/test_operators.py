@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelyard.operators.as_of import state_as_of
 from reelyard.operators.components import connected_components
-from reelyard.operators.frequent import frequent_values
+from reelyard.operators.frequent import _summarize, frequent_values
 from reelyard.operators.neighbours import nearest_by_fans
 from reelyard.operators.queries import genre_ratings_quoted, genre_ratings_sorted
 from reelyard.operators.ranking import global_rank
@@ -51,6 +54,22 @@ def test_rows_with_unhashable_columns_can_be_salted(spark, skewed, large_scale_p
     assert join_skewed(with_map, spark.range(500).toDF("k"), "k").count() == 6000
 
 
+def test_state_as_of_equals_looking_back_through_all_changes(spark):
+    dice = random.Random(4)
+
+    def some_moment():
+        return dice.choice([1, 1, 2, 3]), datetime(2025, 1, 1) + timedelta(minutes=dice.randrange(120))
+
+    moments, changes = [some_moment() for _ in range(200)], [(*some_moment(), dice.randrange(99)) for _ in range(50)]
+    expected = []
+    for key, time in set(moments):
+        before = [(at, state) for changed, at, state in changes if changed == key and at <= time]
+        expected.append((key, time, max(before)[1] if before else None))
+    columns = "k int, t timestamp_ntz"
+    tables = small_table(spark, moments, columns), small_table(spark, changes, f"{columns}, state int")
+    assert_same_rows(state_as_of(*tables, "k", "t"), expected)
+
+
 def test_global_rank_shares_ties_across_partitions(spark, large_scale_plans):
     dice = random.Random(3)
     values = [dice.choice([0, dice.randrange(200)]) for _ in range(900)]
@@ -114,3 +133,10 @@ def test_frequent_values_keep_their_bounds_in_any_order(spark, order):
         assert row.total_count == total
         assert truth[value] >= share * total
         assert 0 <= truth[value] - row.approx_count < share * total / 10
+
+
+def test_a_partitions_summary_stays_small_however_many_values_it_sees():
+    batches = (pa.record_batch({"v": [7] * 100 + list(range(start, start + 900))}) for start in range(10, 9000, 900))
+    [summary] = _summarize(20, batches)
+    assert summary["value"].to_pylist() == [7, None]
+    assert sum(summary["count"].to_pylist()) == 10_000

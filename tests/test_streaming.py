@@ -5,15 +5,16 @@ from __future__ import annotations
 import gzip
 import threading
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from reelyard.operators.feeds import RATING_COLUMNS
+from reelyard.operators.feeds import RATING_COLUMNS, distinct_messages
 from reelyard.plans.build import build
-from reelyard.session import settings
-from reelyard.sources.datasets import load, load_all, load_stream
+from reelyard.session import settings, small_table
+from reelyard.sources.datasets import MOVIE, RATING, load, load_all, load_stream
 from reelyard.streaming import queries_sql as sql
 from reelyard.streaming.genre_tables import LiveGenreTable, follow_rating_files
 from reelyard.streaming.rating_feed import daily_genre_activity, land_updates, latest_ratings, rating_sessions
@@ -22,6 +23,7 @@ from reelyard.streaming.tagged_ratings import pair_tags_with_ratings
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import was_stopped
+from tests.odd_data import as_table
 
 STREAMED = ("rating_updates", "movie_updates", "movie_tags", "ratings")
 ARRIVALS = 3
@@ -36,9 +38,15 @@ class Inbox:
     def deliver(self, part: int) -> None:
         for name in STREAMED:
             table = pq.read_table(f"{self.source}/{name}.parquet")
-            (self.folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            rows = table.take(list(range(part, len(table), ARRIVALS)))
-            pq.write_table(rows, self.folder / f"{name}.parquet/{part}.parquet")
+            self.add(name, table.take(list(range(part, len(table), ARRIVALS))))
+
+    def send(self, name: str, *rows: tuple) -> None:
+        self.add(name, as_table(name, list(rows)))
+
+    def add(self, name: str, table) -> None:
+        files = self.folder / f"{name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, files / f"{len(list(files.iterdir()))}.parquet")
 
     def stream(self, name: str):
         return load_stream(self.spark, str(self.folder), name, files_per_batch=1)
@@ -107,6 +115,40 @@ def test_incomplete_messages_are_kept_apart(spark, lake, odd_dir):
     assert_same_rows(lake.table("landed_updates_quarantine").select("status").distinct(), [("incomplete",)])
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
+    inbox = Inbox(spark, "", tmp_path)
+    inbox.send("rating_updates", *[(1, datetime(2025, 1, 1), 1, 1, 4.0, None)] * 5000)
+    writer = distinct_messages(inbox.stream("rating_updates")).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+
+
+def test_a_tag_finds_an_earlier_batchs_rating_across_any_midnight_of_the_week(spark, lake, tmp_path):
+    inbox, years = Inbox(spark, "", tmp_path / "inbox"), range(2010, 2022)
+    inbox.send("movie_tags")
+    inbox.send("ratings", *[(1, 1, 4.0, datetime(year, 6, 1, 23, 50)) for year in years])
+    assert tagged(lake, inbox).count() == 0
+    inbox.send("movie_tags", *[(1, 1, "late night", datetime(year, 6, 2, 0, 10)) for year in years])
+    assert tagged(lake, inbox).count() == len(years)
+
+
+def test_a_film_appears_once_rated_takes_its_ratings_to_a_new_title_and_leaves(spark, lake, tmp_path):
+    inbox, table, sent = Inbox(spark, "", tmp_path / "inbox"), LiveGenreTable(lake), datetime(2025, 1, 1)
+    table.seed(small_table(spark, [], MOVIE), small_table(spark, [], RATING))
+
+    def after(feed, *messages):
+        inbox.send(feed, *messages)
+        return table.follow(inbox.stream("rating_updates"), inbox.stream("movie_updates")).collect()
+
+    inbox.send("rating_updates")
+    assert after("movie_updates", (1, sent, 5, "Old (2000)", "Sci-Fi", None)) == []
+    assert after("rating_updates", (1, sent, 9, 5, 4.5, None)) == [("Old ", "2000", 4.5)]
+    assert after("movie_updates", (2, sent, 5, "New (2001)", "Sci-Fi", False)) == [("New ", "2001", 4.5)]
+    assert after("movie_updates", (3, sent, 5, "New (2001)", "Drama", False)) == []
+
+
 def published_lines(root):
     return gzip.decompress((root / "scifi/scifi-movies.csv.gz").read_bytes()).count(b"\n")
 

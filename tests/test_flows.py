@@ -10,12 +10,12 @@ from reelyard import Lake
 from reelyard.operators.genre_ratings import genre_ratings
 from reelyard.plans.build import build, build_every_genre, read_genre
 from reelyard.plans.export import export, verify
-from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
+from reelyard.plans.extract import MAX_REQUESTS, Extract, extract, extract_many, extract_requests
 from reelyard.plans.queries import locate_table_file
 from reelyard.plans.run_all import AllFlows
 from reelyard.session import small_table
 from reelyard.sinks.exports import publish_file
-from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES
+from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES, QUOTED_CSV
 from reelyard.sources import layouts
 from reelyard.sources.datasets import MOVIE, SCHEMAS
 from reelyard.sources.delimited import read_delimited
@@ -108,6 +108,23 @@ def test_verifying_finds_rows_that_a_published_file_has_lost_or_gained(sample_la
     assert_same_rows(verify(sample_lake), [("export", 8, 0, 0), ("published", 7, 2, 1)])
 
 
+@pytest.mark.parametrize(
+    ("parameters", "reason"),
+    [
+        ({"folder": "scifi"}, "inside the export folder"),
+        ({"table": "export", "publish_as": "other/file.gz"}, "onto itself"),
+        ({"folder": "ratings"}, "overlaps an input"),
+        ({"folder": ""}, "below the lake root"),
+        ({"file_format": QUOTED_CSV}, "as one file"),
+    ],
+)
+def test_unsafe_exports_are_refused_before_writing(sample_lake, root, parameters, reason):
+    before = files_in(root)
+    with pytest.raises(ValueError, match=reason):
+        export(sample_lake, **parameters)
+    assert files_in(root) == before
+
+
 def test_exporting_an_empty_table_leaves_no_old_row(sample_lake):
     build(sample_lake)
     export(sample_lake)
@@ -175,6 +192,12 @@ def test_requests_are_served_or_refused_with_a_reason(spark, sample_lake, root):
     }
 
 
+def test_too_many_requests_are_refused_rather_than_cut_short(spark, sample_lake):
+    requests = spark.range(MAX_REQUESTS + 1).selectExpr("concat('t', id) AS table_name", "'War' AS genre")
+    with pytest.raises(ValueError, match="several runs"):
+        extract_requests(sample_lake, requests)
+
+
 def test_every_genre_is_stored_once_read_alone_and_replaced_whole(spark, lake):
     ratings = small_table(spark, [(1, 4.5), (2, 2.0)], "movie_id bigint, rating double")
     movies = small_table(spark, [(1, "A (2000)", "War|war|a/b"), (2, "B (2001)", "Drama|War")], MOVIE)

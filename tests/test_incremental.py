@@ -16,6 +16,8 @@ from reelyard.plans.refresh import GenreRefresh
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
 from reelyard.session import small_table
 from reelyard.sources.datasets import LINE_ARCHIVE, RATING, load_all
+from reelyard.sources.delimited import read_delimited
+from reelyard.sources.layouts import RATINGS_ALT
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import failing, was_stopped
@@ -48,6 +50,11 @@ def test_landing_replaces_both_folders_and_a_failed_write_neither(spark, lake, r
     assert contents("ratings-alt") == "user_id,movie_id,rating,rated_at\n1099511627776,\\N,4.5,2021-03-14 02:30:00\n"
 
 
+def test_landing_does_not_replace_the_folder_that_it_reads(spark, sample_lake):
+    with pytest.raises(ValueError, match="overlaps an input"):
+        land_ratings(sample_lake, read_delimited(spark, sample_lake.path("ratings-alt"), RATINGS_ALT))
+
+
 def test_bad_film_lines_are_quarantined_and_a_second_run_adds_nothing(lake, root):
     # Made-up lines, two of them corrupted on purpose.
     samples.write_files(root, {"movies/m.csv": 'head\n1,"open,Drama\n2,"A, B",\\N\nx,C,War\n'})
@@ -93,6 +100,8 @@ def test_a_refresh_survives_stops_repeats_and_reordering(spark, lake, root, odd_
     movies, ratings, feed = load_all(spark, odd_dir, "movies", "ratings", "rating_updates")
     first, second, third = overlapping_deliveries(feed)
     refresh = GenreRefresh(lake, movies)
+    with pytest.raises(LookupError, match="seeded"):
+        refresh.apply(first)
     refresh.seed(ratings)
     refresh.apply(first)
     assert was_stopped(lambda: refresh.apply(second), rename)
@@ -102,7 +111,7 @@ def test_a_refresh_survives_stops_repeats_and_reordering(spark, lake, root, odd_
     refresh.seed(failing(ratings))
     for delivery in (third, second, first):
         refresh.apply(delivery)
-    assert_matches_sql(refresh.table.read(), sql.REFRESH_GENRE_TABLE, odd_dir)
+    assert_matches_sql(lake.table("scifi"), sql.REFRESH_GENRE_TABLE, odd_dir)
     published = gzip.decompress((root / "scifi/scifi-movies.json.gz").read_bytes())
     assert published.count(b"\n") == refresh.table.read().count()
 

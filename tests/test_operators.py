@@ -36,6 +36,11 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, large_scale_plans, ho
     assert_same_rows(join_skewed(skewed, lookup, "k", how), skewed.join(lookup, "k", how))
 
 
+def test_a_salted_join_that_would_repeat_unmatched_lookup_rows_is_refused(skewed):
+    with pytest.raises(ValueError, match="unmatched lookup rows"):
+        join_skewed(skewed, skewed, "k", "full")
+
+
 def test_a_join_salted_on_both_sides_equals_the_plain_one(spark, skewed, large_scale_plans):
     other = spark.range(0, 120, numPartitions=4).selectExpr("IF(id % 2 = 0, 1, IF(id % 3 = 0, 4, id)) AS k", "id AS w")
     summary = ["count(*)", "sum(hash(k, v, w))"]

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelyard.operators.genre_ratings import genre_ratings
+from reelyard.operators.propagation import RatingGraph
 from reelyard.plans.build import build_every_genre, read_genre
 from reelyard.plans.ingest import ingest_ratings
 from reelyard.plans.queries import upsert_ratings
 from reelyard.plans.source_tables import BUILD_SOURCES
 from reelyard.reports import queries as reports
+from reelyard.session import materialize
 from reelyard.sources.datasets import load_all
 
 
@@ -47,6 +50,22 @@ def test_a_bucketed_table_is_read_without_a_shuffle(spark, data_dir, large_scale
     assert "LeftAnti" in plan and "Exchange" not in plan
 
 
+def test_iterating_shuffles_only_values_and_frees_its_cache(spark, plan_of):
+    graph = RatingGraph(materialize(spark.range(100).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id")))
+    plans, cached_before = [], len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def step(films):
+        users = graph.to_users(films).agg(F.avg("value").alias("value"))
+        after = graph.to_films(users).agg(F.avg("value").alias("value"))
+        plans.append(plan_of(after))
+        return after
+
+    graph.iterate(spark.range(11).selectExpr("id AS movie_id", "1.0D AS value"), step, times=1)
+    # The starting values, the users' partial sums and the films' partial sums.
+    assert plans[0].count("ENSURE_REQUIREMENTS") == 3
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_one_genre_or_year_is_read_from_its_own_partition(spark, sample_lake, data_dir, plan_of):
     build_every_genre(sample_lake, *load_all(spark, data_dir, "movies", "ratings"))
     assert re.search(r"PartitionFilters:.*= war", plan_of(read_genre(sample_lake, "War"), "formatted"))

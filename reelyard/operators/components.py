@@ -1,41 +1,40 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the neighbour, or itself, that has the lowest hash. The graph
-shrinks by a constant factor on average whatever its shape, so even a long chain takes only a
-logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In each step every node merges into the neighbour, or itself, that comes first in some order. Under
+a random order the graph shrinks by a constant factor on average whatever its shape, so even a long
+chain takes only a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected
+component analysis", 2020). An order is kept for a few steps, which finishes off stars and cliques.
+The first one is that of the ids, since callers usually link each group to its lowest id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.skew import join_skewed
-from reelyard.session import materialize, ship_with_tasks
+from reelyard.session import materialize
 
-ship_with_tasks(__name__)
+_STEPS_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = 100_000) -> DataFrame:
-    """``(node, component)`` for the nodes of the undirected ``edges`` ``(a, b)``, loops aside.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, component_size)`` for the nodes of the undirected ``edges`` ``(a, b)``, loops aside.
 
-    A component is named after any one of its nodes. Once at most ``remainder_edges`` edges are
-    left, one task merges them, which spares the many tiny last steps.
+    A component is named after its lowest node.
     """
     steps = []
     edges = _tidy(edges)
-    while edges.count() > remainder_edges:
-        merged_into = materialize(_lowest_neighbours(edges, seed=len(steps)))
+    while not steps or not edges.isEmpty():
+        merged_into = materialize(_first_neighbours(edges, order=len(steps) // _STEPS_PER_ORDER))
         steps.append(merged_into)
-        edges = _tidy(_rename(_rename(edges, "a", merged_into), "b", merged_into))
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+        edges = _tidy(_rename(_rename(edges, "a", merged_into), "b", merged_into, sample_from=edges))
+    labels = steps.pop()
     for merged_into in reversed(steps):
         labels = materialize(_rename(merged_into, "component", labels))
-    return labels
+    summaries = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("component_size"))
+    named = join_skewed(labels, summaries, "component")
+    return named.select("node", F.col("lowest").alias("component"), "component_size")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
@@ -43,29 +42,17 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component"))
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(order)) if order else F.col(node)
+
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, labels: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where ``labels`` gives them one."""
-    renamed = join_skewed(rows, labels.select("node", "component").toDF(column, "_label"), column, "left")
+    lookup = labels.select("node", "component").toDF(column, "_label")
+    renamed = join_skewed(rows, lookup, column, "left", sample_from)
     return renamed.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})

@@ -60,9 +60,7 @@ def title_groups(movies: DataFrame, movie_updates: DataFrame) -> DataFrame:
     rows = complete(movies.select("movie_id", "title").union(movie_updates.select("movie_id", "title")), "movie_id")
     titled = rows.select(F.col("movie_id").alias("a"), full_title(F.col("title")).alias("title")).where("title != ''")
     shared = titled.groupBy("title").agg(F.min("a").alias("b"), F.max("a").alias("highest")).where("b < highest")
-    labels = connected_components(join_skewed(titled, shared, "title"))
-    groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = join_skewed(labels, groups, "component").withColumnRenamed("node", "movie_id")
+    linked = connected_components(join_skewed(titled, shared, "title")).toDF("movie_id", "group_id", "group_size")
     everyone = rows.select("movie_id").distinct().join(linked, "movie_id", "left")
     return everyone.select(
         "movie_id",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -91,8 +91,7 @@ def test_genre_reports_are_delivered_newest_first(spark, odd_dir, large_scale_pl
     assert keys[: len(known)] == sorted(by_title, key=lambda key: key[0], reverse=True)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60, 10_000])
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark, large_scale_plans, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, large_scale_plans):
     chain = random.Random(5).sample(range(-100, 100), 200)
     groups = [chain, list(range(1000, 1150)), [2**62, -(2**63)], [7000, 7001, 7002]]
     edges = [
@@ -101,10 +100,8 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark, large_scale_p
         *[(2**62, -(2**63))] * 2,
         *[(7000, 7001), (7001, 7002), (7002, 7000), (9000, 9000)],
     ]
-    found = defaultdict(list)
-    for node, component in connected_components(small_table(spark, edges, "a long, b long"), remainder_edges).collect():
-        found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    found = connected_components(small_table(spark, edges, "a long, b long"))
+    assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 
 @pytest.mark.parametrize(

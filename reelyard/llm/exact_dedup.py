@@ -69,7 +69,8 @@ def heavy_winners(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
     summaries = keyed.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
         F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary")
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
+    # Grouping by a constant gives an empty table no row; a plain aggregate would fail to merge no summaries.
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
     nominees = merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})"))).select("item")
     counted = (
         keyed.join(F.broadcast(nominees), "item", "left_semi")

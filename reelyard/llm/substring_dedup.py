@@ -90,11 +90,14 @@ class Chunks:
         return cls(*columns, offsets_of(counts))
 
     def runs(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The digest, first chunk and number of chunks of the shortest run of ``min_words`` from each chunk on."""
+        """The digest, first chunk and length of the shortest runs of ``min_words`` from and up to each chunk."""
         words_before = offsets_of(self.word_counts)
-        stops = np.searchsorted(words_before, words_before[:-1] + min_words)
-        firsts = np.flatnonzero(stops <= self.offsets[1:][owners(self.offsets)])
-        lengths = stops[firsts] - firsts
+        stops = np.searchsorted(words_before, words_before + min_words)
+        # A chunk also opens the runs up to those chunks that the next one's shortest run jumps over.
+        counts = np.maximum(np.diff(stops), 1)
+        firsts, stops = owners(offsets_of(counts)), ranges(stops[:-1], counts)
+        within_text = stops <= self.offsets[1:][owners(self.offsets)][firsts]
+        firsts, lengths = firsts[within_text], (stops - firsts)[within_text]
         digests = np.zeros(len(firsts), np.uint64)
         for step in range(lengths.max(initial=0)):
             going = np.flatnonzero(lengths > step)

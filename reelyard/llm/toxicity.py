@@ -1,8 +1,8 @@
 """A toxicity classifier that reads through disguised spellings.
 
 Texts are first restored by noisy-channel decoding (see ``deobfuscation``). The restored text is scored by a noisy-OR
-over *cues*, which are words and word stems learnt from labels: each cue in a text has its own chance of making the text
-toxic. Harmless words therefore dilute nothing, and an insult counts as much in a book as in a line.
+over *cues*, which are words and word stems learnt from labels: each distinct word that shows a cue has its own chance of
+making the text toxic. Harmless words therefore dilute nothing, and an insult counts as much in a book as in a line.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _MAX_SWEEPS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is clean with probability ``exp(-background - sum of the weights of its distinct cues)``.
+    """A text is clean with probability ``exp(-background - sum of the cue weights of its distinct words)``.
 
     A cue that ends in a blank is a whole word; any other is the beginning of a word.
     """
@@ -80,7 +80,7 @@ def fit_toxicity(
 
     def listed(texts: pa.StringArray) -> pa.ListArray:
         found = _cues_in(texts, names)
-        return as_lists(found.ids.astype(np.int32), found.offsets)
+        return as_lists(found.ids, found.offsets)
 
     toxic = examples.where(F.col("label") == 1).select(map_texts("text", lambda: listed, "array<int>"))
     clean_counts = np.append(candidates["clean"].to_numpy(), sizes.get(0, 0))
@@ -90,22 +90,24 @@ def fit_toxicity(
 
 
 def _cues_in(texts: pa.StringArray, among: pa.StringArray | None = None) -> Words:
-    """The distinct cues of each restored text: all of them, or those ``among`` some known ones."""
-    words = Words.split(texts)
+    """The cues of the distinct words of each restored text: all of them, or those ``among`` some known ones."""
+    words, _ = Words.split(texts).distinct()
     whole = pc.binary_join_element_wise(words.vocabulary, " ", "")
     forms = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS)])
     among = forms.unique() if among is None else among
     numbers = pc.index_in(forms, among).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), len(whole)).T
-    found = words.expand(as_lists(numbers[numbers >= 0], offsets_of((numbers >= 0).sum(axis=1))))
-    return Words(among, found.values.to_numpy(), found.offsets.to_numpy()).distinct()[0]
+    shown = (numbers >= 0) & (pc.utf8_length(words.vocabulary).to_numpy()[:, None] >= [0, *_STEM_LENGTHS])
+    found = words.expand(as_lists(numbers[shown], offsets_of(shown.sum(axis=1))))
+    return Words(among, found.values.to_numpy(), found.offsets.to_numpy())
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cue, how often clean texts show it, and how many toxic texts do."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            found = _cues_in(texts)
-            labels = batch["label"][rows].to_numpy()[owners(found.offsets)]
-            clean, toxic = (np.bincount(found.ids[labels == label], minlength=len(found.vocabulary)) for label in (0, 1))
+            found, times = _cues_in(texts).distinct()
+            is_toxic = batch["label"][rows].to_numpy()[owners(found.offsets)] == 1
+            clean, toxic = (np.bincount(found.ids, part).astype(np.int64) for part in (times * ~is_toxic, is_toxic))
             yield pa.record_batch({"cue": found.vocabulary, "clean": clean, "toxic": toxic})
 
 
@@ -122,33 +124,33 @@ def _candidates(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Ta
 def fit_noisy_or(toxic_texts: pa.ListArray, clean_counts: np.ndarray) -> np.ndarray:
     """The likeliest weights of the cues and, last, of the background, by coordinate ascent.
 
-    ``toxic_texts`` lists the cues of each toxic text. Clean texts enter the likelihood only through
-    ``clean_counts``: how many of them have each cue, and how many there are. The problem is convex.
+    ``toxic_texts`` lists the cues of each toxic text, once for each word that shows them. Clean texts enter the
+    likelihood only through ``clean_counts``: how often they show each cue, and how many they are. It is concave.
     """
     cues, texts = toxic_texts.flatten().to_numpy(), pc.list_parent_indices(toxic_texts).to_numpy()
     ends = np.cumsum(np.bincount(cues, minlength=len(clean_counts) - 1))
-    holders = [*np.split(texts[np.argsort(cues, kind="stable")], ends)[:-1], np.arange(len(toxic_texts))]
+    occurrences = [*np.split(texts[np.argsort(cues)], ends)[:-1], np.arange(len(toxic_texts))]
+    holders = [np.unique(rows, return_counts=True) for rows in occurrences]
     weights = np.zeros(len(clean_counts))
     weights[-1] = len(toxic_texts) / (len(toxic_texts) + clean_counts[-1])
     sums = np.full(len(toxic_texts), weights[-1])
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
-        for cue, rows in enumerate(holders):
-            others = np.maximum(sums[rows] - weights[cue], 1e-12)
-            weights[cue] = _best_weight(others, clean_counts[cue] + _PENALTY)
-            sums[rows] = others + weights[cue]
+        for cue, (rows, times) in enumerate(holders):
+            others = np.maximum(sums[rows] - times * weights[cue], 1e-12)
+            weights[cue] = _best_weight(times, others, clean_counts[cue] + _PENALTY)
+            sums[rows] = others + times * weights[cue]
         if np.abs(weights - before).max() < 1e-3:
             break
     return weights
 
 
-def _best_weight(others: np.ndarray, cost: float) -> float:
+def _best_weight(times: np.ndarray, others: np.ndarray, cost: float) -> float:
     """The weight at which a cue gains as much on its toxic texts, given their ``others``, as it costs on clean ones."""
-    unexplained = np.exp(-others)
 
     def gain(weight: float) -> float:
-        clean = unexplained * np.exp(-weight)
-        return (clean / (1 - clean)).sum()
+        clean = np.exp(-others - times * weight)
+        return times @ (clean / (1 - clean))
 
     if gain(0.0) <= cost:
         return 0.0

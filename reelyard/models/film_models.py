@@ -11,7 +11,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ GENRE_MODEL = "film_genre_model"
 
 # Words are hashed into this many classes before they are gathered, which bounds a film's list of them.
 _WORD_CLASSES = 1 << 18
+# Labels and word classes are hashed into this many features, so none is left out however many there are.
+_FEATURES = 1 << 15
 
 
 def load_model(lake: Lake, name: str) -> PipelineModel:
@@ -42,8 +44,11 @@ def load_model(lake: Lake, name: str) -> PipelineModel:
 
 
 def catalog_facts(movies: DataFrame) -> DataFrame:
-    """The input of the average model: each film's genres, and its release year in decades from 2000."""
-    year = F.when(F.col("release_year").between(1870, 2100), F.col("release_year"))
+    """The input of the average model: each film's genres, and its release year in decades from 2000.
+
+    A year before 1870 or after 2100 counts as that bound, so that a mistyped one cannot tilt the fit.
+    """
+    year = F.when(F.col("release_year").isNotNull(), F.least(F.greatest("release_year", F.lit(1870)), F.lit(2100)))
     return films(movies).select(
         "movie_id", "genres", F.zeroifnull((year - 2000) / 10).alias("decades"), year.isNull().alias("undated")
     )
@@ -59,9 +64,9 @@ def predict_averages(lake: Lake, movies: DataFrame, ratings: DataFrame, min_rati
     known = film_totals(ratings.where(on_scale())).where(F.col("rating_count") >= min_ratings)
     facts = catalog_facts(movies).join(known.select("movie_id", mean_rating().alias("label")), "movie_id", "left")
     stages = [
-        CountVectorizer(inputCol="genres", outputCol="genre_flags", vocabSize=1_000),
+        HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=_FEATURES, binary=True),
         VectorAssembler(inputCols=["genre_flags", "decades", "undated"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.002, standardization=False),
+        LinearRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-5),
     ]
     model, facts = _fit_and_save(lake, AVERAGE_MODEL, Pipeline(stages=stages), facts)
     predicted = apply_average_model(model, facts) if model else facts.withColumn("predicted", F.lit(MID_STARS))
@@ -89,7 +94,7 @@ def predict_genre(lake: Lake, movies: DataFrame, tags: DataFrame, genre: str) ->
     stated = F.when(F.col("genres") != "", in_genre(F.col("genres"), genre))
     labels = movies.groupBy("movie_id").agg(F.bool_or(stated).cast("double").alias("label"))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=20, tol=1e-4),
     ]
     words = film_words(movies, tags).join(labels, "movie_id")

@@ -84,7 +84,7 @@ def hold_out_latest(ratings: DataFrame, min_examples: int = 5) -> tuple[DataFram
 
     An example is a user and a film, with the mean of their ratings as ``actual``.
     """
-    examples = (
+    examples = materialize(
         usable_ratings(ratings)
         .groupBy(USER, FILM)
         .agg(F.avg("rating").alias("actual"), F.max("rated_at").alias("rated_at"))

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelyard.lake import Lake
-from reelyard.operators.films import complete, film_genres, films
+from reelyard.operators.films import complete, films
+from reelyard.operators.ranking import global_rank
 from reelyard.operators.skew import join_skewed
 from reelyard.session import in_parallel, materialize
 from reelyard.sinks.tables import SnapshotTable
 
 SEGMENT_TABLE = "taste_segments"
 
-# Labels are free text. The commonest get a dimension each, and any further ones share the last.
-_MAX_DIMENSIONS = 512
-
 
 def taste_profiles(movies: DataFrame, ratings: DataFrame, min_films: int = 5) -> DataFrame:
     """``(user_id, film_count, profile)``: for each genre, the share of the user's rated films that have it."""
@@ -42,14 +41,8 @@ def segment_users(lake: Lake, movies: DataFrame, ratings: DataFrame, segments: i
     k-means can settle on a poor division, so it is run from several ``starts`` and the tightest
     result is kept. Each segment's size and mean profile are stored as the table ``taste_segments``.
     """
-    labels = film_genres(movies).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    common = [row.genre for row in labels.limit(_MAX_DIMENSIONS - 1).collect()]
-    shares = F.transform(F.lit(common).cast("array<string>"), lambda label: F.zeroifnull(F.col("profile")[label]))
-    others = F.map_values(F.map_filter("profile", lambda label, _: ~label.isin(common)))
-    features = array_to_vector(F.array_append(shares, F.zeroifnull(F.array_max(others))))
-    users = materialize(taste_profiles(movies, ratings).withColumn("features", features))
-
-    if users.isEmpty():
+    users = materialize(_with_vectors(materialize(taste_profiles(movies, ratings))))
+    if len(users.select(F.hash("features")).distinct().take(2)) < 2:
         assigned = users.withColumn("segment", F.lit(0))
     else:
         attempts = [KMeans(k=segments, seed=seed, tol=5e-3, predictionCol="segment") for seed in range(starts)]
@@ -59,6 +52,19 @@ def segment_users(lake: Lake, movies: DataFrame, ratings: DataFrame, segments: i
     return assigned.select("user_id", "film_count", "segment")
 
 
+def _with_vectors(users: DataFrame) -> DataFrame:
+    """Add each profile as the sparse vector ``features``, with a dimension for every label that any user has."""
+    shares = users.select("user_id", F.explode("profile").alias("genre", "share"))
+    labels = global_rank(shares.select("genre").distinct(), ["genre"], "dimension")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("dimension") - 1).alias("index"), "share")))
+    listed = join_skewed(shares, labels, "genre").groupBy("user_id").agg(entries.alias("entries"))
+    # No built-in function makes a sparse vector, but the JSON reader takes one in its stored form.
+    fields = f"'type', 0, 'size', {labels.count()}, 'indices', entries.index, 'values', entries.share"
+    stored = F.expr(f"to_json(named_struct('features', named_struct({fields})))")
+    vector = F.from_json(stored, StructType().add("features", VectorUDT()))["features"]
+    return users.join(listed.select("user_id", vector.alias("features")), "user_id")
+
+
 def _describe_segments(assigned: DataFrame) -> DataFrame:
     """``(segment, user_count, genre, mean_share)`` for each genre that occurs in a segment."""
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("user_count"))

@@ -16,7 +16,7 @@ from reelyard.models.recommendations import recommend
 from reelyard.models.retraining import Retraining
 from reelyard.models.segments import SEGMENT_TABLE, segment_users
 from reelyard.session import small_table
-from reelyard.sources.datasets import load, load_all
+from reelyard.sources.datasets import MOVIE, RATING, load, load_all
 from reelyard.sql_fragments import FILM_GENRES
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.failures import was_stopped
@@ -174,6 +174,19 @@ def test_average_model_on_odd_rows_ignores_test_films_ratings(spark, lake, odd_d
     assert_same_rows(blind.select("movie_id", "predicted"), result.select("movie_id", "predicted"))
 
 
+def with_commoner_labels(spark, movies, labels, films):
+    """The made-up ``movies``, and unrated films that each carry many more labels."""
+    everything = "|".join(f"label {number}" for number in range(labels))
+    return small_table(spark, [*movies, *((-1 - number, "Unrated", everything) for number in range(films))], MOVIE)
+
+
+def test_average_model_learns_from_rare_labels_among_many_commoner_ones(spark, lake):
+    movies = with_commoner_labels(spark, [(n, "A (2000)", f"kind {n % 2}") for n in range(100)], 1_100, films=80)
+    rated = [(user, n, 2.0 + n % 2 * 2 if n >= 0 else 3.0, None) for n in range(-80, 100) for user in range(5)]
+    found = film_models.predict_averages(lake, movies, small_table(spark, rated, RATING)).collect()
+    assert max(abs(row.predicted - row.actual) for row in found) < 0.1
+
+
 def test_genre_model(spark, lake, data_dir):
     movies, tags = load_all(spark, data_dir, "movies", "movie_tags")
     result = film_models.predict_genre(lake, movies, tags, "Sci-Fi")
@@ -231,6 +244,20 @@ def test_segments_are_tight_and_described(spark, lake, data_dir):
     assert_same_rows(lake.table(SEGMENT_TABLE), described)
 
 
+def test_tastes_are_told_apart_among_many_commoner_labels(spark, lake):
+    movies = with_commoner_labels(spark, [(n, "A", f"kind {n % 6}") for n in range(30)], 600, films=10)
+    ratings = small_table(spark, [(user, n, 3.0, None) for user in range(300) for n in range(user % 6, 30, 6)], RATING)
+    found = {(row.user_id % 6, row.segment) for row in segment_users(lake, movies, ratings).collect()}
+    assert sorted(segment for _, segment in found) == list(range(6))
+
+
+@pytest.mark.parametrize("users", [1, 9])
+def test_users_with_one_profile_are_one_segment(spark, lake, users):
+    movies = with_commoner_labels(spark, [], 600, films=5)
+    ratings = small_table(spark, [(user, n, 3.0, None) for user in range(users) for n in range(-5, 0)], RATING)
+    assert_same_rows(segment_users(lake, movies, ratings), [(user, 5, 0) for user in range(users)])
+
+
 def test_every_active_user_of_odd_rows_gets_a_segment(spark, odd_dir, large_scale_plans):
     result = queries.cluster_user_tastes(spark, odd_dir)
     assert_same_rows(result.drop("segment"), [(user, n) for user, (n, _) in profiles_of(odd_dir)[1].items()])

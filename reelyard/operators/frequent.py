@@ -1,44 +1,17 @@
-"""Frequent values from one pass, without shuffling the long tail of rare ones."""
+"""The values that make up an outstanding share of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """``(column, approx_count, total_count)`` for the outstanding non-null values of an integer column.
+    """``(column, approx_count, total_count)`` for the non-null values with at least ``share`` of such rows.
 
-    Each partition keeps a Misra-Gries summary, and the summaries are added up. Whatever the row
-    order, an estimate is never too high, and too low by less than a tenth of ``share`` of all
-    rows. So no value below ``share`` is reported, and every value above 1.1 times it is.
+    The counts are exact. Spark sums them within each task before the shuffle, which costs less
+    than feeding every value to a sketch.
     """
-    values = rows.select(F.col(column).cast("long")).where(F.col(column).isNotNull())
-    summaries = values.mapInArrow(partial(_summarize, int(10 / share)), f"{column} bigint, count bigint")
-    estimates = summaries.groupBy(column).agg(F.sum("count").alias("approx_count"))
-    total = estimates.agg(F.sum("approx_count")).scalar()
-    reported = F.when(F.col(column).isNotNull(), F.col("approx_count")) >= share * F.col("total_count")
-    return estimates.withColumn("total_count", total).where(reported)
-
-
-def _summarize(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """At most ``counters`` values with their counts, and under a null value all rows not counted for any."""
-    values, counts, seen = np.empty(0, np.int64), np.empty(0, np.int64), 0
-    for batch in batches:
-        seen += batch.num_rows
-        values, index = np.unique(np.concatenate([values, batch.column(0).to_numpy()]), return_inverse=True)
-        counts = np.bincount(index, np.concatenate([counts, np.ones(batch.num_rows)])).astype(np.int64)
-        if len(values) > counters:
-            counts -= np.partition(counts, -counters - 1)[-counters - 1]
-            values, counts = values[counts > 0], counts[counts > 0]
-    columns = [[*values.tolist(), None], [*counts.tolist(), seen - int(counts.sum())]]
-    yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["value", "count"])
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("approx_count"))
+    total = counts.agg(F.sum("approx_count")).scalar()
+    return counts.withColumn("total_count", total).where(F.col("approx_count") >= share * F.col("total_count"))

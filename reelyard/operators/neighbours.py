@@ -3,7 +3,7 @@
 Counting shared fans is a sparse matrix product. A self-join would shuffle a row for every two
 likes of a user. Here films are hashed into blocks instead, a user sends each pair of blocks (a
 tile) just their two lists of films, and a task counts its tile in memory and returns only each
-film's best few.
+film's best few. The lists of an active user are paired up in many slices, so no task makes all their pairs.
 
 The few most active users, who may like nearly everything, send no lists at all. Each is one bit
 of a ``mask`` that every film carries, so they cost no more than their likes. Films that share
@@ -46,7 +46,7 @@ def nearest_by_fans(
     films = films.where(F.col("fans") >= min_shared)
 
     listed = join_skewed(likes.where(~F.col("user_id").isin(masked_users)), films, "movie_id")
-    candidates = _from_tiles(listed, work / work_per_tile, count, min_shared)
+    candidates = _from_tiles(_with_slices(listed, likes, work_per_tile), work / work_per_tile, count, min_shared)
     if len(masked_users) >= min_shared:
         # A mask candidate leaves out any other shared fans, so a tile's figures for the same pair win.
         both = candidates.union(_from_masks(films, count, min_shared)).groupBy("movie_id", "similar_movie_id")
@@ -65,14 +65,28 @@ def _weigh_users(likes: DataFrame, work_per_tile: int) -> tuple[list[int], float
     return masked, total - sum(work[user] for user in masked)
 
 
+def _with_slices(listed: DataFrame, likes: DataFrame, work_per_tile: int) -> DataFrame:
+    """Add ``slices``: how many tiles' worth of co-occurrences the user brings."""
+    slices = likes.groupBy("user_id").agg(F.ceil(F.count("*") ** 2 / work_per_tile).alias("slices"))
+    active = materialize(slices.where(F.col("slices") > 1))
+    return join_skewed(listed, active, "user_id", "left", sample_from=likes).fillna({"slices": 1})
+
+
+def paired_lists(listed: DataFrame, blocks: int) -> DataFrame:
+    """Each user's list of films in a ``left_block`` beside each of their lists in a ``right_block``."""
+    block, slices = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)), F.least("slices", F.lit(blocks))
+    films = F.sort_array(F.collect_list(F.struct("movie_id", "fans", "mask")))
+    lists = listed.groupBy("user_id", slices, block).agg(films)
+    left = lists.toDF("user_id", "slices", "left_block", "left").withColumn("slice", F.expr("left_block % slices"))
+    right = lists.toDF("user_id", "slices", "right_block", "right")
+    copies = right.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return left.drop("slices").join(copies.drop("slices"), ["user_id", "slice"])
+
+
 def _from_tiles(listed: DataFrame, tiles_needed: float, count: int, min_shared: int) -> DataFrame:
     partitions = shuffle_partitions(listed.sparkSession)
-    blocks = math.ceil(math.sqrt(max(tiles_needed, 2 * partitions)))
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks))
-    lists = listed.groupBy("user_id", block).agg(F.sort_array(F.collect_list(F.struct("movie_id", "fans", "mask"))))
     return (
-        lists.toDF("user_id", "left_block", "left")
-        .join(lists.toDF("user_id", "right_block", "right"), "user_id")
+        paired_lists(listed, blocks=math.ceil(math.sqrt(max(tiles_needed, 2 * partitions))))
         .groupBy("left_block", "right_block", "left", "right")
         .agg(F.count("*").alias("users"))
         .repartition(partitions, "left_block", "right_block")

@@ -6,19 +6,20 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelyard.operators.as_of import state_as_of
 from reelyard.operators.components import connected_components
-from reelyard.operators.frequent import _summarize, frequent_values
-from reelyard.operators.neighbours import nearest_by_fans
+from reelyard.operators.frequent import frequent_values
+from reelyard.operators.neighbours import nearest_by_fans, paired_lists
+from reelyard.operators.prefilter import likely_matches
 from reelyard.operators.queries import genre_ratings_quoted, genre_ratings_sorted
 from reelyard.operators.ranking import global_rank
+from reelyard.operators.running import sums_before
 from reelyard.operators.skew import HotKeys, join_many_to_many, join_skewed
 from reelyard.plans.queries import genre_ratings_varchar
-from reelyard.session import settings, small_table
+from reelyard.session import small_table
 from tests.compare import assert_same_rows
 
 
@@ -106,7 +107,8 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark, large_scale_p
 
 @pytest.mark.parametrize(
     ("eager_users", "appetite", "work_per_tile"),
-    [(0, 0, 10**6), (0, 0, 40), (1, 1, 300), (2, 1, 10**6), (2, 1, 300), (4, 0.6, 300), (9, 0.5, 300)],
+    [(0, 0, 10**6), (0, 0, 40), (1, 1, 300), (2, 1, 10**6), (2, 1, 300), (4, 0.6, 300), (9, 0.5, 300)]
+    + [(20, 0.95, 300)],
 )
 def test_neighbours_equal_brute_force(spark, large_scale_plans, eager_users, appetite, work_per_tile):
     dice = random.Random(11)
@@ -128,8 +130,7 @@ def test_frequent_values_keep_their_bounds_in_any_order(spark, order):
     values = [value for value in range(6000) for _ in range(max(1, 3000 // (value + 1)))]
     truth, total, share = Counter(values), len(values), 0.02
     rows = small_table(spark, [(value,) for value in [*order(values), None]], "v long").coalesce(2)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
-        found = {row.v: row for row in frequent_values(rows, "v", share).collect()}
+    found = {row.v: row for row in frequent_values(rows, "v", share).collect()}
     assert {value for value, count in truth.items() if count >= 1.1 * share * total} <= set(found)
     for value, row in found.items():
         assert row.total_count == total
@@ -137,8 +138,24 @@ def test_frequent_values_keep_their_bounds_in_any_order(spark, order):
         assert 0 <= truth[value] - row.approx_count < share * total / 10
 
 
-def test_a_partitions_summary_stays_small_however_many_values_it_sees():
-    batches = (pa.record_batch({"v": [7] * 100 + list(range(start, start + 900))}) for start in range(10, 9000, 900))
-    [summary] = _summarize(20, batches)
-    assert summary["value"].to_pylist() == [7, None]
-    assert sum(summary["count"].to_pylist()) == 10_000
+def test_no_task_pairs_up_all_lists_of_an_active_user(spark, large_scale_plans):
+    listed = spark.range(2_000).selectExpr("id % 2 AS user_id", "id AS movie_id", "2 AS fans", "0 AS mask", "99 AS slices")
+    per_task = paired_lists(listed, blocks=40).groupBy("user_id", F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 2 * 40 * 40
+    assert max(row["count"] for row in per_task) <= 40 * 40 / 3
+
+
+def test_the_prefilter_keeps_every_match_and_little_else(spark):
+    wanted = spark.range(0, 200_000, 10).selectExpr("int(id) AS k")
+    passed = {row.k for row in likely_matches(spark.range(200_000).toDF("k"), wanted, "k").collect()}
+    assert passed >= set(range(0, 200_000, 10)) and len(passed) < 20_100
+
+
+def test_running_sums_carry_over_ranges_that_cut_through_a_key_and_through_an_instant(spark, large_scale_plans):
+    dice, start = random.Random(7), datetime(2021, 3, 14, 2, 30)
+    ticks = [dice.choice([5, dice.randint(0, 30)]) for _ in range(400)]
+    events = [(dice.choice([1, 2, 2, 2, 2, 3]), start + timedelta(microseconds=n), dice.random()) for n in ticks]
+    earlier = [[value for k, t, value in events if k == key and t < time] for key, time, _ in events]
+    table = small_table(spark, events, "k bigint, t timestamp_ntz, v double")
+    expected = [(*event, float(len(values)), float(sum(values))) for event, values in zip(events, earlier)]
+    assert_same_rows(sums_before(table, "k", "t", {"n": "1", "total": "v"}), expected)

@@ -1,8 +1,8 @@
 """The central query: the average rating of every film of a genre.
 
-Ratings are reduced to a sum and a count per film before they meet the catalog. So no rating row
-is ever shuffled, a film with a third of all ratings costs what any other film costs, and totals
-can be added to later.
+Ratings of other genres are dropped where they are read, and the rest are reduced to a sum and a
+count per film before they meet the catalog. So no rating row is ever shuffled, a film with a third
+of all ratings costs what any other film costs, and totals can be added to later.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.titles import full_title, in_genre, title_name, title_year
+from reelyard.operators.prefilter import likely_matches
 from reelyard.operators.skew import join_skewed
 
 SCI_FI = "Sci-Fi"
@@ -55,7 +56,8 @@ def title_totals(movies: DataFrame, ratings: DataFrame, by: Sequence[str] = ())
     Ids that share a title pool their ratings, and a repeated catalog row counts its ratings again.
     """
     films = movies.select(*by, "movie_id", full_title(F.col("title")).alias("full_title"))
-    return join_skewed(films, film_totals(ratings), "movie_id").groupBy(*by, "full_title").agg(*summed_totals())
+    rated = film_totals(likely_matches(ratings, films, "movie_id"))
+    return join_skewed(films, rated, "movie_id").groupBy(*by, "full_title").agg(*summed_totals())
 
 
 def genre_columns(keep_year: bool = False) -> list[Column]:

@@ -146,8 +146,9 @@ def top_tags(movies: DataFrame, tags: DataFrame, count: int = 20) -> DataFrame:
 def running_average(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
     """How the average rating of each film of a genre developed, for every day on which it was rated."""
     rated_on = F.col("rated_at").cast("date").alias("rated_on")
-    all_days = complete(ratings, "rating", "rated_at").groupBy("movie_id", rated_on).agg(*totals())
-    days = all_days.join(genre_film_ids(movies, genre), "movie_id", "left_semi")
+    dated = complete(ratings, "rating", "rated_at").select("movie_id", "rating", rated_on)
+    wanted = join_skewed(dated, genre_film_ids(movies, genre), "movie_id", "left_semi")
+    days = wanted.groupBy("movie_id", "rated_on").agg(*totals())
     so_far = Window.partitionBy("movie_id").orderBy("rated_on").rowsBetween(Window.unboundedPreceding, 0)
     total_count = F.sum("rating_count").over(so_far)
     return days.select(

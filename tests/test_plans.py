@@ -14,6 +14,7 @@ from reelyard.plans.ingest import ingest_ratings
 from reelyard.plans.queries import upsert_ratings
 from reelyard.plans.source_tables import BUILD_SOURCES
 from reelyard.reports import queries as reports
+from reelyard.reports.dashboards import running_average
 from reelyard.session import materialize
 from reelyard.sources.datasets import load_all
 
@@ -27,22 +28,35 @@ def plan_of(capsys):
     return explain
 
 
+def rating_scan_stage(plan):
+    [stage] = [stage for stage in plan.split("Exchange") if re.search(r"FileScan.*,rating#", stage)]
+    return stage
+
+
 def test_the_genre_query_reads_two_rating_columns_and_aggregates_them_before_any_shuffle(spark, data_dir, plan_of):
     rows = genre_ratings(*load_all(spark, data_dir, "movies", "ratings"), "Sci-Fi")
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan_of(rows, "formatted")
-    [scan_stage] = [stage for stage in plan_of(rows).split("Exchange") if re.search(r"FileScan.*,rating#", stage)]
-    assert "partial_sum(rating#" in scan_stage
+    assert "partial_sum(rating#" in rating_scan_stage(plan_of(rows))
+
+
+@pytest.mark.parametrize("report", [genre_ratings, running_average])
+def test_ratings_of_other_genres_are_dropped_below_the_first_aggregate(spark, data_dir, plan_of, report):
+    stage = rating_scan_stage(plan_of(report(*load_all(spark, data_dir, "movies", "ratings"), "Sci-Fi")))
+    assert re.search(r"partial_sum\(rating#.*LeftSemi.*FileScan", stage, re.DOTALL)
 
 
 def test_text_tables_split_each_line_once_and_stay_in_the_jvm(sample_lake, plan_of):
     BUILD_SOURCES.register(sample_lake)
-    plan = plan_of(genre_ratings(sample_lake.table("movies"), sample_lake.table("ratings"), "Sci-Fi"))
+    plan = plan_of(sample_lake.table("movies").where("genres > ''").join(sample_lake.table("ratings"), "movie_id"))
     assert plan.count("split(") == 2
     assert not re.search("Python|Arrow|Window", plan)
 
 
-def test_the_build_flow_scans_each_folder_once(sample_lake, plan_of):
-    assert plan_of(genre_ratings(*BUILD_SOURCES.read(sample_lake), "Sci-Fi")).count("FileScan") == 2
+def test_the_build_flow_scans_the_ratings_once_and_shows_python_no_text(sample_lake, plan_of):
+    plan = plan_of(genre_ratings(*BUILD_SOURCES.read(sample_lake), "Sci-Fi"), "formatted")
+    assert len(re.findall(r"Location: .*/ratings\]", plan)) == 1
+    python_calls = re.findall(r"_starts_of_runs\(.*", plan)
+    assert python_calls and not any("value#" in call for call in python_calls)
 
 
 def test_a_bucketed_table_is_read_without_a_shuffle(spark, data_dir, large_scale_plans, plan_of):

@@ -10,10 +10,11 @@ from reelyard.functions.titles import full_title, title_year
 from reelyard.operators.as_of import state_as_of
 from reelyard.operators.differences import count_in_each
 from reelyard.operators.feeds import distinct_messages, movies_after
-from reelyard.operators.films import complete, film_genres
+from reelyard.operators.films import complete, films
 from reelyard.operators.genre_ratings import film_totals, mean_rating, movies_by_genre, summed_totals, totals
 from reelyard.operators.skew import join_many_to_many, join_skewed
 from reelyard.reports.dashboards import MEAN_TOLERANCE
+from reelyard.session import materialize
 
 
 def join_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -76,19 +77,22 @@ def miscut_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def label_variants(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The genre labels that differ from a commoner one only in case, spacing or punctuation.
 
-    A variant is ``missed`` if a genre table built for the usual label would leave its films out.
+    ``missed_films`` counts the variant's films that a genre table for the usual label leaves out,
+    because that text occurs in none of their labels.
     """
-    labels = (
-        film_genres(movies)
+    labelled = films(movies).select("movie_id", "genres", F.explode("genres").alias("label"))
+    spelling = F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", ""))
+    usual = F.first("label").over(Window.partitionBy(spelling).orderBy(F.desc("count"), "label"))
+    named = labelled.groupBy("label").count().select("label", usual.alias("usual_label"))
+    variants = materialize(named.where(F.col("label") != F.col("usual_label")))
+    missed = ~F.exists("genres", lambda label: F.contains(label, "usual_label"))
+    return (
+        join_skewed(labelled, variants, "label")
         .join(film_totals(ratings), "movie_id", "left")
-        .groupBy(F.col("genre").alias("label"))
-        .agg(F.count("*").alias("film_count"), *summed_totals())
+        .groupBy("label", "usual_label")
+        .agg(F.count_if(missed).alias("missed_films"), F.count("*").alias("film_count"), *summed_totals())
+        .drop("rating_sum")
     )
-    spelling = F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", ""))
-    usual = F.first("label").over(Window.partitionBy(spelling).orderBy(F.desc("film_count"), "label"))
-    variants = labels.withColumn("usual_label", usual).where(F.col("label") != F.col("usual_label"))
-    missed = ~F.contains("label", "usual_label")
-    return variants.select("label", "usual_label", missed.alias("missed"), "film_count", "rating_count")
 
 
 def repeat_ratings(ratings: DataFrame) -> DataFrame:
@@ -98,13 +102,13 @@ def repeat_ratings(ratings: DataFrame) -> DataFrame:
     """
     rated = complete(ratings, "user_id", "movie_id", "rating")
     latest = F.max(F.struct("rated_at", "rating"))["rating"].alias("latest")
-    films = (
+    per_film = (
         rated.groupBy("movie_id", "user_id")
         .agg(*totals(), latest)
         .groupBy("movie_id")
         .agg(*summed_totals(), F.count("*").alias("rater_count"), F.avg("latest").alias("latest_avrating"))
     )
-    repeated = films.where(F.col("rating_count") > F.col("rater_count")).withColumn("avrating", mean_rating())
+    repeated = per_film.where(F.col("rating_count") > F.col("rater_count")).withColumn("avrating", mean_rating())
     return repeated.select("movie_id", "rating_count", "rater_count", "avrating", "latest_avrating")
 
 

@@ -1,13 +1,15 @@
-"""Data sets for data scientists: single ratings of a genre, and facts per film and per user."""
+"""Data sets for data scientists: single ratings, with what was known before them, and facts per film and per user."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.titles import full_title
+from reelyard.operators.feeds import RATING_COLUMNS
 from reelyard.operators.films import complete, films, per_genre
 from reelyard.operators.genre_ratings import movies_by_genre
+from reelyard.operators.running import sums_before
 from reelyard.operators.skew import join_many_to_many
 
 
@@ -18,6 +20,26 @@ def rating_rows(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
     return joined.select("movie_id", "full_title", "user_id", "rating", "rated_at")
 
 
+def point_in_time_features(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Every complete rating with the count and mean of its user's and its film's earlier ones, and the film's taggers.
+
+    Only what happened strictly before a rating counts for it, so a model trained on these cannot see the future.
+    """
+    rated = complete(ratings, *RATING_COLUMNS).select(*RATING_COLUMNS)
+    by_user = sums_before(rated, "user_id", "rated_at", {"user_count": "1", "user_sum": "rating"})
+    first_tags = complete(tags, "user_id", "movie_id", "tagged_at").groupBy("movie_id", "user_id")
+    events = by_user.unionByName(first_tags.agg(F.min("tagged_at").alias("rated_at")), allowMissingColumns=True)
+    sums = {"film_count": "rating IS NOT NULL", "film_sum": "rating", "taggers": "rating IS NULL"}
+
+    def history(side: str) -> list[Column]:
+        mean = F.try_divide(f"{side}_sum", f"{side}_count")
+        return [F.col(f"{side}_count").cast("long").alias(f"{side}_rating_count"), mean.alias(f"{side}_avrating")]
+
+    return complete(sums_before(events, "movie_id", "rated_at", sums), "rating").select(
+        *RATING_COLUMNS, *history("user"), *history("film"), F.col("taggers").cast("long").alias("tagger_count")
+    )
+
+
 def movie_features(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """One row of catalog, rating and tag facts for every film, rated or not."""
     rated = complete(ratings, "movie_id", "rating")

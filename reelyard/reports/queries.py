@@ -155,6 +155,12 @@ def export_genre_rating_rows(spark: SparkSession, data_dir: str, genre: str = SC
     return export_table(Lake.scratch(spark), rows, "genre_rating_rows", QUOTED_CSV, rows_per_file=_ROWS_PER_GZIP_FILE)
 
 
+def export_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with what was known of its user and film just before it, exported as Parquet and read back."""
+    rows = features.point_in_time_features(*load_all(spark, data_dir, "ratings", "movie_tags"))
+    return export_table(Lake.scratch(spark), rows, "point_in_time_features", PARQUET)
+
+
 def export_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog, rating and tag facts per film, exported as Parquet files and read back."""
     rows = features.movie_features(*load_all(spark, data_dir, "movies", "ratings", "movie_tags"))

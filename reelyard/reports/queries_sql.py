@@ -163,12 +163,17 @@ AUDIT_TITLE_YEARS = rf"""
 """
 
 AUDIT_GENRE_LABELS = rf"""
-    SELECT genre AS "label", usual_label, NOT contains(genre, usual_label) AS missed, film_count, rating_count
-    FROM (SELECT *, first(genre) OVER (PARTITION BY lower(regexp_replace(genre, '[^\pL\pN]', '', 'g'))
-                                       ORDER BY film_count DESC, genre) AS usual_label
-          FROM (SELECT genre, count(DISTINCT movie_id) AS film_count, count(rating) AS rating_count
-                FROM {sql.FILM_GENRES} LEFT JOIN ratings USING (movie_id) GROUP BY genre))
-    WHERE genre <> usual_label
+    WITH variants AS (
+        SELECT *, first(genre) OVER (PARTITION BY lower(regexp_replace(genre, '[^\pL\pN]', '', 'g'))
+                                     ORDER BY film_count DESC, genre) AS usual_label
+        FROM (SELECT genre, count(DISTINCT movie_id) AS film_count, count(rating) AS rating_count
+              FROM {sql.FILM_GENRES} LEFT JOIN ratings USING (movie_id) GROUP BY genre)
+        QUALIFY genre <> usual_label),
+    found AS (
+        SELECT genre, count(DISTINCT movie_id) FILTER (WHERE contains(genres, usual_label)) AS found_films
+        FROM variants JOIN {sql.FILM_GENRES} USING (genre) JOIN movies USING (movie_id) GROUP BY genre)
+    SELECT genre AS "label", usual_label, film_count - found_films AS missed_films, film_count, rating_count
+    FROM variants JOIN found USING (genre)
 """
 
 AUDIT_REPEAT_RATINGS = """
@@ -315,3 +320,18 @@ LINKED_TITLE_GROUPS = f"""
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT movie_id, min(source) AS group_id FROM reached GROUP BY movie_id)
 """
+
+EXPORT_POINT_IN_TIME_FEATURES = """
+    WITH taggers AS (
+        SELECT DISTINCT movie_id, since, count(*) OVER (PARTITION BY movie_id ORDER BY since) AS tagger_count
+        FROM (SELECT movie_id, min(tagged_at) AS since FROM movie_tags
+              WHERE user_id IS NOT NULL AND tagged_at IS NOT NULL GROUP BY movie_id, user_id))
+    SELECT user_id, r.movie_id, rating, rated_at,
+           count(*) OVER by_user AS user_rating_count, avg(rating) OVER by_user AS user_avrating,
+           count(*) OVER by_film AS film_rating_count, avg(rating) OVER by_film AS film_avrating,
+           coalesce(tagger_count, 0) AS tagger_count
+    FROM (FROM ratings WHERE COLUMNS(*) IS NOT NULL) r
+    ASOF LEFT JOIN taggers t ON r.movie_id = t.movie_id AND rated_at > since
+    WINDOW by_user AS (PARTITION BY user_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+           by_film AS (PARTITION BY r.movie_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+"""

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from reelyard.reports import audits, dashboards
+from reelyard.reports import audits, dashboards, features, text_audits
 from reelyard.session import small_table
+from reelyard.sources import layouts
 from reelyard.sources.datasets import SCHEMAS
+from reelyard.sources.delimited import parse_lines
 from tests.compare import assert_same_rows
 
+LAST_YEAR = datetime(2024, 1, 5)
+
 
 def day(number):
     return datetime(2025, 1, number)
@@ -41,10 +46,10 @@ def test_ratings_are_unlisted_before_a_film_is_announced_and_after_it_is_withdra
 
 
 def test_only_some_misspelt_labels_cost_a_genre_table_their_films(table):
-    labels = ["Sci-Fi", "Sci-Fi", "SciFi", "War| Sci-Fi"]
+    labels = ["Sci-Fi", "Sci-Fi", "SciFi", "War| Sci-Fi", "SciFi|Sci-Fi"]
     movies = table("movies", *((number, "A", genres) for number, genres in enumerate(labels)))
     found = audits.label_variants(movies, table("ratings", (9, 2, 4.0, None)))
-    assert_same_rows(found, [("SciFi", "Sci-Fi", True, 1, 1), (" Sci-Fi", "Sci-Fi", False, 1, 0)])
+    assert_same_rows(found, [("SciFi", "Sci-Fi", 1, 2, 1), (" Sci-Fi", "Sci-Fi", 0, 1, 0)])
 
 
 def test_tags_are_lower_cased_by_unicodes_full_rules(table):
@@ -53,3 +58,119 @@ def test_tags_are_lower_cased_by_unicodes_full_rules(table):
     tags = table("movie_tags", *((9, 1, f" {text}\t", None) for text in texts))
     found = dashboards.top_tags(table("movies", (1, "A", "War")), tags)
     assert_same_rows(found.select("tag_text"), [(text.lower(),) for text in texts])
+
+
+@pytest.fixture
+def movies(table):
+    """Film 1 has two genres and a repeated row, films 2 and 3 share a title, and nobody has rated film 4."""
+    first = (1, "A (2000)", "War|Drama")
+    return table("movies", first, first, (2, "B (2001)", "War"), (3, '"B" (2001)', "Drama"), (4, "C (1999) ", "War"))
+
+
+@pytest.fixture
+def ratings(table):
+    """User 7 rates film 1 twice. Film 9 is not in the catalog, and the last row has no stars."""
+    by_7 = [(7, 1, 2.0, LAST_YEAR), (7, 1, 4.0, day(1)), (7, 2, 5.0, day(1))]
+    return table("ratings", *by_7, (8, 1, 3.0, day(1)), (8, 3, 1.0, day(2)), (8, 9, 5.0, day(2)), (6, 2, None, day(3)))
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (
+            dashboards.year_summary,
+            [
+                *[("year", "War", 2000, 1, 1, 3, 3.0), ("year", "War", 2001, 1, 1, 1, 5.0)],
+                *[("year", "War", 1999, 1, 0, 0, None), ("genre", "War", None, 3, 2, 4, 3.5)],
+                *[("year", "Drama", 2000, 1, 1, 3, 3.0), ("year", "Drama", 2001, 1, 1, 1, 1.0)],
+                ("genre", "Drama", None, 2, 2, 4, 2.5),
+            ],
+        ),
+        (
+            partial(dashboards.top_movies, count=1, min_ratings=1),
+            [("War", 1, 2, "B (2001)", 1, 5.0), ("Drama", 1, 1, "A (2000)", 3, 3.0)],
+        ),
+        (
+            dashboards.rating_histogram,
+            [(genre, low + n, 1, 0.25, (n + 1) / 4) for genre, low in [("War", 2.0), ("Drama", 1.0)] for n in range(4)],
+        ),
+        (
+            dashboards.monthly_trend,
+            [
+                *[("War", date(2024, 1, 1), 1, 2.0, 2.0, None), ("War", date(2025, 1, 1), 3, 4.0, 4.0, 3.0)],
+                *[("Drama", date(2024, 1, 1), 1, 2.0, 2.0, None), ("Drama", date(2025, 1, 1), 3, 8 / 3, 8 / 3, 3.0)],
+            ],
+        ),
+        (dashboards.pair_ratings, [("Drama", "War", 1, 3, 3.0, 2.5, 3.5)]),
+        (
+            dashboards.cohort_retention,
+            [(genre, *cohort, 1, 1.0) for genre in ("War", "Drama") for cohort in [(2024, 0), (2024, 1), (2025, 0)]],
+        ),
+        (
+            partial(dashboards.running_average, genre="War"),
+            [(1, LAST_YEAR.date(), 1, 1, 2.0), (1, day(1).date(), 2, 3, 3.0), (2, day(1).date(), 1, 1, 5.0)],
+        ),
+        (
+            partial(dashboards.compare_genres, war="War", drama="Drama"),
+            [(2024, 1, 2.0, 2.0, 0, 0, None), (2025, 2, 3.75, 3.0, 2, 0, 0.25)],
+        ),
+        (audits.join_coverage, [(1, "multiplied", 2, 3, 6), (4, "unrated", 1, 0, 0), (9, "orphan", 0, 1, 0)]),
+        (audits.pooled_titles, [("B (2001)", 2, 2, 1, 5.0, 3.0), ("B (2001)", 3, 2, 1, 1.0, 3.0)]),
+        (audits.miscut_titles, [(4, "C (1999) ", "padded", "1999", 1999, 0)]),
+        (lambda _, ratings: audits.repeat_ratings(ratings), [(1, 3, 2, 3.0, 3.5)]),
+        (partial(features.rating_rows, genre="^Drama"), [(3, "B (2001)", 8, 1.0, day(2))]),
+        (
+            features.user_genre_features,
+            [
+                *[(7, "War", 3, 11 / 3, 11 / 3, 1.0), (7, "Drama", 2, 3.0, 11 / 3, 2 / 3)],
+                *[(8, "War", 1, 3.0, 3.0, 1 / 3), (8, "Drama", 2, 2.0, 3.0, 2 / 3)],
+            ],
+        ),
+    ],
+    ids=lambda case: getattr(getattr(case, "func", case), "__name__", ""),
+)
+def test_reports_equal_results_worked_out_by_hand(movies, ratings, report, expected):
+    assert_same_rows(report(movies, ratings), expected)
+
+
+def test_audiences_overlap_by_their_share_of_either(table, movies, ratings):
+    only_war = table("ratings", (5, 2, 1.0, None))
+    assert_same_rows(dashboards.audience_overlap(movies, ratings.union(only_war)), [("Drama", "War", 2, 3, 2, 2 / 3)])
+
+
+def test_film_features_of_a_rated_and_an_unrated_film(table, movies, ratings):
+    tags = table("movie_tags", (7, 1, "grim", None), (7, 1, None, None))
+    assert_same_rows(
+        features.movie_features(movies, ratings, tags).where("movie_id IN (1, 4)"),
+        [(1, "Drama|War", 2000, 3, 2, 3.0, 3.0, 1.0, LAST_YEAR, day(1), 1), (4, "War", 1999, 0, 0, *[None] * 5, 0)],
+    )
+
+
+def test_point_in_time_features_see_neither_the_future_nor_their_own_instant(table, ratings):
+    tags = table("movie_tags", (5, 1, None, LAST_YEAR), (5, 1, "again", LAST_YEAR), (6, 1, "too late", day(1)))
+    assert_same_rows(
+        features.point_in_time_features(ratings, tags).drop("rated_at"),
+        [
+            *[(7, 1, 2.0, 0, None, 0, None, 0), (7, 1, 4.0, 1, 2.0, 1, 2.0, 1), (7, 2, 5.0, 1, 2.0, 0, None, 0)],
+            *[(8, 1, 3.0, 0, None, 1, 2.0, 1), (8, 3, 1.0, 1, 3.0, 0, None, 0), (8, 9, 5.0, 1, 3.0, 0, None, 0)],
+        ],
+    )
+
+
+def test_text_audits_on_a_few_lines(spark, ratings):
+    def lines(*texts):
+        return small_table(spark, [("f", text) for text in texts], "file string, line string")
+
+    films = lines('1,"A, The (2000)",War', '2,"Love, War (2001)",Drama', '3,"Plain (2002)",War')
+    found = text_audits.comma_titles(films, ratings, "War").select("effect", "movie_id", "rating_rows")
+    assert_same_rows(found, [("lost", 1, 3), ("gained", 2, 2)])
+
+    # Made-up rating lines, the last three corrupted on purpose.
+    rated = lines("7,1,4.5,0", "7,1,3.0,0", "7,1,x,0", "7,1", r"7,1,\N,0")
+    assert_same_rows(text_audits.half_star_loss(rated), [(1, 2, 1, 3.5, 3.75)])
+    unreadable = text_audits.unreadable_fields(rated, layouts.RATINGS).where("column_name = 'rating'")
+    assert_same_rows(unreadable, [("f", "rating", 5, 1, 1, 1, "x")])
+
+    main = parse_lines(lines("7,1,4,60", "7,1,4,60", "8,1,4,0"), layouts.RATINGS)
+    alt = parse_lines(lines("7,1,4,1970-01-01 00:01:00", "8,1,4,1970-01-01 00:00:00"), layouts.RATINGS_ALT)
+    assert_same_rows(text_audits.folder_differences(main, alt), [(7, 1, 4, 60, 2, 1)])

@@ -13,6 +13,7 @@ from reelyard import commands
 from reelyard.lake import Lake, NotStoredError
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI
 from reelyard.plans.build import GENRE_TABLE
+from reelyard.plans.landing import PART_BYTES
 from reelyard.plans.run_all import STEPS
 from reelyard.session import scratch_space
 from reelyard.sources.layouts import SOURCE_FOLDERS
@@ -63,6 +64,7 @@ def _add_raw_folder_jobs(menu: _Menu) -> None:
     unpack = menu.add("unpack", commands.unpack_files)
     unpack.add_argument("archive", help="Parquet table of (line_id, file_name, line)")
     unpack.add_argument("folder", choices=SOURCE_FOLDERS)
+    unpack.add_argument("--part-bytes", type=int, default=PART_BYTES, help="longer files are restored in parts")
 
     menu.add("land", commands.land_ratings).add_argument("ratings", help="Parquet table of typed ratings")
     menu.add("ingest", commands.ingest_files).add_argument("folder", choices=["movies", "ratings"])

@@ -6,6 +6,7 @@ import importlib
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from reelyard.models.segments import segment_users
 from reelyard.paths import LakePath
 from reelyard.plans import build, export, extract, ingest, landing
 from reelyard.plans.refresh import GenreRefresh
+from reelyard.plans.reopen import reopen
 from reelyard.plans.run_all import AllFlows
-from reelyard.plans.source_tables import BUILD_SOURCES
+from reelyard.plans.source_tables import BUILD_SOURCES, MOVIES_TABLE
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
 from reelyard.sinks.exports import export_table, save_result
 from reelyard.sinks.formats import COMMA_TEXT, JSON_LINES, PARQUET
@@ -36,7 +38,7 @@ _QUERY_PACKAGES = ("operators", "plans", "reports", "streaming", "models")
 
 def unpack_files(lake: Lake, options: Namespace) -> LakePath:
     """Restore the files of a line archive into a raw folder."""
-    return landing.unpack_archive(lake, lake.spark.read.parquet(options.archive), options.folder)
+    return landing.unpack_archive(lake, lake.spark.read.parquet(options.archive), options.folder, options.part_bytes)
 
 
 def land_ratings(lake: Lake, options: Namespace) -> LakePath:
@@ -158,8 +160,11 @@ def run_query(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def run_statement(lake: Lake, options: Namespace) -> LakePath:
-    """Run a statement, which may read the build flow's source tables, and save its result as CSV."""
-    BUILD_SOURCES.register(lake)
+    """Run a statement on any tables of the lake, as DATABASE.TABLE, and save its result as CSV."""
+    reopen(lake.spark, str(lake.root))
+    if not lake.has_table(MOVIES_TABLE):
+        with suppress(FileNotFoundError):
+            BUILD_SOURCES.register(lake)
     folder, _ = save_result(lake, options.statement, options.results)
     return folder
 

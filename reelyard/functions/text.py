@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelyard.functions.quoting import identifier, literal
+
 # White space: the ASCII spacing controls and Unicode's separators, without the no-break spaces.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680"
@@ -46,8 +48,12 @@ def plain_decimal(number: Column) -> Column:
     return F.when(shortest.contains("E"), written_out).otherwise(shortest)
 
 
-def relative_path(file_url: Column, folder: str) -> Column:
-    """The part of a scanned file's URL below ``folder``, decoded; null for a file elsewhere."""
-    prefix = f"{folder.rstrip('/')}/"
-    path = F.url_decode(F.replace(file_url, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+def relative_path(file_url: str, folder: str) -> Column:
+    """The part below ``folder`` of the scanned file's URL in a column, decoded; null for a file elsewhere."""
+    return F.expr(relative_path_sql(identifier(file_url), folder))
+
+
+def relative_path_sql(file_url: str, folder: str) -> str:
+    """``relative_path`` as SQL text, for views."""
+    prefix, path = f"{folder.rstrip('/')}/", f"url_decode(replace({file_url}, '+', '%2B'))"
+    return f"IF(startswith({path}, {literal(prefix)}), substr({path}, {len(prefix) + 1}), NULL)"

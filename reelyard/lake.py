@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ class Lake:
     """A root folder on a Hadoop-compatible file system, and a database in the session's catalog.
 
     Every table is external and every output is written to ``_staging/`` first, then renamed
-    into place. What an output replaces is kept in ``_history/``.
+    into place. What an output replaces is kept in ``_history/``, unless it is a file of the same run.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -62,6 +63,7 @@ class Lake:
         self.root = LakePath(spark, str(root))
         self.database = check_name(database)
         self._has_database = False
+        self._own_files: dict[str, tuple[int, int] | None] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -77,6 +79,14 @@ class Lake:
             raise ValueError(f"not a plain path below the lake root: {relative!r}")
         return self.root / "/".join(map(check_file_name, relative.rstrip("/").split("/")))
 
+    def relative(self, path: LakePath) -> str:
+        """A path below the root without the root, so that it stays right if the lake is moved; any other whole."""
+        return str(path).removeprefix(f"{self.root}/")
+
+    def resolve(self, relative: str) -> LakePath:
+        """The opposite of ``relative``."""
+        return LakePath(self.spark, relative) if ":" in relative else self.root / relative
+
     def require_folder(self, relative: str) -> LakePath:
         folder = self.path(relative)
         if not folder.is_folder():
@@ -112,18 +122,25 @@ class Lake:
             yield self.spark.read.schema(rows.schema).parquet(str(staging / "rows"))
 
     def swap_in(self, finished: LakePath, target: LakePath) -> None:
-        """Give a finished file or folder the name ``target``, keeping the version it replaces."""
+        """Give a finished file or folder the name ``target``.
+
+        The version that it replaces is kept, unless it is a file that this very object put there and
+        nobody has changed since. So a job that publishes after every batch leaves no trail.
+        """
+        own_version, new_version = self._own_files.get(str(target)), finished.file_version()
         if not target.exists():
             finished.move_to(target)
-            return
-        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        earlier = self.root / "_history" / stamp / str(target).removeprefix(f"{self.root}/")
-        target.move_to(earlier)
-        try:
-            finished.move_to(target)
-        except BaseException:
-            earlier.move_to(target)
-            raise
+        elif own_version and own_version == target.file_version():
+            superseded = self.new_staging_folder()
+            try:
+                _exchange(finished, target, superseded.path / target.name)
+            finally:
+                if target.exists():
+                    superseded.remove()
+        else:
+            stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+            _exchange(finished, target, self.root / "_history" / stamp / self.relative(target))
+        self._own_files[str(target)] = new_version
 
     def fixed_at_first_use(self, record: LakePath, value: str) -> str:
         """A choice that later runs must keep to: the text in ``record``, which is ``value`` if it is new."""
@@ -193,6 +210,28 @@ class Lake:
         """Create a view for readers if it is missing, never in place of another table."""
         if not self.is_declared(name, comment):
             self.create_view(name, query, comment)
+        self.record_table(name, "view", query=query, comment=comment)
+
+    def record_table(self, name: str, kind: str, **details: object) -> None:
+        """Note in the lake how a later process can register the table again, unless that is noted already."""
+        record, folder = json.loads(json.dumps({"kind": kind, "details": details})), self._records / name.lower()
+        versions = folder.glob("*.json")
+        if _newest_record(versions) != record:
+            (folder / f"{len(versions):06d}.json").write_text(json.dumps(record))
+
+    def recorded_tables(self) -> dict[str, dict]:
+        """The newest record of each table."""
+        records = {folder.name: _newest_record(folder.glob("*.json")) for folder in self._records.glob("*")}
+        return {name: record for name, record in records.items() if record}
+
+    @property
+    def _records(self) -> LakePath:
+        return self.warehouse / "_tables"
+
+    def close(self) -> None:
+        """Take all tables of the database out of the session's catalog. Their files and records stay."""
+        for table in self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}").where("NOT isTemporary").collect():
+            self.drop(table.tableName)
 
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there. Its files stay."""
@@ -202,3 +241,20 @@ class Lake:
         if kind == "MANAGED":
             raise ValueError(f"{self.qualified(name)} is a managed table; dropping it would delete its data")
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+
+
+def _exchange(finished: LakePath, target: LakePath, aside: LakePath) -> None:
+    target.move_to(aside)
+    try:
+        finished.move_to(target)
+    except BaseException:
+        aside.move_to(target)
+        raise
+
+
+def _newest_record(versions: Sequence[LakePath]) -> dict | None:
+    """A record that a killed job left half-written is passed over."""
+    for file in reversed(versions):
+        with suppress(json.JSONDecodeError):
+            return json.loads(file.read_text())
+    return None

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 def escape_glob(path: str) -> str:
@@ -53,11 +52,6 @@ class LakePath:
     def parent(self) -> LakePath:
         return self._at(self._hadoop.getParent().toString())
 
-    @property
-    def mounted_path(self) -> str | None:
-        """The path as the operating system knows it, if it lies on a local or mounted file system."""
-        return self._uri.removeprefix("file:") if self._uri.startswith("file:") else None
-
     def holds(self, other: LakePath | str) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other}/".startswith(f"{self._uri.rstrip('/')}/")
@@ -72,6 +66,11 @@ class LakePath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._hadoop).getLength()
 
+    def file_version(self) -> tuple[int, int] | None:
+        """A file's modification time and length, which change when it is written again; None for a folder."""
+        status = self._fs.getFileStatus(self._hadoop)
+        return (status.getModificationTime(), status.getLen()) if status.isFile() else None
+
     def glob(self, pattern: str) -> list[LakePath]:
         """Paths below this folder that match ``pattern``, in name order."""
         found = self._fs.globStatus(self._path_class(f"{escape_glob(self._uri)}/{pattern}"))
@@ -106,34 +105,19 @@ class LakePath:
         if not self._fs.rename(self._hadoop, target._hadoop):
             raise OSError(f"cannot move {self} to {target}")
 
-    def can_be_relinked(self) -> bool:
+    def can_relink(self) -> bool:
+        """Whether files in this folder can be joined without moving a byte."""
         capable = self._fs.hasPathCapability(self._hadoop, "fs.capability.paths.concat")
         return capable and not self._fs.getFileStatus(self._hadoop).isEncrypted()
 
     def relink_from(self, parts: Sequence[LakePath]) -> None:
-        """Create this file from the blocks of non-empty ``parts`` of one folder, which are used up."""
+        """Create this file from the blocks of non-empty ``parts`` of its folder, which are used up."""
         # File systems differ on whether the target's own bytes stay, so it starts empty.
-        joined = parts[0].parent / "joined"
-        joined.write_text("")
+        self.write_text("")
         sources = self._jvm.java.lang.reflect.Array.newInstance(self._hadoop.getClass(), len(parts))
         for index, part in enumerate(parts):
             sources[index] = part._hadoop
-        self._fs.concat(joined._hadoop, sources)
-        joined.move_to(self)
-
-    def copy_from(self, parts: Sequence[LakePath]) -> None:
-        """Create this file from the bytes of ``parts``."""
-        copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        output = self._fs.create(self._hadoop, False)
-        try:
-            for part in parts:
-                source = self._fs.open(part._hadoop)
-                try:
-                    copy_bytes(source, output, _COPY_BUFFER_BYTES, False)
-                finally:
-                    source.close()
-        finally:
-            output.close()
+        self._fs.concat(self._hadoop, sources)
 
 
 class OwnFolder:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,16 +15,14 @@ from reelyard.lake import Lake, check_file_name
 from reelyard.operators.genre_ratings import genre_columns, newest_first, title_totals
 from reelyard.paths import LakePath
 from reelyard.plans.source_tables import EXTRACT_SOURCES
-from reelyard.sinks.exports import check_output_table, output_path, write_ordered_files
+from reelyard.sinks.exports import check_output_table, output_path
 from reelyard.sinks.formats import TAB_TEXT
+from reelyard.sinks.joining import write_ordered_files
 from reelyard.sources import layouts
 from reelyard.sources.text_tables import register_text_table
 
 log = logging.getLogger(__name__)
 
-# Each request becomes a folder, a table and a branch of the plan, so a run takes a bounded number.
-MAX_REQUESTS = 1_000
-
 
 @dataclass(frozen=True)
 class Extract:
@@ -107,13 +106,17 @@ def screen_requests(requests: DataFrame) -> DataFrame:
     return requests.select(name, genre, F.coalesce(invalid, repeated).alias("refusal"))
 
 
-def extract_requests(lake: Lake, requests: DataFrame) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Serve a table of requests. Returns the accepted ones' tables and the refused ones' reasons, by name."""
-    screened = screen_requests(requests).limit(MAX_REQUESTS + 1).collect()
-    if len(screened) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests; serve them in several runs")
-    refused = {row.table_name: row.refusal for row in screened if row.refusal}
+def extract_requests(
+    lake: Lake, requests: DataFrame, requests_per_pass: int = 500
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Serve a table of requests. Returns the accepted ones' tables and the refused ones' reasons, by name.
+
+    Each request is a branch of the plan, so any number of them is served in several passes.
+    """
+    tables, refused = {}, {}
+    for screened in batched(screen_requests(requests).toLocalIterator(), requests_per_pass):
+        refused |= {row.table_name: row.refusal for row in screened if row.refusal}
+        tables |= extract_many(lake, [Extract(row.genre, row.table_name) for row in screened if not row.refusal])
     for name, reason in refused.items():
         log.warning("refused the extract %r: %s", name, reason)
-    accepted = [Extract(row.genre, row.table_name) for row in screened if not row.refusal]
-    return extract_many(lake, accepted), refused
+    return tables, refused

@@ -138,7 +138,7 @@ def load_rating_files(lake: Lake, table: str = "loaded_ratings") -> DataFrame:
 
 
 def _named_lines(lake: Lake, folder: LakePath, paths: list[str]) -> DataFrame:
-    return read_lines(lake.spark, paths, header=True).withColumn("file", relative_path(F.col("file"), str(folder)))
+    return read_lines(lake.spark, paths, header=True).withColumn("file", relative_path("file", str(folder)))
 
 
 def _declare(columns: dict[str, str]) -> str:

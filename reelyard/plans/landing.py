@@ -2,34 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.fields import NULL_MARKER
 from reelyard.functions.text import plain_decimal
 from reelyard.functions.times import clock_text, epoch_seconds
 from reelyard.lake import Lake, check_file_name
+from reelyard.operators.skew import join_skewed
 from reelyard.paths import LakePath
-from reelyard.session import in_parallel
-from reelyard.sinks.exports import refuse_overlap, write_ordered_files
+from reelyard.session import in_parallel, materialize
+from reelyard.sinks.exports import refuse_overlap
+from reelyard.sinks.joining import write_ordered_files
 from reelyard.sources.layouts import RATINGS_ALT_FOLDER, RATINGS_FOLDER
 
+PART_BYTES = 256 << 20
+_PART_MARK = "~part"
+
 
-def unpack_archive(lake: Lake, archive: DataFrame, folder: str) -> LakePath:
+def unpack_archive(lake: Lake, archive: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> LakePath:
     """Restore the files of a line archive into a folder, beside the files it holds already.
 
-    Each file appears whole or not at all, so readers and streams may watch the folder meanwhile.
+    So that no task writes more than about ``part_bytes``, the lines of a longer file are dealt over
+    ``NAME`` and further parts ``NAME~part1`` and so on. The file's first line opens ``NAME``, and an
+    empty line opens each further part, so a table over the folder has the same rows whether or not
+    it skips headers. Each part appears whole or not at all, so streams may watch the folder meanwhile.
     """
     target = lake.path(folder)
     with lake.staging() as staging:
-        files = write_ordered_files(archive, staging, "file_name", ["line_id"], F.col("line"))
-        destinations = {name: target / check_file_name(name) for name in files}
+        files = write_ordered_files(_in_parts(archive, part_bytes), staging, "file_name", ["line_id"], F.col("line"))
+        moves = [(finished, target / check_file_name(name)) for name, finished in files.items()]
         target.make_folder()
-        for name, finished in files.items():
-            lake.swap_in(finished, destinations[name])
+        in_parallel(lake.spark, lambda some: [lake.swap_in(*move) for move in some], list(batched(moves, 100)))
     return target
 
 
+def delivered_name(path: Column | str) -> Column:
+    """The name or path of the delivered file to which an unpacked file or part belongs."""
+    return F.regexp_replace(path, rf"{_PART_MARK}[0-9]+\z", "")
+
+
+def _in_parts(archive: DataFrame, part_bytes: int) -> DataFrame:
+    name, parts = F.col("file_name"), F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes).alias("parts")
+    files = materialize(archive.groupBy(name).agg(F.min("line_id").alias("first_id"), parts))
+    part = F.when(F.col("line_id") == F.col("first_id"), 0).otherwise(F.pmod(F.xxhash64("line_id"), "parts"))
+    lines = join_skewed(archive, files, "file_name").select(name, part.alias("part"), "line_id", "line")
+    further = files.select(name, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).where("part > 0")
+    # A name that already ends like a part is always marked, so that taking the mark off restores it.
+    unmarked = (F.col("part") == 0) & ~name.contains(_PART_MARK)
+    named = F.when(unmarked, name).otherwise(F.concat(name, F.lit(_PART_MARK), "part"))
+    return lines.union(further.select("*", F.lit(None), F.lit(""))).withColumn("file_name", named).drop("part")
+
+
 def land_ratings(lake: Lake, ratings: DataFrame) -> None:
     """Replace both rating folders with the rows of a typed rating table.
 

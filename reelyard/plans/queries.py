@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.fields import typed_field
 from reelyard.functions.text import relative_path
 from reelyard.lake import Lake
 from reelyard.operators.genre_ratings import COMEDY, SCI_FI, genre_ratings, newest_first
 from reelyard.operators.ranking import global_rank
 from reelyard.paths import LakePath
 from reelyard.plans.build import GENRE_TABLE, build, build_every_genre
-from reelyard.plans.export import export, published_name, verify
+from reelyard.plans.export import EXPORT_TABLE, export, published_name, verify
 from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
-from reelyard.plans.landing import land_ratings
+from reelyard.plans.landing import delivered_name, land_ratings
+from reelyard.plans.lineage import genre_sources
 from reelyard.plans.refresh import GenreRefresh
+from reelyard.plans.reopen import reopen
 from reelyard.plans.replay import ARCHIVES, deliver_files, feed_deliveries, file_deliveries, unpacked_lake
 from reelyard.plans.run_all import AllFlows
-from reelyard.plans.source_tables import MOVIES_TABLE, RATINGS_TABLE, VARCHAR_SOURCES
+from reelyard.plans.source_tables import BUILD_SOURCES, MOVIES_TABLE, RATINGS_TABLE, VARCHAR_SOURCES
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
 from reelyard.session import materialize
 from reelyard.sinks.exports import save_result
@@ -40,6 +43,14 @@ def _stacked(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items()))
 
 
+def _summed(rows: DataFrame, by: Sequence[Column], *figures: str) -> DataFrame:
+    return rows.groupBy(*by).agg(*(F.sum(figure).alias(figure) for figure in figures))
+
+
+def _delivered_path(folder: LakePath) -> Column:
+    return delivered_name(relative_path("file", str(folder))).alias("relative_path")
+
+
 def _scan(spark: SparkSession, data_dir: str, folder: str, table: str, layout: TextLayout) -> DataFrame:
     lake = unpacked_lake(spark, data_dir, folder)
     register_text_table(lake, table, lake.path(folder), layout)
@@ -69,19 +80,22 @@ def rating_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
         read_delimited(spark, lake.path(folder), layout, with_file=True).select("file", "rating")
         for folder, layout in folders.items()
     )
-    return (
-        main.union(alt)
-        .groupBy("file")
-        .agg(F.count("*").alias("row_count"), F.count_if(F.col("rating").isNull()).alias("null_ratings"))
-        .select(relative_path(F.col("file"), str(lake.root)).alias("relative_path"), "row_count", "null_ratings")
-    )
+    counts = [F.count("*").alias("row_count"), F.count_if(F.col("rating").isNull()).alias("null_ratings")]
+    per_part = main.union(alt).groupBy("file").agg(*counts)
+    return _summed(per_part, [_delivered_path(lake.root)], "row_count", "null_ratings")
 
 
 def locate_table_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file behind any one row of the rating table, relative to the table's folder."""
     folder = unpacked_lake(spark, data_dir, RATINGS_FOLDER).path(RATINGS_FOLDER)
-    row = peek_lines(spark, folder, layouts.RATINGS.header)
-    return row.select(relative_path(F.col("file"), str(folder)).alias("relative_path"))
+    return peek_lines(spark, folder, layouts.RATINGS.header).select(_delivered_path(folder))
+
+
+def trace_genre_sources(spark: SparkSession, data_dir: str, genre: str = SCI_FI) -> DataFrame:
+    """For each title of a genre table, the film files and rating files behind it, and what each pair adds."""
+    lake = unpacked_lake(spark, data_dir, MOVIES_FOLDER, RATINGS_FOLDER)
+    BUILD_SOURCES.register(lake)
+    return genre_sources(lake, genre)
 
 
 def genre_ratings_varchar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +198,25 @@ def run_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.run()
 
 
+def query_reopened_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and mean rating per year in the genre, export and extract tables, found again from the lake's root."""
+    films = unpacked_lake(spark, data_dir, *ARCHIVES)
+    extracts = films.with_database(f"{films.database}_extracts")
+    AllFlows(films, extracts).run()
+    films.close()
+    extracts.close()
+
+    reopen(spark, str(films.root))
+    year = typed_field("year", "int")
+    tables = [(films, GENRE_TABLE, year, "avrating"), (films, EXPORT_TABLE, year, "avrating")]
+    summaries = [
+        f"""SELECT '{name}' AS table_name, {year} AS release_year, count(*) AS title_count, avg({stars}) AS mean_rating
+            FROM {lake.qualified(name)} GROUP BY release_year"""
+        for lake, name, year, stars in [*tables, (extracts, "comedy", "year", "rating")]
+    ]
+    return spark.sql(" UNION ALL ".join(summaries))
+
+
 def save_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Comedy rows of the catalog, selected by a statement, saved as CSV and read back."""
     lake = Lake.scratch(spark)
@@ -206,7 +239,7 @@ def land_rating_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film line after ingestion: typed if it was accepted, raw with its reason if it was quarantined."""
     lines = ingest_movies(unpacked_lake(spark, data_dir, MOVIES_FOLDER)).lines
-    return lines.select("file_name", "status", "movie_id", "title", "genres", "raw_line")
+    return lines.select(delivered_name("file_name").alias("file_name"), "status", "movie_id", "title", "genres", "raw_line")
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +255,8 @@ def load_new_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in file_deliveries():
         deliver_files(lake, data_dir, {RATINGS_FOLDER: files})
         load_rating_files(lake)
-    return load_rating_files(lake).withColumnRenamed("run_no", "load_no")
+    delivered = [delivered_name("file_name").alias("file_name"), F.col("run_no").alias("load_no")]
+    return _summed(load_rating_files(lake), delivered, "row_count", "rating_sum")
 
 
 def refresh_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ RATING_SOURCE_FILES = f"""
     GROUP BY relative_path
 """
 
+TRACE_GENRE_SOURCES = f"""
+    SELECT {sql.FULL_TITLE} AS full_title, 'movies/' || m.file_name AS movie_path,
+           'ratings/' || r.file_name AS rating_path,
+           count(rating) AS rating_count, CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum
+    FROM (SELECT {sql.MOVIE_FIELDS}, file_name FROM {sql.plain(sql.lines("movie_lines", True))}) m
+    JOIN {sql.plain_ratings()} r USING (movie_id)
+    WHERE contains(genres, 'Sci-Fi')
+    GROUP BY ALL
+"""
+
 GENRE_RATINGS_VARCHAR = sql.genre_table(
     f"(SELECT movie_id, left(title, 100) AS title, left(genres, 100) AS genres FROM {sql.plain_movies(header=False)})",
     sql.plain_alt_ratings(),
@@ -100,6 +110,14 @@ EXTRACT_REQUESTED_GENRES = rf"""
           GROUP BY 1, 2)
 """
 
+QUERY_REOPENED_LAKE = f"""
+    SELECT table_name, {sql.integer('"year"')} AS release_year, count(*) AS title_count, avg(avrating) AS mean_rating
+    FROM (SELECT unnest(['scifi', 'export']) AS table_name, "year", avrating FROM ({SCIFI_FROM_FOLDERS})
+          UNION ALL
+          SELECT 'comedy', {sql.YEAR}, trunc(avrating) FROM {_extracted("Comedy")})
+    GROUP BY ALL
+"""
+
 RUN_ALL_FLOWS = f"""
     SELECT 'build_movies' AS output_name, count(*) AS row_count FROM {sql.lines("movie_lines", True)}
     UNION ALL SELECT 'build_ratings', count(*) FROM {sql.lines("rating_lines", True)}

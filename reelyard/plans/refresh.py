@@ -60,8 +60,14 @@ class RunningGenreTable:
             self._expose()
 
     def publish(self, file_format: FileFormat) -> LakePath:
-        rows = self.read().drop("rating_count")
-        return publish_file(self.lake, rows, published_name(self.name, file_format), file_format)
+        """Publish the table's file, unless that was done for this very version and the file is still there."""
+        name, done = published_name(self.name, file_format), self._stored.marker(f"PUBLISHED.{file_format.extension}")
+        was_published = done.exists()
+        if not (was_published and self.lake.path(name).exists()):
+            publish_file(self.lake, self.read().drop("rating_count"), name, file_format)
+        if not was_published:
+            done.write_text("")
+        return self.lake.path(name)
 
     def _expose(self) -> None:
         query = f"SELECT {', '.join(self.read().columns)} FROM {self.lake.qualified(self._stored.name)}"
@@ -84,9 +90,11 @@ class GenreRefresh:
         self.table.add(ratings, _SEED_VERSION)
 
     def apply(self, delivery: DataFrame, file_format: FileFormat = JSON_LINES) -> LakePath:
-        """Add a delivery to the table and publish the table's file again."""
+        """Add a delivery to the table and publish the table's file again. With nothing new, neither is rewritten."""
         if not self.table.version:
             raise NotStoredError("the genre table must be seeded before deliveries are applied")
         delivery_no = self._messages.record(delivery)
-        self.table.add(self._messages.since(self.table.version - _SEED_VERSION), delivery_no + _SEED_VERSION)
+        pending = self._messages.since(self.table.version - _SEED_VERSION)
+        if not pending.isEmpty():
+            self.table.add(pending, delivery_no + _SEED_VERSION)
         return self.table.publish(file_format)

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from reelyard.lake import Lake, check_name
 from reelyard.paths import LakePath
 from reelyard.sinks.formats import RESULT_CSV, FileFormat
-from reelyard.sinks.joining import join_parts
+from reelyard.sinks.joining import write_one_file
 from reelyard.sources.layouts import SOURCE_FOLDERS
 from reelyard.sources.text_tables import drop_text_table
 
@@ -68,37 +66,17 @@ def export_table(
 def publish_file(lake: Lake, rows: DataFrame, relative: str, file_format: FileFormat) -> LakePath:
     """Deliver all ``rows``, in their order, as one file with a stable name.
 
-    The rows are encoded and compressed in parallel, and the finished parts are then joined. An
-    earlier file is replaced only once the new one is complete; no rows give an empty file.
+    An earlier file is replaced only once the new one is complete; no rows give an empty file.
     """
     if not file_format.joinable:
         raise ValueError(f"{file_format.extension} parts cannot be joined into one file")
     target = output_path(lake, relative)
     refuse_overlap(rows, target)
     with lake.staging() as staging:
-        file_format.write(rows, staging / "parts")
-        join_parts(lake.spark, {staging / "joined": (staging / "parts").glob("part-*")})
-        lake.swap_in(staging / "joined", target)
+        lake.swap_in(write_one_file(rows, staging, file_format), target)
     return target
 
 
-def write_ordered_files(
-    rows: DataFrame, staging: LakePath, file: str, order: Sequence[Column | str], line: Column
-) -> dict[str, LakePath]:
-    """Write one text file into ``staging`` for each value of the column ``file``; return them by value.
-
-    One range sort serves all files, so a file of any size is sorted and encoded by many tasks.
-    """
-    lines = rows.orderBy(file, *order).select(file, line.alias("value"))
-    lines.write.option("maxRecordsPerFile", 0).partitionBy(file).text(str(staging / "parts"))
-    parts = defaultdict(list)
-    for part in (staging / "parts").glob("*/part-*"):
-        parts[unquote(part.parent.name.partition("=")[2])].append(part)
-    files = {name: staging / f"joined-{number}" for number, name in enumerate(parts)}
-    join_parts(rows.sparkSession, {path: parts[name] for name, path in files.items()})
-    return files
-
-
 def save_result(lake: Lake, statement: str, results_folder: str) -> tuple[LakePath, DataFrame]:
     """Run a SQL statement and save its result as quoted CSV in a new subfolder of ``results_folder``.
 

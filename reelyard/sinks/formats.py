@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from reelyard.functions.text import escape_for_tabs, plain_decimal
 from reelyard.lake import Lake
 from reelyard.paths import LakePath
 from reelyard.sources.delimited import TextLayout, read_delimited
-from reelyard.sources.text_tables import register_text_table
+from reelyard.sources.text_tables import register_text_table, source_file_sql, traced
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,11 @@ class SparkFormat:
         return spark.read.format(self.source).schema(schema).options(**self.read_options).load(str(path))
 
     def register(self, lake: Lake, name: str, folder: LakePath, schema: StructType) -> None:
-        lake.create_table(name, column_list(schema), self.source, folder, self.read_options)
+        columns, source_file = column_list(schema), source_file_sql(lake, "_metadata.file_path")
+        lake.create_table(name, columns, self.source, folder, self.read_options)
+        if "_source_file" not in schema.names:
+            lake.create_view(traced(name), f"SELECT *, {source_file} FROM {lake.qualified(name)}")
+        lake.record_table(name, "files", folder=lake.relative(folder), columns=columns, file_format=asdict(self))
 
 
 @dataclass(frozen=True)

@@ -1,67 +1,52 @@
-"""Joining the parts that many tasks wrote into whole files.
+"""Files with a name of their own, made from what Spark's writer leaves. Only executors ever touch their bytes.
 
-No row is decoded or compressed again: text files and gzip streams stay valid when laid end to end.
+Where the file system can relink blocks, as HDFS can, many tasks write the parts of a file: text and
+gzip streams stay valid when laid end to end. Elsewhere each file is written by one task.
 """
 
 from __future__ import annotations
 
 import re
-import shutil
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from pathlib import Path
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.paths import LakePath
-from reelyard.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from reelyard.sinks.formats import FileFormat
 
 _PART_NUMBER = re.compile(r"part-(\d+)")
 
-# Up to this many bytes in all are copied faster than a Spark job starts.
-_MAX_DIRECT_COPY_BYTES = 16 << 20
-
-
-def join_parts(spark: SparkSession, files: Mapping[LakePath, Iterable[LakePath]]) -> None:
-    """Create each file from its parts, in the order of the tasks that wrote them. The parts may be used up.
-
-    A lone part is renamed, and HDFS relinks blocks, so neither moves a byte. On a mounted file
-    system the executors copy, one task per file. Other stores are copied through the session.
-    """
-    to_copy, total_bytes = {}, 0
-    for target, written in files.items():
-        parts = sorted(written, key=lambda part: (int(_PART_NUMBER.match(part.name)[1]), part.name))
-        if len(parts) == 1:
-            parts[0].move_to(target)
-            continue
-        sizes = {part: size for part in parts if (size := part.size())}
-        if sizes and parts[0].can_be_relinked():
-            target.relink_from(list(sizes))
-        else:
-            to_copy[target] = list(sizes)
-            total_bytes += sum(sizes.values())
-
-    if total_bytes > _MAX_DIRECT_COPY_BYTES and all(target.mounted_path for target in to_copy):
-        _copy_in_tasks(spark, to_copy)
-    else:
-        for target, parts in to_copy.items():
-            target.copy_from(parts)
-
-
-def _copy_in_tasks(spark: SparkSession, files: Mapping[LakePath, Sequence[LakePath]]) -> None:
-    orders = [(target.parent.mounted_path, [part.mounted_path for part in parts]) for target, parts in files.items()]
-    copies = spark.sparkContext.parallelize(orders, len(orders)).map(lambda order: _concatenate(*order)).collect()
-    for target, name in zip(files, copies):
-        (target.parent / name).move_to(target)
-
 
-def _concatenate(folder: str, parts: Sequence[str]) -> str:
-    """Each attempt writes a file of its own and returns its name, so a task that runs twice does no harm."""
-    name = f"copy-{uuid.uuid4().hex}"
-    with Path(folder, name).open("xb") as whole:
-        for part in parts:
-            with open(part, "rb") as source:
-                shutil.copyfileobj(source, whole)
-    return name
+def write_one_file(rows: DataFrame, staging: LakePath, file_format: FileFormat) -> LakePath:
+    """Write all ``rows``, in their order, as one file below ``staging``."""
+    if not staging.can_relink():
+        numbered = rows.select(F.monotonically_increasing_id().alias("position"), F.struct("*").alias("row"))
+        rows = numbered.repartition(1).sortWithinPartitions("position").select("row.*")
+    file_format.write(rows, staging / "parts")
+    return _joined((staging / "parts").glob("part-*"))
+
+
+def write_ordered_files(
+    rows: DataFrame, staging: LakePath, file: str, order: Sequence[Column | str], line: Column
+) -> dict[str, LakePath]:
+    """Write one text file below ``staging`` for each value of the column ``file``; return them by value."""
+    dealt = rows.repartitionByRange(file, *order) if staging.can_relink() else rows.repartition(file)
+    lines = dealt.sortWithinPartitions(file, *order).select(file, line.alias("value"))
+    lines.write.option("maxRecordsPerFile", 0).partitionBy(file).text(str(staging / "parts"))
+    parts = defaultdict(list)
+    for part in (staging / "parts").glob("*/part-*"):
+        parts[unquote(part.parent.name.partition("=")[2])].append(part)
+    return {name: _joined(written) for name, written in parts.items()}
+
+
+def _joined(written: Iterable[LakePath]) -> LakePath:
+    """The parts of one folder as a single file, in the order of the tasks that wrote them."""
+    first, *more = sorted(written, key=lambda part: int(_PART_NUMBER.match(part.name)[1]))
+    if not any(part.size() for part in more):
+        return first
+    whole = first.parent / "joined"
+    whole.relink_from([part for part in (first, *more) if part.size()])
+    return whole

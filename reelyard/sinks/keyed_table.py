@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelyard.functions.quoting import identifier
 from reelyard.lake import Lake
+from reelyard.session import shuffle_partitions
 from reelyard.sinks.tables import LOAD_NO, AppendTable, Loads, refuse_taken_name
 
 # Marker files: the load is a full copy of the table, or it holds all changes since the last full copy.
 _BASE = "_BASE"
 _ALL_CHANGES = "_ALL_CHANGES"
 
+_SLICE = "key_slice"
+_MAX_SLICES = 1024
+
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys it names.
@@ -24,20 +29,28 @@ class KeyedTable:
     writes nor reads grow with the table's history.
 
     A ``bucketed`` table is never shuffled, neither by a merge nor by a read. Its keys must not be
-    null, and none may have very many rows.
+    null, and none may have very many rows. A ``sliced`` table is partitioned by a hash of its key,
+    so that looking up a small batch of keys reads only their partitions.
     """
 
     MAX_CHANGE_LOADS = 16
     MAX_CHANGE_SHARE = 0.5
 
-    def __init__(self, lake: Lake, name: str, columns: str, key: Sequence[str], bucketed: bool = False):
+    def __init__(
+        self, lake: Lake, name: str, columns: str, key: Sequence[str], bucketed: bool = False, sliced: bool = False
+    ):
         self.lake = lake
         self.name = name
+        self._schema = StructType.fromDDL(columns)
         self._key = [identifier(column) for column in key]
+        self._bucketed = bucketed
         self._equals = "=" if bucketed else "<=>"
         log_name = f"_{name.lstrip('_')}_log"
         refuse_taken_name(lake, name, Loads(lake, log_name))
-        self._log = AppendTable(lake, log_name, columns, bucket_by=key if bucketed else ())
+        stored, partition_by = (f"{columns}, {_SLICE} int", [_SLICE]) if sliced else (columns, [])
+        self._log = AppendTable(lake, log_name, stored, partition_by, bucket_by=key if bucketed else ())
+        self._slices = self._slice_count() if sliced else None
+        lake.record_table(name, "keyed", columns=columns, key=key, bucketed=bucketed, sliced=sliced)
         self._base = self._last_marked(_BASE)
         self._first_change = max(self._last_marked(_ALL_CHANGES), self._base + 1)
         self._register()
@@ -50,15 +63,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.lake.table(self.name)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``keys``."""
+        stored = self.read()
+        if self._slices:
+            touched = [str(number) for number, in keys.select(self._slice()).distinct().collect()]
+            stored = self.lake.spark.sql(self._current(f"{_SLICE} IN ({', '.join(touched)})" if touched else "false"))
+        return self._match(stored, keys, "left_semi")
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the stored rows of the same keys: the input of a merge."""
-        if not self._base:
-            return rows
-        return rows.union(self._match(self.read(), rows, "left_semi").select(*rows.columns))
-
-    def after(self, rows: DataFrame) -> DataFrame:
-        """What the table would hold after an upsert of ``rows``."""
-        return self._overlay(self.read(), rows)
+        return rows.union(self.lookup(rows).select(*rows.columns)) if self._base else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in ``rows``. A ``version`` that is stored already is skipped."""
@@ -68,43 +83,65 @@ class KeyedTable:
             return
         sizes = [loads.path(number).size() for number in loads.numbers() if number >= self._first_change]
         if not self._base or sum(sizes) > self.MAX_CHANGE_SHARE * loads.path(self._base).size():
-            self._log.append(self.after(rows) if self._base else rows, version, _BASE)
+            self._append(self._overlay(self.read(), rows) if self._base else rows, version, _BASE)
             self._log.release_before(self._base)
             self._base, self._first_change = version, version + 1
         elif len(sizes) >= self.MAX_CHANGE_LOADS:
-            self._log.append(self._overlay(self.lake.spark.sql(self._newest_changes()), rows), version, _ALL_CHANGES)
+            self._append(self._overlay(self.lake.spark.sql(self._newest_changes()), rows), version, _ALL_CHANGES)
             self._first_change = version
         else:
-            self._log.append(rows, version)
+            self._append(rows, version)
         self._register()
 
+    def _append(self, rows: DataFrame, version: int, marker: str | None = None) -> None:
+        if self._slices:
+            rows = rows.withColumn(_SLICE, self._slice())
+            rows = rows if self._bucketed else rows.hint("rebalance", _SLICE)
+        self._log.append(rows, version, marker)
+
+    def _slice_count(self) -> int:
+        """A divisor of the number of buckets. Both use Spark's own hash, so each bucket lies in one slice."""
+        buckets = shuffle_partitions(self.lake.spark)
+        divisor = max(count for count in range(1, _MAX_SLICES + 1) if buckets % count == 0)
+        return int(self.lake.fixed_at_first_use(self._log.loads.folder / "_SLICES", str(divisor)))
+
+    def _slice(self) -> Column:
+        types = {identifier(field.name): field.dataType for field in self._schema}
+        return F.pmod(F.hash(*(F.col(column).cast(types[column]) for column in self._key)), self._slices)
+
     def _last_marked(self, marker: str) -> int:
         loads = self._log.loads
         return next((number for number in reversed(loads.numbers()) if (loads.path(number) / marker).exists()), 0)
 
     def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return self._match(stored, rows, "left_anti").union(rows.to(self._log.schema))
+        return self._match(stored, rows, "left_anti").union(rows.to(self._schema))
 
     def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         keys = rows.select(*self._key).distinct().toDF(*(f"_key_{index}" for index in range(len(self._key))))
         same = [F.expr(f"{column} {self._equals} _key_{index}") for index, column in enumerate(self._key)]
         return stored.join(keys, same, how)
 
-    def _loads_between(self, first: int, last: int) -> str:
-        return f"(SELECT * FROM {self.lake.qualified(self._log.name)} WHERE {LOAD_NO} BETWEEN {first} AND {last})"
+    def _loads_between(self, first: int, last: int, condition: str) -> str:
+        log = self.lake.qualified(self._log.name)
+        return f"(SELECT * FROM {log} WHERE {LOAD_NO} BETWEEN {first} AND {last} AND {condition})"
 
-    def _newest_changes(self) -> str:
+    def _newest_changes(self, condition: str = "true") -> str:
         return f"""
-            SELECT * EXCEPT ({LOAD_NO}, _age)
+            SELECT {", ".join(map(identifier, self._schema.names))}
             FROM (SELECT *, rank() OVER (PARTITION BY {", ".join(self._key)} ORDER BY {LOAD_NO} DESC) AS _age
-                  FROM {self._loads_between(self._first_change, self.version)})
+                  FROM {self._loads_between(self._first_change, self.version, condition)})
             WHERE _age = 1
         """
 
-    def _register(self) -> None:
-        query = f"SELECT * EXCEPT ({LOAD_NO}) FROM {self._loads_between(self._base, self._base)} base"
+    def _current(self, condition: str = "true") -> str:
+        """The statement for the table's rows in the partitions that meet ``condition``."""
+        columns = ", ".join(map(identifier, self._schema.names))
+        query = f"SELECT {columns} FROM {self._loads_between(self._base, self._base, condition)} base"
         if (version := self.version) > self._base:
             same = " AND ".join(f"base.{column} {self._equals} changes.{column}" for column in self._key)
-            query += f" LEFT ANTI JOIN {self._loads_between(self._first_change, version)} changes ON {same}"
-            query += f" UNION ALL {self._newest_changes()}"
-        self.lake.create_view(self.name, query)
+            query += f" LEFT ANTI JOIN {self._loads_between(self._first_change, version, condition)} changes ON {same}"
+            query += f" UNION ALL {self._newest_changes(condition)}"
+        return query
+
+    def _register(self) -> None:
+        self.lake.create_view(self.name, self._current())

@@ -94,6 +94,10 @@ class SnapshotTable:
             self._register(version, (self._loads.path(version) / _SCHEMA_FILE).read_text())
         return self.lake.table(self.name)
 
+    def marker(self, name: str) -> LakePath:
+        """The place for an empty file that says something about the newest snapshot."""
+        return self._loads.path(self.version) / f"_{name}"
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the table's next snapshot, or as ``version``, and return the table."""
         previous, columns = self.version, column_list(rows.schema)
@@ -104,6 +108,7 @@ class SnapshotTable:
             (folder / _SCHEMA_FILE).write_text(columns)
 
         refuse_taken_name(self.lake, self.name, self._loads)
+        self.lake.record_table(self.name, "snapshot", partition_by=self.partition_by)
         self._loads.commit(version, write)
         self._register(version, columns)
         self._loads.release_before(previous)
@@ -145,6 +150,7 @@ class AppendTable:
             self._buckets = Buckets(int(count), bucket_by)
         layout = {"partition_by": (LOAD_NO, *partition_by), "buckets": self._buckets}
         lake.create_table(name, f"{columns}, {LOAD_NO} int", "parquet", self.loads.folder, **layout)
+        lake.record_table(name, "append", columns=columns, partition_by=partition_by, bucket_by=bucket_by)
         if self.loads.latest():
             lake.spark.catalog.recoverPartitions(lake.qualified(name))
 
@@ -175,7 +181,7 @@ class AppendTable:
         """Spark writes buckets only into a table, so the folder is one for as long as the write takes."""
         count, columns, interim = self._buckets.count, self._buckets.columns, f"_writing_{folder.name}"
         writer = rows.repartition(count, *columns).write.partitionBy(*self.partition_by).bucketBy(count, *columns)
-        writer.saveAsTable(self.lake.qualified(interim), "parquet", path=str(folder))
+        writer.sortBy(*columns).saveAsTable(self.lake.qualified(interim), "parquet", path=str(folder))
         self.lake.drop(interim)
 
     def _add_partitions(self, load_no: int) -> None:

@@ -1,7 +1,8 @@
 """Text folders as catalog tables that any Spark session can query by name.
 
 Such a table is a typed view over external tables of raw lines, so it copies no data and needs
-neither a Hive SerDe nor this library to be read.
+neither a Hive SerDe nor this library to be read. Spark's views cannot have hidden columns, so each
+table ``NAME`` has a twin ``_NAME_traced`` with one more column, ``_source_file``.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
+from reelyard.functions.text import relative_path_sql
 from reelyard.lake import Lake, check_name
 from reelyard.paths import LakePath
 from reelyard.sources.delimited import TextLayout
@@ -18,17 +20,17 @@ _DECLARED = "Reads the text in"
 # With a separator and a quote that no line can hold, the CSV reader returns whole lines.
 _BELOW_HEADER_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r"}
 
-_ALL_LINES = "SELECT value AS line FROM {text} WHERE value != ''"
+_ALL_LINES = "SELECT _metadata.file_path AS file, value AS line FROM {text} WHERE value != ''"
 
 # In pure SQL only the CSV reader skips a line per file without a shuffle, and it overlooks blank lines:
 # it drops those of white space, and after a blank first line it skips the next one too. The second
 # branch gives those lines back, at the price of another scan and one shuffled row per file split.
 _LINES_BELOW_HEADER = r"""
-    SELECT value AS line FROM {body}
+    SELECT _metadata.file_path AS file, value AS line FROM {body}
     UNION ALL
-    SELECT missed.line
+    SELECT file, missed.line
     FROM (
-        SELECT start, min(position) AS first_position,
+        SELECT file, start, min(position) AS first_position,
                collect_list(struct(position, line)) FILTER (WHERE blank AND line != '') AS blanks,
                min(struct(position, line)) FILTER (WHERE NOT blank AND start = 0) AS skipped
         FROM (
@@ -51,8 +53,21 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
     declaration = f"{_DECLARED} {folder} as {json.dumps(asdict(layout))}"
     if lake.is_declared(check_name(name), declaration):
         lake.refresh(name)
-        return
+    else:
+        _create(lake, name, folder, layout, declaration)
+    lake.record_table(name, "text", folder=lake.relative(folder), layout=asdict(layout))
 
+
+def traced(name: str) -> str:
+    """The name of a file table's twin, which also tells each row's file, relative to the lake's root."""
+    return f"_{name}_traced"
+
+
+def source_file_sql(lake: Lake, file_url: str) -> str:
+    return f"coalesce({relative_path_sql(file_url, str(lake.root))}, {file_url}) AS _source_file"
+
+
+def _create(lake: Lake, name: str, folder: LakePath, layout: TextLayout, declaration: str) -> None:
     drop_text_table(lake, name)
     text, body = _helper_tables(name)
     lake.create_table(text, "value string", "text", folder)
@@ -60,14 +75,15 @@ def register_text_table(lake: Lake, name: str, folder: LakePath, layout: TextLay
         lake.create_table(body, "value string", "csv", folder, _BELOW_HEADER_OPTIONS)
     template = _LINES_BELOW_HEADER if layout.header else _ALL_LINES
     lines = template.format(text=lake.qualified(text), body=lake.qualified(body))
-    split = f"SELECT {layout.fields_sql()} FROM ({lines})"
-    typed = f"SELECT {', '.join(layout.columns_sql())} FROM ({split}) WHERE fields IS NOT NULL"
-    lake.create_view(name, typed, comment=declaration)
+    columns = ", ".join(layout.columns_sql())
+    rows = f"(SELECT file, {layout.fields_sql()} FROM ({lines})) WHERE fields IS NOT NULL"
+    lake.create_view(traced(name), f"SELECT {columns}, {source_file_sql(lake, 'file')} FROM {rows}")
+    lake.create_view(name, f"SELECT {columns} FROM {rows}", comment=declaration)
 
 
 def drop_text_table(lake: Lake, name: str) -> None:
     """Take a table and any raw-line tables behind it out of the catalog. The files stay."""
-    for table in (name, *_helper_tables(name)):
+    for table in (name, traced(name), *_helper_tables(name)):
         lake.drop(table)
 
 

@@ -23,7 +23,6 @@ from reelyard.plans.refresh import RunningGenreTable, pin_genre
 from reelyard.sinks.exports import check_output_table
 from reelyard.sinks.formats import COMMA_TEXT
 from reelyard.sinks.keyed_table import KeyedTable
-from reelyard.sinks.tables import SnapshotTable
 from reelyard.sources import layouts
 from reelyard.sources.delimited import read_delimited
 from reelyard.streaming.runner import run_stream, watch_folder
@@ -56,23 +55,25 @@ class LiveGenreTable:
 
     The stream's state sums up what the feeds have said about each film: the totals of its new
     ratings and its latest catalog message. A batch lays that over the film's starting point and
-    recomputes only the titles that the changed films had or now have. No rating is read twice.
+    recomputes only the titles that the changed films had or now have. No rating is read twice, and
+    every table is looked up by its key, so a batch reads only the partitions that it touches.
     """
 
-    # What a film gives to each of its titles. A row that is not ``listed`` only displaces earlier ones.
-    _SHARES = "movie_id bigint, full_title string, rating_sum double, rating_count bigint, listed boolean"
-    _TITLES = "full_title string, title string, year string, avrating double, listed boolean"
+    # A film's starting point: its catalog rows, which are ``listed``, and one row with the totals of its ratings.
+    # Also what a film gives to each of its titles; there a row that is not ``listed`` only displaces earlier ones.
+    _FILMS = "movie_id bigint, full_title string, rating_sum double, rating_count bigint, listed boolean"
+    # For each title the shares of its films, and one ``pooled`` row that sums them up.
+    _TITLES = f"{_FILMS}, pooled boolean, title string, year string, avrating double"
 
     def __init__(self, lake: Lake, genre: str = SCI_FI, table: str = GENRE_TABLE):
         self.lake = lake
         self.genre = check_pattern(genre)
         self.table = check_output_table(table)
         pin_genre(lake, table, genre)
-        self._first_films = SnapshotTable(lake, f"_{table}_first_films")
-        self._first_totals = SnapshotTable(lake, f"_{table}_first_totals")
-        self._shares = KeyedTable(lake, f"_{table}_shares", self._SHARES, ["movie_id"])
-        self._titles = KeyedTable(lake, f"_{table}_titles", self._TITLES, ["full_title"])
-        listed = f"SELECT title, year, avrating FROM {lake.qualified(self._titles.name)} WHERE listed"
+        self._first = KeyedTable(lake, f"_{table}_first", self._FILMS, ["movie_id"], sliced=True)
+        self._shares = KeyedTable(lake, f"_{table}_shares", self._FILMS, ["movie_id"], sliced=True)
+        self._titles = KeyedTable(lake, f"_{table}_titles", self._TITLES, ["full_title"], sliced=True)
+        listed = f"SELECT title, year, avrating FROM {lake.qualified(self._titles.name)} WHERE pooled AND listed"
         lake.declare_view(table, listed, f"The average ratings of {genre} films, following both feeds")
 
     def read(self) -> DataFrame:
@@ -86,9 +87,9 @@ class LiveGenreTable:
         if self._titles.version:
             return
         titled = movies_by_genre(movies, self.genre).select("movie_id", full_title(F.col("title")).alias("full_title"))
-        films, rated = self._first_films.replace(titled), self._first_totals.replace(film_totals(ratings))
-        self._shares.upsert(join_skewed(films, rated, "movie_id").withColumn("listed", F.lit(True)), version=1)
-        self._titles.upsert(self._pool(self._shares.read()), version=1)
+        self._first.upsert(_listed_beside(titled, film_totals(ratings)), version=1)
+        self._shares.upsert(_shares(*_rows_and_totals(self._first.read())).withColumn("listed", F.lit(True)), version=1)
+        self._titles.upsert(_with_pools(self._shares.read()), version=1)
 
     def follow(self, rating_feed: DataFrame, movie_feed: DataFrame, every: str | None = None) -> DataFrame:
         """Apply the messages of both streams, in whatever order they come, and return the table."""
@@ -112,25 +113,39 @@ class LiveGenreTable:
         if version <= self._shares.version:
             return
         with self.lake.staged(self._shares_of(changed)) as shares:
-            touched = self._shares.with_stored(shares).where("listed").select("full_title").distinct()
-            current = self._shares.after(shares)
-            relevant = current.join(touched.toDF("touched"), F.col("full_title").eqNullSafe(F.col("touched")), "semi")
-            self._titles.upsert(self._pool(relevant.unionByName(touched, allowMissingColumns=True)), version)
+            titles = self._shares.with_stored(shares).where("listed").select("full_title").distinct()
+            with self.lake.staged(titles) as touched:
+                earlier = self._titles.lookup(touched).where("NOT pooled").select(*shares.columns)
+                current = earlier.join(changed, "movie_id", "left_anti").unionByName(shares.where("listed"))
+                self._titles.upsert(_with_pools(_listed_beside(current, touched)), version)
             self._shares.upsert(shares, version)
 
     def _shares_of(self, changed: DataFrame) -> DataFrame:
         """The new shares of the changed films."""
         ids = changed.select("movie_id")
-        first_totals = self._first_totals.read().join(ids, "movie_id", "left_semi")
+        first_rows, first_totals = _rows_and_totals(self._first.lookup(ids))
         rated = first_totals.union(changed.where("rated").select(*first_totals.columns))
-        never_edited = changed.where(F.col("message").isNull()).select("movie_id")
-        first_rows = join_skewed(self._first_films.read(), never_edited, "movie_id")
-        rows = first_rows.union(changed.where("message.belongs").select("movie_id", "message.title"))
-        listed = join_skewed(rows, rated.groupBy("movie_id").agg(*summed_totals()), "movie_id")
-        unlisted = ids.withColumn("listed", F.lit(False))
-        return listed.withColumn("listed", F.lit(True)).unionByName(unlisted, allowMissingColumns=True)
-
-    @staticmethod
-    def _pool(shares: DataFrame) -> DataFrame:
-        pooled = shares.groupBy("full_title").agg(*summed_totals(), (F.count_if("listed") > 0).alias("listed"))
-        return pooled.select("full_title", *genre_columns(), "listed")
+        unedited = join_skewed(first_rows, changed.where(F.col("message").isNull()).select("movie_id"), "movie_id")
+        rows = unedited.union(changed.where("message.belongs").select("movie_id", "message.title"))
+        return _listed_beside(_shares(rows, rated.groupBy("movie_id").agg(*summed_totals())), ids)
+
+
+def _listed_beside(listed: DataFrame, others: DataFrame) -> DataFrame:
+    marked = listed.withColumn("listed", F.lit(True))
+    return marked.unionByName(others.withColumn("listed", F.lit(False)), allowMissingColumns=True)
+
+
+def _rows_and_totals(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = first.where("listed").select("movie_id", "full_title")
+    return rows, first.where("NOT listed").select("movie_id", "rating_sum", "rating_count")
+
+
+def _shares(rows: DataFrame, rated: DataFrame) -> DataFrame:
+    return join_skewed(rows, rated, "movie_id")
+
+
+def _with_pools(shares: DataFrame) -> DataFrame:
+    """The listed shares, and for every title in ``shares`` its pooled row, which is listed if it has any."""
+    pools = shares.groupBy("full_title").agg(*summed_totals(), F.bool_or("listed").alias("listed"))
+    pooled = pools.select("*", *genre_columns(), F.lit(True).alias("pooled"))
+    return pooled.unionByName(shares.where("listed").withColumn("pooled", F.lit(False)), allowMissingColumns=True)

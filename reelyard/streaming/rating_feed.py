@@ -85,7 +85,7 @@ def rating_sessions(
     them leaves one.
     """
     columns = f"{SESSION_COLUMNS}, avrating double"
-    stored = KeyedTable(lake, check_output_table(table), columns, ["user_id"], bucketed=True)
+    stored = KeyedTable(lake, check_output_table(table), columns, ["user_id"], bucketed=True, sliced=True)
 
     def add(messages: DataFrame, load_no: int) -> None:
         sessions = merge_sessions(stored.with_stored(session_fragments(messages, gap_minutes)), gap_minutes)

@@ -13,11 +13,13 @@ from reelyard.sinks.exports import check_output_table
 from reelyard.sinks.tables import LOAD_NO, AppendTable
 from reelyard.streaming.runner import run_stateless_stream
 
-_EVENTS = "user_id bigint, movie_id bigint, at timestamp_ntz, week int, tag_text string, rating double, kind string"
+_EVENTS = """user_id bigint, movie_id bigint, at timestamp_ntz, week int, tag_text string, rating double, kind string,
+    quarter int"""
 _PAIRS = (
     "user_id bigint, movie_id bigint, tag_text string, tagged_at timestamp_ntz, rating double, rated_at timestamp_ntz"
 )
 _WEEK_SECONDS = 7 * 86400
+_QUARTER_WEEKS = 13
 
 
 def pair_tags_with_ratings(
@@ -31,15 +33,15 @@ def pair_tags_with_ratings(
     """Append every pair of a tag and a rating at most ``within_minutes`` apart as soon as both have arrived.
 
     Either row may be years late, so a stream-to-stream join would have to hold both streams in
-    its state for ever. They are kept in a Parquet table instead, sorted by time, and a batch
-    looks only at the weeks that its own rows touch.
+    its state for ever. They are kept in a Parquet table instead, partitioned by quarter and sorted
+    by week. A batch opens only the quarters that its own rows touch, and reads only their weeks.
     """
-    events = AppendTable(lake, f"_{check_output_table(table)}_events", _EVENTS, partition_by=["kind"])
+    events = AppendTable(lake, f"_{check_output_table(table)}_events", _EVENTS, partition_by=["quarter"])
     pairs = AppendTable(lake, table, _PAIRS)
     reach = within_minutes * 60
 
     def add(batch: DataFrame, load_no: int) -> None:
-        events.append(batch.sortWithinPartitions("kind", "week"), load_no)
+        events.append(batch.hint("rebalance", "quarter").sortWithinPartitions("quarter", "kind", "week"), load_no)
         new = events.read().where(F.col(LOAD_NO) == load_no)
         if load_no == 1:
             found = _match_in_time(new, new, reach)
@@ -55,7 +57,8 @@ def pair_tags_with_ratings(
 
 def _as_events(rows: DataFrame, kind: str, time: str) -> DataFrame:
     events = complete(rows, "user_id", "movie_id", time).withColumnRenamed(time, "at")
-    return events.withColumns({"week": _slot(_WEEK_SECONDS).cast("int"), "kind": F.lit(kind)})
+    week, quarter = (_slot(weeks * _WEEK_SECONDS).cast("int") for weeks in (1, _QUARTER_WEEKS))
+    return events.withColumns({"week": week, "quarter": quarter, "kind": F.lit(kind)})
 
 
 def _match_in_time(tags_from: DataFrame, ratings_from: DataFrame, reach: int) -> DataFrame:
@@ -84,6 +87,7 @@ def _slots_near(width: int, reach: int) -> Column:
 
 
 def _weeks_near(events: DataFrame, reach: int) -> Column:
-    """A filter that the Parquet reader can skip data by. The calendar bounds the list of weeks."""
+    """A filter that prunes partitions and Parquet pages. The calendar bounds the list of weeks."""
     weeks = events.select(_slots_near(_WEEK_SECONDS, reach).alias("week")).distinct().collect()
-    return F.col("week").isin([row.week for row in weeks])
+    quarters = {row.week // _QUARTER_WEEKS for row in weeks}
+    return F.col("quarter").isin(quarters) & F.col("week").isin([row.week for row in weeks])

@@ -61,6 +61,5 @@ def data_files(folder: Path) -> list[str]:
 
 def restarted(lake: Lake) -> Lake:
     """The same lake as a new process without a metastore finds it: all files, and no table."""
-    for table in lake.spark.sql(f"SHOW TABLES IN {lake.database}").collect():
-        lake.drop(table.tableName)
+    lake.close()
     return lake.with_database(lake.database)

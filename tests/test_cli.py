@@ -9,6 +9,7 @@ import pytest
 from reelyard.cli import main
 from reelyard.commands import MODELS, STREAMS, named_queries
 from reelyard.plans import queries_sql as flows_sql
+from reelyard.plans.reopen import reopen
 from reelyard.reports import queries_sql as reports_sql
 from reelyard.session import materialize, shared_folder
 from tests import samples
@@ -38,6 +39,29 @@ def test_all_flows_run_from_one_command(sample_lake, root, run, capsys):
     assert (root / "scifi/scifi-movies.csv.gz").exists() and (root / "Comedy/comedy-films.tsv").exists()
 
 
+def test_a_later_process_finds_every_table_by_name_and_writes_nothing_for_it(spark, sample_lake, root, run, odd_dir):
+    films, extracts = sample_lake, sample_lake.with_database(f"{sample_lake.database}_x")
+    assert run("build", "--genre", "Action") == run("build", "--replace") == run("ingest", "ratings") == 0
+    assert run("run-all", "--extract-database", extracts.database) == run("export", "--format", "json") == 0
+    assert run("merge", "movies", f"{odd_dir}/movie_updates.parquet", "--data", odd_dir) == 0
+    names = [films.qualified(name) for name in ("ratings", "scifi", "export", "clean_ratings", "movie_catalog")]
+    names += [extracts.qualified(name) for name in ("ratings", "comedy")]
+    before = {name: (spark.table(name).dtypes, spark.table(name).collect()) for name in names}
+    files = set(root.rglob("*"))
+
+    films.close()
+    extracts.close()
+    assert set(reopen(spark, str(root))) == {films.database, extracts.database}
+    assert set(root.rglob("*")) == files
+    for name, (dtypes, rows) in before.items():
+        assert spark.table(name).dtypes == dtypes
+        assert_same_rows(spark.table(name), rows)
+
+    extracts.close()
+    assert run("sql", f"SELECT count(*) AS n FROM {extracts.database}.comedy") == 0
+    assert [file.read_text() for file in root.glob("results/*/*.csv")] == ['"n"\n"2"\n']
+
+
 def test_file_commands(sample_lake, root, run):
     statement = f"SELECT count(*) FROM {sample_lake.database}.movies"
     assert [run("ingest", "movies"), run("load"), run("watch"), run("sql", statement)] == [0] * 4

@@ -10,7 +10,7 @@ from reelyard import Lake
 from reelyard.operators.genre_ratings import genre_ratings
 from reelyard.plans.build import build, build_every_genre, read_genre
 from reelyard.plans.export import export, verify
-from reelyard.plans.extract import MAX_REQUESTS, Extract, extract, extract_many, extract_requests
+from reelyard.plans.extract import Extract, extract, extract_many, extract_requests
 from reelyard.plans.queries import locate_table_file
 from reelyard.plans.run_all import AllFlows
 from reelyard.session import small_table
@@ -192,10 +192,25 @@ def test_requests_are_served_or_refused_with_a_reason(spark, sample_lake, root):
     }
 
 
-def test_too_many_requests_are_refused_rather_than_cut_short(spark, sample_lake):
-    requests = spark.range(MAX_REQUESTS + 1).selectExpr("concat('t', id) AS table_name", "'War' AS genre")
-    with pytest.raises(ValueError, match="several runs"):
-        extract_requests(sample_lake, requests)
+def test_more_requests_than_one_pass_takes_are_all_served(spark, sample_lake):
+    requests = [("a", "Action"), ("c", "Comedy"), ("s", "Sci-Fi"), *((f"t{number}", None) for number in range(1_100))]
+    table = small_table(spark, requests, SCHEMAS["genre_requests"])
+    assert len(extract_requests(sample_lake, table)[1]) == 1_100
+    tables, _ = extract_requests(sample_lake, table.where("genre IS NOT NULL"), requests_per_pass=2)
+    assert {name: rows.count() for name, rows in tables.items()} == {"a": 1, "c": 2, "s": 8}
+
+
+def test_a_statement_can_name_the_file_behind_any_row_of_a_file_table(spark, sample_lake):
+    all_flows(sample_lake).run()
+
+    def sources(database, table):
+        return spark.sql(f"SELECT _source_file, count(*) FROM {database}._{table}_traced GROUP BY 1").collect()
+
+    assert sources(sample_lake.database, "ratings") == [("ratings/ratings.csv", 15)]
+    assert sources(f"{sample_lake.database}_x", "comedy") == [("Comedy/comedy-films.tsv", 2)]
+    for file_format in (COMMA_TEXT, JSON_LINES):
+        export(sample_lake, file_format=file_format)
+        assert {file[:12] for file, _ in sources(sample_lake.database, "export")} == {"export/part-"}
 
 
 def test_every_genre_is_stored_once_read_alone_and_replaced_whole(spark, lake):
@@ -208,7 +223,7 @@ def test_every_genre_is_stored_once_read_alone_and_replaced_whole(spark, lake):
     assert_same_rows(replaced.select("genre"), [("Drama",), ("War",)])
 
 
-@pytest.mark.parametrize("rename", [1, 2, 4, 6])
+@pytest.mark.parametrize("rename", [1, 2, 3, 4])
 def test_a_full_run_stopped_anywhere_is_completed_by_a_restart(sample_lake, root, rename):
     assert was_stopped(all_flows(sample_lake).run, rename)
     assert not (root / "Comedy").exists()

@@ -136,7 +136,7 @@ def test_times_ignore_the_session_zone(spark, values):
 
 def test_relative_paths_are_decoded_and_anchored(spark):
     cases = {"s3a://b/my%20lake/x/a+b%25.csv": "x/a+b%.csv", "s3a://b/my%20lake2/a.csv": None}
-    assert evaluate(spark, cases, text.relative_path(F.col("x"), "s3a://b/my lake")) == list(cases.values())
+    assert evaluate(spark, cases, text.relative_path("x", "s3a://b/my lake")) == list(cases.values())
 
 
 def test_quoted_names_and_values_mean_themselves(spark):

@@ -9,15 +9,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reelyard.functions.text import relative_path
 from reelyard.plans import queries_sql as sql
 from reelyard.plans.ingest import ingest_movies, ingest_ratings, load_rating_files
-from reelyard.plans.landing import land_ratings, unpack_archive
+from reelyard.plans.landing import delivered_name, land_ratings, unpack_archive
 from reelyard.plans.refresh import GenreRefresh
 from reelyard.plans.upserts import CurrentRatings, MovieCatalog
 from reelyard.session import small_table
 from reelyard.sources.datasets import LINE_ARCHIVE, RATING, load_all
 from reelyard.sources.delimited import read_delimited
 from reelyard.sources.layouts import RATINGS_ALT
+from reelyard.sources.lines import archived_lines, read_lines
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import failing, was_stopped
@@ -30,6 +32,16 @@ def test_unpacking_restores_files_byte_for_byte(spark, lake, root, large_scale_p
     assert (root / "in/b").read_bytes() == b"x\r\n\n"
 
 
+def test_long_files_are_unpacked_in_parts_that_read_the_same_with_and_without_headers(spark, lake, root):
+    lines = [(-number, "long.csv", f"line {number}") for number in range(500)] + [(1, "b~part1", "x"), (2, "b~part1", " ")]
+    archive = small_table(spark, lines, LINE_ARCHIVE)
+    folder = unpack_archive(lake, archive, "in", part_bytes=500)
+    assert max(file.stat().st_size for file in (root / "in").iterdir()) < 800
+    for header in (False, True):
+        found = read_lines(spark, folder, header).select(delivered_name(relative_path("file", str(folder))), "line")
+        assert_same_rows(found, archived_lines(archive, header))
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "a/b", "_hidden", ".."])
 def test_unpacking_refuses_names_that_leave_the_folder_or_hide(spark, lake, root, name):
     with pytest.raises(ValueError, match="unsafe"):
@@ -116,6 +128,16 @@ def test_a_refresh_survives_stops_repeats_and_reordering(spark, lake, root, odd_
     assert published.count(b"\n") == refresh.table.read().count()
 
 
+def test_a_delivery_with_nothing_new_rewrites_neither_table_nor_file(spark, lake, root, odd_dir):
+    movies, ratings, feed = load_all(spark, odd_dir, "movies", "ratings", "rating_updates")
+    refresh = GenreRefresh(lake, movies)
+    refresh.seed(ratings)
+    published = refresh.apply(feed).file_version()
+    again = GenreRefresh(samples.restarted(lake), movies)
+    assert again.apply(feed).file_version() == published
+    assert again.table.version == 2 and not (root / "_history").exists()
+
+
 @pytest.mark.parametrize(
     ("kind", "inputs", "statement"),
     [

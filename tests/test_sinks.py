@@ -60,19 +60,35 @@ def test_comma_text_refuses_values_that_would_shift_columns(spark, lake, root, t
     assert not (root / "out").exists()
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_a_published_file_holds_all_parts_in_order(spark, lake, root, monkeypatch, large):
-    if large:
-        monkeypatch.setattr("reelyard.sinks.joining._MAX_DIRECT_COPY_BYTES", 0)
-        monkeypatch.delattr(LakePath, "copy_from")
+def test_a_published_file_holds_all_parts_in_order(spark, lake, root):
     numbers = spark.range(0, 3000, numPartitions=13)
     file = publish_file(lake, numbers, "out/f.csv.gz", COMMA_TEXT)
     assert gzip.decompress((root / "out/f.csv.gz").read_bytes()).split() == [b"%d" % n for n in range(3000)]
     assert COMMA_TEXT.read(spark, file, numbers.schema).count() == 3000
 
 
+def test_on_a_store_that_cannot_relink_the_file_of_a_task_is_only_renamed(spark, tmp_path, monkeypatch):
+    renamed, move_to = [], LakePath.move_to
+    monkeypatch.setattr(LakePath, "move_to", lambda source, target: (renamed.append(source), move_to(source, target)))
+    with settings(spark, {"fs.viewfs.mounttable.store.link./mounted": tmp_path.as_uri()}):
+        lake = Lake(spark, "viewfs://store/mounted/lake", "unused")
+        publish_file(lake, spark.range(0, 3000, numPartitions=13), "out/f.tsv", TAB_TEXT)
+    assert (tmp_path / "lake/out/f.tsv").read_text().split() == list(map(str, range(3000)))
+    assert [source.name[:10] for source in renamed] == ["part-00000"]
+
+
+def test_a_run_keeps_no_history_of_its_own_files_but_of_all_others(lake, root, rows):
+    for _ in range(3):
+        publish_file(lake, rows, "out/f.tsv", TAB_TEXT)
+    assert not (root / "_history").exists()
+    (root / "out/f.tsv").write_text("edited by hand")
+    publish_file(lake, rows, "out/f.tsv", TAB_TEXT)
+    publish_file(lake.with_database("later_run"), rows.limit(0), "out/f.tsv", TAB_TEXT)
+    assert sorted(file.read_text()[:6] for file in root.glob("_history/*/out/f.tsv")) == ["Static", "edited"]
+
+
 def test_parts_are_relinked_where_the_file_system_can(spark, root, monkeypatch):
-    monkeypatch.delattr(LakePath, "copy_from")
+    monkeypatch.setattr(type(spark.range(0)), "repartition", None)
     can_concat = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     with settings(spark, can_concat):
         publish_file(Lake(spark, str(root), "unused"), spark.range(0, 9, numPartitions=12), "out/f.tsv", TAB_TEXT)
@@ -92,7 +108,7 @@ def test_a_failed_or_stopped_publication_leaves_the_earlier_file(lake, root, row
     before = (root / "out/f.tsv").read_bytes()
     with pytest.raises(Exception, match="task failed"):
         publish_file(lake, failing(rows), "out/f.tsv", TAB_TEXT)
-    for rename in (1, 2, 3):
+    for rename in (1, 2):
         assert was_stopped(lambda: publish_file(lake, rows.limit(1), "out/f.tsv", TAB_TEXT), rename)
         assert (root / "out/f.tsv").read_bytes() == before
     assert list((root / "_staging").iterdir()) == []

@@ -98,7 +98,8 @@ def test_a_text_table_copies_nothing_shows_new_files_and_keeps_them_when_dropped
         return sample_lake.table("ratings")
 
     assert register().count() == 15
-    assert {str(path.relative_to(root)) for path in root.rglob("*") if path.is_file()} == set(samples.FILES)
+    record = f"{sample_lake.database}.db/_tables/ratings/000000.json"
+    assert {str(path.relative_to(root)) for path in root.rglob("[!.]*") if path.is_file()} == {*samples.FILES, record}
 
     samples.write_files(root, {"ratings/more.csv": samples.MORE_RATINGS})
     assert register().count() == 16

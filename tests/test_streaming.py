@@ -134,6 +134,16 @@ def test_a_tag_finds_an_earlier_batchs_rating_across_any_midnight_of_the_week(sp
     assert tagged(lake, inbox).count() == len(years)
 
 
+def test_a_batch_of_tags_opens_only_the_quarters_near_it(spark, lake, root, tmp_path):
+    inbox = Inbox(spark, "", tmp_path / "inbox")
+    inbox.send("movie_tags")
+    inbox.send("ratings", *[(1, 1, 4.0, datetime(year, 6, 1)) for year in (2010, 2020)])
+    tagged(lake, inbox)
+    min(root.rglob("quarter=*/*.parquet")).write_text("corrupted on purpose, so that opening it would fail")
+    inbox.send("movie_tags", (1, 1, "recent", datetime(2020, 6, 1)))
+    assert tagged(lake, inbox).count() == 1
+
+
 def test_a_film_appears_once_rated_takes_its_ratings_to_a_new_title_and_leaves(spark, lake, tmp_path):
     inbox, table, sent = Inbox(spark, "", tmp_path / "inbox"), LiveGenreTable(lake), datetime(2025, 1, 1)
     table.seed(small_table(spark, [], MOVIE), small_table(spark, [], RATING))
@@ -153,7 +163,7 @@ def published_lines(root):
     return gzip.decompress((root / "scifi/scifi-movies.csv.gz").read_bytes()).count(b"\n")
 
 
-@pytest.mark.parametrize("rename", [1, 2, 4])
+@pytest.mark.parametrize("rename", [1, 2, 3])
 def test_arriving_files_update_the_table_and_its_published_file(sample_lake, root, rename):
     assert_same_rows(follow_rating_files(sample_lake), samples.SCIFI)
     samples.write_files(root, {"ratings/more.csv": samples.MORE_RATINGS})

@@ -15,6 +15,15 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The keys are set into a blocked Bloom filter, a table of at most ``_WORDS`` rows however many
     keys there are, so it can always be broadcast.
     """
+    return _probe(facts, wanted, key, "left_semi")
+
+
+def certain_misses(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``facts`` that ``likely_matches`` leaves out."""
+    return _probe(facts, wanted, key, "left_anti")
+
+
+def _probe(facts: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(F.col(key).cast("long"))
 
     def bit(shift: int) -> Column:
@@ -23,4 +32,4 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word, mask = F.pmod(hashed, _WORDS), bit(32).bitwiseOR(bit(48))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return facts.join(F.broadcast(words), is_set, "left_semi")
+    return facts.join(F.broadcast(words), is_set, how)

@@ -43,7 +43,7 @@ def test_one_whole_row_of_each_group_stays(spark, heavy_share):
     assert_same_rows([row[:1] for row in rows], [(keep,) for _, _, keep in groups(ROWS)])
 
 
-def test_heavy_groups_are_found_among_far_more_digests_than_counters(spark):
+def test_heavy_groups_are_found_among_far_more_digests_than_counters(spark, large_scale_plans):
     digest = "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id < 3000 THEN -2 WHEN id < 5900 THEN -3 ELSE id END)"
     digests = spark.range(0, 100_000, numPartitions=5).selectExpr("id AS doc_id", f"{digest} AS text_sha256")
     assert_same_rows(heavy_winners(digests, 0.02), [("-1", 99_999, 33_334), ("-2", 2_999, 2_000)])

@@ -1,40 +1,53 @@
 """Approximate nearest neighbours of many queries among all vectors of a table, by Euclidean distance.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of their id, so that not even a flood of equal
-vectors can crowd a task. Each shard is indexed (see ``projected_index``) and searched by each block. Only a query's best
-``k`` of each shard leave a task.
+The index is one kd-tree over projections (see ``projected_index``). Its top levels, fitted on a sample, cut the space
+into *regions*; the tree below each region is built in a task. A query first searches its own region. The distance of
+its k-th find then tells, by the same chi-square test, which other regions it must still visit, and how deep.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelyard.llm.projected_index import ProjectedIndex, chi_square_quantile
+from reelyard.llm.arrays import as_lists, offsets_of
+from reelyard.llm.projected_index import ProjectedIndex, Projection, Regions
 from reelyard.operators.ranking import top_per_group
 from reelyard.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# A shard or block holds about this many components, 16 MB, but shards get smaller while that uses idle partitions.
+# A task holds vectors, and queries, of about this many components: 16 MB. Regions are smaller while partitions idle.
 _MAX_COMPONENTS = 1 << 21
-_MIN_SHARD_COMPONENTS = 1 << 18
+_MIN_REGION_COMPONENTS = 1 << 18
+_SAMPLED_PER_REGION = 16
+_QUERIES_ROUTED_AT_ONCE = 64
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, confidence: float = 0.98, projections: int = 12, seed: int = 0
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    confidence: float = 0.98,
+    projections: int = 12,
+    sample_rows: int = 262_144,
+    seed: int = 0,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest ``vectors`` found for each of ``queries``.
 
     Both tables have the columns ``vec_id`` and ``embedding``, and a query never finds its own id. ``score`` is the
-    exact distance in double precision; ties go to the smaller id. Every vector is indexed and no number of candidates
-    is fixed: each true neighbour is found with a probability of at least ``confidence``.
+    exact distance in double precision; ties go to the smaller id. About ``sample_rows`` vectors shape the regions, but
+    all are searched and no number of candidates is fixed: each true neighbour is found with a probability of at least
+    ``confidence``.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
     Rows that share an id count once, with the vector that sorts last. Vectors of different lengths never meet. A
@@ -42,46 +55,86 @@ def nearest_neighbours(
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and the confidence between 0 and 1")
-    quantile = chi_square_quantile(confidence, projections)
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("vec_id")
-        ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-        matrix = tile["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(tile), -1)
-        if is_query.all() or not is_query.any():
-            return _FOUND.empty_table()
-        index = ProjectedIndex(ids[~is_query], matrix[~is_query], projections, seed)
-        found, scores, _ = zip(*(index.search(ids[row], matrix[row], k, quantile) for row in np.flatnonzero(is_query)))
-        askers = np.repeat(ids[is_query], [len(neighbours) for neighbours in found])
-        return pa.table([askers, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)
-
-    key = ["shard", "block", "length"]
-    partitions = shuffle_partitions(vectors.sparkSession)
-    tiles = _tiles(_usable(vectors), _usable(queries), partitions).repartition(partitions, *key)
-    candidates = tiles.groupBy(*key).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    ranked = top_per_group(candidates, ["query_id"], ["score", "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    projection = Projection.with_confidence(confidence, projections, seed)
+    # Ties go to the smaller id, so of equal vectors only the first k + 1 can ever be an answer.
+    stored = materialize(top_per_group(_usable(vectors), ["embedding"], ["vec_id"], k + 1).drop("place"))
+    regions_within = _router(_fit_regions(stored, projection, sample_rows), projection)
+    own_region = regions_within(F.lit(None).cast("double"))[0]
+    stored, asked = (materialize(rows.withColumn("region", own_region)) for rows in (stored, _usable(queries)))
+
+    at_home = materialize(_search(stored, asked.withColumn("radius", F.lit(math.inf)), projection, k))
+    radii = _best(at_home, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
+    reaching = asked.join(radii, "vec_id", "left").fillna({"radius": math.inf})
+    other_regions = F.array_except(regions_within(F.col("radius")), F.array("region"))
+    visits = materialize(reaching.withColumn("region", other_regions)).withColumn("region", F.explode("region"))
+    return _best(at_home.union(_search(stored, visits, projection, k)), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
     valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0))
     per_id = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
-    return materialize(per_id.withColumn("length", F.size("embedding")))
+    return per_id.withColumn("length", F.size("embedding"))
 
 
-def _tiles(vectors: DataFrame, queries: DataFrame, partitions: int) -> DataFrame:
-    """Every vector once for each block of queries, and every query once for each shard."""
-    stored, asked = (rows.agg(F.sum("length")).first()[0] or 1 for rows in (vectors, queries))
-    shards = max(math.ceil(stored / _MAX_COMPONENTS), min(partitions, stored // _MIN_SHARD_COMPONENTS))
-    counts = {"shard": shards, "block": math.ceil(asked / _MAX_COMPONENTS)}
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "*",
-            F.lit(own == "block").alias("is_query"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
-        )
 
-    return placed(vectors, "shard", "block").unionByName(placed(queries, "block", "shard"))
+def _fit_regions(stored: DataFrame, projection: Projection, sample_rows: int) -> Regions:
+    """Only the few projected coordinates of the sample are collected."""
+    rows, components = stored.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    spreading = min(shuffle_partitions(stored.sparkSession), components // _MIN_REGION_COMPONENTS)
+    wanted = max(math.ceil(components / _MAX_COMPONENTS), spreading)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"value": projection.of_lists(batch["embedding"]).ravel()}) for batch in batches)
+
+    sample = stored.where(F.pmod(F.xxhash64("vec_id"), max(rows, 1)) < sample_rows).select("embedding")
+    points = sample.mapInArrow(project, "value double").toArrow()["value"].to_numpy().reshape(-1, projection.dimensions)
+    return Regions(points, min(wanted, len(points) // _SAMPLED_PER_REGION))
+
+
+def _router(regions: Regions, projection: Projection) -> Callable[[Column], Column]:
+    """For a radius, the regions that may hold a vector so near to ``embedding``; for a null radius, only its own."""
+
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for embeddings, radii in batches:
+            points = projection.of_lists(embeddings)
+            reaches = projection.reach(points, radii.to_numpy(zero_copy_only=False))
+            for first in range(0, len(points), _QUERIES_ROUTED_AT_ONCE):
+                some = slice(first, first + _QUERIES_ROUTED_AT_ONCE)
+                rows, found = regions.within(points[some], reaches[some])
+                yield as_lists(found.astype(np.int32), offsets_of(np.bincount(rows)))
+
+    return partial(F.arrow_udf(route, "array<int>"), F.col("embedding"))
+
+
+def _search(stored: DataFrame, visits: DataFrame, projection: Projection, k: int) -> DataFrame:
+    """Search each region with its visitors. Too many vectors are cut into shards, and too many visitors into blocks."""
+    rows = stored.unionByName(visits, allowMissingColumns=True)
+    is_query = F.col("radius").isNotNull()
+    sides = {"shard": ~is_query, "block": is_query}
+    sizes = [F.ceil(F.sum(F.when(own, F.col("length"))) / _MAX_COMPONENTS).alias(name) for name, own in sides.items()]
+    # There are no more regions than sampled rows.
+    tiles = rows.join(F.broadcast(rows.groupBy("region").agg(*sizes).dropna()), "region")
+    for name, own in sides.items():
+        one, every = F.array(F.pmod(F.xxhash64("vec_id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
+    key = ["region", "length", *sides]
+    groups = tiles.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+    return groups.applyInArrow(lambda tile: _search_tile(tile, projection, k), from_arrow_schema(_FOUND))
+
+
+def _search_tile(tile: pa.Table, projection: Projection, k: int) -> pa.Table:
+    tile = tile.sort_by("vec_id")
+    ids, radii = tile["vec_id"].to_numpy(), tile["radius"].to_numpy()
+    matrix = tile["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(tile), -1)
+    indexed, asking = np.flatnonzero(np.isnan(radii)), np.flatnonzero(~np.isnan(radii))
+    if not len(indexed) or not len(asking):
+        return _FOUND.empty_table()
+    index = ProjectedIndex(ids[indexed], matrix[indexed], projection)
+    found, scores, _ = zip(*(index.search(ids[row], matrix[row], k, radii[row]) for row in asking))
+    askers = np.repeat(ids[asking], [len(neighbours) for neighbours in found])
+    return pa.table([askers, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from heapq import heappop, heappush
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelyard.session import ship_with_tasks
 
@@ -20,8 +23,8 @@ ship_with_tasks(__name__)
 
 _LEAF_POINTS = 128
 _FIRST_STEP, _LARGEST_STEP = 32, 1_024
-# Equal vectors may get projections that differ in the last digits, by about this share of their length.
-_ROUNDING = 1e-12
+# Equal vectors may get projections that differ in the last digits, by far less than this share of their length.
+_ROUNDING = 1e-9
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -43,8 +46,70 @@ def _squared_lengths(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
+@dataclass(frozen=True)
+class Projection:
+    """Random directions, fixed by a seed, and the chi-square ``quantile`` at which a search among them stops."""
+
+    dimensions: int
+    seed: int
+    quantile: float
+
+    @classmethod
+    def with_confidence(cls, confidence: float, dimensions: int, seed: int = 0) -> Projection:
+        return cls(dimensions, seed, chi_square_quantile(confidence, dimensions))
+
+    def directions(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length, self.dimensions))
+
+    def of_lists(self, vectors: pa.ListArray) -> np.ndarray:
+        """The projections of vectors of any lengths."""
+        lengths, points = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), self.dimensions))
+        for length in np.unique(lengths):
+            matrix = vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
+            points[lengths == length] = matrix @ self.directions(length)
+        return points
+
+    def reach(self, points: np.ndarray, radii: np.ndarray | float) -> np.ndarray:
+        """The squared projected distance from each point beyond which no vector within its radius is expected."""
+        return self.quantile * (radii + _ROUNDING * np.linalg.norm(points, axis=-1)) ** 2
+
+
+class Regions:
+    """The top of a kd-tree: median cuts of a sample, which divide all space into ``count`` regions or a few more."""
+
+    def __init__(self, sample: np.ndarray, count: int):
+        self._levels = max(count - 1, 0).bit_length()
+        self._axes, self._cuts = np.zeros(1 << self._levels, np.int64), np.zeros(1 << self._levels)
+        members = {1: sample}
+        for node in range(1, 1 << self._levels):
+            own = members.pop(node)
+            self._axes[node], lower, upper = _halves(own)
+            self._cuts[node] = own[upper[0], self._axes[node]]
+            members[2 * node], members[2 * node + 1] = own[lower], own[upper]
+
+    def within(self, points: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's row beside its own region and any other within its squared reach, which may be NaN for none."""
+        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(points.shape)
+        for _ in range(self._levels):
+            beyond_cut = points[rows, self._axes[nodes]] - self._cuts[nodes]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(rows)), self._axes[nodes]] = beyond_cut
+            near, crosses = 2 * nodes + (beyond_cut >= 0), _squared_lengths(far_gaps) <= reaches[rows]
+            rows, nodes = np.append(rows, rows[crosses]), np.append(near, near[crosses] ^ 1)
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
+        order = np.argsort(rows, kind="stable")
+        return rows[order], nodes[order] - (1 << self._levels)
+
+
+def _halves(points: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The widest coordinate, and the rows below and from its median."""
+    axis, middle = np.argmax(np.ptp(points, axis=0)), len(points) // 2
+    order = np.argpartition(points[:, axis], middle)
+    return axis, order[:middle], order[middle:]
+
+
 class KdTree:
-    """Points halved again and again along their widest coordinate. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """Points halved again and again. Node ``n`` has the children ``2n`` and ``2n + 1``."""
 
     def __init__(self, points: np.ndarray):
         self._first_leaf = 1 << (math.ceil(len(points) / _LEAF_POINTS) - 1).bit_length()
@@ -54,9 +119,8 @@ class KdTree:
             own = points[members[node]]
             self._lows[node], self._highs[node] = own.min(axis=0), own.max(axis=0)
             if node < self._first_leaf:
-                middle, widest = len(own) // 2, np.argmax(self._highs[node] - self._lows[node])
-                rows = members.pop(node)[np.argpartition(own[:, widest], middle)]
-                members[2 * node], members[2 * node + 1] = rows[:middle], rows[middle:]
+                rows, (_, lower, upper) = members.pop(node), _halves(own)
+                members[2 * node], members[2 * node + 1] = rows[lower], rows[upper]
         self._leaves = {node: (rows, points[rows]) for node, rows in members.items()}
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -89,28 +153,29 @@ class KdTree:
 class ProjectedIndex:
     """Vectors with their ids, and a kd-tree over their projections."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._ids, self._vectors = ids, vectors
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
+        self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._directions = projection.directions(vectors.shape[1])
         self._tree = KdTree(vectors @ self._directions)
 
-    def search(self, query_id: int, query: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and distances of the ``k`` nearest vectors found, other than ``query_id``, and the number verified.
-
-        The search stops when the squared projected distance exceeds ``quantile`` times the k-th squared distance.
-        """
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, radius: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and distances of the ``k`` nearest other vectors found within ``radius``, and the number verified."""
         ids, distances, verified = np.empty(0, np.int64), np.empty(0), 0
-        reach, slack, step = math.inf, _ROUNDING * math.sqrt(query @ query), _FIRST_STEP
-        for rows, projected, horizon in self._tree.nearest_first(query @ self._directions):
+        point, step = query @ self._directions, _FIRST_STEP
+        reach = self._projection.reach(point, radius)
+        for rows, projected, horizon in self._tree.nearest_first(point):
             while count := np.searchsorted(projected[:step], reach, "right"):
                 others = rows[:count][self._ids[rows[:count]] != query_id]
                 measured = np.sqrt(_squared_lengths(self._vectors[others] - query))
-                near = measured <= (distances[-1] if len(ids) == k else math.inf)
-                ids, distances = np.append(ids, self._ids[others[near]]), np.append(distances, measured[near])
-                best = np.lexsort((ids, distances))[:k]
-                ids, distances, verified = ids[best], distances[best], verified + len(others)
-                if len(ids) == k:
-                    reach = quantile * (distances[-1] + slack) ** 2
+                if (near := measured <= radius).any():
+                    ids, distances = np.append(ids, self._ids[others[near]]), np.append(distances, measured[near])
+                    best = np.lexsort((ids, distances))[:k]
+                    ids, distances = ids[best], distances[best]
+                    radius = distances[-1] if len(ids) == k else radius
+                    reach = self._projection.reach(point, radius)
+                verified += len(others)
                 rows, projected, step = rows[count:], projected[count:], min(2 * step, _LARGEST_STEP)
             if horizon > reach:
                 break

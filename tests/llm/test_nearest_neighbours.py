@@ -11,7 +11,7 @@ import pytest
 from reelyard.llm import nearest_neighbours as search
 from reelyard.llm import queries
 from reelyard.llm.datasets import load
-from reelyard.llm.projected_index import KdTree, ProjectedIndex, chi_square_quantile
+from reelyard.llm.projected_index import KdTree, ProjectedIndex, Projection, Regions, chi_square_quantile
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents
 
@@ -35,16 +35,18 @@ def test_the_query_has_high_recall_and_exact_scores(spark):
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     found = sorted(result.collect())
     assert [row[:2] for row in found] == sorted(row[:2] for row in expected)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    exact = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.95 * len(expected)
 
 
-def test_a_flood_of_equal_vectors_over_many_tasks_ties_to_the_smaller_ids(spark, large_scale_plans, monkeypatch):
+@pytest.mark.parametrize("sample_rows", [1, 1_000], ids=["one region in shards", "many regions"])
+def test_a_flood_of_equal_vectors_ties_to_the_smaller_ids(spark, large_scale_plans, monkeypatch, sample_rows):
     monkeypatch.setattr(search, "_MAX_COMPONENTS", 800)
     dice = np.random.default_rng(0)
     vectors = {n: [0.5] * 8 if n % 3 == 0 else dice.normal(n % 5 * 3, size=8).tolist() for n in range(-300, 600)}
     table = documents(spark, vectors.items(), COLUMNS)
-    found = search.nearest_neighbours(table, table.where("vec_id % 4 = 0"), k=5, confidence=1 - 1e-9)
+    found = search.nearest_neighbours(table, table.where("vec_id % 4 = 0"), 5, 1 - 1e-9, sample_rows=sample_rows)
     assert_same_rows(found, brute_force(vectors, range(-300, 600, 4), 5))
 
 
@@ -69,12 +71,22 @@ def test_the_tree_hands_out_every_point_in_order(count):
     assert rows.tolist() == np.argsort(np.linalg.norm(points - query, axis=1)).tolist()
 
 
+def test_a_reach_leads_to_every_region_with_a_point_in_it_and_to_few_others():
+    points = np.random.default_rng(2).normal(size=(4_000, 3))
+    regions = Regions(points[:1_000], 64)
+    _, homes = regions.within(points, np.full(len(points), np.nan))
+    rows, visited = regions.within(points[:50], np.full(50, 0.1))
+    for row in range(50):
+        assert set(homes[np.square(points - points[row]).sum(axis=1) <= 0.1]) <= set(visited[rows == row])
+    assert len(set(homes)) == 64 and len(visited) < 50 * 8
+
+
 def test_on_clustered_vectors_the_search_stops_early_and_still_finds_them():
     dice = np.random.default_rng(1)
     vectors = np.repeat(dice.normal(size=(200, 48)), 25, axis=0) + dice.normal(0, 0.1, (5_000, 48))
-    index, hits = ProjectedIndex(np.arange(5_000), vectors, projections=8, seed=0), 0
+    index, hits = ProjectedIndex(np.arange(5_000), vectors, Projection.with_confidence(0.95, 8)), 0
     for query in range(0, 5_000, 100):
-        found, _, verified = index.search(query, vectors[query], 10, chi_square_quantile(0.95, 8))
+        found, _, verified = index.search(query, vectors[query], 10)
         hits += len(set(found) & set(np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11]))
         assert verified < 100
     assert hits >= 0.95 * 500

@@ -3,10 +3,11 @@
 1. Documents with equal sets collapse into one *node*, so exact copies are never compared.
 2. Nodes that share a prefix shingle (see ``shingles``) meet in a *cell*, named after the smallest node that has the
    shingle. Near copies share dozens of prefix shingles but only a cell or two, so their sets travel once or twice.
-3. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size. A task indexes one block of a
-   tile and runs the nodes of the other against it with DivideSkip (see ``t_occurrence``).
-4. A tile returns no pairs, only each node's number of links and the smallest node that it reaches within the tile.
-   Those edges are joined into connected components.
+3. A large cell is first searched with its most central node alone. What links to that *pivot* is one class already and
+   is not compared any further, so a large family of near copies costs about as much as it has members.
+4. What is left of a cell is cut into blocks, and two blocks make a *tile* of bounded size. A task indexes one of them
+   and runs the nodes of the other against it with DivideSkip (see ``tile_search``).
+5. A tile returns no pairs, only the smallest node that each node reaches in it. Those edges make the classes.
 """
 
 from __future__ import annotations
@@ -14,33 +15,34 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.shingles import shingle_sets
-from reelyard.llm.t_occurrence import InvertedIndex
+from reelyard.llm.tile_search import FOUND_COLUMNS, PIVOT_BLOCK, search_tile
 from reelyard.operators.components import connected_components
+from reelyard.operators.prefilter import certain_misses, likely_matches
 from reelyard.operators.ranking import top_per_group
 from reelyard.operators.skew import join_skewed
-from reelyard.session import materialize, ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from reelyard.session import materialize, shuffle_partitions
 
 _MAX_BLOCK_SHINGLES = 400_000
 _MAX_BLOCK_NODES = 1_024
-_MIN_BLOCK_NODES = 64
+_MIN_BLOCK_NODES = 48
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for each document.
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, count_links: bool = False
+) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for each document.
 
     A document's set holds the distinct runs of ``shingle_words`` words of its text, with A-Z lower-cased; a shorter
     text is one shingle. Shingles are compared by a 64-bit hash. Two documents link if their intersection is at least
-    ``min_similarity`` of their union, in exact arithmetic. ``n_links`` counts a document's links, exact copies
-    included, and ``component_id`` is the smallest id that it reaches through links, or its own.
+    ``min_similarity`` of their union, in exact arithmetic. ``component_id`` is the smallest id that a document reaches
+    through links, or its own.
+
+    ``count_links`` adds ``n_links``, each document's number of links, exact copies included. Every link must then be
+    found, so no pivot is used and the work grows with the number of links.
 
     A null, empty or blank text has no shingle and no link. Rows that share an id are one document, with the text
     that sorts last. Rows without an id take no part, and an empty table gives an empty result.
@@ -51,108 +53,126 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_similarity:
     sets = materialize(shingle_sets(docs, shingle_words, similarity))
     candidates = sets.where(F.col("digest").isNotNull())
     nodes = materialize(candidates.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")))
-    found = materialize(_search(_tiles(_cell_members(candidates, nodes)), similarity))
+    distinct = candidates.withColumnRenamed("doc_id", "node").join(nodes.select("node", "weight"), "node")
+    found = _find_links(distinct, similarity, use_pivots=not count_links)
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = nodes.join(links, "node", "left").join(components, "node", "left").select(
-        "digest",
-        F.coalesce("component", "node").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-    )
-    classified = join_skewed(candidates.select("doc_id", "n_shingles", "digest"), classes, "digest").drop("digest")
-    alone = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id", F.lit(0).cast("long"))
-    return classified.union(alone)
+    classes = nodes.join(components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    alone = sets.where(F.col("digest").isNull()).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    columns = ["doc_id", "n_shingles", "component_id"]
+    if count_links:
+        classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        classes = classes.withColumn("n_links", F.zeroifnull("links") + F.col("weight") - 1)
+        columns.append("n_links")
+    classified = join_skewed(candidates.select("doc_id", "n_shingles", "digest"), classes, "digest")
+    return classified.select(*columns).union(alone.select(*columns))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` with the smallest id of each class of ``similarity_classes``, one row per id.
 
-    Rows without an id cannot be judged, and stay.
+    Rows without an id are not compared, and stay. A Bloom filter lets the many rows that have no rival go unshuffled.
     """
     classes = similarity_classes(docs, shingle_words, min_similarity)
     beaten = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    single = top_per_group(rows, ["doc_id"], [F.desc_nulls_last("row.text")], 1)
-    return single.join(beaten, "doc_id", "left_anti").select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-
-def _cell_members(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, weight, n_shingles, shingles, cells)`` for the nodes that share a prefix shingle with another."""
-    sets = candidates.withColumnRenamed("doc_id", "node").join(nodes.select("node", "weight"), "node")
-    postings = sets.select("node", F.explode("prefix").alias("shingle"))
+    contested = beaten.union(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    unbeaten = likely_matches(rows, contested, "doc_id").join(beaten, "doc_id", "left_anti")
+    single = top_per_group(unbeaten, ["doc_id"], [F.desc_nulls_last("row.text")], 1).drop("place")
+    kept = certain_misses(rows, contested, "doc_id").union(single)
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _find_links(sets: DataFrame, similarity: Fraction, use_pivots: bool) -> DataFrame:
+    places = materialize(_places(sets, similarity))
+    cells = places.groupBy("node").agg(F.collect_list(F.struct("cell", "max_partner")).alias("cells"))
+    members = materialize(sets.select("node", "weight", "shingles").join(cells, "node"))
+    if not use_pivots:
+        return _search(_in_blocks(places.withColumn("settled", F.lit(False))), members, similarity)
+    stars = _search(_around_pivots(places), members, similarity)
+    settled = stars.select("cell", "node", F.lit(True).alias("settled")).distinct()
+    marked = places.join(settled, ["cell", "node"], "left").fillna({"settled": False})
+    return stars.union(_search(_in_blocks(_still_in_question(marked, places)), members, similarity))
+
+
+def _places(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(cell, node, n_shingles, max_partner)`` for the nodes that share a prefix shingle with another.
+
+    Two sets cannot overlap in what is rarer than their rarest common shingle. So the later a node's prefix leads it
+    into a cell, the smaller is ``max_partner``, the size of the largest set that it can link with on that account.
+    """
+    part, whole = similarity.as_integer_ratio()
+    postings = sets.select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("rarer", "shingle"))
     lists = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("length"))
     placed = join_skewed(postings, lists.where(F.col("length") > 1).drop("length"), "shingle")
-    cells = placed.groupBy("node").agg(F.collect_set("cell").alias("cells"))
-    return materialize(sets.join(cells, "node").select("node", "weight", "n_shingles", "shingles", "cells"))
+    max_partner = F.expr(f"max((n_shared - rarer) * {part + whole} div {part} - n_shingles)")
+    return placed.groupBy("cell", "node", "n_shingles").agg(max_partner.alias("max_partner"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each node once for every tile ``(cell, low, high)`` that its block belongs to.
+def _still_in_question(marked: DataFrame, places: DataFrame) -> DataFrame:
+    """The nodes whose sizes allow a link in their cell, other than between two that its pivot has settled."""
+    limits = marked.groupBy("cell").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max(F.when(~F.col("settled"), F.col("max_partner"))).alias("largest_wanted"),
+    )
+    possible = F.expr("IF(settled, n_shingles <= largest_wanted, max_partner >= smallest)")
+    return materialize(join_skewed(marked, limits, "cell", sample_from=places).where(possible).select(*marked.columns))
 
-    A cell has enough blocks for each to fit a task. Where blocks need not get tiny for it, it also has enough to give
-    every partition some tiles.
-    """
-    spreading_blocks = math.ceil(2 * math.sqrt(shuffle_partitions(members.sparkSession)))
-    blocks = F.greatest(
-        F.sum("n_shingles") / _MAX_BLOCK_SHINGLES,
-        F.count("*") / _MAX_BLOCK_NODES,
-        F.least(F.count("*") / _MIN_BLOCK_NODES, F.lit(spreading_blocks)),
+
+def _block_count(places: DataFrame, counted: Column) -> Column:
+    """Enough blocks for each to fit a task and, unless that makes them tiny, to give every partition some tiles."""
+    spreading = math.ceil(2 * math.sqrt(shuffle_partitions(places.sparkSession)))
+    nodes, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("n_shingles")))
+    spread = F.least(nodes / _MIN_BLOCK_NODES, F.lit(spreading))
+    return F.ceil(F.greatest(shingles / _MAX_BLOCK_SHINGLES, nodes / _MAX_BLOCK_NODES, spread))
+
+
+def _around_pivots(places: DataFrame) -> DataFrame:
+    """The nodes of large cells with their ``block`` and the blocks that it ``meets``: each meets only the pivot."""
+    centrality = F.struct(F.col("max_partner") / F.col("n_shingles"), -F.col("n_shingles"), "node")
+    cells = places.groupBy("cell").agg(
+        _block_count(places, F.lit(True)).alias("blocks"), F.max(centrality)["node"].alias("pivot")
     )
-    in_cells = members.withColumn("cell", F.explode("cells"))
-    large = materialize(in_cells.groupBy("cell").agg(F.ceil(blocks).alias("blocks")).where(F.col("blocks") > 1))
-    return (
-        join_skewed(in_cells, large, "cell", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+    is_pivot = F.col("node") == F.col("pivot")
+    return join_skewed(places, materialize(cells.where(F.col("blocks") > 1)), "cell").select(
+        *places.columns,
+        F.when(is_pivot, PIVOT_BLOCK).otherwise(_block_among("blocks")).alias("block"),
+        F.when(is_pivot, _blocks_below(F.col("blocks"))).otherwise(F.array(F.lit(PIVOT_BLOCK))).alias("meets"),
     )
 
 
-def _search(tiles: DataFrame, similarity: Fraction) -> DataFrame:
-    # A tile's cost lies in computing, so Spark must not merge partitions for being small in bytes.
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "cell", "low", "high")
-    return spread.groupBy("cell", "low", "high").applyInArrow(
-        lambda tile: _search_tile(tile, similarity), "node bigint, reaches bigint, links bigint"
+def _in_blocks(places: DataFrame) -> DataFrame:
+    """Each node with its ``block`` and the blocks that it ``meets``. Blocks of settled nodes do not meet each other."""
+    settled, open_blocks = F.col("settled"), F.col("open_blocks")
+    cells = places.groupBy("cell").agg(
+        _block_count(places, ~settled).alias("open_blocks"),
+        _block_count(places, settled).alias("settled_blocks"),
+        F.count("*").alias("nodes"),
+    )
+    block = F.when(settled, open_blocks + _block_among("settled_blocks")).otherwise(_block_among("open_blocks"))
+    return join_skewed(places, cells.where((open_blocks > 0) & (F.col("nodes") > 1)), "cell").select(
+        *places.drop("settled").columns,
+        block.alias("block"),
+        _blocks_below(open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks"))).alias("meets"),
     )
 
 
-def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    part, whole = similarity.as_integer_ratio()
-    nodes, weights, sizes, blocks = (tile[name].to_numpy() for name in ("node", "weight", "n_shingles", "block"))
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    queries, indexed = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-    query_sizes, indexed_sizes = sizes[queries, None], sizes[indexed]
-    eligible = whole * np.minimum(query_sizes, indexed_sizes) >= part * np.maximum(query_sizes, indexed_sizes)
-    eligible &= ~_met_earlier(tile["cells"].combine_chunks(), cell)[np.ix_(queries, indexed)]
-    if low == high:
-        eligible = np.tril(eligible, -1)
-
-    reaches, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    index = InvertedIndex([sets[row] for row in indexed]) if eligible.any() else None
-    for place in np.flatnonzero(eligible.any(axis=1)):
-        query = queries[place]
-        required = -(-part * (sizes[query] + indexed_sizes) // (part + whole))
-        found, overlaps = index.divide_skip(sets[query], int(required[eligible[place]].min()), eligible[place])
-        partners = indexed[found[overlaps >= required[found]]]
-        links[partners] += weights[query]
-        links[query] += weights[partners].sum()
-        joined = set(reaches[np.append(partners, query)].tolist())
-        for label in joined:
-            reaches[reaches == label] = min(joined)
-    return pa.table({"node": nodes, "reaches": reaches, "links": links}).filter(links > 0)
-
-
-def _met_earlier(cells: pa.ListArray, cell: int) -> np.ndarray:
-    """Which of a tile's nodes also share a smaller cell. That one compares them, so each link counts once."""
-    rows, names = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-    earlier, members = np.unique(names[names < cell], return_counts=True)
-    met = np.zeros((len(cells), len(cells)), bool)
-    for name in earlier[members > 1]:
-        together = rows[names == name]
-        met[np.ix_(together, together)] = True
-    return met
+def _block_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _blocks_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _search(assigned: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+    tiles = (
+        assigned.join(members, "node")
+        .withColumn("other", F.explode("meets"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("meets", "other")
+    )
+    # A tile's cost lies in computing, so Spark must not merge partitions for being small in bytes.
+    key = ["cell", "low", "high"]
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *key)
+    return materialize(spread.groupBy(*key).applyInArrow(lambda tile: search_tile(tile, similarity), FOUND_COLUMNS))

@@ -18,16 +18,17 @@ from reelyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SCHEMA = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, shingles binary"
+_SCHEMA = "doc_id bigint, n_shingles bigint, n_shared bigint, digest binary, prefix array<bigint>, shingles binary"
 
 
 def shingle_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """``(doc_id, n_shingles, digest, prefix, shingles)`` for each document.
+    """``(doc_id, n_shingles, n_shared, digest, prefix, shingles)`` for each document.
 
-    All shingles are counted over the corpus and ordered from rare to common. Two sets that reach ``similarity`` share
-    one of the first ``n - ceil(similarity * n) + 1`` shingles of each. ``prefix`` holds those of them that another
-    document has too. Mostly there is none: the document then has no partner, and ``shingles``, otherwise its sorted
-    64-bit hashes, is left empty. Counts may come out too high, which costs work but never a partner.
+    All shingles are counted over the corpus and ordered from rare to common; ``n_shared`` of a document's occur in
+    another too. Two sets that reach ``similarity`` share one of the first ``n - ceil(similarity * n) + 1`` shingles of
+    each, and ``prefix`` holds the shared ones of those. Mostly there is none. The document then has no partner, no
+    ``digest`` of its set, and no ``shingles``, which are otherwise its sorted 64-bit hashes. Counts may come out too
+    high, which costs work but never a partner.
     """
 
     def count(documents: Documents) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +38,15 @@ def shingle_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame
     def describe(documents: Documents, totals: Totals) -> pa.Table:
         hashes, offsets = hashed_sets(documents.texts, width)
         sizes = np.diff(offsets)
-        prefixes = _shared_prefixes(hashes, offsets, totals(hashes), similarity)
+        counts = totals(hashes)
+        prefixes = _shared_prefixes(hashes, offsets, counts, similarity)
         needed = pc.list_value_length(prefixes).to_numpy() > 0
         digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(offsets)]
         return pa.table(
             {
                 "doc_id": documents.ids,
                 "n_shingles": sizes,
+                "n_shared": reduce_lists(counts > 1, offsets),
                 "digest": pa.array(digests, pa.binary(), mask=~needed),
                 "prefix": prefixes,
                 "shingles": as_binaries(hashes[np.repeat(needed, sizes)], offsets_of(sizes * needed)),

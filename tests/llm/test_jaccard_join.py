@@ -37,7 +37,11 @@ def near_copies() -> dict[int, str | None]:
     """A large family of edited copies, a sliding chain, a common passage, exact copies and odd texts."""
     dice = random.Random(3)
     base, long_run, passage = prose(dice, 90).split(), prose(dice, 200).split(), prose(dice, 60)
-    edited = [" ".join(prose(dice, 1) if dice.random() < 0.015 else word for word in base) for _ in range(90)]
+
+    def edit() -> str:
+        return " ".join(prose(dice, dice.randint(0, 2)) if dice.random() < 0.025 else word for word in base)
+
+    edited = [edit()[: dice.choice([420, 1_000])] for _ in range(200)]
     chain = [" ".join(long_run[start : start + 80]) for start in range(0, 100, 5)]
     with_passage = [f"{passage}\n{prose(dice, size)}" for size in range(1, 30)]
     texts = [*edited, *chain, *with_passage, *[chain[3].upper()] * 30, *ODD_TEXTS * 2, "a b", "a\tB", "a b c", "É", "é"]
@@ -48,8 +52,24 @@ def near_copies() -> dict[int, str | None]:
 def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, width, similarity):
     monkeypatch.setattr(jaccard_join, "_MAX_BLOCK_NODES", 16)
     texts = near_copies()
-    found = similarity_classes(documents(spark, texts.items()), width, similarity)
-    assert_same_rows(found, brute_force(texts, width, similarity))
+    docs, expected = documents(spark, texts.items()), brute_force(texts, width, similarity)
+    assert_same_rows(similarity_classes(docs, width, similarity, count_links=True), expected)
+    assert_same_rows(similarity_classes(docs, width, similarity), [row[:3] for row in expected])
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, search = [], jaccard_join._search
+
+    def counting_search(assigned, *others):
+        sent.append(assigned.selectExpr("explode(meets)").count())
+        return search(assigned, *others)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    monkeypatch.setattr(jaccard_join, "_MAX_BLOCK_NODES", 50)
+    base = prose(random.Random(0), 200).split()
+    family = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(5_000)]
+    assert similarity_classes(documents(spark, family)).select("component_id").distinct().collect() == [(0,)]
+    assert sum(sent) < 5 * len(family)
 
 
 def test_one_document_of_each_class_stays(spark, large_scale_plans, monkeypatch):
@@ -59,7 +79,7 @@ def test_one_document_of_each_class_stays(spark, large_scale_plans, monkeypatch)
     docs = documents(spark, [*texts.items(), (first, texts[first]), (None, texts[first])])
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [(doc_id, texts[doc_id]) for doc_id, _, component, _ in brute_force(texts, 5, 0.8) if doc_id == component]
+    expected = [(doc_id, texts[doc_id]) for doc_id, _, lowest, _ in brute_force(texts, 5, 0.8) if doc_id == lowest]
     assert_same_rows(kept.select("doc_id", "text"), [*expected, (None, texts[first])])
 
 
@@ -74,7 +94,7 @@ def test_the_threshold_itself_links_and_whole_long_texts_count(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_tables_without_a_shingle(spark, rows):
-    assert_same_rows(similarity_classes(documents(spark, rows)), [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
+    assert_same_rows(similarity_classes(documents(spark, rows)), [(doc_id, 0, doc_id) for doc_id, _ in rows])
 
 
 def test_the_query_matches_its_sql(spark, data_dir):

@@ -140,7 +140,7 @@ def _is_letter(character: str) -> bool:
 
 
 class _Lattice:
-    """The arcs of every character of some spellings: ``arc_counts`` of ``letters`` and ``costs`` from ``first_arcs``."""
+    """The arcs of each character of some spellings: ``arc_counts`` of ``letters`` and ``costs`` from ``first_arcs``."""
 
     def __init__(self, points: np.ndarray, offsets: np.ndarray):
         alphabet = np.flatnonzero(np.bincount(points))

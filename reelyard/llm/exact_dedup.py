@@ -34,7 +34,7 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for each row.
 
     Texts with the same ``text_digest`` form a group, of which the largest id stays; null and empty texts are one
-    group. A null id loses to any other. A repeated row counts each time, and its repeats share its verdict. An empty
+    group. A null id loses to any other. A repeated row counts each time, and all its repeats get one result. An empty
     table gives an empty result. ``heavy_share`` changes the plan, never the result.
     """
     digests = _digests(docs)

@@ -83,7 +83,8 @@ def _copies() -> Column:
 
 def _targets(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_epochs: int) -> DataFrame:
     """For each source and budget, the ``target``: so many whole ``epochs`` and so many ``missing`` words."""
-    given = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    weight = F.col("weight").cast("double")
+    given = weights.where(weight > 0).groupBy(_source_key()).agg(F.sum(weight).alias("weight"))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = materialize(totals.join(given, "source_key", "left").fillna({"weight": 0.0}))
     ceiling = F.col("source_size") * max_epochs

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import reduce_lists, run_starts
 from reelyard.llm.labelled import MAX_TRAINING_ROWS, training_texts

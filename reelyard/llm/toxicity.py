@@ -1,8 +1,8 @@
 """A toxicity classifier that reads through disguised spellings.
 
 Texts are first restored by noisy-channel decoding (see ``deobfuscation``). The restored text is scored by a noisy-OR
-over *cues*, which are words and word stems learnt from labels: each distinct word that shows a cue has its own chance of
-making the text toxic. Harmless words therefore dilute nothing, and an insult counts as much in a book as in a line.
+over *cues*, which are words and word stems learnt from labels: each distinct word that shows a cue has its own chance
+of making the text toxic. Harmless words therefore dilute nothing, and an insult counts as much in a book as in a line.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def fit_toxicity(
     """Count the character model on all ``docs``, and learn cues from ``labels`` ``(doc_id, label)``, 1 being toxic.
 
     At most ``max_training_rows`` labels are used. Spark counts every word and stem in them; the ``max_cues`` that
-    lean most clearly to the toxic side are weighed on the driver. Without a toxic example, all texts score 0.
+    lean most clearly to the toxic side are collected and weighed. Without a toxic example, all texts score 0.
     """
     characters = fit_characters(docs)
     labelled = training_texts(docs, labels, max_training_rows)

@@ -1,4 +1,4 @@
-"""Judging a classifier's scores by the labels that were held out."""
+"""Rating a classifier's scores by the labels that were held out."""
 
 from __future__ import annotations
 

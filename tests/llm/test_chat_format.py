@@ -42,12 +42,14 @@ def messages_of(parts):
 
 def test_a_worked_example(spark):
     first = call("a", arguments='{ "z": [1.50, {"y": null, "x": "\\u00e9"}],\n "b": true }')
-    rows = [(1, 0, "user", "Hi", None, None), calling(1, 1, call("b", "a"), first), result(1, 2, "b"), result(1, 0, "a")]
+    rows = [(1, 0, "user", "Hi", None, None), calling(1, 1, call("b", "a"), first)]
+    rows += [result(1, 2, "b"), result(1, 0, "a")]
     [part] = formatted(spark, rows * 2)
     assert part[:8] == (1, 0, 0, 6, 2, 2, True, [])
     assert part.json == (
         '{"messages":[{"content":"Hi","role":"user"},{"content":null,"role":"assistant"},'
-        '{"arguments":{"b":true,"z":[1.5,{"x":"é","y":null}]},"depends_on":[],"id":"a","name":"any","role":"tool_call"},'
+        '{"arguments":{"b":true,"z":[1.5,{"x":"é","y":null}]},'
+        '"depends_on":[],"id":"a","name":"any","role":"tool_call"},'
         '{"content":"done","id":"a","role":"tool"},'
         '{"arguments":{},"depends_on":["a"],"id":"b","name":"any","role":"tool_call"},'
         '{"content":"done","id":"b","role":"tool"}]}'
@@ -82,7 +84,7 @@ def test_random_dependency_graphs_come_out_in_topological_order(spark, large_sca
     dice, rows = random.Random(0), []
     for conv_id in range(20):
         ids = [str(number) for number in dice.sample(range(100), 24)]
-        calls = [call(name, *dice.sample(ids[:place], min(place, dice.randint(0, 3)))) for place, name in enumerate(ids)]
+        calls = [call(name, *dice.sample(ids[:at], min(at, dice.randint(0, 3)))) for at, name in enumerate(ids)]
         rows += [calling(conv_id, turn, *dice.sample(calls[turn : turn + 8], 8)) for turn in (0, 8, 16)]
         rows += [result(conv_id, dice.randint(0, 2_000), name) for name in ids]
     parts = formatted(spark, rows)

@@ -26,8 +26,8 @@ def results_of_stages(spark, docs, data_dir):
 def test_the_stages_narrow_mix_and_encode_the_corpus(spark, data_dir):
     good, unique, distinct, mixed, tokens = results_of_stages(spark, load(spark, data_dir, "documents"), data_dir)
     kept = {row.doc_id for row in good}
-    verdicts = [(row.doc_id in kept) == row.quality for row in load(spark, data_dir, "labels").collect()]
-    assert sum(verdicts) >= 0.98 * len(verdicts)
+    agreeing = [(row.doc_id in kept) == row.quality for row in load(spark, data_dir, "labels").collect()]
+    assert sum(agreeing) >= 0.98 * len(agreeing)
     assert set(unique) == set({ascii_lower(row.text): row for row in sorted(good)}.values())
     assert set(mixed) < set(distinct) < set(unique)
     assert set(Counter(mixed).values()) <= {1, 2, 3} and len(set(mixed)) < len(mixed)

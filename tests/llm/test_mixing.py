@@ -35,8 +35,8 @@ def test_what_full_sources_cannot_give_is_shared_out_until_none_is_above(spark):
 
 
 def test_thresholds_equal_sorting_by_draw_and_budgets_are_nested(spark, large_scale_plans):
-    dice = random.Random(0)
-    rows = [(n, "w " * dice.randint(0, 30), dice.choice(["hot", "hot", "hot", "", None, "unwanted"])) for n in range(6000)]
+    dice, sources = random.Random(0), ["hot", "hot", "hot", "", None, "unwanted"]
+    rows = [(n, "w " * dice.randint(0, 30), dice.choice(sources)) for n in range(6000)]
     docs, budgets = documents(spark, rows, COLUMNS), [0.1, 0.35, 1.0]
     weights = small_table(spark, [("hot", 1), ("", 2), (None, 1), ("absent", 9)], "source string, weight int")
     found = {(row.budget, row.doc_id): row for row in Mix(docs, weights, budgets).allocation().collect()}

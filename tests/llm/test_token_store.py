@@ -54,7 +54,8 @@ def test_widths_are_the_least_that_fit():
 
 
 @pytest.mark.parametrize(
-    ("name", "by_word", "end_id", "bits"), [("word_bpe_49k.json", True, 2, 16), ("byte_bpe_50k.json", False, 70_000, 17)]
+    ("name", "by_word", "end_id", "bits"),
+    [("word_bpe_49k.json", True, 2, 16), ("byte_bpe_50k.json", False, 70_000, 17)],
 )
 def test_a_store_gives_back_documents_and_any_range(spark, tmp_path, name, by_word, end_id, bits):
     rows, tokenizer, path = made_up_rows(), tokenizer_file(name).read_text(), str(tmp_path / "token store")

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.skew import scatter
 from reelyard.session import materialize, small_table
 
 
@@ -19,7 +20,7 @@ def sums_before(events: DataFrame, key: str, time: str, sums: Mapping[str, str])
     those. Only a range's last key can go on in the next, so one row per range carries its sums over.
     """
     terms = [f"zeroifnull(double({expression}))" for expression in sums.values()]
-    tied = events.withColumn("_tie", F.hash(F.spark_partition_id(), *events.columns))
+    tied = events.withColumn("_tie", scatter(events))
     ranged = materialize(tied.repartitionByRange(key, time, "_tie").withColumn("_range", F.spark_partition_id()))
     carried = ranged.join(F.broadcast(_carries(ranged, key, time, terms)), ["_range", key], "left")
 

@@ -24,6 +24,16 @@ _SAMPLED_PER_SLICE = 200
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A hash by which to spread the rows of one key.
+
+    The partition number takes part so that even identical rows are spread. Nothing depends on row
+    order, rounding or chance, so a task that runs again gives the same values.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too frequent for one task, with the number of slices that each is cut into.
@@ -52,15 +62,8 @@ class HotKeys:
         return [*self.columns, self.salt] if self.slices else [*self.columns]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Assign each row to one slice of its key.
-
-        The partition number takes part so that even identical rows are spread. Nothing depends
-        on row order, rounding or chance, so a task that runs again assigns the same slices.
-        """
-        if not self.slices:
-            return rows
-        exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        return rows.withColumn(self.salt, F.pmod(F.hash(F.spark_partition_id(), *exact), self._slice_count()))
+        """Assign each row to one slice of its key."""
+        return rows.withColumn(self.salt, F.pmod(scatter(rows), self._slice_count())) if self.slices else rows
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""

@@ -239,7 +239,8 @@ def land_rating_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film line after ingestion: typed if it was accepted, raw with its reason if it was quarantined."""
     lines = ingest_movies(unpacked_lake(spark, data_dir, MOVIES_FOLDER)).lines
-    return lines.select(delivered_name("file_name").alias("file_name"), "status", "movie_id", "title", "genres", "raw_line")
+    file_name = delivered_name("file_name").alias("file_name")
+    return lines.select(file_name, "status", "movie_id", "title", "genres", "raw_line")
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ class LiveGenreTable:
             return
         titled = movies_by_genre(movies, self.genre).select("movie_id", full_title(F.col("title")).alias("full_title"))
         self._first.upsert(_listed_beside(titled, film_totals(ratings)), version=1)
-        self._shares.upsert(_shares(*_rows_and_totals(self._first.read())).withColumn("listed", F.lit(True)), version=1)
+        shares = join_skewed(*_rows_and_totals(self._first.read()), "movie_id")
+        self._shares.upsert(shares.withColumn("listed", F.lit(True)), version=1)
         self._titles.upsert(_with_pools(self._shares.read()), version=1)
 
     def follow(self, rating_feed: DataFrame, movie_feed: DataFrame, every: str | None = None) -> DataFrame:
@@ -127,7 +128,7 @@ class LiveGenreTable:
         rated = first_totals.union(changed.where("rated").select(*first_totals.columns))
         unedited = join_skewed(first_rows, changed.where(F.col("message").isNull()).select("movie_id"), "movie_id")
         rows = unedited.union(changed.where("message.belongs").select("movie_id", "message.title"))
-        return _listed_beside(_shares(rows, rated.groupBy("movie_id").agg(*summed_totals())), ids)
+        return _listed_beside(join_skewed(rows, rated.groupBy("movie_id").agg(*summed_totals()), "movie_id"), ids)
 
 
 def _listed_beside(listed: DataFrame, others: DataFrame) -> DataFrame:
@@ -140,10 +141,6 @@ def _rows_and_totals(first: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, first.where("NOT listed").select("movie_id", "rating_sum", "rating_count")
 
 
-def _shares(rows: DataFrame, rated: DataFrame) -> DataFrame:
-    return join_skewed(rows, rated, "movie_id")
-
-
 def _with_pools(shares: DataFrame) -> DataFrame:
     """The listed shares, and for every title in ``shares`` its pooled row, which is listed if it has any."""
     pools = shares.groupBy("full_title").agg(*summed_totals(), F.bool_or("listed").alias("listed"))

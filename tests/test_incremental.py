@@ -33,8 +33,8 @@ def test_unpacking_restores_files_byte_for_byte(spark, lake, root, large_scale_p
 
 
 def test_long_files_are_unpacked_in_parts_that_read_the_same_with_and_without_headers(spark, lake, root):
-    lines = [(-number, "long.csv", f"line {number}") for number in range(500)] + [(1, "b~part1", "x"), (2, "b~part1", " ")]
-    archive = small_table(spark, lines, LINE_ARCHIVE)
+    lines = [(-number, "long.csv", f"line {number}") for number in range(500)]
+    archive = small_table(spark, [*lines, (1, "b~part1", "x"), (2, "b~part1", " ")], LINE_ARCHIVE)
     folder = unpack_archive(lake, archive, "in", part_bytes=500)
     assert max(file.stat().st_size for file in (root / "in").iterdir()) < 800
     for header in (False, True):

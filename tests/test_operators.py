@@ -139,7 +139,8 @@ def test_frequent_values_keep_their_bounds_in_any_order(spark, order):
 
 
 def test_no_task_pairs_up_all_lists_of_an_active_user(spark, large_scale_plans):
-    listed = spark.range(2_000).selectExpr("id % 2 AS user_id", "id AS movie_id", "2 AS fans", "0 AS mask", "99 AS slices")
+    columns = ["id % 2 AS user_id", "id AS movie_id", "2 AS fans", "0 AS mask", "99 AS slices"]
+    listed = spark.range(2_000).selectExpr(*columns)
     per_task = paired_lists(listed, blocks=40).groupBy("user_id", F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 2 * 40 * 40
     assert max(row["count"] for row in per_task) <= 40 * 40 / 3

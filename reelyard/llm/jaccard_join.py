@@ -18,11 +18,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.llm.identity import one_row_per_id, without_ids
 from reelyard.llm.shingles import shingle_sets
 from reelyard.llm.tile_search import FOUND_COLUMNS, PIVOT_BLOCK, search_tile
 from reelyard.operators.components import connected_components
-from reelyard.operators.prefilter import certain_misses, likely_matches
-from reelyard.operators.ranking import top_per_group
+from reelyard.operators.prefilter import likely_matches
 from reelyard.operators.skew import join_skewed
 from reelyard.session import materialize, shuffle_partitions
 
@@ -71,16 +71,11 @@ def similarity_classes(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` with the smallest id of each class of ``similarity_classes``, one row per id.
 
-    Rows without an id are not compared, and stay. A Bloom filter lets the many rows that have no rival go unshuffled.
+    Rows without an id are not compared, and stay.
     """
     classes = similarity_classes(docs, shingle_words, min_similarity)
-    beaten = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    contested = beaten.union(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
-    unbeaten = likely_matches(rows, contested, "doc_id").join(beaten, "doc_id", "left_anti")
-    single = top_per_group(unbeaten, ["doc_id"], [F.desc_nulls_last("row.text")], 1).drop("place")
-    kept = certain_misses(rows, contested, "doc_id").union(single)
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    kept = without_ids(one_row_per_id(docs), classes.where(F.col("doc_id") != F.col("component_id")))
+    return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
 def _find_links(sets: DataFrame, similarity: Fraction, use_pivots: bool) -> DataFrame:

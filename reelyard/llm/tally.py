@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import as_binaries, from_binaries, run_starts
+from reelyard.llm.identity import one_row_per_id
 from reelyard.llm.texts import corpus_bytes, ids_and_texts
 from reelyard.session import ship_with_tasks, shuffle_partitions
 
@@ -36,8 +37,7 @@ class Documents:
 
     @classmethod
     def of(cls, rows: pa.Table) -> Documents:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
-        rows = rows.filter(run_starts(rows["doc_id"].to_numpy()))
+        rows = rows.sort_by("doc_id")
         return cls(rows["doc_id"].to_numpy(), rows["text"].combine_chunks().cast(pa.string()))
 
 
@@ -101,7 +101,6 @@ def map_with_totals(
     that maps those same keys to their totals. Rows that share an id are one document, with the text that sorts
     last; rows without an id take no part.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
     partitions = shuffle_partitions(docs.sparkSession)
     count = partitions * max(1, math.ceil(corpus_bytes(docs) / _GROUP_BYTES / partitions))
 
@@ -117,7 +116,7 @@ def map_with_totals(
     def dealt(rows: DataFrame, column: str):
         return rows.repartitionById(partitions, column).groupBy(column)
 
-    grouped = ids_and_texts(docs).withColumn("group", F.pmod(F.hash("doc_id"), F.lit(count)))
+    grouped = ids_and_texts(one_row_per_id(docs)).withColumn("group", F.pmod(F.hash("doc_id"), F.lit(count)))
     requests = dealt(grouped, "group").applyInArrow(ask, "asker int, bucket int, keys binary, values binary")
     replies = dealt(requests, "bucket").applyInArrow(answer, "asker int, bucket int, totals binary")
     return dealt(grouped, "group").cogroup(dealt(replies, "asker")).applyInArrow(conclude, schema)

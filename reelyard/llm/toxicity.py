@@ -7,6 +7,7 @@ of making the text toxic. Harmless words therefore dilute nothing, and an insult
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ ship_with_tasks(__name__)
 
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_TOXIC_TEXTS = 3
+_MIN_STANDARD_DEVIATIONS = 3.5
 # Every cue is treated as if it had also been seen in this many clean texts, which leaves most without weight.
 _PENALTY = 1.5
 _MAX_SWEEPS = 50
@@ -61,13 +63,11 @@ class ToxicityModel:
         return score
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_cues: int = 5_000, max_training_rows: int = MAX_TRAINING_ROWS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Count the character model on all ``docs``, and learn cues from ``labels`` ``(doc_id, label)``, 1 being toxic.
 
-    At most ``max_training_rows`` labels are used. Spark counts every word and stem in them; the ``max_cues`` that
-    lean most clearly to the toxic side are collected and weighed. Without a toxic example, all texts score 0.
+    At most ``max_training_rows`` labels are used. Spark counts every word and stem in them; all that lean
+    significantly to the toxic side are collected and weighed. Without a toxic example, all texts score 0.
     """
     characters = fit_characters(docs)
     labelled = training_texts(docs, labels, max_training_rows)
@@ -75,7 +75,7 @@ def fit_toxicity(
     sizes = dict(examples.groupBy("label").count().collect())
     if 1 not in sizes:
         return ToxicityModel(characters, {}, 0.0)
-    candidates = _candidates(examples, sizes[1] / sum(sizes.values()), max_cues)
+    candidates = _candidates(examples, sizes[1] / sum(sizes.values()))
     names = candidates["cue"].combine_chunks()
 
     def listed(texts: pa.StringArray) -> pa.ListArray:
@@ -111,14 +111,15 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": found.vocabulary, "clean": clean, "toxic": toxic})
 
 
-def _candidates(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
-    """``(cue, clean)`` for the cues whose toxic texts exceed chance by the most standard deviations, best first."""
+def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
+    """``(cue, clean)`` for the cues that have more toxic texts than chance explains, the clearest first."""
     partial = examples.mapInArrow(_count_cues, "cue string, clean bigint, toxic bigint")
     counts = partial.groupBy("cue").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    texts = F.col("clean") + F.col("toxic")
-    excess = (F.col("toxic") - toxic_share * texts) / F.sqrt(texts)
-    frequent = counts.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (excess > 0))
-    return frequent.orderBy(excess.desc(), F.length("cue").desc(), "cue").limit(max_cues).drop("toxic").toArrow()
+    seen = F.col("clean") + F.col("toxic")
+    excess = (F.col("toxic") - toxic_share * seen) / F.sqrt(seen)
+    by_chance = _MIN_STANDARD_DEVIATIONS * math.sqrt(toxic_share * (1 - toxic_share))
+    leaning = counts.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (excess > by_chance))
+    return leaning.orderBy(excess.desc(), F.length("cue").desc(), "cue").drop("toxic").toArrow()
 
 
 def fit_noisy_or(toxic_texts: pa.ListArray, clean_counts: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ from reelyard.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SHARD_TEXT_BYTES = 96 << 20
-_STRINGS_PER_CALL = 2_000
+_WORDS_PER_CALL = 256
+_DIVIDER = " ~ "
 _FILE_OPTIONS = {"compression": "none", "parquet.block.size": str(8 << 20), "parquet.enable.dictionary": "false"}
 
 _BLOCK = pa.schema(
@@ -171,23 +172,37 @@ def _encoder(tokenizer_json: str, by_word: bool) -> ArrayFunction:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encode_words = Remembered(lambda words: _encode_words(tokenizer, words))
 
-    def encode(strings: pa.StringArray) -> pa.ListArray:
-        ids, lengths = [], []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return as_lists(np.array(ids, np.int32), offsets_of(np.array(lengths, np.int64)))
-
-    encode_words = Remembered(encode)
-
-    def encode_by_word(texts: pa.StringArray) -> pa.ListArray:
+    def encode(texts: pa.StringArray) -> pa.ListArray:
+        if not by_word:
+            return _encode_each(tokenizer, texts.to_pylist())
         words = Words.split(texts)
         return words.expand(encode_words(words.vocabulary))
 
-    return encode_by_word if by_word else encode
+    return encode
+
+
+def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
+    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    lengths = np.fromiter(map(len, lists), np.int64)
+    return as_lists(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(lengths))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
+    """The library is slow on tiny inputs, so words go in together, each followed by a divider with one id.
+
+    Where a word has that id too, the words of that call are encoded singly.
+    """
+    divider, parts = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids, [_encode_each(tokenizer, [])]
+    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        ids = _encode_each(tokenizer, [_DIVIDER.join([*some, ""])]).values.to_numpy()
+        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+        if len(ends) == len(some):
+            parts.append(as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
+        else:
+            parts.append(_encode_each(tokenizer, list(some)))
+    return pa.concat_arrays(parts)
 
 
 def _blocks(doc_ids: list, encoded: pa.ListArray, end_id: int, bits: int, block_tokens: int) -> Iterator[dict]:

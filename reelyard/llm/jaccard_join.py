@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +54,7 @@ def similarity_classes(
     sets = materialize(shingle_sets(docs, shingle_words, similarity))
     candidates = sets.where(F.col("digest").isNotNull())
     nodes = materialize(candidates.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")))
-    distinct = candidates.withColumnRenamed("doc_id", "node").join(nodes.select("node", "weight"), "node")
-    found = _find_links(distinct, similarity, use_pivots=not count_links)
+    found = _find_links(candidates.withColumnRenamed("doc_id", "node"), nodes, similarity, use_pivots=not count_links)
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
     classes = nodes.join(components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
@@ -78,16 +78,16 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_similarity: fl
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
-def _find_links(sets: DataFrame, similarity: Fraction, use_pivots: bool) -> DataFrame:
-    places = materialize(_places(sets, similarity))
+def _find_links(sets: DataFrame, nodes: DataFrame, similarity: Fraction, use_pivots: bool) -> DataFrame:
+    places = materialize(_places(sets.join(nodes, "node", "left_semi"), similarity))
     cells = places.groupBy("node").agg(F.collect_list(F.struct("cell", "max_partner")).alias("cells"))
-    members = materialize(sets.select("node", "weight", "shingles").join(cells, "node"))
+    search = partial(_search, members=nodes.drop("digest").join(cells, "node"), sets=sets, similarity=similarity)
     if not use_pivots:
-        return _search(_in_blocks(places.withColumn("settled", F.lit(False))), members, similarity)
-    stars = _search(_around_pivots(places), members, similarity)
+        return search(_in_blocks(places.withColumn("settled", F.lit(False))))
+    stars = search(_around_pivots(places))
     settled = stars.select("cell", "node", F.lit(True).alias("settled")).distinct()
     marked = places.join(settled, ["cell", "node"], "left").fillna({"settled": False})
-    return stars.union(_search(_in_blocks(_still_in_question(marked, places)), members, similarity))
+    return stars.union(search(_in_blocks(_still_in_question(marked, places))))
 
 
 def _places(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -160,9 +160,11 @@ def _blocks_below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _search(assigned: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+def _search(assigned: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    assigned = materialize(assigned)
     tiles = (
         assigned.join(members, "node")
+        .join(likely_matches(sets.select("node", "shingles"), assigned, "node"), "node")
         .withColumn("other", F.explode("meets"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("meets", "other")

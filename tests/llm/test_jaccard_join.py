@@ -60,9 +60,9 @@ def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, width, si
 def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     sent, search = [], jaccard_join._search
 
-    def counting_search(assigned, *others):
+    def counting_search(assigned, **others):
         sent.append(assigned.selectExpr("explode(meets)").count())
-        return search(assigned, *others)
+        return search(assigned, **others)
 
     monkeypatch.setattr(jaccard_join, "_search", counting_search)
     monkeypatch.setattr(jaccard_join, "_MAX_BLOCK_NODES", 50)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelyard.llm.arrays import MULTIPLIER, ranges
-from reelyard.llm.texts import Words, code_points, text_or_empty, text_slices
+from reelyard.llm.texts import Words, code_points, ids_and_texts, text_slices
 from reelyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,7 +61,7 @@ class CharacterModel:
 
 def fit_characters(docs: DataFrame) -> CharacterModel:
     """Count every word of every text that consists of letters only. No label is involved."""
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(_count, "slot int, count bigint")
+    partial = ids_and_texts(docs).select("text").mapInArrow(_count, "slot int, count bigint")
     slots, totals = partial.groupBy("slot").sum("count").toArrow().columns
     counts = np.zeros(1 << _SLOT_BITS, np.float32)
     counts[slots.to_numpy()] = totals.to_numpy()

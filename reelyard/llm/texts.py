@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
 _REMEMBERED_BYTES = 48 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -29,6 +30,13 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """The two columns that go to Python.
+
+    Spark's default of 64 MB for an Arrow batch is held several times over outside the heap. So unless the session has
+    a size of its own, it is given that of two slices. Plans are lazy, so this cannot be undone afterwards.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
@@ -42,6 +50,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
     """Consecutive runs of whole texts, of about ``SLICE_BYTES`` each, with their rows."""
     for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         yield rows, texts[rows].cast(pa.string())
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, start_task: Callable[[], ArrayFunction], result_type: str) -> Column:

@@ -91,9 +91,8 @@ def hold_out_latest(ratings: DataFrame, min_examples: int = 5) -> tuple[DataFram
     )
     last = F.max(F.struct("rated_at", FILM, "actual")).alias("last")
     users = examples.groupBy(USER).agg(F.count("*").alias("examples"), last).where(F.col("examples") >= min_examples)
-    latest = users.select(USER, f"last.{FILM}", F.lit(True).alias("held_out"))
-    marked = materialize(examples.join(latest, [USER, FILM], "left"))
-    return split_examples(marked, F.col("held_out").isNotNull())
+    latest = materialize(users.select(USER, f"last.{FILM}", "last.actual"))
+    return examples.join(latest, [USER, FILM], "left_anti").drop("rated_at"), latest
 
 
 def split_examples(examples: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:

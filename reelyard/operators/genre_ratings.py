@@ -50,13 +50,14 @@ def film_totals(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(*totals())
 
 
-def title_totals(movies: DataFrame, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def title_totals(movies: DataFrame, ratings: DataFrame, by: Sequence[str] = (), selective: bool = True) -> DataFrame:
     """``(*by, full_title, rating_sum, rating_count)`` over the inner join of films and ratings.
 
     Ids that share a title pool their ratings, and a repeated catalog row counts its ratings again.
+    Turn ``selective`` off if ``movies`` are nearly all films, so that filtering ratings would not pay.
     """
     films = movies.select(*by, "movie_id", full_title(F.col("title")).alias("full_title"))
-    rated = film_totals(likely_matches(ratings, films, "movie_id"))
+    rated = film_totals(likely_matches(ratings, films, "movie_id") if selective else ratings)
     return join_skewed(films, rated, "movie_id").groupBy(*by, "full_title").agg(*summed_totals())
 
 

@@ -40,13 +40,15 @@ def nearest_by_fans(
     on average; it affects memory and speed, never the result.
     """
     likes = materialize(likes.select(F.col("user_id").cast("long"), F.col("movie_id").cast("long")))
-    masked_users, work = _weigh_users(likes, work_per_tile)
+    masked_users, work, heaviest = _weigh_users(likes, work_per_tile)
     bits = [F.max(F.when(F.col("user_id") == user, 1 << bit).otherwise(0)) for bit, user in enumerate(masked_users)]
     films = likes.groupBy("movie_id").agg(F.count("*").alias("fans"), sum(bits, F.lit(0)).alias("mask"))
     films = films.where(F.col("fans") >= min_shared)
 
     listed = join_skewed(likes.where(~F.col("user_id").isin(masked_users)), films, "movie_id")
-    candidates = _from_tiles(_with_slices(listed, likes, work_per_tile), work / work_per_tile, count, min_shared)
+    needs_slices = heaviest > work_per_tile
+    listed = _with_slices(listed, likes, work_per_tile) if needs_slices else listed.withColumn("slices", F.lit(1))
+    candidates = _from_tiles(listed, work / work_per_tile, count, min_shared)
     if len(masked_users) >= min_shared:
         # A mask candidate leaves out any other shared fans, so a tile's figures for the same pair win.
         both = candidates.union(_from_masks(films, count, min_shared)).groupBy("movie_id", "similar_movie_id")
@@ -55,14 +57,15 @@ def nearest_by_fans(
     return best.select("movie_id", "place", "similar_movie_id", "shared_fans", "similarity")
 
 
-def _weigh_users(likes: DataFrame, work_per_tile: int) -> tuple[list[int], float]:
-    """The users to mask, each of whom alone would fill a tile, and the co-occurrences of all others."""
+def _weigh_users(likes: DataFrame, work_per_tile: int) -> tuple[list[int], float, float]:
+    """The users to mask, who would each fill a tile; the co-occurrences of all others, and the most of one."""
     users = likes.groupBy("user_id").agg((F.count("*") ** 2).alias("work"))
     heaviest = users.rollup("user_id").agg(F.sum("work").alias("work")).orderBy(F.desc("work"), "user_id")
-    work = dict(heaviest.limit(_MASK_BITS + 1).collect())
+    work = dict(heaviest.limit(_MASK_BITS + 2).collect())
     total = work.pop(None, 0)
-    masked = [user for user, own in work.items() if own > work_per_tile]
-    return masked, total - sum(work[user] for user in masked)
+    masked = [user for user, own in work.items() if own > work_per_tile][:_MASK_BITS]
+    total -= sum(work.pop(user) for user in masked)
+    return masked, total, max(work.values(), default=0)
 
 
 def _with_slices(listed: DataFrame, likes: DataFrame, work_per_tile: int) -> DataFrame:

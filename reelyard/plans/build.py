@@ -43,7 +43,7 @@ def build_every_genre(lake: Lake, movies: DataFrame, ratings: DataFrame, table:
     The table is partitioned by genre, for ``read_genre``, and each run replaces it whole.
     """
     labelled = movies.withColumn("genre", F.explode(genre_labels(F.col("genres"))))
-    rows = title_totals(labelled, ratings, by=["genre"]).select(
+    rows = title_totals(labelled, ratings, by=["genre"], selective=False).select(
         "genre", *genre_columns(), _genre_folder(F.col("genre")).alias(_GENRE_FOLDER)
     )
     stored = SnapshotTable(lake, check_output_table(table), partition_by=[_GENRE_FOLDER])

@@ -3,8 +3,9 @@
 1. Documents with equal sets collapse into one *node*, so exact copies are never compared.
 2. Nodes that share a prefix shingle (see ``shingles``) meet in a *cell*, named after the smallest node that has the
    shingle. Near copies share dozens of prefix shingles but only a cell or two, so their sets travel once or twice.
-3. A large cell is first searched with its most central node alone. What links to that *pivot* is one class already and
-   is not compared any further, so a large family of near copies costs about as much as it has members.
+3. A large cell is first searched with its most typical node alone, and then with one block of what linked to it. All
+   that links to these *pivots* is *settled* as one class and never compared with each other. So a family of near copies
+   costs about as much as it has members, plus its outliers times the members that their size lets them link with.
 4. What is left of a cell is cut into blocks, and two blocks make a *tile* of bounded size. A task indexes one of them
    and runs the nodes of the other against it with DivideSkip (see ``tile_search``).
 5. A tile returns no pairs, only the smallest node that each node reaches in it. Those edges make the classes.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,36 +83,38 @@ def _find_links(sets: DataFrame, nodes: DataFrame, similarity: Fraction, use_piv
     places = materialize(_places(sets.join(nodes, "node", "left_semi"), similarity))
     cells = places.groupBy("node").agg(F.collect_list(F.struct("cell", "max_partner")).alias("cells"))
     search = partial(_search, members=nodes.drop("digest").join(cells, "node"), sets=sets, similarity=similarity)
-    if not use_pivots:
-        return search(_in_blocks(places.withColumn("settled", F.lit(False))))
-    stars = search(_around_pivots(places))
-    settled = stars.select("cell", "node", F.lit(True).alias("settled")).distinct()
-    marked = places.join(settled, ["cell", "node"], "left").fillna({"settled": False})
-    return stars.union(search(_in_blocks(_still_in_question(marked, places))))
+    remaining, found = places.withColumn("settled", F.lit(False)), []
+    for around_pivots in (_around_centre, _around_settled) if use_pivots else ():
+        found.append(search(around_pivots(remaining)))
+        remaining = _still_in_question(remaining, found[-1])
+    return reduce(DataFrame.union, found, search(_in_blocks(remaining)))
 
 
 def _places(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(cell, node, n_shingles, max_partner)`` for the nodes that share a prefix shingle with another.
+    """``(cell, node, n_shingles, typicality, max_partner)`` for the nodes that share a prefix shingle with another.
 
     Two sets cannot overlap in what is rarer than their rarest common shingle. So the later a node's prefix leads it
     into a cell, the smaller is ``max_partner``, the size of the largest set that it can link with on that account.
     """
     part, whole = similarity.as_integer_ratio()
-    postings = sets.select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("rarer", "shingle"))
+    described = ["node", "n_shingles", "typicality"]
+    postings = sets.select(*described, "n_shared", F.posexplode("prefix").alias("rarer", "shingle"))
     lists = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("length"))
     placed = join_skewed(postings, lists.where(F.col("length") > 1).drop("length"), "shingle")
     max_partner = F.expr(f"max((n_shared - rarer) * {part + whole} div {part} - n_shingles)")
-    return placed.groupBy("cell", "node", "n_shingles").agg(max_partner.alias("max_partner"))
+    return placed.groupBy("cell", *described).agg(max_partner.alias("max_partner"))
 
 
-def _still_in_question(marked: DataFrame, places: DataFrame) -> DataFrame:
-    """The nodes whose sizes allow a link in their cell, other than between two that its pivot has settled."""
+def _still_in_question(places: DataFrame, linked_to_pivots: DataFrame) -> DataFrame:
+    """The nodes whose sizes allow a link in their cell, other than between two settled ones."""
+    linked = linked_to_pivots.select("cell", "node", F.lit(True).alias("linked")).distinct()
+    marked = places.join(linked, ["cell", "node"], "left").withColumn("settled", F.coalesce("linked", "settled"))
     limits = marked.groupBy("cell").agg(
         F.min("n_shingles").alias("smallest"),
         F.max(F.when(~F.col("settled"), F.col("max_partner"))).alias("largest_wanted"),
     )
     possible = F.expr("IF(settled, n_shingles <= largest_wanted, max_partner >= smallest)")
-    return materialize(join_skewed(marked, limits, "cell", sample_from=places).where(possible).select(*marked.columns))
+    return materialize(join_skewed(marked, limits, "cell", sample_from=places).where(possible).select(*places.columns))
 
 
 def _block_count(places: DataFrame, counted: Column) -> Column:
@@ -122,38 +125,43 @@ def _block_count(places: DataFrame, counted: Column) -> Column:
     return F.ceil(F.greatest(shingles / _MAX_BLOCK_SHINGLES, nodes / _MAX_BLOCK_NODES, spread))
 
 
-def _around_pivots(places: DataFrame) -> DataFrame:
-    """The nodes of large cells with their ``block`` and the blocks that it ``meets``: each meets only the pivot."""
-    centrality = F.struct(F.col("max_partner") / F.col("n_shingles"), -F.col("n_shingles"), "node")
+def _with_block_counts(places: DataFrame, wanted_cells: str) -> DataFrame:
+    """The nodes of the cells that meet a condition, with their cell's numbers of blocks and its most typical node."""
     cells = places.groupBy("cell").agg(
-        _block_count(places, F.lit(True)).alias("blocks"), F.max(centrality)["node"].alias("pivot")
-    )
-    is_pivot = F.col("node") == F.col("pivot")
-    return join_skewed(places, materialize(cells.where(F.col("blocks") > 1)), "cell").select(
-        *places.columns,
-        F.when(is_pivot, PIVOT_BLOCK).otherwise(_block_among("blocks")).alias("block"),
-        F.when(is_pivot, _blocks_below(F.col("blocks"))).otherwise(F.array(F.lit(PIVOT_BLOCK))).alias("meets"),
+        _block_count(places, ~F.col("settled")).alias("open_blocks"),
+        _block_count(places, F.col("settled")).alias("settled_blocks"),
+        F.count("*").alias("nodes"),
+        F.max(F.struct("typicality", "node"))["node"].alias("centre"),
     )
+    return join_skewed(places, cells.where(wanted_cells), "cell")
+
+
+def _around_centre(places: DataFrame) -> DataFrame:
+    return _around(_with_block_counts(places, "open_blocks > 1"), F.col("node") == F.col("centre"))
+
+
+def _around_settled(places: DataFrame) -> DataFrame:
+    counted, settled = _with_block_counts(places, "open_blocks > 0 AND settled_blocks > 1"), F.col("settled")
+    return _around(counted.where(~settled | (_block_among("settled_blocks") == 0)), settled)
+
+
+def _around(counted: DataFrame, is_pivot: Column) -> DataFrame:
+    """Add each node's ``block`` and the blocks that it ``meets``. The pivots are a block that meets all others."""
+    block = F.when(is_pivot, PIVOT_BLOCK).otherwise(_block_among("open_blocks"))
+    meets = F.when(is_pivot, _blocks_below(F.col("open_blocks"))).otherwise(F.array(F.lit(PIVOT_BLOCK)))
+    return counted.withColumns({"block": block, "meets": meets})
 
 
 def _in_blocks(places: DataFrame) -> DataFrame:
-    """Each node with its ``block`` and the blocks that it ``meets``. Blocks of settled nodes do not meet each other."""
+    """Add each node's ``block`` and the blocks that it ``meets``: all, except that no two settled blocks meet."""
     settled, open_blocks = F.col("settled"), F.col("open_blocks")
-    cells = places.groupBy("cell").agg(
-        _block_count(places, ~settled).alias("open_blocks"),
-        _block_count(places, settled).alias("settled_blocks"),
-        F.count("*").alias("nodes"),
-    )
     block = F.when(settled, open_blocks + _block_among("settled_blocks")).otherwise(_block_among("open_blocks"))
-    return join_skewed(places, cells.where((open_blocks > 0) & (F.col("nodes") > 1)), "cell").select(
-        *places.drop("settled").columns,
-        block.alias("block"),
-        _blocks_below(open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks"))).alias("meets"),
-    )
+    meets = _blocks_below(open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks")))
+    return _with_block_counts(places, "open_blocks > 0 AND nodes > 1").withColumns({"block": block, "meets": meets})
 
 
 def _block_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), count)
+    return F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1)))
 
 
 def _blocks_below(count: Column) -> Column:
@@ -161,7 +169,7 @@ def _blocks_below(count: Column) -> Column:
 
 
 def _search(assigned: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    assigned = materialize(assigned)
+    assigned = materialize(assigned.select("cell", "node", "n_shingles", "max_partner", "block", "meets"))
     tiles = (
         assigned.join(members, "node")
         .join(likely_matches(sets.select("node", "shingles"), assigned, "node"), "node")

@@ -18,17 +18,19 @@ from reelyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SCHEMA = "doc_id bigint, n_shingles bigint, n_shared bigint, digest binary, prefix array<bigint>, shingles binary"
+_SCHEMA = """doc_id bigint, n_shingles bigint, n_shared bigint, typicality double, digest binary,
+    prefix array<bigint>, shingles binary"""
 
 
 def shingle_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """``(doc_id, n_shingles, n_shared, digest, prefix, shingles)`` for each document.
+    """``(doc_id, n_shingles, n_shared, typicality, digest, prefix, shingles)`` for each document.
 
     All shingles are counted over the corpus and ordered from rare to common; ``n_shared`` of a document's occur in
     another too. Two sets that reach ``similarity`` share one of the first ``n - ceil(similarity * n) + 1`` shingles of
     each, and ``prefix`` holds the shared ones of those. Mostly there is none. The document then has no partner, no
     ``digest`` of its set, and no ``shingles``, which are otherwise its sorted 64-bit hashes. Counts may come out too
-    high, which costs work but never a partner.
+    high, which costs work but never a partner. ``typicality`` is highest, among near copies, for the one whose
+    shingles are most widely shared.
     """
 
     def count(documents: Documents) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,7 @@ def shingle_sets(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame
                 "doc_id": documents.ids,
                 "n_shingles": sizes,
                 "n_shared": reduce_lists(counts > 1, offsets),
+                "typicality": reduce_lists(np.log(counts), offsets) / np.sqrt(np.maximum(sizes, 1)),
                 "digest": pa.array(digests, pa.binary(), mask=~needed),
                 "prefix": prefixes,
                 "shingles": as_binaries(hashes[np.repeat(needed, sizes)], offsets_of(sizes * needed)),

@@ -68,7 +68,9 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
     monkeypatch.setattr(jaccard_join, "_MAX_BLOCK_NODES", 50)
     base = prose(random.Random(0), 200).split()
     family = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(5_000)]
-    assert similarity_classes(documents(spark, family)).select("component_id").distinct().collect() == [(0,)]
+    outliers = [(n, " ".join([*base[:165], "edited", str(n)])) for n in (-2, -1)]
+    classes = similarity_classes(documents(spark, family + outliers), 5, 0.85)
+    assert_same_rows(classes.select("component_id").distinct(), [(-2,), (0,)])
     assert sum(sent) < 5 * len(family)
 
 

@@ -2,7 +2,8 @@
 
 Texts are cut into words wherever no piece can span the cut. A task's new words are ordered by length and advance
 together, one character per step. Substring hashes probe the sorted piece keys to find the pieces that end at each
-character, and one vectorised maximum per step stores the backpointers.
+character, and one vectorised maximum per step stores the backpointers. The stretches of a very long word, such as a
+gene sequence or a ruled line, advance together too.
 
 For a unigram model the best path has the highest sum of scores. The scores of a BPE model are merge ranks, whose sum
 means nothing. But a segmentation is the one that BPE makes exactly if each two neighbours in it are what BPE makes of
@@ -12,6 +13,7 @@ their characters alone. The search forbids every other transition, so it yields
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import MULTIPLIER, as_binaries, as_lists, bounded_slices, from_binaries, offsets_of
+from reelyard.llm.arrays import MULTIPLIER, as_binaries, as_lists, bounded_slices, from_binaries, offsets_of, ranges
 from reelyard.llm.piece_model import BLANK_MARK, NO_PIECE, PieceModel
 from reelyard.llm.texts import SLICE_BYTES, Remembered, Words, code_points, ids_and_texts, map_texts, text_slices
 from reelyard.session import ship_with_tasks
@@ -27,6 +29,8 @@ from reelyard.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _PAIR_SLOT_BITS = 20
+# The length of a stretch, in lengths of the longest piece.
+_STRETCH_PIECES = 8
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -96,11 +100,26 @@ def decode(ids: pa.ListArray, model: PieceModel) -> pa.StringArray:
         return pa.array([text.decode(errors="surrogateescape").translate(_ESCAPED_BYTES) for text in raw.to_pylist()])
 
 
+@dataclass(frozen=True)
+class _Trellis:
+    """For each character: the pieces that end there, and the score and last piece of the best path up to it."""
+
+    lattice: np.ndarray
+    best: np.ndarray
+    backpointers: np.ndarray
+
+    def state(self, position: int) -> bytes:
+        """All that the search behind ``position`` takes over from the search up to it."""
+        in_reach = slice(position + 1 - self.lattice.shape[1], position + 1)
+        return self.backpointers[in_reach].tobytes() + (self.best[in_reach] - self.best[position]).tobytes()
+
+
 class Encoder:
     """Encodes slices of texts within one task. It remembers words and pairs of pieces, both in bounded memory."""
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._stretch = _STRETCH_PIECES * int(model.lengths.max())
         self._segment = Remembered(self._segment_words)
         self._pairs = np.full(1 << _PAIR_SLOT_BITS, -1, np.int64)
 
@@ -124,15 +143,13 @@ class Encoder:
         # Each word follows a slot of its own, its origin, which holds 0; characters are their code point plus one.
         characters = np.insert(points.astype(np.uint64) + 1, offsets[:-1], 0)
         bounds = offsets + np.arange(len(offsets))
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        origins, lengths = bounds[longest_first], np.diff(offsets)[longest_first]
-
-        backpointers = self._viterbi(self._pieces_ending(characters), origins, lengths)
-        on_path, cursors = np.zeros(len(characters), bool), origins + lengths
-        while len(cursors):
-            on_path[cursors] = True
-            cursors = cursors - self._model.lengths[backpointers[cursors]]
-            cursors = cursors[characters[cursors] != 0]
+        origins, lengths = bounds[:-1], np.diff(offsets)
+
+        backpointers = np.full(len(characters), self._model.unknown, np.int32)
+        trellis = _Trellis(self._pieces_ending(characters), np.zeros(len(characters)), backpointers)
+        self._viterbi(trellis, origins, np.minimum(lengths, self._stretch))
+        self._finish_long_words(trellis, origins, lengths)
+        on_path = self._trace_back(backpointers, origins, lengths)
         return self._spell_unknown(backpointers[on_path], characters[on_path] - 1, offsets_of(on_path)[bounds])
 
     def _pieces_ending(self, characters: np.ndarray) -> np.ndarray:
@@ -149,22 +166,62 @@ class Encoder:
         lattice[lattice[:, 0] == NO_PIECE, 0] = model.unknown
         return lattice
 
-    def _viterbi(self, lattice: np.ndarray, origins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each character, the last piece of the best path from its word's origin. ``lengths`` descend."""
-        model = self._model
-        best, backpointers = np.zeros(len(lattice)), np.full(len(lattice), model.unknown, np.int32)
-        running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+    def _viterbi(self, trellis: _Trellis, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Extend the best paths over the ``lengths`` characters behind each of ``starts``, all side by side."""
+        model, best, backpointers = self._model, trellis.best, trellis.backpointers
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts = starts[longest_first]
+        running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
         for step, count in enumerate(running, 1):
-            ends = origins[:count] + step
-            options = lattice[ends, :step]
+            ends = starts[:count] + step
+            options = trellis.lattice[ends]
             words, columns = np.nonzero(options != NO_PIECE)
             pieces, before = options[words, columns], ends[words] - columns - 1
-            totals = np.full(options.shape, -np.inf)
-            allowed = self._may_follow(backpointers[before], pieces) if model.left else True
-            totals[words, columns] = np.where(allowed, best[before] + model.scores[pieces], -np.inf)
-            winners = np.arange(count), totals.argmax(axis=1)
-            best[ends], backpointers[ends] = totals[winners], options[winners]
-        return backpointers
+            totals = np.full((count, columns.max() + 1), -np.inf)
+            if model.left:
+                totals[words, columns] = self._may_follow(backpointers[before], pieces)
+            else:
+                totals[words, columns] = best[before] + model.scores[pieces]
+                best[ends] = totals.max(axis=1)
+            backpointers[ends] = options[np.arange(count), totals.argmax(axis=1)]
+
+    def _finish_long_words(self, trellis: _Trellis, origins: np.ndarray, lengths: np.ndarray) -> None:
+        """Search all but the first stretch of each word, with the result of going through them in turn.
+
+        Paths soon forget where they began, so a run of all stretches at once leaves nearly each with the right state
+        to start a second run from. Any other is searched again. That happens where a short pattern repeats, so
+        stretches with the same state and pieces are solved only once.
+        """
+        counts = np.maximum(lengths - 1, 0) // self._stretch
+        done = self._stretch * ranges(np.ones_like(counts), counts)
+        starts, sizes = np.repeat(origins, counts) + done, np.minimum(np.repeat(lengths, counts) - done, self._stretch)
+        self._viterbi(trellis, starts, sizes)
+        guesses = [trellis.state(start) for start in starts]
+        self._viterbi(trellis, starts, sizes)
+
+        solved = {}
+        for start, size, guess in zip(starts, sizes, guesses):
+            if trellis.state(start) == guess:
+                continue
+            own = slice(start + 1, start + size + 1)
+            case = trellis.state(start), trellis.lattice[own].tobytes()
+            if case not in solved:
+                self._viterbi(trellis, np.array([start]), np.array([size]))
+                solved[case] = own
+            trellis.best[own] = trellis.best[solved[case]]
+            trellis.backpointers[own] = trellis.backpointers[solved[case]]
+
+    def _trace_back(self, backpointers: np.ndarray, origins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether a piece of its word's best path ends at each character. Each pass jumps twice as many pieces."""
+        jumps = np.arange(len(backpointers)) - self._model.lengths[backpointers]
+        jumps[origins] = origins
+        on_path = np.zeros(len(backpointers), bool)
+        on_path[origins + lengths] = True
+        while not on_path[origins].all():
+            on_path[jumps[on_path]] = True
+            jumps = jumps[jumps]
+        on_path[origins] = False
+        return on_path
 
     def _may_follow(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         """``PieceModel.stay_apart`` behind a hash table, whose entries hold a pair and, in the last bit, the answer."""

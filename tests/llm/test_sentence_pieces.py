@@ -56,6 +56,29 @@ def test_random_strings_of_pieces_are_merged_as_the_library_merges_them(model, m
         assert encode(pa.array(made)).to_pylist() == encode(pa.array(made)).to_pylist() == LIBRARY.encode(made)
 
 
+def test_unbroken_words_of_any_length_get_the_librarys_ids(model):
+    dice = random.Random(3)
+    patterns = ["a", " ", "-", "=", "ha", "abc", "the", "ing", "的", "ого"]
+    made = [pattern * count for pattern in patterns for count in (*range(125, 131), 255, 256, 257, 3_000)]
+    made += ["".join(dice.choices(letters, k=5_000)) for letters in ("acgt", "ab", "etaoinshr", "-=*")]
+    made += ["".join(dice.choice(patterns) * dice.randint(1, 200) for _ in range(10)) for _ in range(10)]
+    assert Encoder(model)(pa.array(made)).to_pylist() == LIBRARY.encode(made)
+
+
+@pytest.mark.parametrize("letters", ["a", " ", "acgt"])
+def test_a_very_long_word_takes_few_steps(model, monkeypatch, letters):
+    word, encode, steps = "".join(random.Random(4).choices(letters, k=200_000)), Encoder(model), []
+    search = encode._viterbi
+
+    def counted(trellis, starts, lengths):
+        steps.append(lengths.max())
+        search(trellis, starts, lengths)
+
+    monkeypatch.setattr(encode, "_viterbi", counted)
+    assert encode(pa.array([word])).to_pylist() == LIBRARY.encode([word])
+    assert sum(steps) < len(word) / 100
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(), min_size=1))
 def test_any_text_gets_the_librarys_ids(model, made):
@@ -83,9 +106,13 @@ def test_a_unigram_model_gets_the_segmentation_with_the_highest_score():
     proto.trainer_spec.model_type, proto.normalizer_spec.add_dummy_prefix = TrainerSpec.UNIGRAM, False
 
     def best(word: str) -> float:
-        return max((score + best(word[len(p) :]) for p, score in scores.items() if word.startswith(p)), default=0.0)
+        totals = [0.0]
+        for end in range(1, len(word) + 1):
+            totals.append(max(totals[start] + scores[word[start:end]] for start in range(max(end - 3, 0), end)))
+        return totals[-1]
 
-    words = ["".join(dice.choices("abc", k=dice.randint(1, 10))) for _ in range(200)]
+    words = ["".join(dice.choices("abc", k=dice.randint(1, longest))) for longest in [10] * 200 + [2_000] * 20]
+    words += [pattern * 500 for pattern in ("a", "ab", "abc", "aabcb")]
     for word, ids in zip(words, Encoder(parse_model(proto.SerializeToString()))(pa.array(words)).to_pylist()):
         pieces = [proto.pieces[number].piece for number in ids]
         assert "".join(pieces) == word and sum(map(scores.get, pieces)) == pytest.approx(best(word))

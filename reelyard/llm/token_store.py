@@ -14,10 +14,9 @@ from __future__ import annotations
 
 import json
 import math
-import os
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, batched, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelyard.llm.arrays import as_lists, bounded_slices, offsets_of
+from reelyard.llm.arrays import as_lists, bounded_slices
 from reelyard.llm.bit_packing import bits_for, pack, unpack
-from reelyard.llm.texts import ArrayFunction, Remembered, Words, corpus_bytes, ids_and_texts, text_slices
+from reelyard.llm.texts import corpus_bytes, ids_and_texts, text_slices
+from reelyard.llm.tokenizing import text_encoder
 from reelyard.paths import LakePath, escape_glob
 from reelyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SHARD_TEXT_BYTES = 96 << 20
-_WORDS_PER_CALL = 256
-_DIVIDER = " ~ "
 _FILE_OPTIONS = {"compression": "none", "parquet.block.size": str(8 << 20), "parquet.enable.dictionary": "false"}
 
 _BLOCK = pa.schema(
@@ -73,7 +71,7 @@ def write_tokens(
     bits = bits_for(vocabulary_size)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, position = _encoder(tokenizer_json, by_word), 0
+        encode, position = text_encoder(tokenizer_json, by_word), 0
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 blocks = list(_blocks(batch["doc_id"][rows].to_pylist(), encode(texts), end_id, bits, block_tokens))
@@ -166,45 +164,6 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
-def _encoder(tokenizer_json: str, by_word: bool) -> ArrayFunction:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode_words = Remembered(lambda words: _encode_words(tokenizer, words))
-
-    def encode(texts: pa.StringArray) -> pa.ListArray:
-        if not by_word:
-            return _encode_each(tokenizer, texts.to_pylist())
-        words = Words.split(texts)
-        return words.expand(encode_words(words.vocabulary))
-
-    return encode
-
-
-def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
-    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, lists), np.int64)
-    return as_lists(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(lengths))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
-    """The library is slow on tiny inputs, so words go in together, each followed by a divider with one id.
-
-    Where a word has that id too, the words of that call are encoded singly.
-    """
-    divider, parts = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids, [_encode_each(tokenizer, [])]
-    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        ids = _encode_each(tokenizer, [_DIVIDER.join([*some, ""])]).values.to_numpy()
-        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
-        if len(ends) == len(some):
-            parts.append(as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
-        else:
-            parts.append(_encode_each(tokenizer, list(some)))
-    return pa.concat_arrays(parts)
-
-
 def _blocks(doc_ids: list, encoded: pa.ListArray, end_id: int, bits: int, block_tokens: int) -> Iterator[dict]:
     offsets = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)

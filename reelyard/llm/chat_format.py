@@ -100,20 +100,28 @@ def _calls(messages: DataFrame) -> DataFrame:
 def _topological_order(calls: Column) -> Column:
     """The indexes of a message's calls by Kahn's algorithm. Those on or behind a cycle never get free and are missing.
 
-    Each pass frees, in their given order, the calls that depend on no call that is still waiting.
+    Each pass strikes the calls that the last one freed from the needs of the others, and frees, in their given order,
+    those that have no need left. Even one long chain thus costs only the square of its length.
     """
-    indexes = F.sequence(F.lit(0), F.size(calls) - 1)
 
-    def free_next(done: Column, _: Column) -> Column:
-        waiting = F.array_except(indexes, done)
+    def with_needs(call: Column, index: Column) -> Column:
+        needs = F.coalesce(F.array_intersect(F.array_compact(call["depends_on"]), calls["id"]), F.array())
+        return F.struct(index.alias("index"), call["id"].alias("id"), needs.alias("needs"))
 
-        def is_blocked(index: Column) -> Column:
-            blocked = F.exists(waiting, lambda other: F.array_contains(calls[index]["depends_on"], calls[other]["id"]))
-            return F.coalesce(blocked, F.lit(False))
+    def after_freeing(done: Column, waiting: Column) -> Column:
+        free = F.filter(waiting, lambda call: F.size(call["needs"]) == 0)
+        blocked = F.filter(waiting, lambda call: F.size(call["needs"]) > 0)
+        return F.struct(F.concat(done, free["index"]).alias("done"), free["id"].alias("ids"), blocked.alias("blocked"))
 
-        return F.concat(done, F.filter(waiting, lambda index: ~is_blocked(index)))
+    def next_pass(last: Column, _: Column) -> Column:
+        def relieved(call: Column) -> Column:
+            return call.withField("needs", F.array_except(call["needs"], last["ids"]))
 
-    return F.aggregate(indexes, F.array().cast("array<int>"), free_next)
+        waiting = F.transform(last["blocked"], relieved)
+        return F.when(F.size(last["ids"]) > 0, after_freeing(last["done"], waiting)).otherwise(last)
+
+    first_pass = after_freeing(F.array().cast("array<int>"), F.transform(calls, with_needs))
+    return F.aggregate(calls, first_pass, next_pass)["done"]
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:

@@ -98,6 +98,13 @@ def test_random_dependency_graphs_come_out_in_topological_order(spark, large_sca
                 answered.add(message["id"])
 
 
+def test_a_long_chain_of_calls_in_one_message_is_put_in_order(spark):
+    ids = [str(number) for number in range(1_500)]
+    chain = [call(name, *ids[max(at - 1, 0) : at]) for at, name in enumerate(ids)]
+    [part] = formatted(spark, [calling(1, 0, *reversed(chain)), *(result(1, 1, name) for name in ids)])
+    assert part.valid and [message["id"] for message in messages_of([part]) if message["role"] == "tool"] == ids
+
+
 def test_plain_conversations_with_odd_values_round_trip(spark):
     made = [*ODD_TEXTS, "long " * 200_000]
     rows = [(None, turn - 3, None if turn % 2 else "user", text) for turn, text in enumerate(made)]

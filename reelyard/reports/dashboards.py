@@ -17,7 +17,7 @@ from reelyard.functions.titles import in_genre
 from reelyard.operators.films import complete, film_genres, films, genre_film_ids, per_genre
 from reelyard.operators.genre_ratings import film_totals, mean_rating, summed_totals, totals
 from reelyard.operators.ranking import top_per_group
-from reelyard.operators.skew import join_skewed
+from reelyard.operators.skew import join_skewed, partition_by_key
 
 # Two means count as different only beyond this distance, which absorbs floating-point error.
 MEAN_TOLERANCE = 1e-9
@@ -122,7 +122,8 @@ def cohort_retention(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     active = complete(ratings, "user_id", "rating", "rated_at").select(
         "user_id", "movie_id", F.year("rated_at").alias("year")
     )
-    years = per_genre(active, movies).select("genre", "user_id", "year").distinct()
+    labelled = per_genre(active, movies).select("genre", "user_id", "year")
+    years = partition_by_key(labelled, "user_id", sample_from=active).distinct()
     visits = years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("genre", "user_id")))
     years_since = (F.col("year") - F.col("cohort_year")).alias("years_since")
     counts = visits.groupBy("genre", "cohort_year", years_since).agg(F.count("*").alias("active_users"))

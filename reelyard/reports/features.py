@@ -10,7 +10,7 @@ from reelyard.operators.feeds import RATING_COLUMNS
 from reelyard.operators.films import complete, films, per_genre
 from reelyard.operators.genre_ratings import movies_by_genre
 from reelyard.operators.running import sums_before
-from reelyard.operators.skew import join_many_to_many
+from reelyard.operators.skew import join_many_to_many, partition_by_key
 
 
 def rating_rows(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
@@ -93,11 +93,16 @@ def _rating_statistics(ratings: DataFrame) -> DataFrame:
 def user_genre_features(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each user's count and average per genre, beside their overall average and the genre's share of their ratings."""
     rated = complete(ratings, "user_id", "rating").select("user_id", "movie_id", "rating")
-    overall = rated.groupBy("user_id").agg(F.count("*").alias("all_count"), F.avg("rating").alias("user_avrating"))
+    # Every rating also counts once under a null genre, which gives the user's overall figures.
+    labelled = per_genre(rated, movies).unionByName(rated, allowMissingColumns=True)
     by_genre = (
-        per_genre(rated, movies)
+        partition_by_key(labelled, "user_id", sample_from=rated)
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avrating"))
     )
-    share = F.col("rating_count") / F.col("all_count")
-    return by_genre.join(overall, "user_id").withColumn("share", share).drop("all_count")
+
+    def overall(measure: str) -> Column:
+        return F.max(F.when(F.col("genre").isNull(), F.col(measure))).over(Window.partitionBy("user_id"))
+
+    share = F.col("rating_count") / overall("rating_count")
+    return complete(by_genre.withColumns({"user_avrating": overall("avrating"), "share": share}), "genre")

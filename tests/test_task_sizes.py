@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from reelyard.reports import dashboards, queries, queries_sql
+from reelyard.reports import dashboards, features, queries, queries_sql
 from reelyard.session import materialize, settings
 from tests.compare import assert_matches_sql
 
@@ -52,3 +52,9 @@ def test_cohorts_are_joined_and_grouped_in_tasks_of_a_fixed_size(spark, movies,
 
 def test_cohorts_of_odd_rows_do_not_depend_on_the_task_size(spark, odd_dir):
     assert_matches_sql(queries.genre_cohort_retention(spark, odd_dir), queries_sql.GENRE_COHORT_RETENTION, odd_dir)
+
+
+def test_user_features_are_grouped_in_tasks_of_a_fixed_size(spark, movies, tasks_by, odd_dir):
+    assert tasks_by("user_id", features.user_genre_features(movies, ratings_for(spark, 30))) == {30}
+    exported = queries.export_user_genre_features(spark, odd_dir)
+    assert_matches_sql(exported, queries_sql.EXPORT_USER_GENRE_FEATURES, odd_dir)

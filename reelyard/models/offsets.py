@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.films import MID_STARS, complete, on_scale
 from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
 from reelyard.operators.propagation import FILM, USER, RatingGraph
+from reelyard.operators.skew import partition_by_key
 from reelyard.session import materialize
 
 
@@ -33,6 +34,12 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     return complete(ratings, USER, FILM).where(on_scale()).withColumns(ids)
 
 
+def pair_totals(ratings: DataFrame) -> DataFrame:
+    """The ``rating_sum`` and ``rating_count`` of each user and film, over the usable ratings."""
+    usable = usable_ratings(ratings).select(USER, FILM, "rating")
+    return partition_by_key(usable, USER, FILM).groupBy(USER, FILM).agg(*totals())
+
+
 class OffsetFit:
     """Fits offsets to ``pairs`` of a user and a film that carry ``rating_sum`` and ``rating_count``.
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.lake import Lake, NotStoredError
-from reelyard.models.offsets import usable_ratings
+from reelyard.models.offsets import pair_totals
 from reelyard.models.rating_model import DEFAULT_DAMPING, MODEL_NAME, ModelShelf, fit_models, split_examples
-from reelyard.operators.genre_ratings import mean_rating, summed_totals, totals
+from reelyard.operators.genre_ratings import mean_rating, summed_totals
 from reelyard.operators.propagation import FILM, USER
 from reelyard.plans.message_log import MessageLog
-from reelyard.session import materialize, small_table
+from reelyard.session import materialize, partitions_for, small_table
 from reelyard.sinks.keyed_table import KeyedTable
 from reelyard.sinks.tables import LOAD_NO, AppendTable
 from reelyard.sources.datasets import SCHEMAS
 
+_EXAMPLE_TABLE = f"{MODEL_NAME}_examples"
 _EXAMPLES = f"{USER} bigint, {FILM} bigint, rating_sum double, rating_count bigint, first_delivery int"
 _DECISIONS = (
     "new_messages bigint, validation_pairs bigint, incumbent_rmse double, challenger_rmse double, "
@@ -36,10 +37,13 @@ class Retraining:
 
     def __init__(self, lake: Lake):
         self.shelf = ModelShelf(lake)
+        self._lake = lake
         self._spark = lake.spark
-        self._messages = MessageLog(lake, f"{MODEL_NAME}_messages", SCHEMAS["rating_updates"])
-        self._examples = KeyedTable(lake, f"{MODEL_NAME}_examples", _EXAMPLES, [USER, FILM], bucketed=True)
         self._decisions = AppendTable(lake, f"{MODEL_NAME}_decisions", _DECISIONS)
+        self._messages: MessageLog | None = None
+        self._examples: KeyedTable | None = None
+        if self._is_seeded():
+            self._open_tables()
 
     def decisions(self) -> DataFrame:
         """For each delivery in turn: both models' errors, and which version is in use afterwards."""
@@ -48,14 +52,18 @@ class Retraining:
 
     def seed(self, ratings: DataFrame) -> None:
         """Store the ratings that precede the feed as delivery 0, and train a first model; each only if missing."""
-        self._merge(ratings, delivery_no=0)
+        if not self._is_seeded():
+            self._open_tables(buckets=partitions_for(self._spark, ratings.count()))
+            self._merge(ratings, delivery_no=0)
+        self._open_tables()
         if not self.shelf.version:
             self.shelf.promote(*fit_models(*self._split(0, _FIRST_VALIDATION_PERCENT), [DEFAULT_DAMPING]))
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in a delivery and decide. Deliveries that a stopped run left undecided are decided with it."""
-        if not self._examples.version:
+        if not self._is_seeded():
             raise NotStoredError("retraining must be seeded before deliveries are applied")
+        self._open_tables()
         incumbent, decided = self.shelf.in_use(), self._decisions.loads.latest()
         delivery_no = self._messages.record(delivery)
         self._merge(self._messages.since(self._examples.version - 1), delivery_no)
@@ -70,8 +78,18 @@ class Retraining:
         decision = (*sizes, to_beat, achieved, promoted, self.shelf.version)
         self._decisions.append(small_table(self._spark, [decision], _DECISIONS), delivery_no)
 
+    def _is_seeded(self) -> bool:
+        return KeyedTable.is_stored(self._lake, _EXAMPLE_TABLE)
+
+    def _open_tables(self, buckets: int | None = None) -> None:
+        """A task holds a whole bucket and their number is final, so the tables begin once the seed's size is known."""
+        if self._examples is None:
+            lake = self._lake
+            self._messages = MessageLog(lake, f"{MODEL_NAME}_messages", SCHEMAS["rating_updates"], buckets)
+            self._examples = KeyedTable(lake, _EXAMPLE_TABLE, _EXAMPLES, [USER, FILM], bucketed=True, buckets=buckets)
+
     def _merge(self, ratings: DataFrame, delivery_no: int) -> None:
-        new = usable_ratings(ratings).groupBy(USER, FILM).agg(*totals(), F.lit(delivery_no).alias("first_delivery"))
+        new = pair_totals(ratings).withColumn("first_delivery", F.lit(delivery_no))
         first_delivery = F.min("first_delivery").alias("first_delivery")
         merged = self._examples.with_stored(new).groupBy(USER, FILM).agg(*summed_totals(), first_delivery)
         self._examples.upsert(merged, version=delivery_no + 1)

@@ -16,8 +16,8 @@ class MessageLog:
     The log is bucketed by ``update_id``, so checking a delivery against it never shuffles it.
     """
 
-    def __init__(self, lake: Lake, name: str, columns: str):
-        self._table = AppendTable(lake, name, columns, bucket_by=["update_id"])
+    def __init__(self, lake: Lake, name: str, columns: str, buckets: int | None = None):
+        self._table = AppendTable(lake, name, columns, bucket_by=["update_id"], buckets=buckets)
 
     def record(self, delivery: DataFrame) -> int:
         """Commit the delivery's unseen messages, and return its number."""

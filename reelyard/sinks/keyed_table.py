@@ -21,6 +21,10 @@ _SLICE = "key_slice"
 _MAX_SLICES = 1024
 
 
+def _log_name(name: str) -> str:
+    return f"_{name.lstrip('_')}_log"
+
+
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys it names.
 
@@ -29,15 +33,23 @@ class KeyedTable:
     writes nor reads grow with the table's history.
 
     A ``bucketed`` table is never shuffled, neither by a merge nor by a read. Its keys must not be
-    null, and none may have very many rows. A ``sliced`` table is partitioned by a hash of its key,
-    so that looking up a small batch of keys reads only their partitions.
+    null, and none may have very many rows. A task holds one bucket, so begin a large table with
+    enough ``buckets``. A ``sliced`` table is partitioned by a hash of its key, so that looking up
+    a small batch of keys reads only their partitions.
     """
 
     MAX_CHANGE_LOADS = 16
     MAX_CHANGE_SHARE = 0.5
 
     def __init__(
-        self, lake: Lake, name: str, columns: str, key: Sequence[str], bucketed: bool = False, sliced: bool = False
+        self,
+        lake: Lake,
+        name: str,
+        columns: str,
+        key: Sequence[str],
+        bucketed: bool = False,
+        sliced: bool = False,
+        buckets: int | None = None,
     ):
         self.lake = lake
         self.name = name
@@ -45,16 +57,21 @@ class KeyedTable:
         self._key = [identifier(column) for column in key]
         self._bucketed = bucketed
         self._equals = "=" if bucketed else "<=>"
-        log_name = f"_{name.lstrip('_')}_log"
+        log_name = _log_name(name)
         refuse_taken_name(lake, name, Loads(lake, log_name))
         stored, partition_by = (f"{columns}, {_SLICE} int", [_SLICE]) if sliced else (columns, [])
-        self._log = AppendTable(lake, log_name, stored, partition_by, bucket_by=key if bucketed else ())
-        self._slices = self._slice_count() if sliced else None
+        self._log = AppendTable(lake, log_name, stored, partition_by, key if bucketed else (), buckets)
+        self._slices = self._slice_count(buckets or shuffle_partitions(lake.spark)) if sliced else None
         lake.record_table(name, "keyed", columns=columns, key=key, bucketed=bucketed, sliced=sliced)
         self._base = self._last_marked(_BASE)
         self._first_change = max(self._last_marked(_ALL_CHANGES), self._base + 1)
         self._register()
 
+    @staticmethod
+    def is_stored(lake: Lake, name: str) -> bool:
+        """Whether the table has had an upsert. Unlike opening it, asking does not fix its layout."""
+        return bool(Loads(lake, _log_name(name)).latest())
+
     @property
     def version(self) -> int:
         """The number of the newest upsert, or 0 if there was none."""
@@ -99,9 +116,8 @@ class KeyedTable:
             rows = rows if self._bucketed else rows.hint("rebalance", _SLICE)
         self._log.append(rows, version, marker)
 
-    def _slice_count(self) -> int:
+    def _slice_count(self, buckets: int) -> int:
         """A divisor of the number of buckets. Both use Spark's own hash, so each bucket lies in one slice."""
-        buckets = shuffle_partitions(self.lake.spark)
         divisor = max(count for count in range(1, _MAX_SLICES + 1) if buckets % count == 0)
         return int(self.lake.fixed_at_first_use(self._log.loads.folder / "_SLICES", str(divisor)))
 

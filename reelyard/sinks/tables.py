@@ -131,11 +131,18 @@ class SnapshotTable:
 class AppendTable:
     """A table that grows by numbered loads, each exactly once. ``load_no`` is its first partition column.
 
-    It can be partitioned further, or bucketed by columns in which no value is hot.
+    It can be partitioned further, or bucketed by columns in which no value is hot. The number of
+    ``buckets``, by default that of the shuffle partitions, is fixed when the table is first opened.
     """
 
     def __init__(
-        self, lake: Lake, name: str, columns: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+        self,
+        lake: Lake,
+        name: str,
+        columns: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.lake = lake
         self.name = name
@@ -146,7 +153,8 @@ class AppendTable:
         self.loads.folder.make_folder()
         self._buckets = None
         if bucket_by:
-            count = lake.fixed_at_first_use(self.loads.folder / "_BUCKETS", str(shuffle_partitions(lake.spark)))
+            wanted = buckets or shuffle_partitions(lake.spark)
+            count = lake.fixed_at_first_use(self.loads.folder / "_BUCKETS", str(wanted))
             self._buckets = Buckets(int(count), bucket_by)
         layout = {"partition_by": (LOAD_NO, *partition_by), "buckets": self._buckets}
         lake.create_table(name, f"{columns}, {LOAD_NO} int", "parquet", self.loads.folder, **layout)

@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from reelyard.lake import NotStoredError
+from reelyard.models.offsets import pair_totals
+from reelyard.models.retraining import Retraining
 from reelyard.reports import dashboards, features, queries, queries_sql
 from reelyard.session import materialize, settings
 from tests.compare import assert_matches_sql
@@ -58,3 +61,16 @@ def test_user_features_are_grouped_in_tasks_of_a_fixed_size(spark, movies, tasks
     assert tasks_by("user_id", features.user_genre_features(movies, ratings_for(spark, 30))) == {30}
     exported = queries.export_user_genre_features(spark, odd_dir)
     assert_matches_sql(exported, queries_sql.EXPORT_USER_GENRE_FEATURES, odd_dir)
+
+
+def test_training_examples_get_as_many_buckets_as_the_seed_needs(spark, lake, tasks_by):
+    ratings = ratings_for(spark, 12)
+    assert tasks_by("user_id", pair_totals(ratings)) == {12}
+    feed = ratings.selectExpr("user_id * 101 + movie_id AS update_id", "rated_at AS sent_at", "*")
+    with pytest.raises(NotStoredError):
+        Retraining(lake).apply(feed)
+    Retraining(lake).seed(ratings)
+    assert len(lake.table("rating_model_examples").inputFiles()) == 12
+
+    Retraining(lake).apply(feed)
+    assert lake.table("rating_model_examples").groupBy("rating_count").count().collect() == [(2, 12 * TASK_ROWS)]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reelyard.lake import Lake
 from reelyard.operators.films import complete, films
 from reelyard.operators.ranking import global_rank
-from reelyard.operators.skew import join_skewed
+from reelyard.operators.skew import join_skewed, partition_by_key
 from reelyard.session import in_parallel, materialize
 from reelyard.sinks.tables import SnapshotTable
 
@@ -20,11 +20,13 @@ SEGMENT_TABLE = "taste_segments"
 
 def taste_profiles(movies: DataFrame, ratings: DataFrame, min_films: int = 5) -> DataFrame:
     """``(user_id, film_count, profile)``: for each genre, the share of the user's rated films that have it."""
-    rated = complete(ratings, "user_id", "movie_id", "rating").select("user_id", "movie_id").distinct()
-    labelled = join_skewed(rated, films(movies).select("movie_id", "genres"), "movie_id", sample_from=ratings)
+    rated = complete(ratings, "user_id", "movie_id", "rating").select("user_id", "movie_id")
+    pairs = partition_by_key(rated, "user_id", "movie_id").distinct()
+    labelled = join_skewed(pairs, films(movies).select("movie_id", "genres"), "movie_id", sample_from=ratings)
     # ``led`` counts a film under its first label only, so it adds up to the number of films.
     by_genre = (
-        labelled.select("user_id", F.posexplode("genres").alias("position", "genre"))
+        partition_by_key(labelled, "user_id", sample_from=rated)
+        .select("user_id", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("films"), F.count_if(F.col("position") == 0).alias("led"))
     )
@@ -54,15 +56,18 @@ def segment_users(lake: Lake, movies: DataFrame, ratings: DataFrame, segments: i
 
 def _with_vectors(users: DataFrame) -> DataFrame:
     """Add each profile as the sparse vector ``features``, with a dimension for every label that any user has."""
-    shares = users.select("user_id", F.explode("profile").alias("genre", "share"))
+    share_per_genre = F.explode("profile").alias("genre", "share")
+    shares = users.select("user_id", share_per_genre)
     labels = global_rank(shares.select("genre").distinct(), ["genre"], "dimension")
+    by_user = partition_by_key(users, "user_id", sample_from=shares)
+    numbered = join_skewed(by_user.select("user_id", share_per_genre), labels, "genre", sample_from=shares)
     entries = F.sort_array(F.collect_list(F.struct((F.col("dimension") - 1).alias("index"), "share")))
-    listed = join_skewed(shares, labels, "genre").groupBy("user_id").agg(entries.alias("entries"))
+    listed = numbered.groupBy("user_id").agg(entries.alias("entries"))
     # No built-in function makes a sparse vector, but the JSON reader takes one in its stored form.
     fields = f"'type', 0, 'size', {labels.count()}, 'indices', entries.index, 'values', entries.share"
     stored = F.expr(f"to_json(named_struct('features', named_struct({fields})))")
     vector = F.from_json(stored, StructType().add("features", VectorUDT()))["features"]
-    return users.join(listed.select("user_id", vector.alias("features")), "user_id")
+    return by_user.join(listed.select("user_id", vector.alias("features")), "user_id")
 
 
 def _describe_segments(assigned: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from reelyard.lake import NotStoredError
 from reelyard.models.offsets import pair_totals
 from reelyard.models.retraining import Retraining
+from reelyard.models.segments import taste_profiles
 from reelyard.reports import dashboards, features, queries, queries_sql
 from reelyard.session import materialize, settings
 from tests.compare import assert_matches_sql
@@ -74,3 +75,9 @@ def test_training_examples_get_as_many_buckets_as_the_seed_needs(spark, lake, ta
 
     Retraining(lake).apply(feed)
     assert lake.table("rating_model_examples").groupBy("rating_count").count().collect() == [(2, 12 * TASK_ROWS)]
+
+
+def test_profiles_are_built_in_tasks_of_a_fixed_size(spark, movies, tasks_by):
+    profiles = taste_profiles(movies, ratings_for(spark, 30))
+    assert tasks_by("user_id", profiles) == {30}
+    assert sorted(profiles.collect()) == [(user, 10, {"Comedy": 1.0, "Sci-Fi": 1.0}) for user in range(300)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.films import MID_STARS, complete, on_scale
@@ -48,41 +48,44 @@ class OffsetFit:
     """
 
     def __init__(self, pairs: DataFrame, dampings: Sequence[Damping]):
-        self._graph = RatingGraph(pairs)
         self._dampings = dampings
         self.film_totals = materialize(pairs.groupBy(FILM).agg(*summed_totals()))
         overall = self.film_totals.agg(*summed_totals()).select(mean_rating()).first()[0]
         self.mean = MID_STARS if overall is None else overall
-        self._film_offsets = self._offsets("film", given="user")
-        self._user_offsets = self._offsets("user", given="film")
+        shortfall = F.col("rating_count") * self.mean - F.col("rating_sum")
+        self._graph = RatingGraph(pairs)
+        self._shortfalls = RatingGraph(
+            pairs.select(USER, FILM, F.col("rating_count").alias("weight"), shortfall.alias("base"))
+        )
 
     def films(self, sweeps: int) -> DataFrame:
-        """The films' offsets after so many sweeps, all users having started at zero."""
+        """The films' offsets after so many sweeps, all users having started at zero.
+
+        What a user passes on is their strictness, the negative of their offset, which their films get back.
+        """
         count = F.col("rating_count")
         surplus = F.col("rating_sum") - count * self.mean
-        offsets = [(surplus / (count + damping.film)).alias(f"film_{i}") for i, damping in enumerate(self._dampings)]
-        first = self.film_totals.select(FILM, *offsets)
-        return self._graph.iterate(first, self._sweep, sweeps - 1) if sweeps > 1 else first
+        terms = {}
+        for i, damping in enumerate(self._dampings):
+            damped = count + damping.film
+            terms |= {f"value_{i}": surplus / damped, f"base_{i}": surplus / damped, f"factor_{i}": 1 / damped}
+        user_dampings = [damping.user for damping in self._dampings]
+        fitted = self._shortfalls.propagate(self.film_totals.withColumns(terms), user_dampings, sweeps - 1)
+        return fitted.toDF(FILM, *(f"film_{i}" for i in range(len(user_dampings))))
 
     def users(self, films: DataFrame) -> DataFrame:
         """The users' offsets that go with the given film offsets."""
-        return self._graph.to_users(films).agg(*self._user_offsets)
-
-    def _sweep(self, films: DataFrame) -> DataFrame:
-        return self._graph.to_films(self.users(films)).agg(*self._film_offsets)
-
-    def _offsets(self, side: str, given: str) -> list[Column]:
         count = F.col("rating_count")
         offsets = []
         for i, damping in enumerate(self._dampings):
-            surplus = F.sum(F.col("rating_sum") - count * (self.mean + F.col(f"{given}_{i}")))
-            offsets.append((surplus / (F.sum(count) + getattr(damping, side))).alias(f"{side}_{i}"))
-        return offsets
+            surplus = F.sum(F.col("rating_sum") - count * (self.mean + F.col(f"film_{i}")))
+            offsets.append((surplus / (F.sum(count) + damping.user)).alias(f"user_{i}"))
+        return self._graph.to_users(films).agg(*offsets)
 
 
 def adjusted_ratings(ratings: DataFrame, damping: Damping = Damping(5, 5), sweeps: int = 10) -> DataFrame:
     """Each film's plain average beside one corrected for strict and generous raters and for having few ratings."""
-    fit = OffsetFit(materialize(usable_ratings(ratings).groupBy(USER, FILM).agg(*totals())), [damping])
+    fit = OffsetFit(materialize(pair_totals(ratings)), [damping])
     films = fit.film_totals.join(fit.films(sweeps), FILM)
     adjusted = (fit.mean + F.col("film_0")).alias("adjusted_rating")
     return films.select(FILM, "rating_count", mean_rating().alias("avrating"), adjusted)

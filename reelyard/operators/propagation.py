@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from reelyard.operators.blocks import block_count, propagate_in_blocks
 from reelyard.operators.skew import HotKeys, join_skewed
 from reelyard.session import in_parallel, materialize, settings, shuffle_partitions
 
@@ -38,6 +40,35 @@ class RatingGraph:
         hot, edges = self._layouts[side]
         return edges.join(hot.replicate(values).hint("merge"), hot.join_columns)
 
+    def propagate(self, films: DataFrame, dampings: Sequence[float], times: int) -> DataFrame:
+        """The films' ``value_i``, for the i-th of ``dampings``, after so many rounds to the users and back.
+
+        Edges carry ``weight`` and ``base``, and ``films`` has ``value_i``, ``base_i`` and ``factor_i``
+        for exactly their films. In a round, with sums over the user's or the film's edges::
+
+            user's value = sum(base + weight * film's value) / (sum(weight) + damping)
+            film's value = base_i + factor_i * sum(weight * user's value)
+
+        Rounds run on packed blocks, or on salted rows if a user has more edges than a block can hold.
+        """
+        trials = range(len(dampings))
+        start = films.select(FILM, *(f"value_{i}" for i in trials))
+        if times < 1:
+            return start
+        if blocks := block_count(self.edges):
+            return propagate_in_blocks(self.edges, films, dampings, times, blocks)
+
+        received = [F.sum(F.col("weight") * F.col(f"value_{i}")) for i in trials]
+        at_users = [((F.sum("base") + received[i]) / (F.sum("weight") + dampings[i])) for i in trials]
+        at_films = [f"base_{i} + factor_{i} * sum_{i} AS value_{i}" for i in trials]
+
+        def step(values: DataFrame) -> DataFrame:
+            users = self.to_users(values).agg(*(at_users[i].alias(f"value_{i}") for i in trials))
+            sums = self.to_films(users).agg(*(received[i].alias(f"sum_{i}") for i in trials))
+            return sums.join(films, FILM).selectExpr(FILM, *at_films)
+
+        return self.iterate(start, step, times)
+
     def iterate(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
         """Apply ``step`` so many times. The state is written down every few steps, and at the end."""
         with self._laid_out():

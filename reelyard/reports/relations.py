@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.titles import full_title
@@ -31,22 +31,17 @@ def affinity_walk(
     """
     seeds = genre_film_ids(movies, genre).withColumn("in_genre", F.lit(True))
     edges = join_skewed(likes(ratings), seeds, "movie_id", "left", sample_from=ratings).fillna({"in_genre": False})
-    in_genre, degree = F.bool_or("in_genre"), F.count("*")
-    start = in_genre.cast("double")
-
-    def film_state(mass: Column) -> list[Column]:
-        return [in_genre.alias("in_genre"), mass.alias("mass"), (mass / degree).alias("value")]
-
-    after_step = film_state(restart * start + (1 - restart) * F.sum("value"))
-
-    def step(films: DataFrame) -> DataFrame:
-        users = graph.to_users(films.select("movie_id", "value")).agg(F.avg("value").alias("value"))
-        return graph.to_films(users).agg(*after_step)
-
-    graph = RatingGraph(materialize(edges))
-    films = graph.iterate(graph.edges.groupBy("movie_id").agg(*film_state(start)), step, steps)
+    graph = RatingGraph(materialize(edges).withColumns({"weight": F.lit(1.0), "base": F.lit(0.0)}))
+    liked = materialize(
+        graph.edges.groupBy("movie_id").agg(F.bool_or("in_genre").alias("in_genre"), F.count("*").alias("fans"))
+    )
+    # A film's value is the mass that it passes to each of its fans.
+    start, fans = F.col("in_genre").cast("double"), F.col("fans")
+    terms = {"value_0": start / fans, "base_0": restart * start / fans, "factor_0": (1 - restart) / fans}
+    values = graph.propagate(liked.withColumns(terms), dampings=[0], times=steps)
+    films = liked.join(values, "movie_id").withColumn("mass", F.col("value_0") * fans)
     # The walk is linear, so every seed starts with mass 1 and the result is scaled afterwards.
-    seed_count = films.where("in_genre").count()
+    seed_count = liked.where("in_genre").count()
     scores = films.select("movie_id", "in_genre", F.try_divide("mass", F.lit(seed_count)).alias("score"))
     return scores.where(F.lit(seed_count > 0))
 

@@ -175,7 +175,7 @@ def compare_genres(movies: DataFrame, ratings: DataFrame, **genres: str) -> Data
         "user_id", "movie_id", "rating", F.year("rated_at").alias("rating_year")
     )
     means = (
-        join_skewed(dated, either, "movie_id")
+        partition_by_key(join_skewed(dated, either, "movie_id"), "user_id", sample_from=dated)
         .groupBy("user_id", "rating_year")
         .agg(*(F.avg(F.when(F.col(name), F.col("rating"))).alias(name) for name in genres))
     )

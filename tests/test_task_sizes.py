@@ -81,3 +81,10 @@ def test_profiles_are_built_in_tasks_of_a_fixed_size(spark, movies, tasks_by):
     profiles = taste_profiles(movies, ratings_for(spark, 30))
     assert tasks_by("user_id", profiles) == {30}
     assert sorted(profiles.collect()) == [(user, 10, {"Comedy": 1.0, "Sci-Fi": 1.0}) for user in range(300)]
+
+
+def test_genres_are_compared_in_tasks_of_a_fixed_size_also_with_a_small_catalog(spark, movies, tasks_by, odd_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        compared = dashboards.compare_genres(movies, ratings_for(spark, 30), scifi="Sci-Fi", comedy="Comedy")
+        assert tasks_by("user_id", compared) == {30}
+    assert_matches_sql(queries.compare_scifi_comedy(spark, odd_dir), queries_sql.COMPARE_SCIFI_COMEDY, odd_dir)

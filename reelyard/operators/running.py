@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.skew import scatter
-from reelyard.session import materialize, small_table
+from reelyard.session import materialize, partitions_for, small_table
 
 
 def sums_before(events: DataFrame, key: str, time: str, sums: Mapping[str, str]) -> DataFrame:
@@ -18,11 +18,14 @@ def sums_before(events: DataFrame, key: str, time: str, sums: Mapping[str, str])
     ``key`` is a bigint and ``time`` a timestamp without zone, and neither is null. Sums are doubles,
     0 where there is nothing to add. Rows are cut into even ranges of key and time and summed within
     those. Only a range's last key can go on in the next, so one row per range carries its sums over.
+    The number of ranges follows the number of rows, and each is sorted by a task of its own.
     """
     terms = [f"zeroifnull(double({expression}))" for expression in sums.values()]
-    tied = events.withColumn("_tie", scatter(events))
-    ranged = materialize(tied.repartitionByRange(key, time, "_tie").withColumn("_range", F.spark_partition_id()))
-    carried = ranged.join(F.broadcast(_carries(ranged, key, time, terms)), ["_range", key], "left")
+    partitions = partitions_for(events.sparkSession, events.count())
+    cut = events.withColumn("_tie", scatter(events)).repartitionByRange(partitions, key, time, "_tie")
+    ranged = materialize(cut.drop("_tie").withColumn("_range", F.spark_partition_id()))
+    carries = F.broadcast(_carries(ranged, key, time, terms))
+    carried = ranged.repartitionById(partitions, F.col("_range")).join(carries, ["_range", key], "left")
 
     earlier = f"""PARTITION BY _range, {key} ORDER BY {time}
                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING"""
@@ -36,9 +39,11 @@ def sums_before(events: DataFrame, key: str, time: str, sums: Mapping[str, str])
 
 def _carries(ranged: DataFrame, key: str, time: str, terms: list[str]) -> DataFrame:
     """For each range, the last key and time before it, and that key's sums before and up to that time."""
-    ends = ranged.groupBy("_range").agg(F.max(F.struct(key, F.col(time).alias("_last_time"))).alias("end"))
+    # Two plain maxima, since for the maximum of a struct Spark sorts all rows of a task.
+    last_keys = F.broadcast(ranged.groupBy("_range").agg(F.max(key).alias(key)))
+    ends = ranged.join(last_keys, ["_range", key]).groupBy("_range", key).agg(F.max(time).alias("_last_time"))
     tails = (
-        ranged.join(F.broadcast(ends.select("_range", "end.*")), ["_range", key])
+        ranged.join(F.broadcast(ends), ["_range", key])
         .groupBy("_range", key, F.col("_last_time").cast("string"))
         .agg(
             F.array(*(F.expr(f"sum(IF({time} < _last_time, {term}, 0))") for term in terms)),

@@ -12,6 +12,7 @@ from reelyard.models.retraining import Retraining
 from reelyard.models.segments import taste_profiles
 from reelyard.reports import dashboards, features, queries, queries_sql
 from reelyard.session import materialize, settings
+from reelyard.sources.datasets import load_all
 from tests.compare import assert_matches_sql
 
 TASK_ROWS = 100
@@ -29,7 +30,7 @@ def tasks_by(capsys):
 
     def counts(column, rows):
         rows.explain()
-        found = re.findall(rf"Exchange hashpartitioning\([^)]*{column}#[^)]*, (\d+)\)", capsys.readouterr().out)
+        found = re.findall(rf"Exchange \w+\(.*{column}#.*, (\d+)\), [A-Z]", capsys.readouterr().out)
         return set(map(int, found))
 
     return counts
@@ -83,6 +84,13 @@ def test_profiles_are_built_in_tasks_of_a_fixed_size(spark, movies, tasks_by):
     assert sorted(profiles.collect()) == [(user, 10, {"Comedy": 1.0, "Sci-Fi": 1.0}) for user in range(300)]
 
 
+def test_histories_are_sorted_in_tasks_of_a_fixed_size(spark, tasks_by, odd_dir):
+    ratings, tags = load_all(spark, odd_dir, "ratings", "movie_tags")
+    assert tasks_by("_range", features.point_in_time_features(ratings_for(spark, 12), tags.limit(0))) == {12}
+    rows = features.point_in_time_features(ratings, tags)
+    assert_matches_sql(rows, queries_sql.EXPORT_POINT_IN_TIME_FEATURES, odd_dir)
+
+
 def test_genres_are_compared_in_tasks_of_a_fixed_size_also_with_a_small_catalog(spark, movies, tasks_by, odd_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         compared = dashboards.compare_genres(movies, ratings_for(spark, 30), scifi="Sci-Fi", comedy="Comedy")

export_point_in_time_features: plan ranges from one shared sample

Symptom: The export read about 13 rows for every rating it wrote, and computed the users' running sums twice.
Evidence: Each running sum counted, sampled and shuffled its input, wrote it down, scanned it three times for the carried sums and shuffled it again; on the film side that input was the users' unfinished window.
Fix: Ranges now come from one small sample that both sides share, and carried sums from one filtered pass over the plain ratings and first tags, so each side is shuffled and summed once. Keys that are all small are hashed and need no carry.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 556 s, shuffle 5.09 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 3.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 42 MB; at 6 GB of input CPU 4308 -> 2484 s, shuffle 30.47 -> 13.25 GB, spill 0.00 -> 0.00 GB, read 40.94 -> 19.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 849 -> 721 s, shuffle 5.01 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 3.98 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 109 -> 42 MB.

@@ -5,60 +5,130 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators.skew import scatter
-from reelyard.session import materialize, partitions_for, small_table
+from reelyard.session import materialize, partitions_for, small_table, task_rows
 
+_SAMPLED_PER_TASK = 5_000
 
-def sums_before(events: DataFrame, key: str, time: str, sums: Mapping[str, str]) -> DataFrame:
+# Keys of no more than this share of a full task's rows even out when they are hashed, so none has to be cut.
+_SMALL_KEY_SHARE = 0.02
+
+# Where one range ends and the next begins: a key, a time as text, and a hash that parts the rows of that instant.
+Cut = tuple[int, str, int]
+
+
+def sample_events(events: DataFrame) -> DataFrame:
+    """A small share of ``events``, written down, from which ``sums_before`` can plan its ranges for any key."""
+    return materialize(events.sample(_sampled_share(events.sparkSession), seed=0).withColumn("_tie", scatter(events)))
+
+
+def sums_before(
+    events: DataFrame,
+    key: str,
+    time: str,
+    sums: Mapping[str, str],
+    sample: DataFrame | None = None,
+    carry_from: DataFrame | None = None,
+) -> DataFrame:
     """``events`` with, for each ``name: expression`` of ``sums``, its sum over the key's strictly earlier rows.
 
     ``key`` is a bigint and ``time`` a timestamp without zone, and neither is null. Sums are doubles,
-    0 where there is nothing to add. Rows are cut into even ranges of key and time and summed within
-    those. Only a range's last key can go on in the next, so one row per range carries its sums over.
-    The number of ranges follows the number of rows, and each is sorted by a task of its own.
+    0 where there is nothing to add. Rows are shuffled once, to as many tasks as their number needs.
+    If all keys are small, they are hashed. Otherwise rows are cut into even ranges of key and time
+    and summed within those, and one row per cut carries the sums of its key over.
+
+    The ``sample`` decides only where rows are summed, so calls may share one from ``sample_events``.
+    The carried sums take a pass of their own, which must see the same rows. If ``events`` are costly
+    to compute, name a cheaper table of those rows, with the columns used here, as ``carry_from``.
     """
+    spark = events.sparkSession
     terms = [f"zeroifnull(double({expression}))" for expression in sums.values()]
-    partitions = partitions_for(events.sparkSession, events.count())
-    cut = events.withColumn("_tie", scatter(events)).repartitionByRange(partitions, key, time, "_tie")
-    ranged = materialize(cut.drop("_tie").withColumn("_range", F.spark_partition_id()))
-    carries = F.broadcast(_carries(ranged, key, time, terms))
-    carried = ranged.repartitionById(partitions, F.col("_range")).join(carries, ["_range", key], "left")
+    sample = sample_events(events) if sample is None else sample
+    per_key = sample.groupBy(key).agg((F.count("*") / _sampled_share(spark)).alias("_rows"))
+    row_count, largest_key = per_key.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    partitions = partitions_for(spark, row_count)
+    cuts = _cuts(sample, key, time, partitions) if largest_key > _SMALL_KEY_SHARE * task_rows(spark) else []
+    if cuts:
+        ranged = _with_range(events, key, time, scatter(events), cuts)
+    else:
+        ranged = events.withColumn("_range", F.pmod(F.hash(key), partitions))
+    carries = F.broadcast(_carries(events if carry_from is None else carry_from, key, time, terms, cuts))
+    dealt = ranged.repartitionById(partitions, F.col("_range")).join(carries, "_range", "left")
+    marked = dealt.selectExpr(*ranged.columns, f"{key} = _cut_key AND {time} = _cut_time AS _at_cut")
 
-    earlier = f"""PARTITION BY _range, {key} ORDER BY {time}
+    earlier = f"""PARTITION BY {key}, _range ORDER BY {time}
                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING"""
-    carry = f"IF({time} = _last_time, _before_last, _up_to_last)"
-    totals = [
-        f"zeroifnull(sum({term}) OVER ({earlier})) + zeroifnull({carry}[{index}]) AS {name}"
-        for index, (name, term) in enumerate(zip(sums, terms))
-    ]
+    # Rows of a cut's own instant lie on both sides of it, so they all count through the carry.
+    within = [f"sum(IF(_at_cut, 0, {term})) OVER ({earlier}) AS {name}" for name, term in zip(sums, terms)]
+    # Joined after the window, the carried sums take no room in its sort.
+    carried = marked.selectExpr("*", *within).join(carries, "_range", "left")
+    carry = f"(CASE WHEN _at_cut THEN _before_cut WHEN {key} = _cut_key THEN _up_to_cut END)"
+    totals = [f"zeroifnull({name}) + zeroifnull({carry}[{index}]) AS {name}" for index, name in enumerate(sums)]
     return carried.selectExpr(*events.columns, *totals)
 
 
-def _carries(ranged: DataFrame, key: str, time: str, terms: list[str]) -> DataFrame:
-    """For each range, the last key and time before it, and that key's sums before and up to that time."""
-    # Two plain maxima, since for the maximum of a struct Spark sorts all rows of a task.
-    last_keys = F.broadcast(ranged.groupBy("_range").agg(F.max(key).alias(key)))
-    ends = ranged.join(last_keys, ["_range", key]).groupBy("_range", key).agg(F.max(time).alias("_last_time"))
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_PER_TASK / task_rows(spark))
+
+
+def _cuts(sample: DataFrame, key: str, time: str, partitions: int) -> list[Cut]:
+    """The cuts, in order, that part the sample into even ranges."""
+    ranged = sample.repartitionByRange(partitions, key, time, "_tie").withColumn("_range", F.spark_partition_id())
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(key, time, "_tie")).alias("_first"))
+    found = firsts.select("_range", "_first.*").withColumn(time, F.col(time).cast("string")).collect()
+    return [first[1:] for first in sorted(found)[1:]]
+
+
+def _with_range(rows: DataFrame, key: str, time: str, tie: Column, cuts: list[Cut]) -> DataFrame:
+    """``rows`` with ``_range``, the number of cuts at or before each, which a binary search finds."""
+    as_text = small_table(rows.sparkSession, [(cuts,)], "cuts array<struct<key bigint, time string, tie int>>")
+    listed = as_text.select(F.col("cuts").cast("array<struct<key bigint, time timestamp_ntz, tie int>>")).scalar()
+    position = F.struct(F.col(key).alias("key"), F.col(time).alias("time"), tie.alias("tie"))
+    rows, passed = rows.withColumns({"_position": position, "_range": F.lit(0)}), F.col("_range")
+    for power in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**power
+        reached = F.try_element_at(listed, further) <= F.col("_position")
+        rows = rows.withColumn("_range", F.when(reached, further).otherwise(passed))
+    return rows.drop("_position")
+
+
+def _carries(events: DataFrame, key: str, time: str, terms: list[str], cuts: list[Cut]) -> DataFrame:
+    """For the range after each cut, the cut's key and time, and that key's sums before and up to that time."""
+    nothing = np.zeros(len(terms))
+    tails = _tails(events, key, time, terms, cuts) if cuts else {}
+    carries, reached, before, up_to = [], (None, None), nothing, nothing
+    for number, (cut_key, cut_time, _) in enumerate(cuts):
+        own_before, own_all = tails.get(number, (nothing, nothing))
+        if cut_key != reached[0]:
+            before = up_to = nothing
+        elif cut_time != reached[1]:
+            before = up_to
+        reached, before, up_to = (cut_key, cut_time), before + own_before, up_to + own_all
+        carries.append((number + 1, *reached, before.tolist(), up_to.tolist()))
+    columns = "_range int, _cut_key bigint, _cut_time string, _before_cut array<double>, _up_to_cut array<double>"
+    return _cut_table(events.sparkSession, carries, columns)
+
+
+def _tails(events: DataFrame, key: str, time: str, terms: list[str], cuts: list[Cut]) -> dict[int, list]:
+    """By the number of a cut, what its key adds since the previous cut: before the cut's time, and up to it."""
+    numbered = [(number, cut_key, cut_time) for number, (cut_key, cut_time, _) in enumerate(cuts)]
+    ends = _cut_table(events.sparkSession, numbered, f"_range int, {key} bigint, _cut_time string")
+    of_cut_keys = events.where(F.col(key).isin({cut_key for cut_key, _, _ in cuts}))
+    # A null tie sorts first, so a whole instant is summed into the first of its cuts.
     tails = (
-        ranged.join(F.broadcast(ends), ["_range", key])
-        .groupBy("_range", key, F.col("_last_time").cast("string"))
+        _with_range(of_cut_keys, key, time, F.lit(None).cast("int"), cuts)
+        .join(F.broadcast(ends), ["_range", key])
+        .groupBy("_range")
         .agg(
-            F.array(*(F.expr(f"sum(IF({time} < _last_time, {term}, 0))") for term in terms)),
+            F.array(*(F.expr(f"sum(IF({time} < _cut_time, {term}, 0))") for term in terms)),
             F.array(*(F.expr(f"sum({term})") for term in terms)),
         )
     )
-    carries, reached, before, up_to = [], (None, None), np.zeros(len(terms)), np.zeros(len(terms))
-    for number, last_key, last_time, own_before, own_all in sorted(tails.collect()):
-        carries.append((number, *reached, before.tolist(), up_to.tolist()))
-        if last_key != reached[0]:
-            before = up_to = np.zeros(len(terms))
-        elif last_time != reached[1]:
-            before = up_to
-        reached, before, up_to = (last_key, last_time), before + own_before, up_to + own_all
-    columns = f"_range int, {key} bigint, _last_time string, _before_last array<double>, _up_to_last array<double>"
-    return small_table(ranged.sparkSession, carries, columns).withColumn(
-        "_last_time", F.col("_last_time").cast("timestamp_ntz")
-    )
+    return {number: own for number, *own in tails.collect()}
+
+
+def _cut_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    return small_table(spark, rows, columns).withColumn("_cut_time", F.col("_cut_time").cast("timestamp_ntz"))

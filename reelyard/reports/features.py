@@ -9,8 +9,9 @@ from reelyard.functions.titles import full_title
 from reelyard.operators.feeds import RATING_COLUMNS
 from reelyard.operators.films import complete, films, per_genre
 from reelyard.operators.genre_ratings import movies_by_genre
-from reelyard.operators.running import sums_before
+from reelyard.operators.running import sample_events, sums_before
 from reelyard.operators.skew import join_many_to_many, partition_by_key
+from reelyard.session import materialize
 
 
 def rating_rows(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
@@ -26,16 +27,22 @@ def point_in_time_features(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     Only what happened strictly before a rating counts for it, so a model trained on these cannot see the future.
     """
     rated = complete(ratings, *RATING_COLUMNS).select(*RATING_COLUMNS)
-    by_user = sums_before(rated, "user_id", "rated_at", {"user_count": "1", "user_sum": "rating"})
     first_tags = complete(tags, "user_id", "movie_id", "tagged_at").groupBy("movie_id", "user_id")
-    events = by_user.unionByName(first_tags.agg(F.min("tagged_at").alias("rated_at")), allowMissingColumns=True)
-    sums = {"film_count": "rating IS NOT NULL", "film_sum": "rating", "taggers": "rating IS NULL"}
+    tagged = materialize(first_tags.agg(F.min("tagged_at").alias("rated_at")))
+    # The films' ranges are planned from the events without the users' sums, so that those are computed only once.
+    bare_events = rated.unionByName(tagged, allowMissingColumns=True)
+    sample = sample_events(bare_events)
+    user_sums = {"user_count": "1", "user_sum": "rating"}
+    by_user = sums_before(rated, "user_id", "rated_at", user_sums, complete(sample, "rating"))
+    events = by_user.unionByName(tagged, allowMissingColumns=True)
+    film_sums = {"film_count": "rating IS NOT NULL", "film_sum": "rating", "taggers": "rating IS NULL"}
+    by_film = sums_before(events, "movie_id", "rated_at", film_sums, sample, carry_from=bare_events)
 
     def history(side: str) -> list[Column]:
         mean = F.try_divide(f"{side}_sum", f"{side}_count")
         return [F.col(f"{side}_count").cast("long").alias(f"{side}_rating_count"), mean.alias(f"{side}_avrating")]
 
-    return complete(sums_before(events, "movie_id", "rated_at", sums), "rating").select(
+    return complete(by_film, "rating").select(
         *RATING_COLUMNS, *history("user"), *history("film"), F.col("taggers").cast("long").alias("tagger_count")
     )
 

@@ -19,7 +19,7 @@ from reelyard.operators.ranking import global_rank
 from reelyard.operators.running import sums_before
 from reelyard.operators.skew import HotKeys, join_many_to_many, join_skewed
 from reelyard.plans.queries import genre_ratings_varchar
-from reelyard.session import small_table
+from reelyard.session import TASK_ROWS_SETTING, settings, small_table
 from tests.compare import assert_same_rows
 
 
@@ -160,3 +160,5 @@ def test_running_sums_carry_over_ranges_that_cut_through_a_key_and_through_an_in
     table = small_table(spark, events, "k bigint, t timestamp_ntz, v double")
     expected = [(*event, float(len(values)), float(sum(values))) for event, values in zip(events, earlier)]
     assert_same_rows(sums_before(table, "k", "t", {"n": "1", "total": "v"}), expected)
+    with settings(spark, {TASK_ROWS_SETTING: "10"}):
+        assert_same_rows(sums_before(table, "k", "t", {"n": "1", "total": "v"}), expected)

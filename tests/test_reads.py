@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelyard.operators import running
+from reelyard.plans.landing import land_ratings
 from reelyard.reports import features
 from reelyard.session import TASK_ROWS_SETTING, materialize, settings, small_table
 from reelyard.sources.datasets import RATING, SCHEMAS
@@ -90,3 +91,43 @@ def test_point_in_time_features_of_null_repeated_and_extreme_rows_that_lie_on_cu
             ],
         )
     assert features.point_in_time_features(ratings.limit(0), tags).count() == 0
+
+
+HEADERS = {"ratings": "user_id,movie_id,rating,rated_epoch", "ratings-alt": "user_id,movie_id,rating,rated_at"}
+
+
+def landed_files(root, folder):
+    """The data lines of each visible file, which must be named as CSV and begin with the folder's header."""
+    files = list((root / folder).glob("[!._]*"))
+    assert {file.suffix for file in files} == {".csv"} and (root / folder / "_SUCCESS").exists()
+    contents = [file.read_text().splitlines() for file in files]
+    assert {lines[0] for lines in contents} == {HEADERS[folder]}
+    return [lines[1:] for lines in contents]
+
+
+def test_landing_reads_the_ratings_once(spark, lake, root):
+    ratings, read = counted(made_up_ratings(spark))
+    land_ratings(lake, ratings)
+    assert read.value == ROWS
+    assert [sum(map(len, landed_files(root, folder))) for folder in HEADERS] == [ROWS, ROWS]
+
+
+@pytest.mark.parametrize("rows_per_file", [0, 1, 3])
+def test_landing_keeps_null_repeated_and_extreme_rows_under_one_header_per_file(spark, lake, root, rows_per_file):
+    odd = [(None, None, None, None), (-(2**63), 1, 1e-5, "1969-12-31 23:59:59.5"), (7, 2, 1e7, "2021-03-14 02:30:00")]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        land_ratings(lake, typed(spark, odd * 20, RATING))
+    starts = [r"\N,\N,\N", "-9223372036854775808,1,0.00001", "7,2,10000000.0"]
+    times = {
+        "ratings": [r"\N", "-1", "1615689000"],
+        "ratings-alt": [r"\N", "1969-12-31 23:59:59", "2021-03-14 02:30:00"],
+    }
+    for folder in HEADERS:
+        files = landed_files(root, folder)
+        assert sorted(sum(files, [])) == sorted([f"{start},{time}" for start, time in zip(starts, times[folder])] * 20)
+        assert max(map(len, files)) <= (rows_per_file or 60)
+
+
+def test_landing_no_rows_leaves_a_header_in_each_folder(spark, lake, root):
+    land_ratings(lake, small_table(spark, [], RATING))
+    assert [landed_files(root, folder) for folder in HEADERS] == [[[]], [[]]]

@@ -69,7 +69,8 @@ class CurrentRatings:
     def apply(self, delivery: DataFrame) -> None:
         """Insert new pairs and update those for which the delivery has something newer."""
         messages = complete(delivery, *self.KEY).drop("sent_at")
-        self._stored.upsert(self._winners(self._stored.with_stored(messages)))
+        # A replaced row has lost under the same rule before, so it cannot win now.
+        self._stored.upsert(self._winners(self._stored.with_stored(messages, superseded=True)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.KEY, ["rated_at", "update_id", "rating"])

@@ -80,17 +80,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.lake.table(self.name)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``keys``."""
-        stored = self.read()
+    def lookup(self, keys: DataFrame, superseded: bool = False) -> DataFrame:
+        """The stored rows of the keys in ``keys``.
+
+        With ``superseded``, rows that later upserts replaced may be among them. A merge in which those
+        lose anyway is thereby spared reconciling the whole table, and reads each load only once.
+        """
+        statement = self._unreconciled if superseded else self._current
+        stored = self.lake.spark.sql(statement()) if superseded else self.read()
         if self._slices:
             touched = [str(number) for number, in keys.select(self._slice()).distinct().collect()]
-            stored = self.lake.spark.sql(self._current(f"{_SLICE} IN ({', '.join(touched)})" if touched else "false"))
+            stored = self.lake.spark.sql(statement(f"{_SLICE} IN ({', '.join(touched)})" if touched else "false"))
         return self._match(stored, keys, "left_semi")
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys: the input of a merge."""
-        return rows.union(self.lookup(rows).select(*rows.columns)) if self._base else rows
+    def with_stored(self, rows: DataFrame, superseded: bool = False) -> DataFrame:
+        """``rows`` together with what ``lookup`` finds for their keys: the input of a merge."""
+        return rows.union(self.lookup(rows, superseded).select(*rows.columns)) if self._base else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in ``rows``. A ``version`` that is stored already is skipped."""
@@ -159,5 +164,13 @@ class KeyedTable:
             query += f" UNION ALL {self._newest_changes(condition)}"
         return query
 
+    def _unreconciled(self, condition: str = "true") -> str:
+        """Like ``_current``, but with replaced rows. Base and changes are scanned apart, so that no task sorts both."""
+        columns = ", ".join(map(identifier, self._schema.names))
+        query = f"SELECT {columns} FROM {self._loads_between(self._base, self._base, condition)}"
+        if (version := self.version) > self._base:
+            query += f" UNION ALL SELECT {columns} FROM {self._loads_between(self._first_change, version, condition)}"
+        return query
+
     def _register(self) -> None:
         self.lake.create_view(self.name, self._current())

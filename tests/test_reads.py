@@ -6,8 +6,10 @@ import pytest
 
 from reelyard.operators import running
 from reelyard.plans.landing import land_ratings
+from reelyard.plans.upserts import CurrentRatings
 from reelyard.reports import features
 from reelyard.session import TASK_ROWS_SETTING, materialize, settings, small_table
+from reelyard.sinks.keyed_table import KeyedTable
 from reelyard.sources.datasets import RATING, SCHEMAS
 from tests.compare import assert_same_rows
 
@@ -131,3 +133,36 @@ def test_landing_keeps_null_repeated_and_extreme_rows_under_one_header_per_file(
 def test_landing_no_rows_leaves_a_header_in_each_folder(spark, lake, root):
     land_ratings(lake, small_table(spark, [], RATING))
     assert [landed_files(root, folder) for folder in HEADERS] == [[[]], [[]]]
+
+
+def delivery(spark, *messages):
+    """Made-up messages ``(update_id, user_id, movie_id, rating, rated_at)``."""
+    return typed(spark, [(number, "2025-01-01", *rest) for number, *rest in messages], SCHEMAS["rating_updates"])
+
+
+def test_a_rating_merge_scans_each_load_once_and_ranks_once(spark, lake, monkeypatch, capsys):
+    table = CurrentRatings(lake)
+    table.seed(made_up_ratings(spark))
+    table.apply(delivery(spark, (1, 7, 7, 4.0, "2025-01-01")))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: rows.explain())
+    table.apply(delivery(spark, (2, 7, 7, 5.0, "2025-01-02")))
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Window ["), plan.count("LeftAnti")) == (2, 1, 0)
+
+
+@pytest.mark.parametrize(("share", "loads"), [(100, 16), (100, 2), (0, 16)], ids=["changes", "folded", "new base"])
+def test_replaced_ratings_never_return_among_null_repeated_and_late_rows(spark, lake, monkeypatch, share, loads):
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SHARE", share)
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_LOADS", loads)
+    seed = [(1, 1, 5.0, "2020"), (1, 1, 5.0, "2020"), (2, 1, 5.0, None), (3, 1, 2.0, "2020"), (None, 1, 1.0, "2020")]
+    first = [(1, 1, 1, 4.0, "2021"), (1, 1, 1, 4.0, "2021"), (2, 2, 1, None, None), (3, 1, None, 1.0, "2021")]
+    second = [(4, 1, 1, -1.0, "2021"), (5, 4, 1, None, "2010")]
+    late = [(6, 1, 1, 3.0, "2019"), (0, 2, 1, 3.0, None), (7, 3, 1, 3.0, None), (8, 4, 1, 3.0, None)]
+    table = CurrentRatings(lake)
+    table.seed(typed(spark, seed, RATING))
+    for messages in (first, second, [], late, first):
+        table.apply(delivery(spark, *messages))
+    assert_same_rows(
+        table.read().selectExpr("user_id", "movie_id", "rating", "year(rated_at)", "update_id"),
+        [(1, 1, -1.0, 2021, 4), (2, 1, None, None, 2), (3, 1, 2.0, 2020, None), (4, 1, None, 2010, 5)],
+    )
